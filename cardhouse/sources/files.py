@@ -1,0 +1,71 @@
+"""File operations through Spark's Hadoop client, so that they work wherever Spark can read."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    name: str
+    size: int
+    is_folder: bool
+
+
+class Files:
+    """Listings, renames and small reads and writes. Table data never goes through here."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._settings = spark._jsc.hadoopConfiguration()
+
+    def _locate(self, path: str):
+        located = self._path(path)
+        return located.getFileSystem(self._settings), located
+
+    def absolute(self, path: str) -> str:
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
+    def exists(self, path: str) -> bool:
+        system, located = self._locate(path)
+        return system.exists(located)
+
+    def _statuses(self, folder: str) -> list:
+        system, located = self._locate(folder)
+        return list(system.listStatus(located)) if system.exists(located) else []
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if there is no such folder."""
+        return sorted(status.getPath().getName() for status in self._statuses(folder))
+
+    def entries(self, folder: str) -> list[Entry]:
+        found = [Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in self._statuses(folder)]
+        return sorted(found, key=lambda entry: entry.name)
+
+    def read(self, path: str, size: int | None = None) -> bytes:
+        """A small file, or the first `size` bytes of any file."""
+        system, located = self._locate(path)
+        stream = system.open(located)
+        try:
+            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new file; an existing one is never overwritten."""
+        system, located = self._locate(path)
+        stream = system.create(located, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file within its file system; an existing target is never overwritten."""
+        system, located = self._locate(target)
+        if system.exists(located):
+            raise FileExistsError(target)
+        system.mkdirs(located.getParent())
+        if not system.rename(self._path(source), located):
+            raise OSError(f"could not move {source} to {target}")

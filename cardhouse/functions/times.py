@@ -33,6 +33,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal; `F.lit` refuses years before 1000."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def days_between(first: date, last: date) -> list[date]:
     """All days from `first` to `last`, both included."""
     return [first + DAY * offset for offset in range((last - first).days + 1)]

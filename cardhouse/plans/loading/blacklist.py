@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardhouse.functions.times import calendar_day
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.screening import refused
 from cardhouse.session import cached, run_together
@@ -36,11 +37,11 @@ def screen_listings(stored: DataFrame, staged: DataFrame, replaced: Mapping[date
     earlier = Window.partitionBy("passport_num").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     standing_until = F.aggregate(
         F.collect_list(F.struct("batch_date", "until")).over(earlier),
-        F.lit(date.min),
+        calendar_day(date.min),
         lambda until, listing: F.when(until <= listing["batch_date"], listing["until"]).otherwise(until),
     )
     named = (
-        union_all([listings.where("passport_num IS NOT NULL"), stored.withColumn("batch_date", F.lit(date.min))])
+        union_all([listings.where("passport_num IS NOT NULL"), stored.withColumn("batch_date", calendar_day(date.min))])
         .withColumn("until", _replaced_on(replaced))
         .withColumn("reason", F.when(standing_until > F.col("batch_date"), "already_listed"))
         .where("copies IS NOT NULL")

@@ -42,7 +42,7 @@ def client_features(transactions: DataFrame, tables: TableSource) -> DataFrame:
 
 def fit_segments(features: DataFrame, segments: int, seed: int = 1) -> DataFrame:
     """Rows of `SEGMENT_CENTRES`; fewer segments than asked for if there are too few different clients."""
-    spread = features.select(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES).first()
+    spread = features.select([F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]).first()
     if spread[0][0] is None:
         return SEGMENT_CENTRES.frame(features.sparkSession)
     scales = {name: (mean, deviation if deviation > 1e-12 else 1.0) for name, (mean, deviation) in zip(FEATURES, spread)}

@@ -9,6 +9,7 @@ from cardhouse import tables as T
 from cardhouse.functions.comparisons import differs, first_label
 from cardhouse.functions.feed_text import is_bad_amount, is_bad_time, parse_amount, parse_time
 from cardhouse.functions.operations import money_total
+from cardhouse.functions.times import calendar_day
 from cardhouse.operators.screening import consensus, flag_unknown
 from cardhouse.plans.loading.dimensions import CARDS, TERMINALS, expected_keys
 from cardhouse.plans.loading.transactions import already_stored
@@ -80,7 +81,7 @@ def terminal_snapshot_diff(spark: SparkSession, location: str) -> DataFrame:
     dates = sorted(row[0] for row in delivered_terminals(tables).select("batch_date").distinct().collect())
     values = F.struct(*TERMINALS.tracked).alias("value")
     listings = terminal_listings(tables).select("batch_date", "terminal_id", values)
-    stored = tables.read(T.DIM_TERMINALS).select(F.lit(date.min).alias("batch_date"), "terminal_id", values)
+    stored = tables.read(T.DIM_TERMINALS).select(calendar_day(date.min).alias("batch_date"), "terminal_id", values)
     pairs = _differences(listings.union(stored), listings, "terminal_id", dict(zip(dates, [date.min, *dates])))
     kind = first_label({"added": F.isnull("old"), "removed": F.isnull("new"), "changed": F.lit(True)})
     changed = (

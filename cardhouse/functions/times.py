@@ -1,5 +1,6 @@
 """Arithmetic on zoneless timestamps that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -24,6 +25,10 @@ def period_number(micros: Column, length: timedelta) -> Column:
     return F.call_function("div", micros - F.pmod(micros, step), step)
 
 
+def month_start(column: str) -> Column:
+    return F.expr(f"trunc(CAST({column} AS DATE), 'MM')")
+
+
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
@@ -41,3 +46,9 @@ def calendar_day(day: date) -> Column:
 def days_between(first: date, last: date) -> list[date]:
     """All days from `first` to `last`, both included."""
     return [first + DAY * offset for offset in range((last - first).days + 1)]
+
+
+def days_around(days: Iterable[date], margin: int) -> list[date]:
+    """The days at most `margin` days away from one of `days`, as far as the calendar goes."""
+    ordinals = {day.toordinal() + offset for day in days for offset in range(-margin, margin + 1)}
+    return [date.fromordinal(ordinal) for ordinal in sorted(ordinals) if 1 <= ordinal <= date.max.toordinal()]

@@ -17,7 +17,6 @@ from cardhouse.sources.scratch import materialize
 # The most links that a component may have to be searched inside one task.
 LOCAL_LINKS = 200_000
 STEPS_BETWEEN_SPLITS = 4
-STEPS_BETWEEN_WRITES = 7
 
 
 def shared_links(memberships: DataFrame) -> DataFrame:
@@ -120,41 +119,3 @@ def _search_in_tasks(links: DataFrame, start: int, min_buckets: int) -> DataFram
     buckets = max(min_buckets, links.sparkSession.sparkContext.defaultParallelism)
     bucketed = links.select("node", "hub", "source", F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket"))
     return bucketed.groupBy("bucket").applyInPandas(search, "node string, distance int, source string")
-
-
-def bipartite_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Personalised PageRank on distinct edges (`left`, `right`, `weight`, `is_seed`).
-
-    The left nodes with a seed edge share a base of 1. In each iteration every node hands its score
-    to its neighbours by weight, and keeps `damping` of what it gets plus the rest of its base.
-    Returns each node's `side`, `node`, `is_seed` and `score`.
-
-    A side depends only on the other side's previous scores. Carrying two consecutive scores per
-    node therefore lets every pass cross the edges in one direction only, which halves the work.
-    """
-    edges = materialize(edges)
-    for side in ("left", "right"):
-        totals = [F.sum("weight").alias(f"{side}_weight"), F.bool_or("is_seed").alias(f"{side}_seed")]
-        edges = join_summary(edges, edges.groupBy(side).agg(*totals), side, "inner")
-    edges = materialize(edges.withColumn("right_seed", F.lit(False)).drop("is_seed"))
-    seeds = edges.where("left_seed").selectExpr("left AS node").distinct()
-    base = 1 / max(seeds.count(), 1)
-
-    def cross(scores: DataFrame, origin: str, target: str) -> DataFrame:
-        kept = f"IF(bool_or({target}_seed), {(1 - damping) * base!r}D, 0)"
-        received = [
-            F.expr(f"{kept} + {damping!r}D * sum({score} * weight / {origin}_weight) AS {score}")
-            for score in ("latest", "previous")
-        ]
-        sent = edges.join(scores.withColumnRenamed("node", origin).drop("is_seed"), origin, "left").fillna(0.0)
-        return sent.groupBy(F.col(target).alias("node")).agg(F.bool_or(f"{target}_seed").alias("is_seed"), *received)
-
-    scores, sides = seeds.withColumns({"latest": F.lit(base), "previous": F.lit(0.0)}), ("left", "right")
-    for iteration in range(1, iterations + 1):
-        scores, sides = cross(scores, *sides), sides[::-1]
-        if iteration % STEPS_BETWEEN_WRITES == 0 or iteration == iterations:
-            scores = materialize(scores)
-    return union_all(
-        rows.selectExpr(f"'{side}' AS side", "node", "is_seed", f"{score} AS score")
-        for rows, side, score in ((scores, sides[0], "latest"), (cross(scores, *sides), sides[1], "previous"))
-    )

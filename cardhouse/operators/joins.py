@@ -1,4 +1,8 @@
-"""Joins from many rows to one, which stay balanced when a single key holds much of the left side."""
+"""Joins from many rows to one, which stay balanced when a single key holds much of the left side.
+
+The right side is broadcast only if its size is checked to be small. Otherwise both sides are
+shuffled in a shape that lets adaptive execution split the hot keys over many tasks.
+"""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -7,40 +11,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardhouse.functions.times import calendar_day, month_start
+from cardhouse.operators.sizes import join_strategy
+
+JoinKeys = str | list[str] | Column
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def is_small(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether `copies` of all the inputs of `rows` together stay below the session's broadcast threshold."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return size * copies <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def join_dimension(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join rows to a dimension, which may itself be a chain of many-to-one joins.
-
-    Spark sizes such a chain as the product of its tables and so shuffles the large side even for a
-    tiny one. It has no more rows than its first table, so the sum is checked here instead. Above
-    the threshold both sides are shuffled, and adaptive execution splits the hot keys.
-    """
-    return rows.join(F.broadcast(dimension) if is_small(dimension) else dimension, on, how)
+def join_dimension(rows: DataFrame, dimension: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+    """Join rows to a table with one row per key, which may itself be a chain of such joins."""
+    return rows.join(dimension.hint(join_strategy(dimension)), on, how)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: JoinKeys, how: str = "left", sized_like: DataFrame | None = None
+) -> DataFrame:
     """Like `join_dimension`, for a right side that was just aggregated by the join key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate would reuse its own partitioning instead, so it is rebalanced first.
+    aggregate would reuse its own partitioning instead, so it is rebalanced first. It counts as
+    large as its input, unless it is `sized_like` a stored table with a row for each of its keys.
     """
-    return rows.join(summary.hint("broadcast" if is_small(summary) else "rebalance"), on, how)
+    strategy = join_strategy(summary if sized_like is None else sized_like)
+    return rows.join((summary if strategy == "broadcast" else summary.hint("rebalance")).hint(strategy), on, how)
 
 
 def months_in(events: DataFrame, time: str) -> list[date]:
-    return sorted(row[0] for row in events.select(_month(time)).dropna().distinct().collect())
+    return sorted(row[0] for row in events.select(month_start(time)).dropna().distinct().collect())
 
 
 def join_as_of(
@@ -53,20 +54,15 @@ def join_as_of(
     joined by key and month, so an event meets 31 periods at most, however long its key's history.
     """
     months = months_in(events, time) if months is None else months
-    covered = F.filter(
-        F.lit(list(months)).cast("array<date>"), lambda month: _within(month, _month("effective_from"))
-    )
+    calendar = F.array(*map(calendar_day, months)).cast("array<date>")
+    covered = F.filter(calendar, lambda month: _within(month, month_start("effective_from")))
     hidden = {key: f"_period_{key}" for key in keys}
     monthly = periods.withColumnsRenamed(hidden).withColumn("_month", F.explode(covered))
     matches = [F.col(key) == F.col(name) for key, name in hidden.items()]
-    matches += [_month(time) == F.col("_month"), _within(F.col(time).cast("date"), F.col("effective_from"))]
-    joined = events.join(F.broadcast(monthly) if is_small(periods, len(months)) else monthly, matches, "left")
+    matches += [month_start(time) == F.col("_month"), _within(F.col(time).cast("date"), F.col("effective_from"))]
+    joined = events.join(monthly.hint(join_strategy(periods, max(len(months), 1))), matches, "left")
     return joined.drop(*hidden.values(), "_month", "effective_from", "effective_to")
 
 
-def _month(time: str) -> Column:
-    return F.trunc(F.col(time).cast("date"), "MM")
-
-
 def _within(day: Column, first: Column) -> Column:
     return (first.isNull() | (day >= first)) & (F.isnull("effective_to") | (day <= F.col("effective_to")))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import all_null, differs
-from cardhouse.operators.joins import join_summary
+from cardhouse.operators.joins import join_dimension, union_all
+from cardhouse.operators.sizes import is_small
 
 # The end date of a version that is still in force.
 OPEN_END = date(9999, 12, 31)
@@ -54,35 +55,39 @@ def open_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"effective_to": F.lit(OPEN_END), "is_current": F.lit(True)})
 
 
-def revise_versions(
+def version_changes(
     current: DataFrame, closed: DataFrame, deliveries: DataFrame, key: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """The versions that take the place of `current`; those in `closed` never change.
+    """The deliveries that change a history, as input for `revise_versions`.
 
-    A delivery that differs from any current version of its key closes them all on the day before
-    its batch date. It opens a version if the key has none current then, unless it is blank in all
-    tracked columns: that retires a known key, and only opens the first version of a new one.
+    A delivery does so if it differs from any current version of its key, or if there is none. It
+    `opens` a version unless it is blank in all tracked columns: that retires a known key, and only
+    opens the first version of a new one.
     """
     values = F.struct(*tracked)
-    known = (
-        current.select(key, values.alias("values"))
-        .unionByName(closed.select(key), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.expr("IF(min(values) = max(values), min(values), NULL)").alias("_in_force"))
-        .withColumn("_known", F.lit(True))
+    stored = union_all([current.select(key, values.alias("values")), closed.select(key)])
+    if is_small(deliveries):
+        stored = stored.join(F.broadcast(deliveries.select(key)), key, "semi")
+    known = stored.groupBy(key).agg(
+        F.expr("IF(min(values) = max(values), min(values), NULL) AS _in_force"), F.lit(True).alias("_known")
     )
     by_date = Window.partitionBy(key).orderBy("batch_date")
-    changes = (
+    return (
         deliveries.join(known, key, "left")
         .withColumn("_changes", differs(values, F.coalesce(F.lag(values).over(by_date), "_in_force")))
         .where("_changes")
-        .withColumns({"_next_change": F.lead("batch_date").over(by_date), "_number": F.row_number().over(by_date)})
+        .withColumns({"next_change": F.lead("batch_date").over(by_date), "is_first": F.row_number().over(by_date) == 1})
+        .withColumn("opens", ~all_null(tracked) | F.expr("_known IS NULL AND is_first"))
+        .select(*deliveries.columns, "next_change", "is_first", "opens")
     )
-    opened = changes.where(~all_null(tracked) | F.expr("_known IS NULL AND _number = 1"))
-    first_changes = changes.where("_number = 1").select(key, F.col("batch_date").alias("_next_change"))
-    versions = join_summary(current, first_changes, key).unionByName(opened, allowMissingColumns=True)
+
+
+def revise_versions(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The versions that take the place of `current`. A change closes all of its key's on the day before it."""
+    first_changes = changes.where("is_first").select(key, F.col("batch_date").alias("next_change"))
+    versions = union_all([join_dimension(current, first_changes, key), changes.where("opens")])
     ends = {
-        "effective_to": F.coalesce(F.date_sub("_next_change", 1), "effective_to", F.lit(OPEN_END)),
-        "is_current": F.isnull("_next_change"),
+        "effective_to": F.coalesce(F.date_sub("next_change", 1), "effective_to", F.lit(OPEN_END)),
+        "is_current": F.isnull("next_change"),
     }
     return versions.withColumns(ends).select(*current.columns)

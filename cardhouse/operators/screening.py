@@ -5,23 +5,33 @@ Screened rows carry a `reason`: null while they are acceptable, else the first c
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
 from cardhouse.operators.joins import join_summary, union_all
+from cardhouse.operators.sizes import is_small
 
 
-def screen_keys(staged: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Fold the rows of a batch date that are equal in `fields` into one, counting its `copies`.
-
-    Refuses null keys, and every row of a key that has differing rows on one date.
-    """
+def fold_copies(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Fold the rows of a batch date that are equal in `fields` into one, counting its `copies`."""
     origin = [F.min("file_name").alias("file_name")] if "file_name" in staged.columns else []
-    lines = staged.groupBy("batch_date", *fields).agg(F.count("*").alias("copies"), *origin)
-    disputed = lines.groupBy("batch_date", key).agg(F.count("*").alias("_lines")).where("_lines > 1")
-    reason = first_label({"null_id": F.isnull(key), "conflict": F.isnotnull("_lines")})
-    return join_summary(lines, disputed, ["batch_date", key]).withColumn("reason", reason).drop("_lines")
+    return staged.groupBy(*fields, "batch_date").agg(F.count("*").alias("copies"), *origin)
+
+
+def screen_keys(staged: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Fold copies, then refuse null keys and every row of a key that has differing rows on one date."""
+    same_key = [key, "batch_date"]
+    # A window gathers each key's rows in one task, which is safe only if one task could take all of them.
+    if is_small(staged):
+        lines = fold_copies(staged.repartition(key), fields)
+        lines = lines.withColumn("_lines", F.count("*").over(Window.partitionBy(same_key)))
+    else:
+        lines = fold_copies(staged, fields)
+        disputed = lines.groupBy(same_key).agg(F.count("*").alias("_lines")).where("_lines > 1")
+        lines = join_summary(lines, disputed, same_key)
+    reason = first_label({"null_id": F.isnull(key), "conflict": F.col("_lines") > 1})
+    return lines.withColumn("reason", reason).drop("_lines")
 
 
 def refuse(screened: DataFrame, checks: Mapping[str, Column]) -> DataFrame:

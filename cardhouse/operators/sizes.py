@@ -1,0 +1,34 @@
+"""Size checks, which decide what may be broadcast, held in a hash table or handed to a single task."""
+
+from pyspark.sql import DataFrame
+
+# The most stored bytes per shuffle partition that a join builds a hash table from; such a table cannot spill.
+HASHED_BYTES_PER_PARTITION = 16 << 20
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind `rows`, or Spark's estimate of the rows if that is less.
+
+    Spark sizes a join as the product of its sides, although a chain of many-to-one joins has no
+    more rows than its first table. Input of unknown size, such as a database table, counts as huge.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    estimate, *tables = (
+        int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size())))
+    )
+    return min(estimate, max(tables))
+
+
+def is_small(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether so many `copies` of the rows stay within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored_bytes(rows) * copies <= threshold
+
+
+def join_strategy(lookup: DataFrame, copies: int = 1) -> str:
+    """The cheapest join hint that is safe for a right side of this size with evenly spread keys."""
+    if is_small(lookup, copies):
+        return "broadcast"
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if stored_bytes(lookup) * copies <= HASHED_BYTES_PER_PARTITION * partitions else "merge"

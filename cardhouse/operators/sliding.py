@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import epoch_micros, in_micros
@@ -26,6 +26,28 @@ class Trailing(NamedTuple):
     column: str
     length: timedelta
 
+    @property
+    def lifetime(self) -> int:
+        """The microseconds after which a value has left the window."""
+        return in_micros(self.length) + 1
+
+
+def with_change_nearby(timeline: Timeline, rows: DataFrame, value: str, reach: timedelta, flag: str) -> DataFrame:
+    """Add `flag`: two different non-null values occur in the `reach` before a row, or two in that after it.
+
+    That is so exactly if the window holds both ends of some change of value, which takes one sort
+    where counting takes two. A timeline with busy keys needs `nearby_values` as context in `rows`.
+    """
+    now = F.col(MICROS)
+    before = timeline.by_time().rowsBetween(Window.unboundedPreceding, -1)
+    last_value, last_time = (
+        F.last(column, ignorenulls=True).over(before) for column in (F.col(value), F.when(F.isnotnull(value), now))
+    )
+    rows = rows.withColumn("_change_start", F.when(last_value != F.col(value), last_time))
+    behind, ahead = (F.max("_change_start").over(timeline.up_to(end)) for end in (0, in_micros(reach)))
+    is_near = F.coalesce((behind >= now - in_micros(reach)) | (ahead >= now), F.lit(False))
+    return rows.withColumn(flag, is_near).drop("_change_start")
+
 
 def with_distinct_counts(
     timeline: Timeline, rows: DataFrame, value: str, windows: Mapping[str, timedelta]
@@ -35,7 +57,7 @@ def with_distinct_counts(
     A negative length looks back from each row and a positive one ahead. A timeline with busy keys
     needs `nearby_values` as context in `rows`.
     """
-    same_value = timeline.in_order(per=[value])
+    same_value = timeline.by_time(per=[value])
     now = F.col(MICROS)
     rows = rows.withColumns(
         {"_since": now - F.lag(MICROS).over(same_value), "_until": F.lead(MICROS).over(same_value) - now}
@@ -71,11 +93,11 @@ def _from_frames(
     timeline: Timeline, kept: Sequence[str], sums: Mapping[str, Trailing], distinct: Mapping[str, Trailing]
 ) -> DataFrame:
     rows = timeline.with_context()
-    for name, (column, length) in distinct.items():
-        rows = with_distinct_counts(timeline, rows, column, {name: -length})
+    for name, window in distinct.items():
+        rows = with_distinct_counts(timeline, rows, window.column, {name: -window.length})
     totals = (
-        (_running(timeline, column, 0) - _running(timeline, column, -in_micros(length) - 1)).alias(name)
-        for name, (column, length) in sums.items()
+        (_running(timeline, window.column, 0) - _running(timeline, window.column, -window.lifetime)).alias(name)
+        for name, window in sums.items()
     )
     return rows.select(*kept, *timeline.keys, *totals, *distinct)
 
@@ -84,32 +106,38 @@ def _from_ledger(
     timeline: Timeline, kept: Sequence[str], sums: Mapping[str, Trailing], distinct: Mapping[str, Trailing]
 ) -> DataFrame:
     """Book every value when it enters the window, book it back when it leaves, and read the balance."""
-    lifetime = {length: in_micros(length) + 1 for _, length in [*sums.values(), *distinct.values()]}
-    delays = sorted({0, *(lifetime[length] for _, length in sums.values())})
-    bookings = [
-        timeline.events.withColumn("_delay", F.explode(F.lit(delays))).selectExpr(
-            *timeline.keys,
-            f"{MICROS} + _delay AS {MICROS}",
-            f"IF(_delay = 0, struct({', '.join(kept)}), NULL) AS _event",
-            *(
-                f"CASE _delay WHEN 0 THEN {column} WHEN {lifetime[length]} THEN -{column} END AS {name}"
-                for name, (column, length) in sums.items()
-            ),
-        )
-    ]
-    for name, (column, length) in distinct.items():
-        occurrences = as_spans(timeline.events.where(F.isnotnull(column)), timeline.time)
-        stays = merge_spans(occurrences, [*timeline.keys, column], length)
-        ends = F.create_map(epoch_micros("start_dt"), F.lit(1), epoch_micros("end_dt") + lifetime[length], F.lit(-1))
-        bookings.append(stays.select(*timeline.keys, F.explode(ends).alias(MICROS, name)))
+    windows = {**sums, **distinct}
+    bookings = [_sum_bookings(timeline, kept, sums), *(_stay_bookings(timeline, *named) for named in distinct.items())]
     # Values leave as they came, only later, so the shifted cuts keep their bookings evenly sliced too.
-    cuts = {cut + delay for cut in timeline.cuts for delay in (0, *lifetime.values())}
+    delays = {0, *(window.lifetime for window in windows.values())}
+    cuts = {cut + delay for cut in timeline.cuts for delay in delays}
     ledger = replace(timeline, events=union_all(bookings), cuts=tuple(sorted(cuts)))
-    names = [*sums, *distinct]
-    balances = ledger.with_context(ledger.opening_totals(names)).select(
-        "_event", *ledger.keys, *(_running(ledger, name, 0).alias(name) for name in names)
+    balances = ledger.with_context(ledger.opening_totals(list(windows))).select(
+        "_event", *ledger.keys, *(_running(ledger, name, 0).alias(name) for name in windows)
+    )
+    return balances.where("_event IS NOT NULL").select("_event.*", *ledger.keys, *windows)
+
+
+def _sum_bookings(timeline: Timeline, kept: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
+    """Each event with its values, and one row per window length that takes them back."""
+    delays = sorted({0, *(window.lifetime for window in sums.values())})
+    return timeline.events.withColumn("_delay", F.explode(F.lit(delays))).selectExpr(
+        *timeline.keys,
+        f"{MICROS} + _delay AS {MICROS}",
+        f"IF(_delay = 0, struct({', '.join(kept)}), NULL) AS _event",
+        *(
+            f"CASE _delay WHEN 0 THEN {window.column} WHEN {window.lifetime} THEN -{window.column} END AS {name}"
+            for name, window in sums.items()
+        ),
     )
-    return balances.where("_event IS NOT NULL").select("_event.*", *ledger.keys, *names)
+
+
+def _stay_bookings(timeline: Timeline, name: str, window: Trailing) -> DataFrame:
+    """Plus one where a value's stay begins, and minus one where its last occurrence leaves the window."""
+    occurrences = as_spans(timeline.events.where(F.isnotnull(window.column)), timeline.time)
+    stays = merge_spans(occurrences, [*timeline.keys, window.column], window.length)
+    ends = F.create_map(epoch_micros("start_dt"), F.lit(1), epoch_micros("end_dt") + window.lifetime, F.lit(-1))
+    return stays.select(*timeline.keys, F.explode(ends).alias(MICROS, name))
 
 
 def _running(timeline: Timeline, value: Column | str, offset_micros: int) -> Column:

@@ -1,66 +1,61 @@
 """Windows over each key's events in time order, without handing a busy key to one task.
 
-A plain window sends all rows of a key to a single task. A `Timeline` first counts rows to find the
-busy keys, then cuts only those into time slices of about equal size. Each slice is given the few
+A plain window sends all rows of a key to a single task. A `Timeline` first finds the busy keys in a
+sample, then cuts only those into time slices of about equal size. Each slice is given the few
 *context* rows that stand in for everything outside it, so the same window expressions give the same
-answers as on the uncut key. Quiet keys stay whole, and all rows go through one shuffle:
+answers as on the uncut key, wherever the cuts fall. All rows go through one shuffle:
 
-    timeline = Timeline.of(events, ["card_num"], "trans_date")
-    rows = timeline.with_context(timeline.preceding_rows(1, "trans_id"))
-    rows = rows.withColumn("previous", F.lag("amt").over(timeline.in_order("trans_id")))
+    timeline = Timeline.of(events, ["card_num"], "trans_date", "trans_id")
+    rows = timeline.with_context(timeline.preceding_rows(1))
+    rows = rows.withColumn("previous", F.lag("amt").over(timeline.in_order()))
     result = timeline.without_context(rows)
 """
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import epoch_micros, in_micros
 from cardhouse.operators.joins import union_all
+from cardhouse.operators.sizes import is_small
+from cardhouse.session import cached
 
 ROWS_PER_SLICE = "spark.cardhouse.timeline.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
-MAX_SLICES = 16_384
-# Keys are counted in hash lanes, so the counts fit in memory however many keys there are.
-LANES = 4096
+DEFAULT_ROWS_PER_SLICE = 50_000
+SAMPLES_PER_SLICE = 100
+# A key is busy once it fills this many slices.
+BUSY_FROM_SLICES = 4
+# Bounds the slices and the busy keys, so no task gets more than about this fraction of all rows.
+FINEST_SHARE = 16_384
 
-MICROS, SLICE, IS_CONTEXT = "_micros", "_slice", "_is_context"
+MICROS, SLICE, IS_CONTEXT, _GROUP = "_micros", "_slice", "_is_context", "_group"
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Events with their time in `MICROS`, the lanes of the busy keys and the times those are cut at.
+    """Events with their time in `MICROS`, the hashes of the busy keys and the times those are cut at.
 
     Slices hold about equal numbers of rows however these bunch in time; only rows of one key at
-    the very same instant always stay together.
+    the very same instant always stay together. The unique `event_id` orders such rows.
     """
 
     events: DataFrame
     keys: tuple[str, ...]
     time: str
-    busy_lanes: tuple[int, ...] = ()
-    cuts: tuple[int, ...] = ()
+    event_id: str
+    busy_keys: tuple[int, ...] = ()
+    cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, events: DataFrame, keys: Sequence[str], time: str) -> "Timeline":
-        """Measure `events`: one counting pass, and a quantile pass if any key turns out busy."""
-        timeline = cls(events.withColumn(MICROS, epoch_micros(time)), tuple(keys), time)
-        rows_per_slice = int(events.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
-        counts = dict(events.groupBy(timeline._lane()).count().collect())
-        busy_above = max(rows_per_slice, 4 * sum(counts.values()) / LANES)
-        busy = {lane: count for lane, count in counts.items() if count > busy_above}
-        if not busy:
-            return timeline
-        timeline = replace(timeline, busy_lanes=tuple(sorted(busy)))
-        slices = min(math.ceil(sum(busy.values()) / rows_per_slice), MAX_SLICES)
-        shares = [number / slices for number in range(1, slices)]
-        cuts = timeline.events.where(timeline.is_busy()).approxQuantile(MICROS, shares, 0.25 / slices)
-        return replace(timeline, cuts=tuple(sorted({int(cut) for cut in cuts})))
+    def of(cls, events: DataFrame, keys: Sequence[str], time: str, event_id: str) -> "Timeline":
+        """Look for busy keys, unless the events are so few that one task could take them all."""
+        timeline = cls(events.withColumn(MICROS, epoch_micros(time)), tuple(keys), time, event_id)
+        return timeline if is_small(events) else timeline._measured()
 
     def where(self, condition: Column) -> "Timeline":
         """Some of the events, in the same slices."""
@@ -68,42 +63,46 @@ class Timeline:
 
     @property
     def groups(self) -> tuple[str, ...]:
-        """The columns that this timeline's windows are partitioned by."""
-        return (*self.keys, SLICE) if self.cuts else self.keys
+        """The columns that windows are partitioned by. Their hash leads, as numbers sort faster than text."""
+        return (_GROUP, *self.keys, SLICE) if self.cuts else (_GROUP, *self.keys)
 
     def is_busy(self) -> Column:
-        return self._lane().isin(*self.busy_lanes)
+        return _is_among(self._key_hash, self.busy_keys)
 
     def with_context(self, *context: DataFrame | None) -> DataFrame:
         """All events and the given context rows, partitioned for this timeline's windows."""
         rows = [self._sliced(self.events).withColumn(IS_CONTEXT, F.lit(False))]
         rows += [extra.withColumn(IS_CONTEXT, F.lit(True)) for extra in context if extra is not None]
-        return union_all(rows).repartition(*self.groups)
+        return union_all(rows).withColumn(_GROUP, F.xxhash64(*self.groups[1:])).repartition(_GROUP)
 
     @staticmethod
     def without_context(rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {IS_CONTEXT}").drop(IS_CONTEXT)
 
-    def in_order(self, *tie_breakers: str, per: Sequence[str] = ()) -> WindowSpec:
-        """Each key's rows by time, or separately `per` value of further columns."""
-        return Window.partitionBy(*self.groups, *per).orderBy(MICROS, *tie_breakers)
+    def by_time(self, per: Sequence[str] = ()) -> WindowSpec:
+        """Each key's rows by time alone, or separately `per` value of further columns."""
+        return Window.partitionBy(*self.groups, *per).orderBy(MICROS)
+
+    def in_order(self, per: Sequence[str] = ()) -> WindowSpec:
+        """Like `by_time`, with rows of the same instant in the order of their ids."""
+        return self.by_time(per).orderBy(MICROS, self.event_id)
 
     def up_to(self, offset_micros: int = 0) -> WindowSpec:
         """All rows up to the current one's time plus an offset. The frame only grows, so it is linear."""
-        return self.in_order().rangeBetween(Window.unboundedPreceding, offset_micros)
+        return self.by_time().rangeBetween(Window.unboundedPreceding, offset_micros)
 
-    def preceding_rows(self, count: int, tie_breaker: str, per: Sequence[str] = ()) -> DataFrame | None:
+    def preceding_rows(self, count: int, per: Sequence[str] = ()) -> DataFrame | None:
         """Context for `lag` up to `count`: the last rows before each slice, from however far back."""
         if not self.cuts:
             return None
         group = [*self.keys, *per]
-        latest_first = Window.partitionBy(*group, SLICE).orderBy(F.desc(MICROS), F.desc(tie_breaker))
-        row = F.struct(F.struct(MICROS, tie_breaker), F.struct(*self.events.columns).alias("event"))
+        latest_first = Window.partitionBy(SLICE, *group).orderBy(F.desc(MICROS), F.desc(self.event_id))
+        row = F.struct(F.struct(MICROS, self.event_id), F.struct(*self.events.columns).alias("event"))
         tails = (
             self._busy_rows()
             .withColumn("_from_end", F.row_number().over(latest_first))
             .where(F.col("_from_end") <= count)
-            .groupBy(*group, SLICE)
+            .groupBy(SLICE, *group)
             .agg(F.sort_array(F.collect_list(row)).alias("_tail"))
         )
         # No slice in `tails` is empty, so the rows needed are among the `count` slices before.
@@ -111,27 +110,28 @@ class Timeline:
         carried = F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(earlier))), 1, count)
         return tails.select(SLICE, carried.alias("_carried")).select(SLICE, F.inline("_carried.event"))
 
-    def nearby_values(self, value: str, reach: timedelta, *tie_breakers: str) -> DataFrame | None:
+    def nearby_values(self, value: str, reach: timedelta, with_ids: bool = False) -> DataFrame | None:
         """Context for questions about which values occur within `reach` of a row.
 
         Each slice is told, for every value, of its last occurrence before the slice and its next
-        one after it. Apart from any `tie_breakers`, the other columns of these rows are null.
+        one after it. The other columns of these rows are null, unless their ids are asked for.
         """
         if not self.cuts:
             return None
-        place = F.struct(MICROS, *tie_breakers) if tie_breakers else F.col(MICROS)
-        ends = [F.min(place), F.max(place)]
-        first, last = ends if tie_breakers else [F.struct(end.alias(MICROS)) for end in ends]
-        seen = self._busy_rows().where(F.isnotnull(value)).groupBy(*self.keys, value, SLICE)
+        if with_ids:
+            first, last = (end(F.struct(MICROS, self.event_id)) for end in (F.min, F.max))
+        else:
+            first, last = (F.struct(end(MICROS).alias(MICROS)) for end in (F.min, F.max))
+        seen = self._busy_rows().where(F.isnotnull(value)).groupBy(SLICE, *self.keys, value)
+        seen = seen.agg(first.alias("_first"), last.alias("_last"))
+        seen = self._with_slice_at(seen, F.col("_first")[MICROS] - in_micros(reach), "_earliest")
+        seen = self._with_slice_at(seen, F.col("_last")[MICROS] + in_micros(reach), "_latest")
         by_slice = Window.partitionBy(*self.keys, value).orderBy(SLICE)
-        earliest = self._slice_at(F.col(f"_first.{MICROS}") - in_micros(reach))
-        latest = self._slice_at(F.col(f"_last.{MICROS}") + in_micros(reach))
         told = F.sequence(
-            F.greatest(earliest, F.lag(SLICE).over(by_slice)), F.least(latest, F.lead(SLICE).over(by_slice))
+            F.greatest("_earliest", F.lag(SLICE).over(by_slice)), F.least("_latest", F.lead(SLICE).over(by_slice))
         )
         return (
-            seen.agg(first.alias("_first"), last.alias("_last"))
-            .withColumn("_told", told)
+            seen.withColumn("_told", told)
             .withColumn("_target", F.explode("_told"))
             .where(f"_target != {SLICE}")
             .withColumn("_place", F.expr(f"IF(_target < {SLICE}, _first, _last)"))
@@ -142,28 +142,42 @@ class Timeline:
         """Context for running sums: one row ahead of each slice with the sums of all earlier slices."""
         if not self.cuts:
             return None
-        totals = self._busy_rows().groupBy(*self.keys, SLICE)
+        totals = self._busy_rows().groupBy(SLICE, *self.keys)
         totals = totals.agg(F.min(MICROS).alias(MICROS), *(F.sum(name).alias(name) for name in columns))
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         return totals.withColumns({name: F.sum(name).over(earlier) for name in columns})
 
-    def _lane(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(LANES))
+    @property
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
+    def _measured(self) -> "Timeline":
+        rows_per_slice = int(self.events.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
+        stride = max(rows_per_slice // SAMPLES_PER_SLICE, 1)
+        # Unlike `sample`, a filter on the id is pushed below any joins that the events come through.
+        picked = self.events.where(f"pmod(xxhash64({self.event_id}), {stride}) = 0")
+        with cached(picked.selectExpr(f"{self._key_hash} AS key", MICROS)) as sample:
+            filled = sample.groupBy("key").agg((F.count("*") * stride / rows_per_slice).alias("slices"))
+            busy = dict(filled.where(F.col("slices") >= BUSY_FROM_SLICES).orderBy(F.desc("slices")).head(FINEST_SHARE))
+            if not busy:
+                return self
+            slices = min(math.ceil(sum(busy.values())), FINEST_SHARE)
+            shares = [number / slices for number in range(1, slices)]
+            cuts = sample.where(_is_among("key", busy)).approxQuantile(MICROS, shares, 0.25 / slices)
+        return replace(self, busy_keys=tuple(busy), cuts=tuple(sorted(set(cuts))))
 
     def _busy_rows(self) -> DataFrame:
-        return self._sliced(self.events.where(self.is_busy()))
+        return self._with_slice_at(self.events.where(self.is_busy()), F.col(MICROS), SLICE)
 
     def _sliced(self, events: DataFrame) -> DataFrame:
-        if not self.cuts:
-            return events.withColumn(SLICE, F.lit(0))
-        return events.withColumn(SLICE, F.when(self.is_busy(), self._slice_at(F.col(MICROS))).otherwise(0))
+        return self._with_slice_at(events, F.when(self.is_busy(), F.col(MICROS)), SLICE) if self.cuts else events
 
-    def _slice_at(self, micros: Column) -> Column:
-        """How many cuts lie at or before a time, by binary search."""
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<bigint>")
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
+    def _with_slice_at(self, rows: DataFrame, micros: Column, name: str) -> DataFrame:
+        """Add the number of cuts at or before a time; 0 where the time is null."""
+        slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_at", outputCol=name)
+        placed = slicer.transform(rows.withColumn("_at", micros))
+        return placed.withColumn(name, F.expr(f"coalesce(int({name}), 0)")).drop("_at")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + stride) <= micros, passed + stride).otherwise(passed)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _is_among(expression: str, numbers: Collection[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import amount_if, is_debit, is_reject, is_success, money_total
-from cardhouse.functions.times import DAY, HOUR
+from cardhouse.functions.times import DAY, HOUR, month_start
+from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.sliding import Trailing, trailing_measures
-from cardhouse.operators.timeline import Timeline
-from cardhouse.plans.fraud.holders import with_city, with_client
+from cardhouse.plans.fraud.holders import timeline_by, with_city, with_client
 from cardhouse.sources.dataset import open_tables
+from cardhouse.sources.scratch import materialize
 from cardhouse.tables import DIM_TERMINALS, FACT_TRANSACTIONS, TOTAL
 
 
@@ -17,7 +18,7 @@ def card_velocity(spark: SparkSession, location: str) -> DataFrame:
     transactions = open_tables(spark, location).read(FACT_TRANSACTIONS).dropna(subset=["card_num", "trans_date"])
     events = transactions.withColumns({"one": F.lit(1), "rejected": is_reject().cast("int"), "spent": _spent()})
     measures = trailing_measures(
-        Timeline.of(events, ["card_num"], "trans_date"),
+        timeline_by(events, "card_num"),
         ["trans_id"],
         sums={
             "count_1h": Trailing("one", HOUR),
@@ -35,18 +36,15 @@ def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Totals by month, city, terminal type and operation type; `depth` says how many of these group a row."""
     tables = open_tables(spark, location)
     levels = ("month_start", "terminal_city", "terminal_type", "oper_type")
+    terminals = tables.read(DIM_TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city", "terminal_type")
+    # The rollup repeats each of its input rows five times, so those are summed up per card first.
     return (
-        tables.read(FACT_TRANSACTIONS)
-        .join(tables.read(DIM_TERMINALS), F.expr("terminal = terminal_id"), "left")
-        .withColumn("month_start", _month_start())
+        join_dimension(tables.read(FACT_TRANSACTIONS), terminals, "terminal")
+        .withColumn("month_start", month_start("trans_date"))
+        .groupBy(*levels, "card_num")
+        .agg(*_counts(), F.sum(amount_if(is_success())).alias("turnover"))
         .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("trans_count"),
-            F.count_if(is_reject()).alias("reject_count"),
-            F.count_distinct("card_num").alias("card_count"),
-            money_total(amount_if(is_success())).alias("turnover"),
-        )
+        .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *_totals(), _money("turnover"))
         .select("depth", *levels, "trans_count", "reject_count", "card_count", "turnover")
     )
 
@@ -54,27 +52,22 @@ def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
 def client_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
     """Each client's month over all cards, with the most used city and the change in spending."""
     tables = open_tables(spark, location)
-    month = ["client", "month_start"]
-    transactions = (
-        with_client(tables.read(FACT_TRANSACTIONS), tables)
-        .dropna(subset=["client", "trans_date"])
-        .withColumn("month_start", _month_start())
-    )
-    totals = transactions.groupBy(month).agg(
-        F.count("*").alias("trans_count"),
-        F.count_if(is_reject()).alias("reject_count"),
-        F.count_distinct("card_num").alias("card_count"),
-        # The days of a month fit in a bit set, which spares a second distinct count.
-        F.expr("bit_count(bit_or(shiftleft(1L, day(trans_date)))) AS active_days"),
-        money_total(_spent()).alias("spent"),
+    # The days of a month fit in a bit set, which can be merged where a distinct count cannot.
+    days = F.expr("bit_or(shiftleft(1L, day(trans_date))) AS days")
+    by_card = (
+        with_city(tables.read(FACT_TRANSACTIONS).where("trans_date IS NOT NULL"), tables)
+        .groupBy("card_num", month_start("trans_date").alias("month_start"), "city")
+        .agg(*_counts(), days, F.sum(_spent()).alias("spent"))
     )
+    by_card = materialize(with_client(by_card, tables).where("client IS NOT NULL"))
+    month = ["client", "month_start"]
+    totals = by_card.groupBy(month).agg(*_totals(), F.bit_count(F.bit_or("days")).alias("active_days"), _money("spent"))
     main_cities = (
-        with_city(transactions, tables)
-        .where("city IS NOT NULL")
+        by_card.where("city IS NOT NULL")
         .groupBy(*month, "city")
-        .count()
+        .agg(F.sum("trans_count").alias("visits"))
         .groupBy(month)
-        .agg(F.min(F.struct(-F.col("count"), "city"))["city"].alias("main_city"))
+        .agg(F.min(F.struct(-F.col("visits"), "city"))["city"].alias("main_city"))
     )
     by_month = Window.partitionBy("client").orderBy("month_start")
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
@@ -86,5 +79,15 @@ def _spent() -> Column:
     return amount_if(is_success() & is_debit())
 
 
-def _month_start() -> Column:
-    return F.trunc(F.col("trans_date").cast("date"), "MM")
+def _counts() -> list[Column]:
+    return [F.count("*").alias("trans_count"), F.count_if(is_reject()).alias("reject_count")]
+
+
+def _totals() -> list[Column]:
+    """The `_counts` of several cards added up, and the number of those cards."""
+    sums = [F.sum(name).alias(name) for name in ("trans_count", "reject_count")]
+    return [*sums, F.count_distinct("card_num").alias("card_count")]
+
+
+def _money(column: str) -> Column:
+    return money_total(column).alias(column)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import tables as T
-from cardhouse.operators.graph import bipartite_rank, connected_components, nearest_sources, shared_links
+from cardhouse.operators.graph import connected_components, nearest_sources, shared_links
 from cardhouse.operators.joins import join_summary, union_all
+from cardhouse.operators.ranking import bipartite_rank
 from cardhouse.plans.fraud.holders import blocked_passports
 from cardhouse.sources.dataset import TableSource, open_tables
 

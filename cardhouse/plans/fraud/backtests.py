@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cardhouse.functions.operations import review_counts
 from cardhouse.functions.times import MINUTE, in_micros
 from cardhouse.operators.joins import union_all
-from cardhouse.operators.sliding import with_distinct_counts
-from cardhouse.operators.timeline import Timeline
-from cardhouse.plans.fraud.holders import sightings
-from cardhouse.plans.fraud.probing import attempts_in_order, probing_micros
+from cardhouse.operators.sliding import with_change_nearby, with_distinct_counts
+from cardhouse.plans.fraud.cities import stored_sightings
+from cardhouse.plans.fraud.holders import timeline_by
+from cardhouse.plans.fraud.probing import attempts_in, attempts_in_order, probing_micros
 from cardhouse.sources.dataset import open_tables
 from cardhouse.tables import FACT_TRANSACTIONS, Table
 
@@ -23,9 +23,11 @@ def multi_city_sweep(
     min_cities: Sequence[int] = (2, 3),
 ) -> DataFrame:
     """What the several-cities rule would catch for each window and number of cities."""
-    tables = open_tables(spark, location)
-    timeline = Timeline.of(sightings(tables.read(FACT_TRANSACTIONS), tables, "fraud_label"), ["client"], "trans_date")
-    rows = timeline.with_context(timeline.nearby_values("city", MINUTE * max(window_minutes)))
+    timeline = timeline_by(stored_sightings(open_tables(spark, location), "fraud_label"), "client")
+    widest = MINUTE * max(window_minutes)
+    rows = timeline.with_context(timeline.nearby_values("city", widest))
+    # Every hit, and every row whose city counts towards one, has a change of city within the widest window.
+    rows = with_change_nearby(timeline, rows, "city", widest, "is_suspect").where("is_suspect")
     windows = {f"before_{minutes}": -MINUTE * minutes for minutes in window_minutes}
     windows |= {f"after_{minutes}": MINUTE * minutes for minutes in window_minutes}
     counted = timeline.without_context(with_distinct_counts(timeline, rows, "city", windows))
@@ -44,8 +46,8 @@ def amount_probe_sweep(
     window_minutes: Sequence[int] = (5, 10, 20, 60),
 ) -> DataFrame:
     """What the amount-probing rule would catch for each number of rejects and time limit."""
-    transactions = open_tables(spark, location).read(FACT_TRANSACTIONS)
-    timeline, rows, order = attempts_in_order(transactions, max(reject_counts))
+    attempts = attempts_in(open_tables(spark, location).read(FACT_TRANSACTIONS), "fraud_label")
+    timeline, rows, order = attempts_in_order(attempts, max(reject_counts))
     timed = rows.withColumns({f"took_{rejects}": probing_micros(order, rejects) for rejects in reject_counts})
     grid = {
         (rejects, minutes): F.expr(f"took_{rejects} <= {in_micros(MINUTE * minutes)}")

@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from cardhouse import tables as T
 from cardhouse.functions.operations import amount_if, is_success, money_total
 from cardhouse.functions.times import HOUR, in_micros
-from cardhouse.operators.joins import join_summary
-from cardhouse.operators.sliding import with_distinct_counts
+from cardhouse.operators.joins import join_dimension
+from cardhouse.operators.sliding import with_change_nearby, with_distinct_counts
 from cardhouse.operators.spans import CELL, SESSION_START, as_spans, cell_of, session_cells
 from cardhouse.operators.timeline import MICROS, Timeline
-from cardhouse.plans.fraud.holders import rereadable, sightings, with_city, with_client, with_holder
+from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.sources.dataset import open_tables
+from cardhouse.sources.dataset import TableSource, open_tables
+from cardhouse.sources.scratch import materialize
+
+
+def stored_sightings(tables: TableSource, *columns: str) -> DataFrame:
+    """The `sightings` in all stored transactions, ready to be scanned more than once."""
+    return _rereadable(holders.sightings(tables.read(T.FACT_TRANSACTIONS), tables, *columns), tables)
 
 
 def with_city_verdict(timeline: Timeline, rows: DataFrame, rules: Rules) -> DataFrame:
     """Add `by_cities`: enough cities in the window before the row, or enough in the window after it."""
+    if rules.min_cities == 2:
+        return with_change_nearby(timeline, rows, "city", rules.city_window, "by_cities")
     windows = {"_before": -rules.city_window, "_after": rules.city_window}
     counted = with_distinct_counts(timeline, rows, "city", windows)
     return counted.withColumn("by_cities", F.greatest(*windows) >= rules.min_cities).drop(*windows)
@@ -26,7 +34,7 @@ def with_city_verdict(timeline: Timeline, rows: DataFrame, rules: Rules) -> Data
 
 def city_hits(seen: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The `sightings` that the rule catches. One without a city of its own can be caught by its neighbours."""
-    timeline = Timeline.of(seen, ["client"], "trans_date")
+    timeline = holders.timeline_by(seen, "client")
     rows = timeline.with_context(timeline.nearby_values("city", rules.city_window))
     judged = timeline.without_context(with_city_verdict(timeline, rows, rules))
     return judged.where("by_cities").select(*seen.columns)
@@ -35,15 +43,16 @@ def city_hits(seen: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 def rule_multi_city(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """All stored transactions of clients who were in several cities within the hour before or after."""
     tables = open_tables(spark, location)
-    hits = city_hits(sightings(tables.read(T.FACT_TRANSACTIONS), tables, "trans_id", "card_num"), rules)
-    alerts = with_holder(hits, tables).withColumnRenamed("trans_date", "event_dt")
-    return alerts.withColumn("event_type", F.lit(rules.labels.several_cities)).select(*T.ALERT, "client")
+    clients = tables.read(T.DIM_CLIENTS).select(*holders.client_details())
+    hits = join_dimension(city_hits(stored_sightings(tables), rules), clients, "client").fillna({"fio": ""})
+    alerts = hits.withColumns({"event_dt": F.col("trans_date"), "event_type": F.lit(rules.labels.several_cities)})
+    return alerts.select(*T.ALERT, "client")
 
 
 def city_counts_around(spark: SparkSession, location: str, window: timedelta = HOUR) -> DataFrame:
     """For every transaction, its client's distinct cities in the `window` before and after it."""
     tables = open_tables(spark, location)
-    placed = with_city(with_client(tables.read(T.FACT_TRANSACTIONS), tables), tables)
+    placed = holders.with_city(holders.with_client(tables.read(T.FACT_TRANSACTIONS), tables), tables)
     # A row without client or time is a timeline of its own, with no city, and so counts 0.
     takes_part = "client IS NOT NULL AND trans_date IS NOT NULL"
     events = placed.selectExpr(
@@ -53,7 +62,7 @@ def city_counts_around(spark: SparkSession, location: str, window: timedelta = H
         f"IF({takes_part}, city, NULL) AS city",
         f"IF({takes_part}, NULL, trans_id) AS _alone",
     )
-    timeline = Timeline.of(rereadable(events, tables), ["client", "_alone"], "trans_date")
+    timeline = holders.timeline_by(_rereadable(events, tables), "client", "_alone")
     rows = timeline.with_context(timeline.nearby_values("city", window))
     windows = {"cities_before": -window, "cities_after": window}
     counted = with_distinct_counts(timeline, rows, "city", windows)
@@ -65,20 +74,20 @@ def multi_city_precheck(spark: SparkSession, location: str, window: timedelta =
 
     The evidence is the last such transaction, which is the one before the client's latest change of city.
     """
-    timeline = _travels(spark, location)
-    order = timeline.in_order("trans_id")
+    seen = _sightings_in_cities(spark, location)
+    timeline = holders.timeline_by(seen, "client")
     left_behind = F.when(F.expr("previous.city != city"), F.col("previous"))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = timeline.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
-        timeline.with_context(timeline.nearby_values("city", window, "trans_id"))
-        .withColumn("previous", F.lag(F.struct(MICROS, "trans_id", "city")).over(order))
+        timeline.with_context(timeline.nearby_values("city", window, with_ids=True))
+        .withColumn("previous", F.lag(F.struct(MICROS, "trans_id", "city")).over(timeline.in_order()))
         .withColumn("other", F.last(left_behind, ignorenulls=True).over(so_far))
     )
     return (
         timeline.without_context(rows)
         .where(_micros_since("other") <= in_micros(window))
         .select(
-            *("trans_id", "client", "trans_date", "city"),
+            *seen.columns,
             F.col("other.trans_id").alias("other_trans_id"),
             F.col("other.city").alias("other_city"),
             _whole_seconds(_micros_since("other")).alias("gap_seconds"),
@@ -88,9 +97,9 @@ def multi_city_precheck(spark: SparkSession, location: str, window: timedelta =
 
 def city_hop_pairs(spark: SparkSession, location: str, window: timedelta = HOUR) -> DataFrame:
     """Quick moves from one city to another; frequent pairs are neighbours or misspellings, not fraud."""
-    timeline = _travels(spark, location, "amt")
-    rows = timeline.with_context(timeline.preceding_rows(1, "trans_id"))
-    rows = rows.withColumn("previous", F.lag(F.struct(MICROS, "city")).over(timeline.in_order("trans_id")))
+    timeline = holders.timeline_by(_sightings_in_cities(spark, location, "amt"), "client")
+    rows = timeline.with_context(timeline.preceding_rows(1))
+    rows = rows.withColumn("previous", F.lag(F.struct(MICROS, "city")).over(timeline.in_order()))
     return (
         timeline.without_context(rows)
         .where(F.expr("previous.city != city") & (_micros_since("previous") <= in_micros(window)))
@@ -106,17 +115,17 @@ def city_hop_pairs(spark: SparkSession, location: str, window: timedelta = HOUR)
 
 def multi_city_episodes(spark: SparkSession, location: str, gap: timedelta = HOUR) -> DataFrame:
     """One case per unbroken stretch of a client's activity that touches several cities."""
-    seen = _placed_sightings(spark, location, "card_num", "amt", "oper_result")
+    seen = _sightings_in_cities(spark, location, "card_num", "amt", "oper_result")
     extremes = F.min("city").alias("first_city"), F.max("city").alias("last_city")
     episode = Window.partitionBy("client", SESSION_START)
-    cells = (
+    cells = materialize(
         session_cells(as_spans(seen, "trans_date"), ["client"], gap, *extremes)
         .withColumn("travels", F.min("first_city").over(episode) != F.max("last_city").over(episode))
         .where("travels")
         .select("client", CELL, F.col(SESSION_START).alias("start_dt"))
     )
     return (
-        join_summary(seen.withColumn(CELL, cell_of("trans_date", gap)), cells, ["client", CELL], "inner")
+        join_dimension(seen.withColumn(CELL, cell_of("trans_date", gap)), cells, ["client", CELL], "inner")
         .groupBy("client", "start_dt")
         .agg(
             F.max("trans_date").alias("end_dt"),
@@ -128,13 +137,12 @@ def multi_city_episodes(spark: SparkSession, location: str, gap: timedelta = HOU
     )
 
 
-def _placed_sightings(spark: SparkSession, location: str, *columns: str) -> DataFrame:
-    tables = open_tables(spark, location)
-    return sightings(tables.read(T.FACT_TRANSACTIONS), tables, *columns).where("city IS NOT NULL")
+def _rereadable(placed: DataFrame, tables: TableSource) -> DataFrame:
+    return holders.rereadable(placed, holders.card_clients(tables), holders.terminal_cities(tables))
 
 
-def _travels(spark: SparkSession, location: str, *columns: str) -> Timeline:
-    return Timeline.of(_placed_sightings(spark, location, "trans_id", *columns), ["client"], "trans_date")
+def _sightings_in_cities(spark: SparkSession, location: str, *columns: str) -> DataFrame:
+    return stored_sightings(open_tables(spark, location), *columns).where("city IS NOT NULL")
 
 
 def _micros_since(row: str) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import tables as T
-from cardhouse.operators.joins import is_small, join_dimension, join_summary
+from cardhouse.operators.joins import join_dimension, join_summary
+from cardhouse.operators.sizes import is_small
+from cardhouse.operators.timeline import Timeline
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import listed_passports
 from cardhouse.sources.scratch import materialize
@@ -16,8 +18,12 @@ from cardhouse.sources.scratch import materialize
 
 def card_owners(tables: TableSource) -> DataFrame:
     """Each card with its `account_num`, that account's `client` and the contract's `valid_to`."""
-    cards = tables.read(T.DIM_CARDS).select("card_num", "account_num")
-    return cards.join(tables.read(T.DIM_ACCOUNTS).select("account_num", "client", "valid_to"), "account_num", "left")
+    accounts = tables.read(T.DIM_ACCOUNTS).select("account_num", "client", "valid_to")
+    return join_dimension(tables.read(T.DIM_CARDS).select("card_num", "account_num"), accounts, "account_num")
+
+
+def card_clients(tables: TableSource) -> DataFrame:
+    return card_owners(tables).select("card_num", "client")
 
 
 def client_details() -> list[Column | str]:
@@ -32,7 +38,7 @@ def client_details() -> list[Column | str]:
 
 
 def card_holders(tables: TableSource) -> DataFrame:
-    return card_owners(tables).join(tables.read(T.DIM_CLIENTS).select(*client_details()), "client", "left")
+    return join_dimension(card_owners(tables), tables.read(T.DIM_CLIENTS).select(*client_details()), "client")
 
 
 def blocked_passports(tables: TableSource) -> DataFrame:
@@ -46,6 +52,10 @@ def card_documents(tables: TableSource) -> DataFrame:
     return join_summary(card_holders(tables), blocked_passports(tables), "passport")
 
 
+def terminal_cities(tables: TableSource) -> DataFrame:
+    return tables.read(T.DIM_TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city AS city")
+
+
 def with_holder(rows: DataFrame, tables: TableSource) -> DataFrame:
     """Add the `passport`, `fio` and `phone` of each row's card; without a holder the name is empty."""
     contacts = card_holders(tables).select("card_num", "passport", "fio", "phone")
@@ -53,31 +63,33 @@ def with_holder(rows: DataFrame, tables: TableSource) -> DataFrame:
 
 
 def with_client(transactions: DataFrame, tables: TableSource) -> DataFrame:
-    return join_dimension(transactions, card_owners(tables).select("card_num", "client"), "card_num")
+    return join_dimension(transactions, card_clients(tables), "card_num")
 
 
 def with_city(transactions: DataFrame, tables: TableSource) -> DataFrame:
-    cities = tables.read(T.DIM_TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city AS city")
-    return transactions.join(cities, "terminal", "left")
+    return join_dimension(transactions, terminal_cities(tables), "terminal")
 
 
 def sightings(transactions: DataFrame, tables: TableSource, *columns: str) -> DataFrame:
-    """Where and when clients were seen: `client`, `city`, `trans_date` and further transaction columns."""
-    seen = with_city(with_client(transactions, tables), tables).dropna(subset=["client", "trans_date"])
-    return rereadable(seen.select("client", "city", "trans_date", *columns), tables)
+    """Where and when clients were seen: `trans_id`, `client`, `trans_date`, `city` and further `columns`."""
+    seen = with_city(with_client(transactions, tables), tables).where("client IS NOT NULL AND trans_date IS NOT NULL")
+    return seen.select("trans_id", "client", "trans_date", "city", *columns)
+
+
+def rereadable(enriched: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """Make rows that were joined to `dimensions` cheap to scan again: stored once, unless all are broadcast."""
+    return enriched if all(map(is_small, dimensions)) else materialize(enriched)
 
 
-def rereadable(enriched: DataFrame, tables: TableSource) -> DataFrame:
-    """Make enriched transactions cheap to scan again: stored once, unless their joins need no shuffle."""
-    return enriched if is_small(card_owners(tables)) else materialize(enriched)
+def timeline_by(transactions: DataFrame, *keys: str) -> Timeline:
+    """Each key's transactions by time, and by id where they were made at the same instant."""
+    return Timeline.of(transactions, keys, "trans_date", "trans_id")
 
 
 def holder_enrichment(spark: SparkSession, location: str) -> DataFrame:
     """Every transaction with its account, holder and city; whatever lies past a missing link is null."""
     tables = open_tables(spark, location)
     held = join_dimension(with_city(tables.read(T.FACT_TRANSACTIONS), tables), card_holders(tables), "card_num")
-    return held.fillna({"fio": ""}).select(
-        *("trans_id", "trans_date", "card_num", "amt"),
-        *("account_num", "client", "valid_to", "passport", "fio", "phone"),
-        F.col("city").alias("terminal_city"),
-    )
+    own = ["trans_id", "trans_date", "card_num", "amt"]
+    holder = ["account_num", "client", "valid_to", "passport", "fio", "phone"]
+    return held.fillna({"fio": ""}).select(*own, *holder, F.col("city").alias("terminal_city"))

@@ -13,7 +13,7 @@ from cardhouse import tables as T
 from cardhouse.functions.operations import amount_if, is_debit, is_reject, is_success
 from cardhouse.functions.times import in_micros
 from cardhouse.operators.timeline import MICROS, SLICE, Timeline
-from cardhouse.plans.fraud.holders import with_holder
+from cardhouse.plans.fraud.holders import timeline_by, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import open_tables
 
@@ -22,11 +22,21 @@ def is_attempt() -> Column:
     return is_debit() & F.expr("card_num IS NOT NULL AND trans_date IS NOT NULL")
 
 
-def attempts_in_order(transactions: DataFrame, look_back: int) -> tuple[Timeline, DataFrame, WindowSpec]:
+def attempts_in(transactions: DataFrame, *kept: str) -> DataFrame:
+    """The attempts among the transactions, with the columns that the rule reads and any further `kept` ones."""
+    return transactions.where(is_attempt()).select("trans_id", "card_num", "trans_date", "amt", "oper_result", *kept)
+
+
+def attempts_in_order(attempts: DataFrame, look_back: int) -> tuple[Timeline, DataFrame, WindowSpec]:
     """The attempts' timeline, their rows with context for `look_back` earlier ones, and their order."""
-    timeline = Timeline.of(transactions.where(is_attempt()), ["card_num"], "trans_date")
-    rows = timeline.with_context(timeline.preceding_rows(look_back, "trans_id"))
-    return timeline, rows, timeline.in_order("trans_id")
+    timeline = timeline_by(attempts, "card_num")
+    return timeline, timeline.with_context(timeline.preceding_rows(look_back)), timeline.in_order()
+
+
+def follows_reject(timeline: Timeline, rules: Rules) -> Column:
+    """Whether a reject lies in the window up to a row. No other row can be part of a sequence, or break one."""
+    last_reject = F.max(F.when(is_reject(), F.col(MICROS))).over(timeline.up_to())
+    return last_reject >= F.col(MICROS) - in_micros(rules.probe_window)
 
 
 def probing_micros(order: WindowSpec, rejects: int) -> Column:
@@ -40,50 +50,51 @@ def probing_micros(order: WindowSpec, rejects: int) -> Column:
 
 
 def probe_verdict(order: WindowSpec, rules: Rules) -> Column:
-    return F.coalesce(probing_micros(order, rules.probe_rejects) <= in_micros(rules.probe_window), F.lit(False))
+    return probing_micros(order, rules.probe_rejects) <= in_micros(rules.probe_window)
 
 
-def probe_hits(transactions: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The transactions that the rule catches, each with the id and amount of its first reject."""
-    timeline, rows, order = attempts_in_order(transactions, rules.probe_rejects)
+def probe_hits(attempts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The attempts that the rule catches, each with the id and amount of its first reject."""
+    timeline, rows, order = attempts_in_order(attempts, rules.probe_rejects)
     first = {f"first_{name}": F.lag(name, rules.probe_rejects).over(order) for name in ("trans_id", "amt")}
     judged = timeline.without_context(rows.withColumns({"by_probe": probe_verdict(order, rules), **first}))
-    return judged.where("by_probe").select(*transactions.columns, *first)
+    return judged.where("by_probe").select(*attempts.columns, *first)
 
 
 def rule_amount_probe(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """All stored successes that end a quick series of rejects with falling amounts."""
     tables = open_tables(spark, location)
-    hits = with_holder(probe_hits(tables.read(T.FACT_TRANSACTIONS), rules), tables)
+    hits = with_holder(probe_hits(attempts_in(tables.read(T.FACT_TRANSACTIONS)), rules), tables)
     alerts = hits.withColumns({"event_dt": F.col("trans_date"), "event_type": F.lit(rules.labels.amount_probing)})
     return alerts.select(*T.ALERT, "card_num")
 
 
 def previous_operations(spark: SparkSession, location: str, count: int = 3) -> DataFrame:
     """Every attempt beside the results and amounts of its card's previous ones, however long ago."""
-    timeline, rows, order = attempts_in_order(open_tables(spark, location).read(T.FACT_TRANSACTIONS), count)
+    attempts = attempts_in(open_tables(spark, location).read(T.FACT_TRANSACTIONS))
+    timeline, rows, order = attempts_in_order(attempts, count)
     earlier = {
         f"{name}_{back}": F.lag(column, back).over(order)
         for name, column in (("result", "oper_result"), ("amt", "amt"))
         for back in range(1, count + 1)
     }
     earlier["first_oper_trans_date"] = F.lag("trans_date", count).over(order)
-    own = ("trans_id", "card_num", "trans_date", "amt", "oper_result")
-    return timeline.without_context(rows.withColumns(earlier)).select(*own, *earlier)
+    return timeline.without_context(rows.withColumns(earlier)).select(*attempts.columns, *earlier)
 
 
 def amount_probe_runs(
     spark: SparkSession, location: str, gap: timedelta = STANDARD_RULES.probe_window, min_rejects: int = 3
 ) -> DataFrame:
     """Whole runs of rejects, each lower than the last and at most `gap` after it, with any closing success."""
-    timeline, rows, order = attempts_in_order(open_tables(spark, location).read(T.FACT_TRANSACTIONS), 1)
+    attempts = attempts_in(open_tables(spark, location).read(T.FACT_TRANSACTIONS))
+    timeline, rows, order = attempts_in_order(attempts, 1)
     lower = F.col("amt") < F.lag(amount_if(is_reject())).over(order)
     soon = F.col(MICROS) - F.lag(MICROS).over(order) <= in_micros(gap)
     rows = timeline.without_context(rows.withColumn("continues", F.coalesce(lower & soon, F.lit(False))))
     attempt = F.struct("trans_date", "trans_id", "amt")
     members = rows.where(is_reject() | (F.col("continues") & is_success())).withColumns(
         {
-            "piece": F.count_if(~F.col("continues")).over(order),
+            "piece": F.count_if(~F.col("continues")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
             "first": attempt,
             "last": F.when(is_reject(), attempt),
             "success": F.when(is_success(), attempt),

@@ -11,72 +11,54 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardhouse.functions.times import DAY, midnight, moment
+from cardhouse.functions.times import DAY, days_around, epoch_micros, in_micros, midnight, moment, period_number
 from cardhouse.plans.defaults import REPORT_DATE
-from cardhouse.plans.fraud.holders import rereadable, with_holder
+from cardhouse.plans.fraud.holders import with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import event_type, with_evidence, with_verdicts
+from cardhouse.plans.fraud.verdicts import caught, labelled, stored_evidence
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.warehouse import Draft, Warehouse
-from cardhouse.tables import FACT_TRANSACTIONS, REP_FRAUD, TRANSACTION
-
-
-def days_seen_by(days: Sequence[date]) -> list[date]:
-    """The days whose transactions the runs for `days` look at."""
-    return sorted({day + DAY * offset for day in days for offset in (-1, 0, 1)})
-
-
-def report_rows(
-    transactions: DataFrame, tables: TableSource, days: Sequence[date], rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """What the runs for `days` report, all in one pass: a row near midnight takes part in two of them."""
-    made, run_start = F.col("trans_date"), F.col("report_dt").cast("timestamp_ntz")
-    in_range = made.between(moment(midnight(min(days)) - rules.reach), moment(midnight(max(days)) + DAY))
-    evidence = rereadable(with_evidence(transactions.where(in_range).select(*TRANSACTION), tables, rules), tables)
-    nearby_days = F.array(*(F.date_add(made.cast("date"), offset) for offset in (-1, 0, 1)))
-    cities_apply = made >= run_start - rules.city_window
-    runs = (
-        evidence.withColumn("report_dt", F.explode(nearby_days))
-        .where(F.col("report_dt").isin(*days) & made.between(run_start - rules.reach, run_start + DAY))
-        # A rule is kept to its own stretch of the run by hiding what it goes by from the other rows.
-        .withColumns(
-            {
-                "document_fault": F.when(made.cast("date") == F.col("report_dt"), F.col("document_fault")),
-                "city": F.when(cities_apply, F.col("city")),
-                "oper_type": F.when(made >= run_start - rules.probe_window, F.col("oper_type")),
-            }
-        )
-    )
-    hits = (
-        with_verdicts(runs, rules, apart=["report_dt"])
-        .withColumn("by_cities", F.col("by_cities") & cities_apply)
-        .withColumn("event_type", event_type(rules))
-        .where("event_type IS NOT NULL")
+from cardhouse.tables import FACT_TRANSACTIONS, REP_FRAUD
+
+
+def report_rows(tables: TableSource, days: Sequence[date], rules: Rules = STANDARD_RULES) -> DataFrame:
+    """What the runs for `days` report, all in one pass."""
+    first, last = moment(midnight(min(days))) - rules.reach, moment(midnight(max(days))) + DAY
+    transactions = tables.read(FACT_TRANSACTIONS, days_around(days, 1)).where(F.col("trans_date").between(first, last))
+    into_day = F.col("_micros_into_day")
+    cities_apply = into_day >= -in_micros(rules.city_window)
+    # A rule is kept to its own stretch of the run by hiding what it goes by from the other rows.
+    runs = _in_runs(stored_evidence(transactions, tables, rules), days, rules).withColumns(
+        {
+            "document_fault": F.when(into_day.between(0, in_micros(DAY) - 1), F.col("document_fault")),
+            "city": F.when(cities_apply, F.col("city")),
+            "oper_type": F.when(into_day >= -in_micros(rules.probe_window), F.col("oper_type")),
+        }
     )
+    hits = caught(runs, rules, apart=["report_dt"])
+    hits = labelled(hits.withColumn("by_cities", F.col("by_cities") & cities_apply), rules)
     if len(days) > 1:
         run_number = F.row_number().over(Window.partitionBy("trans_id").orderBy("report_dt"))
         hits = hits.withColumn("run_number", run_number).where("run_number = 1")
     return with_holder(hits, tables).withColumnRenamed("trans_date", "event_dt").select(*REP_FRAUD.columns)
 
 
-def append_report(
-    draft: Draft, transactions: DataFrame, tables: TableSource, days: Sequence[date], rules: Rules = STANDARD_RULES
-) -> None:
+def append_report(draft: Draft, tables: TableSource, days: Sequence[date], rules: Rules = STANDARD_RULES) -> None:
     """Append what the runs for `days` catch, unless it is reported already; only nearby days are checked."""
-    if days:
-        reported = draft.read(REP_FRAUD, days_seen_by(days)).select("trans_id")
-        draft.append(REP_FRAUD, report_rows(transactions, tables, days, rules).join(reported, "trans_id", "anti"))
+    reported = draft.read(REP_FRAUD, days_around(days, 1)).select("trans_id")
+    draft.append(REP_FRAUD, report_rows(tables, days, rules).join(reported, "trans_id", "anti"))
 
 
 def backfill_report(
     warehouse: Warehouse, tables: TableSource, rules: Rules = STANDARD_RULES, days_per_step: int = 92
 ) -> None:
     """Run every day that has transactions, publishing step by step. Running it again adds nothing twice."""
-    transactions = tables.read(FACT_TRANSACTIONS)
-    days = sorted(row[0] for row in transactions.selectExpr("CAST(trans_date AS DATE)").dropna().distinct().collect())
+    warehouse.create(REP_FRAUD)
+    made_on = tables.read(FACT_TRANSACTIONS).selectExpr("CAST(trans_date AS DATE)").distinct()
+    days = sorted(day for (day,) in made_on.collect() if day)
     for start in range(0, len(days), days_per_step):
         with warehouse.draft() as draft:
-            append_report(draft, transactions, tables, days[start : start + days_per_step], rules)
+            append_report(draft, tables, days[start : start + days_per_step], rules)
 
 
 def fraud_report_day(
@@ -85,7 +67,7 @@ def fraud_report_day(
     """The report in the warehouse at `output`, by default a new one, after the run for `day`."""
     tables, warehouse = open_tables(spark, location), Warehouse.at_or_scratch(spark, output)
     with warehouse.draft() as draft:
-        append_report(draft, tables.read(FACT_TRANSACTIONS), tables, [day])
+        append_report(draft, tables, [day])
     return warehouse.read(REP_FRAUD)
 
 
@@ -94,3 +76,21 @@ def fraud_report_backfill(spark: SparkSession, location: str, output: str | None
     warehouse = Warehouse.at_or_scratch(spark, output)
     backfill_report(warehouse, open_tables(spark, location))
     return warehouse.read(REP_FRAUD)
+
+
+def _in_runs(evidence: DataFrame, days: Sequence[date], rules: Rules) -> DataFrame:
+    """One row per transaction and run (`report_dt`) that sees it; a row near midnight is seen by two."""
+    made = F.col("_made")
+    seen_on = F.sequence(period_number(made - 1, DAY), period_number(made + in_micros(rules.reach), DAY))
+    run = {
+        "report_dt": F.expr("date_from_unix_date(int(_day_number))"),
+        "_micros_into_day": made - F.col("_day_number") * in_micros(DAY),
+    }
+    wanted = ", ".join(f"DATE '{day}'" for day in days)
+    return (
+        evidence.withColumn("_made", epoch_micros("trans_date"))
+        .withColumn("_day_number", F.explode(seen_on))
+        .withColumns(run)
+        .where(f"report_dt IN ({wanted})")
+        .drop("_made", "_day_number")
+    )

@@ -5,34 +5,40 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.operations import amount_if, is_success, money_total, review_counts
+from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.plans.fraud.holders import client_details
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import judge
+from cardhouse.plans.fraud.verdicts import VERDICTS, caught, stored_evidence
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.tables import DIM_CLIENTS, DIM_TERMINALS, FACT_TRANSACTIONS
 
 
 def rule_overlap(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Transactions and review verdicts per combination of rules, which first-rule-wins reporting hides."""
+    tables = open_tables(spark, location)
+    measures = [F.count("*").alias("trans_count"), *review_counts(), money_total("amt").alias("amount_sum")]
+    hits = _hits(tables, rules, "fraud_label").groupBy(*VERDICTS).agg(*measures)
+    everything = tables.read(FACT_TRANSACTIONS).agg(*measures)
+    # What no rule caught is everything less the hits, so each row of hits is also booked there, negated.
+    booked = union_all([hits.withColumn("sign", F.explode(F.lit([1, -1]))), everything.withColumn("sign", F.lit(1))])
     return (
-        _judged(open_tables(spark, location), rules)
-        .groupBy("by_documents", "by_cities", "by_probe")
-        .agg(F.count("*").alias("trans_count"), *review_counts(), money_total("amt").alias("amount_sum"))
+        booked.groupBy(*(F.expr(f"(sign > 0 AND {verdict}) IS TRUE").alias(verdict) for verdict in VERDICTS))
+        .agg(*(F.sum(F.col("sign") * F.col(name)).cast(kind).alias(name) for name, kind in everything.dtypes))
+        .where("trans_count > 0")
     )
 
 
 def fraud_daily_summary(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per day and first rule: hits, clients, the money that went through and the share of the day's traffic."""
+    tables = open_tables(spark, location)
+    day = F.col("trans_date").cast("date").alias("event_day")
     return (
-        _judged(open_tables(spark, location), rules)
-        .groupBy(F.col("trans_date").cast("date").alias("event_day"), _first_rule().alias("rule_name"))
-        .agg(
-            F.count("*").alias("hits"),
-            F.count_distinct(_if_caught("client")).alias("client_count"),
-            _went_through(),
-        )
-        .withColumn("day_share", F.col("hits") / F.sum("hits").over(Window.partitionBy("event_day")))
-        .where("rule_name IS NOT NULL")
+        _hits(tables, rules)
+        .groupBy(day, _first_rule().alias("rule_name"))
+        .agg(F.count("*").alias("hits"), F.count_distinct("client").alias("client_count"), _went_through())
+        .join(tables.read(FACT_TRANSACTIONS).groupBy(day).count(), "event_day")
+        .withColumn("day_share", F.col("hits") / F.col("count"))
+        .drop("count")
     )
 
 
@@ -41,16 +47,14 @@ def terminal_fraud_ranking(
 ) -> DataFrame:
     """In each city, the `top` terminals by the number of different cards that were caught there."""
     tables = open_tables(spark, location)
+    terminal = F.col("terminal").alias("terminal_id")
+    traffic = tables.read(FACT_TRANSACTIONS).groupBy(terminal).agg(F.count("*").alias("trans_count"))
     ranking = Window.partitionBy("terminal_city").orderBy(F.desc("hit_cards"), F.desc("hits"), "terminal_id")
     return (
-        _judged(tables, rules)
-        .groupBy(F.col("terminal").alias("terminal_id"))
-        .agg(
-            F.count("*").alias("trans_count"),
-            F.count("event_type").alias("hits"),
-            F.count_distinct(_if_caught("card_num")).alias("hit_cards"),
-        )
-        .where("hits > 0")
+        _hits(tables, rules, "terminal")
+        .groupBy(terminal)
+        .agg(F.count("*").alias("hits"), F.count_distinct("card_num").alias("hit_cards"))
+        .join(traffic, "terminal_id")
         .join(tables.read(DIM_TERMINALS), "terminal_id")
         .withColumns({"city_rank": F.row_number().over(ranking), "hit_rate": F.expr("hits / trans_count")})
         .where(F.col("city_rank") <= top)
@@ -63,8 +67,8 @@ def client_fraud_summary(spark: SparkSession, location: str, rules: Rules = STAN
     tables = open_tables(spark, location)
     hit_columns = {"documents": "document_hits", "cities": "city_hits", "probe": "probe_hits"}
     cases = (
-        _judged(tables, rules)
-        .where("event_type IS NOT NULL AND client IS NOT NULL")
+        _hits(tables, rules)
+        .where("client IS NOT NULL")
         .groupBy("client")
         .agg(
             *(F.count_if(_first_rule() == rule).alias(name) for rule, name in hit_columns.items()),
@@ -74,19 +78,15 @@ def client_fraud_summary(spark: SparkSession, location: str, rules: Rules = STAN
         )
     )
     contacts = tables.read(DIM_CLIENTS).select(*client_details())
-    return cases.join(contacts, "client", "left").select("client", "passport", "phone", *cases.columns[1:])
+    return join_dimension(cases, contacts, "client").select("client", "passport", "phone", *cases.columns[1:])
 
 
-def _judged(tables: TableSource, rules: Rules) -> DataFrame:
-    return judge(tables.read(FACT_TRANSACTIONS), tables, rules)
+def _hits(tables: TableSource, rules: Rules, *kept: str) -> DataFrame:
+    return caught(stored_evidence(tables.read(FACT_TRANSACTIONS), tables, rules, kept), rules)
 
 
 def _first_rule() -> Column:
-    return first_label({rule: F.col(f"by_{rule}") for rule in ("documents", "cities", "probe")})
-
-
-def _if_caught(column: str) -> Column:
-    return F.when(F.isnotnull("event_type"), F.col(column))
+    return first_label({verdict.removeprefix("by_"): F.col(verdict) for verdict in VERDICTS})
 
 
 def _went_through() -> Column:

@@ -7,63 +7,68 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
 from cardhouse.operators.joins import join_dimension
-from cardhouse.operators.timeline import Timeline
 from cardhouse.plans.fraud.cities import with_city_verdict
 from cardhouse.plans.fraud.documents import document_fault
-from cardhouse.plans.fraud.holders import card_documents, rereadable, with_city
-from cardhouse.plans.fraud.probing import is_attempt, probe_verdict
+from cardhouse.plans.fraud.holders import card_documents, rereadable, terminal_cities, timeline_by, with_city
+from cardhouse.plans.fraud.probing import follows_reject, is_attempt, probe_verdict
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import TableSource
 
+# What the rules read of a transaction once its terminal has given the city.
+JUDGED_COLUMNS = ("trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result")
+VERDICTS = ("by_documents", "by_cities", "by_probe")
 
-def with_evidence(
-    transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES, details: Sequence[str] = ()
+
+def evidence_of(
+    transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES, kept: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each transaction's `client`, `city` and `document_fault`, and any further holder `details`."""
-    held = join_dimension(transactions, card_documents(tables), "card_num")
-    fault = document_fault(rules).alias("document_fault")
-    return with_city(held.select(*transactions.columns, "client", fault, *details), tables)
+    """Transactions with their `client`, `city` and `document_fault`, and `kept` columns of theirs or the holder's.
+
+    Those without a card or a time are left out, as they play no part in any rule.
+    """
+    usable = transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL")
+    held = join_dimension(with_city(usable, tables), card_documents(tables), "card_num")
+    return held.select(*JUDGED_COLUMNS, "client", "city", document_fault(rules).alias("document_fault"), *kept)
+
+
+def stored_evidence(
+    transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES, kept: Sequence[str] = ()
+) -> DataFrame:
+    """The `evidence_of` a batch, ready to be scanned more than once."""
+    return rereadable(evidence_of(transactions, tables, rules, kept), card_documents(tables), terminal_cities(tables))
 
 
 def party() -> Column:
-    """Whose transactions can affect each other: a client's or, where there is none, a card's."""
-    return F.expr("coalesce('client ' || client, 'card ' || card_num)")
+    """Transactions can affect each other if they have the same client or, lacking one, the same card."""
+    return F.coalesce("client", "card_num")
 
 
-def with_verdicts(evidence: DataFrame, rules: Rules = STANDARD_RULES, apart: Sequence[str] = ()) -> DataFrame:
-    """Add `by_documents`, `by_cities` and `by_probe`, never null, and the first rule's `event_type`.
+def caught(evidence: DataFrame, rules: Rules = STANDARD_RULES, apart: Sequence[str] = ()) -> DataFrame:
+    """The evidence that some rule catches, with the `VERDICTS` of all three and the first one's `event_type`.
 
     Rows that differ in one of the `apart` columns are judged as if the others were not there.
     """
-    alone = F.concat(F.lit("row "), "trans_id")
-    events = evidence.withColumns(
-        {
-            "_party": F.coalesce(F.when(F.isnotnull("trans_date"), party()), alone),
-            "_attempted_card": F.when(is_attempt(), F.col("card_num")),
-        }
-    )
-    timeline = Timeline.of(events, [*apart, "_party"], "trans_date")
+    events = evidence.withColumns({"_party": party(), "city": F.when(F.isnotnull("client"), F.col("city"))})
+    timeline = timeline_by(events, *apart, "_party")
     rows = timeline.with_context(
         timeline.nearby_values("city", rules.city_window),
-        timeline.where(is_attempt()).preceding_rows(rules.probe_rejects, "trans_id", per=["card_num"]),
+        timeline.where(is_attempt()).preceding_rows(rules.probe_rejects, per=["card_num"]),
     )
-    probed = probe_verdict(timeline.in_order("trans_id", per=["_attempted_card"]), rules)
-    rows = with_city_verdict(timeline, rows.withColumn("by_probe", probed), rules)
-    judged = timeline.without_context(rows).selectExpr(
-        *evidence.columns,
-        "document_fault IS NOT NULL AS by_documents",
-        "by_cities AND client IS NOT NULL AS by_cities",
-        "by_probe AND _attempted_card IS NOT NULL AS by_probe",
+    # Probing needs the rows sorted anew, by card. Most are cleared by then and are spared that.
+    suspects = (
+        with_city_verdict(timeline, rows.withColumn("_follows_reject", follows_reject(timeline, rules)), rules)
+        .withColumn("by_cities", F.expr("by_cities AND client IS NOT NULL"))
+        .withColumn("by_documents", F.isnotnull("document_fault"))
+        .where("by_documents OR by_cities OR _follows_reject")
+        .withColumn("_is_attempt", is_attempt())
     )
-    return judged.withColumn("event_type", event_type(rules))
-
-
-def event_type(rules: Rules) -> Column:
-    """The label of the first rule that caught a judged transaction, or null."""
-    later_rules = {rules.labels.several_cities: F.col("by_cities"), rules.labels.amount_probing: F.col("by_probe")}
-    return F.coalesce("document_fault", first_label(later_rules))
+    probed = probe_verdict(timeline.in_order(per=["card_num", "_is_attempt"]), rules)
+    judged = suspects.withColumn("by_probe", F.coalesce(probed & F.col("_is_attempt"), F.lit(False)))
+    return labelled(timeline.without_context(judged).select(*evidence.columns, *VERDICTS), rules)
 
 
-def judge(transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Every transaction with its evidence and verdicts."""
-    return with_verdicts(rereadable(with_evidence(transactions, tables, rules), tables), rules)
+def labelled(judged: DataFrame, rules: Rules) -> DataFrame:
+    """The judged rows that some rule caught, with the label of the first one as `event_type`."""
+    labels = rules.labels
+    later_rules = first_label({labels.several_cities: F.col("by_cities"), labels.amount_probing: F.col("by_probe")})
+    return judged.withColumn("event_type", F.coalesce("document_fault", later_rules)).where("event_type IS NOT NULL")

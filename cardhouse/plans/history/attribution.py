@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from cardhouse import tables as T
 from cardhouse.functions.feed_text import parse_time
 from cardhouse.operators.joins import join_as_of, join_dimension, months_in
+from cardhouse.operators.sizes import is_small
 from cardhouse.plans.fraud.cities import city_hits
-from cardhouse.plans.fraud.holders import card_owners, rereadable, with_city
+from cardhouse.plans.fraud.holders import card_owners, with_city
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.history.versions import card_periods
 from cardhouse.plans.quality.deliveries import terminal_listings
 from cardhouse.sources.dataset import TableSource, open_tables
+from cardhouse.sources.scratch import materialize
 
 
 def transactions_owner_as_of(spark: SparkSession, location: str) -> DataFrame:
@@ -28,8 +30,9 @@ def transactions_owner_as_of(spark: SparkSession, location: str) -> DataFrame:
 def rule_multi_city_as_of(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The several-cities rule with each card counted for its holder of the day: later moves raise no alarm."""
     tables = open_tables(spark, location)
-    seen = with_city(_with_owner_of_the_day(tables).where("client IS NOT NULL"), tables)
-    seen = rereadable(seen.select("trans_id", "client", "trans_date", "city"), tables)
+    owned = _with_owner_of_the_day(tables).where("client IS NOT NULL")
+    seen = with_city(owned, tables).select("trans_id", "client", "trans_date", "city")
+    seen = seen if is_small(seen) else materialize(seen)
     return city_hits(seen, rules).withColumnRenamed("trans_date", "event_dt")
 
 
@@ -58,5 +61,5 @@ def transactions_city_as_of(spark: SparkSession, location: str) -> DataFrame:
 
 def _with_owner_of_the_day(tables: TableSource) -> DataFrame:
     clients = tables.read(T.DIM_ACCOUNTS).select("account_num", "client")
-    owners = card_periods(tables).join(clients, "account_num", "left")
+    owners = join_dimension(card_periods(tables), clients, "account_num")
     return join_as_of(tables.read(T.FACT_TRANSACTIONS), owners, ["card_num"], "trans_date")

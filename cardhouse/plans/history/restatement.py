@@ -9,19 +9,19 @@ restatement: report rows to add, to relabel and to withdraw.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.comparisons import differs, first_label
-from cardhouse.operators.joins import join_as_of, join_summary, months_in, union_all
+from cardhouse.operators.joins import join_as_of, join_dimension, join_summary, months_in, union_all
 from cardhouse.operators.periods import splice, validity_periods
 from cardhouse.operators.scd import overwrite_changed
 from cardhouse.operators.screening import flag_unknown, known_keys
 from cardhouse.plans.fraud.documents import document_fault
 from cardhouse.plans.fraud.holders import blocked_passports, client_details, with_city
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import with_verdicts
+from cardhouse.plans.fraud.verdicts import JUDGED_COLUMNS, caught
 from cardhouse.plans.loading.dimensions import ACCOUNTS, CARDS, CLIENTS, EXTRACTED, Dimension, changed_at, first_versions
 from cardhouse.plans.quality.reconciliation import reconcile
 from cardhouse.session import run_together
@@ -45,6 +45,8 @@ RESTATEMENTS = T.Table(
     },
 )
 
+HOLDER = ("client", "passport", "fio", "phone")
+
 PerDimension = Mapping[Dimension, DataFrame]
 
 
@@ -69,33 +71,26 @@ def restated_rows(
 ) -> DataFrame:
     """The transactions whose label differs between two sets of histories, with their corrected holder."""
     cards = _cards_in_reach(before, corrections)
-    transactions = materialize(stored.read(T.FACT_TRANSACTIONS).join(cards, "card_num", "semi").select(*T.TRANSACTION))
-    months = months_in(transactions, "trans_date")
-
-    def periods(dimension: Dimension) -> DataFrame:
-        return union_all(
-            validity_periods(history[dimension], dimension.key, dimension.tracked).withColumn("is_new", F.lit(is_new))
-            for is_new, history in ((False, before), (True, after))
-        )
-
-    holders = periods(CLIENTS).select(*client_details(), "is_new", "effective_from", "effective_to")
-    held = with_city(transactions, stored).withColumn("is_new", F.explode(F.lit([False, True])))
-    for key, versions in (("card_num", periods(CARDS)), ("account_num", periods(ACCOUNTS)), ("client", holders)):
-        held = join_as_of(held, versions, ["is_new", key], "trans_date", months)
-    evidence = join_summary(held, blocked_passports(stored), "passport").withColumn("document_fault", document_fault(rules))
-    verdict = F.struct("event_type", "client", "passport", "fio", "phone")
-    kinds = {"added": F.isnull("old.event_type"), "withdrawn": F.isnull("new.event_type"), "relabelled": F.lit(True)}
+    transactions = stored.read(T.FACT_TRANSACTIONS).where("trans_date IS NOT NULL")
+    transactions = with_city(join_dimension(transactions, cards, "card_num", "semi"), stored)
+    held = _held_both_ways(materialize(transactions.select(*JUDGED_COLUMNS, "city")), before, after)
+    fault = document_fault(rules).alias("document_fault")
+    evidence = join_summary(held, blocked_passports(stored), "passport")
+    evidence = materialize(evidence.select(*JUDGED_COLUMNS, "is_new", "city", fault, *HOLDER))
+    relabelled = (
+        caught(evidence, rules, apart=["is_new"])
+        .groupBy("trans_id")
+        .agg(*_old_and_new("event_type"))
+        .where(differs("old_event_type", "new_event_type"))
+    )
+    kinds = {"added": F.isnull("old_event_type"), "withdrawn": F.isnull("new_event_type"), "relabelled": F.lit(True)}
     return (
-        with_verdicts(materialize(evidence), rules, apart=["is_new"])
-        .groupBy("trans_id", F.col("trans_date").alias("event_dt"))
-        .agg(F.min_by(verdict, "is_new").alias("old"), F.max_by(verdict, "is_new").alias("new"))
-        .where(differs("old.event_type", "new.event_type"))
+        evidence.join(relabelled, "trans_id")
+        .groupBy(*relabelled.columns, F.col("trans_date").alias("event_dt"))
+        .agg(*_old_and_new("client"), *(F.max_by(name, "is_new").alias(name) for name in HOLDER))
         .withColumn("change_type", first_label(kinds))
-        .selectExpr(
-            *("trans_id", "event_dt", "change_type"),
-            *(f"{side}.{name} AS {side}_{name}" for name in ("event_type", "client") for side in ("old", "new")),
-            *("new.passport", "coalesce(new.fio, '') AS fio", "new.phone"),
-        )
+        .fillna({"fio": ""})
+        .select(*RESTATEMENTS.columns)
     )
 
 
@@ -129,6 +124,28 @@ def backdated_restatement(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.read(RESTATEMENTS)
 
 
+def _old_and_new(column: str) -> list[Column]:
+    sides = {"old": "NOT is_new", "new": "is_new"}
+    return [F.expr(f"max({column}) FILTER (WHERE {holds}) AS {side}_{column}") for side, holds in sides.items()]
+
+
+def _held_both_ways(transactions: DataFrame, before: PerDimension, after: PerDimension) -> DataFrame:
+    """Every transaction twice, with the holder of its day by the old histories and, if `is_new`, by the new."""
+    months = months_in(transactions, "trans_date")
+
+    def periods(dimension: Dimension) -> DataFrame:
+        return union_all(
+            validity_periods(history[dimension], dimension.key, dimension.tracked).withColumn("is_new", F.lit(is_new))
+            for is_new, history in ((False, before), (True, after))
+        )
+
+    holders = periods(CLIENTS).select(*client_details(), "is_new", "effective_from", "effective_to")
+    held = transactions.withColumn("is_new", F.explode(F.lit([False, True])))
+    for key, versions in (("card_num", periods(CARDS)), ("account_num", periods(ACCOUNTS)), ("client", holders)):
+        held = join_as_of(held, versions, [key, "is_new"], "trans_date", months)
+    return held
+
+
 def _cards_in_reach(histories: PerDimension, corrections: PerDimension) -> DataFrame:
     """The cards behind a corrected record, and all other cards that their clients ever had."""
 
@@ -141,7 +158,8 @@ def _cards_in_reach(histories: PerDimension, corrections: PerDimension) -> DataF
         ever_held.join(corrections[dimension].select(F.col(dimension.key).alias(column)), column, "semi")
         for dimension, column in ((CARDS, "card_num"), (ACCOUNTS, "account_num"), (CLIENTS, "client"))
     )
-    return union_all([touched, ever_held.join(touched.select("client").distinct(), "client", "semi")]).select("card_num")
+    of_same_clients = join_summary(ever_held, touched.select("client").distinct(), "client", "semi")
+    return materialize(union_all([touched, of_same_clients]).select("card_num").distinct())
 
 
 def _amend_report(draft: Draft, changes: DataFrame) -> None:
@@ -151,7 +169,8 @@ def _amend_report(draft: Draft, changes: DataFrame) -> None:
     standing = (
         changes.where("new_event_type IS NOT NULL")
         .join(reported.select("trans_id", "report_dt"), "trans_id", "left")
-        .withColumns({"event_type": F.col("new_event_type"), "report_dt": F.expr("coalesce(report_dt, date(event_dt))")})
+        .withColumn("report_dt", F.expr("coalesce(report_dt, date(event_dt))"))
+        .withColumnRenamed("new_event_type", "event_type")
     )
     amended = union_all([reported.join(changes, "trans_id", "anti"), standing.select(*T.REP_FRAUD.columns)])
     draft.replace_partitions(T.REP_FRAUD, amended, days)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardhouse.functions.times import calendar_day
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.screening import refused
-from cardhouse.session import cached, run_together
+from cardhouse.session import run_together
+from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import FACT_BLACKLIST, REJ_BLACKLIST, STG_BLACKLIST
 
@@ -30,7 +31,7 @@ def screen_listings(stored: DataFrame, staged: DataFrame, replaced: Mapping[date
     """
     nameless = F.when(F.isnull("passport_num"), F.col("entry_dt")).alias("_nameless")
     listings = (
-        staged.groupBy("batch_date", "passport_num", nameless)
+        staged.groupBy("passport_num", "batch_date", nameless)
         .agg(F.min("entry_dt").alias("entry_dt"), F.count("*").alias("copies"), F.min("file_name").alias("file_name"))
         .drop("_nameless")
     )
@@ -51,20 +52,19 @@ def screen_listings(stored: DataFrame, staged: DataFrame, replaced: Mapping[date
 
 def load_blacklist(draft: Draft) -> None:
     """Apply all staged dates in order. Only the replaced months are rewritten."""
+    draft.create(FACT_BLACKLIST, REJ_BLACKLIST)
     dates = draft.partitions(STG_BLACKLIST)
     if not dates:
         return
     staged = draft.read(STG_BLACKLIST)
     replaced = replaced_months(staged)
-    with cached(screen_listings(draft.read(FACT_BLACKLIST), staged, replaced)) as listings:
-        standing = listings.where(F.isnull("reason") & (F.col("until") == date.max))
-        run_together(
-            draft.spark,
-            partial(draft.replace_partitions, REJ_BLACKLIST, refused(listings).drop("until"), dates),
-            partial(
-                draft.replace_partitions, FACT_BLACKLIST, standing.select(*FACT_BLACKLIST.columns), replaced.values()
-            ),
-        )
+    listings = materialize(screen_listings(draft.read(FACT_BLACKLIST), staged, replaced))
+    standing = listings.where(F.isnull("reason") & (F.col("until") == date.max)).select(*FACT_BLACKLIST.columns)
+    run_together(
+        draft.spark,
+        partial(draft.replace_partitions, REJ_BLACKLIST, refused(listings).drop("until"), dates),
+        partial(draft.replace_partitions, FACT_BLACKLIST, standing, replaced.values()),
+    )
 
 
 def _replaced_on(replaced: Mapping[date, date]) -> Column:

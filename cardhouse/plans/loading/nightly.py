@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardhouse import tables as T
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.screening import known_keys
-from cardhouse.plans.fraud.report import append_report, days_seen_by
+from cardhouse.plans.fraud.report import append_report
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.loading.blacklist import load_blacklist
 from cardhouse.plans.loading.dimensions import (
@@ -93,7 +93,8 @@ def run_nightly(
 
 
 def published_dates(published: Snapshot) -> list[date]:
-    return [date.fromisoformat(day) for day in published.partitions(T.LOAD_LOG)]
+    logged = published.partitions(T.LOAD_LOG) if published.has(T.LOAD_LOG) else []
+    return [date.fromisoformat(day) for day in logged]
 
 
 def require_clean(draft: Snapshot, batch_date: date) -> None:
@@ -155,4 +156,4 @@ def _load(draft: Draft, extracted: Sequence[Dimension], day: date, rules: Rules)
         partial(load_blacklist, draft),
     )
     load_transactions(draft, known_keys(draft.read(T.DIM_CARDS)), known_keys(draft.read(T.DIM_TERMINALS)))
-    append_report(draft, draft.read(T.FACT_TRANSACTIONS, days_seen_by([day])), draft, [day], rules)
+    append_report(draft, draft, [day], rules)

@@ -1,8 +1,9 @@
-"""Each load on its own, from a folder of Parquet tables into a new warehouse in the shared folder.
+"""Each load of the nightly job on its own, with its staging, quarantine and publication.
 
-A rehearsal runs the code of the nightly job, with staging, quarantine and publication, and returns
-the table as it is read back. The tables at `location` stay as they are. As no parent is loaded
-first, a reference counts as known if the stored dimension or its waiting input holds it.
+A load reads the folder of Parquet tables at `location`, which stays as it is, and writes to the
+warehouse at `output`, by default a new one in the shared folder. Tables that the warehouse lacks
+are first taken over from `location`. As no parent is loaded first, a reference counts as known if
+the stored dimension or its waiting input holds it.
 """
 
 from datetime import date
@@ -25,9 +26,9 @@ from cardhouse.sources.feed_tables import delivered_blacklist, delivered_termina
 from cardhouse.sources.warehouse import Warehouse
 
 
-def warehouse_first_load(spark: SparkSession, location: str) -> DataFrame:
+def warehouse_first_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Fill an empty warehouse from the source and the earliest terminal list; one row per loaded record."""
-    inputs, warehouse = Dataset(spark, location), Warehouse.scratch(spark)
+    inputs, warehouse = Dataset(spark, location), Warehouse.at_or_scratch(spark, output)
     lists = delivered_terminals(inputs)
     first_date = lists.agg(F.min("batch_date")).first()[0] or BATCH_DATE
     first_load(warehouse, inputs, lists.where(F.col("batch_date") == first_date), first_date)
@@ -43,11 +44,11 @@ def warehouse_first_load(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def source_extract(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def source_extract(spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None) -> DataFrame:
     """Stage the operational rows changed after their watermarks; one row per staged row."""
-    inputs, warehouse = _start(spark, location, T.DIM_CLIENTS, T.DIM_CARDS)
+    inputs, warehouse = _start(spark, location, output, T.DIM_CLIENTS, T.DIM_CARDS)
     with warehouse.draft() as draft:
-        marks = {each: dimensions.stage_extract(draft, inputs, each, batch_date) for each in dimensions.EXTRACTED}
+        marks = {each: dimensions.stage_extract(draft, inputs, each, day) for each in dimensions.EXTRACTED}
     return union_all(
         warehouse.read(dimension.staging).select(
             F.lit(dimension.source.name).alias("source"),
@@ -59,95 +60,105 @@ def source_extract(spark: SparkSession, location: str, batch_date: date = BATCH_
     )
 
 
-def clients_dim_load(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def clients_dim_load(
+    spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None
+) -> DataFrame:
     """The client dimension with the changed clients upserted."""
-    return _load_extracted(spark, location, CLIENTS, T.DIM_CLIENTS, batch_date)
+    return _load_extracted(spark, location, output, CLIENTS, T.DIM_CLIENTS, day)
 
 
-def clients_history_load(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def clients_history_load(
+    spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None
+) -> DataFrame:
     """The client history with the versions of changed clients closed and new ones opened."""
-    return _load_extracted(spark, location, CLIENTS, T.DIM_CLIENTS_HIST, batch_date)
+    return _load_extracted(spark, location, output, CLIENTS, T.DIM_CLIENTS_HIST, day)
 
 
-def accounts_dim_load(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def accounts_dim_load(
+    spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None
+) -> DataFrame:
     """The account dimension with the changed accounts of known clients upserted."""
-    return _load_extracted(spark, location, ACCOUNTS, T.DIM_ACCOUNTS, batch_date)
+    return _load_extracted(spark, location, output, ACCOUNTS, T.DIM_ACCOUNTS, day)
 
 
-def accounts_history_load(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def accounts_history_load(
+    spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None
+) -> DataFrame:
     """The account history with a new version wherever the contract end or the owner changed."""
-    return _load_extracted(spark, location, ACCOUNTS, T.DIM_ACCOUNTS_HIST, batch_date)
+    return _load_extracted(spark, location, output, ACCOUNTS, T.DIM_ACCOUNTS_HIST, day)
 
 
-def cards_dim_load(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def cards_dim_load(spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None) -> DataFrame:
     """The card dimension with the changed cards of known accounts upserted."""
-    return _load_extracted(spark, location, CARDS, T.DIM_CARDS, batch_date)
+    return _load_extracted(spark, location, output, CARDS, T.DIM_CARDS, day)
 
 
-def cards_history_load(spark: SparkSession, location: str, batch_date: date = BATCH_DATE) -> DataFrame:
+def cards_history_load(
+    spark: SparkSession, location: str, day: date = BATCH_DATE, output: str | None = None
+) -> DataFrame:
     """The stored card history with new cards opened, moved ones versioned and retired ones reopened."""
-    return _load_extracted(spark, location, CARDS, T.DIM_CARDS_HIST, batch_date)
+    return _load_extracted(spark, location, output, CARDS, T.DIM_CARDS_HIST, day)
 
 
-def terminals_dim_load(spark: SparkSession, location: str) -> DataFrame:
+def terminals_dim_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The terminal dimension after all waiting daily lists."""
-    return _load_terminals(spark, location, T.DIM_TERMINALS)
+    return _load_terminals(spark, location, output, T.DIM_TERMINALS)
 
 
-def terminals_history_load(spark: SparkSession, location: str) -> DataFrame:
+def terminals_history_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The terminal history after all waiting daily lists."""
-    return _load_terminals(spark, location, T.DIM_TERMINALS_HIST)
+    return _load_terminals(spark, location, output, T.DIM_TERMINALS_HIST)
 
 
-def blacklist_load(spark: SparkSession, location: str) -> DataFrame:
+def blacklist_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The blacklist that all deliveries, archived and waiting, add up to."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.at_or_scratch(spark, output)
     with warehouse.draft() as draft:
+        draft.clear(T.FACT_BLACKLIST)
         draft.replace(T.STG_BLACKLIST, delivered_blacklist(Dataset(spark, location)))
         load_blacklist(draft)
     return warehouse.read(T.FACT_BLACKLIST)
 
 
-def transactions_load(spark: SparkSession, location: str) -> DataFrame:
+def transactions_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The rows that the waiting transaction files add to the facts."""
-    inputs, warehouse = _start(spark, location, T.FACT_TRANSACTIONS)
+    inputs, warehouse = _start(spark, location, output, T.FACT_TRANSACTIONS)
     with warehouse.draft() as draft:
         draft.replace(T.STG_TRANSACTIONS, delivered_transactions(inputs))
         load_transactions(draft, expected_keys(CARDS, inputs), expected_keys(TERMINALS, inputs))
     return loaded_from_files(warehouse.read(T.FACT_TRANSACTIONS))
 
 
-def transactions_quarantine(spark: SparkSession, location: str) -> DataFrame:
+def transactions_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The lines that the fact load refuses, as delivered, each with its first reason and its copies."""
-    inputs, warehouse = Dataset(spark, location), Warehouse.scratch(spark)
-    known = expected_keys(CARDS, inputs), expected_keys(TERMINALS, inputs)
+    inputs, warehouse = _start(spark, location, output, T.FACT_TRANSACTIONS)
     with warehouse.draft() as draft:
         draft.replace(T.STG_TRANSACTIONS, delivered_transactions(inputs))
-        lines = screen_transactions(draft.read(T.STG_TRANSACTIONS), inputs.read(T.FACT_TRANSACTIONS), *known)
+        lines = screen_transactions(draft, expected_keys(CARDS, inputs), expected_keys(TERMINALS, inputs))
         draft.replace_partitions(T.REJ_TRANSACTIONS, refused(lines), draft.partitions(T.STG_TRANSACTIONS))
     quarantined = warehouse.read(T.REJ_TRANSACTIONS)
     return quarantined.select(F.col("batch_date").alias("file_date"), *T.TRANSACTION_LINE, "reason", "copies")
 
 
-def _start(spark: SparkSession, location: str, *tables: T.Table) -> tuple[Dataset, Warehouse]:
-    inputs, warehouse = Dataset(spark, location), Warehouse.scratch(spark)
-    adopt(warehouse, inputs, set(tables))
+def _start(spark: SparkSession, location: str, output: str | None, *tables: T.Table) -> tuple[Dataset, Warehouse]:
+    inputs, warehouse = Dataset(spark, location), Warehouse.at_or_scratch(spark, output)
+    adopt(warehouse, inputs, tables)
     return inputs, warehouse
 
 
 def _load_extracted(
-    spark: SparkSession, location: str, dimension: Dimension, target: T.Table, batch_date: date
+    spark: SparkSession, location: str, output: str | None, dimension: Dimension, target: T.Table, day: date
 ) -> DataFrame:
-    inputs, warehouse = _start(spark, location, dimension.watermark_of, target)
+    inputs, warehouse = _start(spark, location, output, dimension.watermark_of, target)
     parents = expected_keys(dimension.parent, inputs) if dimension.parent else None
     with warehouse.draft() as draft:
-        dimensions.stage_extract(draft, inputs, dimension, batch_date)
+        dimensions.stage_extract(draft, inputs, dimension, day)
         dimensions.load_dimension(draft, dimension, parents, only=target)
     return warehouse.read(target)
 
 
-def _load_terminals(spark: SparkSession, location: str, target: T.Table) -> DataFrame:
-    inputs, warehouse = _start(spark, location, target)
+def _load_terminals(spark: SparkSession, location: str, output: str | None, target: T.Table) -> DataFrame:
+    inputs, warehouse = _start(spark, location, output, target)
     with warehouse.draft() as draft:
         draft.replace(T.STG_TERMINALS, delivered_terminals(inputs))
         dimensions.load_dimension(draft, TERMINALS, only=target)

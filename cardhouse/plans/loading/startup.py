@@ -20,7 +20,8 @@ from cardhouse.sources.warehouse import Draft, Warehouse
 def first_load(warehouse: Warehouse, source: TableSource, terminals: DataFrame, batch_date: date) -> None:
     """Create all tables and fill the dimensions and histories from the source and a staged terminal list."""
     with warehouse.draft() as draft:
-        _require_empty(draft)
+        if draft.version:
+            raise ValueError(f"{warehouse.root} has been started already")
         draft.create(*T.WAREHOUSE)
         run_together(
             draft.spark,
@@ -35,16 +36,16 @@ def first_load(warehouse: Warehouse, source: TableSource, terminals: DataFrame,
 
 
 def adopt(warehouse: Warehouse, stored: Dataset, tables: Collection[T.Table] = T.CORE) -> None:
-    """Start from existing Parquet tables.
+    """Take over those of the existing Parquet `tables` that the warehouse does not have yet.
 
     Dimensions and facts are used where they lie. Histories and the report are copied into the
     warehouse's layout; a history that was never kept starts from its dimension, and a blacklist
     that was not stored is rebuilt from the archived deliveries.
     """
     with warehouse.draft() as draft:
-        _require_empty(draft)
-        draft.create(*tables)
-        run_together(draft.spark, *(partial(_adopt_table, draft, stored, table) for table in tables))
+        missing = {table for table in tables if not draft.has(table)}
+        draft.create(*missing)
+        run_together(draft.spark, *(partial(_adopt_table, draft, stored, table) for table in missing))
 
 
 def _adopt_table(draft: Draft, stored: Dataset, table: T.Table) -> None:
@@ -58,8 +59,3 @@ def _adopt_table(draft: Draft, stored: Dataset, table: T.Table) -> None:
     elif table is T.FACT_BLACKLIST and stored.has(T.BLACKLIST_FEED):
         draft.replace(T.STG_BLACKLIST, delivered_blacklist(stored).where(F.col("file_name").endswith(ARCHIVED)))
         load_blacklist(draft)
-
-
-def _require_empty(draft: Draft) -> None:
-    if draft.version:
-        raise ValueError("the warehouse has been started already")

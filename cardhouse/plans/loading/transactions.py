@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.feed_text import is_bad_amount, is_bad_time, parse_amount, parse_time
-from cardhouse.operators.joins import join_summary
+from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.screening import accepted, refuse, refuse_unknown, refused, screen_keys
-from cardhouse.session import cached, run_together
+from cardhouse.operators.sizes import is_small
+from cardhouse.session import run_together
+from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft
-from cardhouse.tables import FACT_TRANSACTIONS, REJ_TRANSACTIONS, STG_TRANSACTIONS, TRANSACTION_LINE
+from cardhouse.tables import DAMAGED_LINE, FACT_TRANSACTIONS, REJ_TRANSACTIONS, STG_TRANSACTIONS, TRANSACTIONS_FILE
 
 
 def unreadable() -> dict[str, Column]:
-    return {"bad_time": is_bad_time(), "bad_amount": is_bad_amount()}
+    """The ways in which a staged line can fail to be a transaction, by the name of the reason."""
+    return {"damaged": F.isnotnull(DAMAGED_LINE), "bad_time": is_bad_time(), "bad_amount": is_bad_amount()}
 
 
 def typed(lines: DataFrame, *kept: str) -> DataFrame:
@@ -46,46 +49,53 @@ def quarantine_unreadable(draft: Draft) -> None:
 
 
 def already_stored(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines' ids that the facts hold. The facts give up one column and are never the side held in memory."""
-    incoming = lines.select("transaction_id").distinct()
-    return facts.select(F.col("trans_id").alias("transaction_id")).join(incoming, "transaction_id", "semi")
+    """The lines' ids that the facts hold.
+
+    Ids tend to rise, so few incoming ones lie at or below the greatest stored id. If all are too
+    many to broadcast, those few are picked out first, which usually spares the facts a shuffle.
+    """
+    stored, incoming = facts.selectExpr("trans_id AS transaction_id"), lines.select("transaction_id")
+    if not is_small(incoming):
+        greatest = stored.agg(F.max("transaction_id")).first()[0]
+        incoming = materialize(incoming.where(F.col("transaction_id") <= F.lit(greatest)).distinct())
+    return materialize(join_dimension(stored, incoming, "transaction_id", "semi"))
 
 
-def screen_transactions(
-    staged: DataFrame, facts: DataFrame, cards: DataFrame | None = None, terminals: DataFrame | None = None
-) -> DataFrame:
+def screen_transactions(draft: Draft, cards: DataFrame | None = None, terminals: DataFrame | None = None) -> DataFrame:
     """Judge the distinct lines of each staged date. `cards` and `terminals` are `known_keys`, if checked.
 
-    The reasons, in order: null_id, conflict, bad_time, bad_amount, unknown_card, unknown_terminal
-    and already_loaded, which covers the facts and the lines accepted on an earlier staged date.
+    The reasons, in order: null_id, conflict, damaged, bad_time, bad_amount, unknown_card,
+    unknown_terminal and already_loaded, which covers the facts and earlier staged dates.
     """
-    lines = refuse(screen_keys(staged, "transaction_id", list(TRANSACTION_LINE)), unreadable())
+    staged = draft.read(STG_TRANSACTIONS)
+    lines = refuse(screen_keys(staged, "transaction_id", list(TRANSACTIONS_FILE.columns)), unreadable())
     if cards is not None:
         lines = refuse_unknown(lines, "card_num", cards, "unknown_card")
     if terminals is not None:
         lines = refuse_unknown(lines, "terminal", terminals, "unknown_terminal")
-    # An id has one acceptable line per date at most. Its refused lines may be legion and are kept apart.
-    apart = F.when(F.isnotnull("reason"), F.xxhash64(*TRANSACTION_LINE))
-    first_date = F.min("batch_date").over(Window.partitionBy("transaction_id", apart))
-    stored = already_stored(facts, staged).withColumn("_stored", F.lit(True))
-    lines = join_summary(lines, stored, "transaction_id")
-    return refuse(lines, {"already_loaded": F.col("_stored") | (F.col("batch_date") > first_date)}).drop("_stored")
+    if len(draft.partitions(STG_TRANSACTIONS)) > 1:
+        # An id has one acceptable line per date at most. Its refused lines may be countless and are kept apart.
+        apart = F.when(F.isnotnull("reason"), F.xxhash64(*TRANSACTIONS_FILE.columns))
+        first_date = F.min("batch_date").over(Window.partitionBy("transaction_id", apart))
+        lines = refuse(lines, {"already_loaded": F.col("batch_date") > first_date})
+    stored = already_stored(draft.read(FACT_TRANSACTIONS), staged).withColumn("_stored", F.lit(True))
+    return refuse(join_dimension(lines, stored, "transaction_id"), {"already_loaded": F.col("_stored")}).drop("_stored")
 
 
 def load_transactions(
     draft: Draft, cards: DataFrame | None = None, terminals: DataFrame | None = None, add_to_quarantine: bool = False
 ) -> None:
     """Append the acceptable lines of all staged dates; the others replace, or add to, those dates' quarantine."""
+    draft.create(FACT_TRANSACTIONS, REJ_TRANSACTIONS)
     dates = draft.partitions(STG_TRANSACTIONS)
     if not dates:
         return
-    screened = screen_transactions(draft.read(STG_TRANSACTIONS), draft.read(FACT_TRANSACTIONS), cards, terminals)
-    with cached(screened) as lines:
-        run_together(
-            draft.spark,
-            partial(draft.replace_partitions, REJ_TRANSACTIONS, refused(lines), [] if add_to_quarantine else dates),
-            partial(draft.append, FACT_TRANSACTIONS, typed(accepted(lines))),
-        )
+    lines = materialize(screen_transactions(draft, cards, terminals))
+    run_together(
+        draft.spark,
+        partial(draft.replace_partitions, REJ_TRANSACTIONS, refused(lines), [] if add_to_quarantine else dates),
+        partial(draft.append, FACT_TRANSACTIONS, typed(accepted(lines))),
+    )
 
 
 def loaded_from_files(facts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import is_reject
 from cardhouse.operators.joins import join_summary
-from cardhouse.plans.fraud.holders import rereadable, with_city
+from cardhouse.plans.fraud.holders import rereadable, terminal_cities, with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
 from cardhouse.sources.dataset import open_tables
 from cardhouse.tables import FACT_TRANSACTIONS
@@ -26,7 +26,8 @@ def transaction_anomaly_score(spark: SparkSession, location: str) -> DataFrame:
     observed = transactions.select("trans_id", "card_num", "terminal", *(v.alias(n) for n, v in _tallies().items()))
     everybody = observed.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _tallies())).first()
     # Having no city is a place like any other, and must match itself in the join.
-    placed = rereadable(with_city(observed, tables), tables).withColumn("place", F.expr("coalesce('in ' || city, '')"))
+    placed = with_city(observed, tables).withColumn("place", F.expr("coalesce('in ' || city, '')"))
+    placed = rereadable(placed.drop("terminal", "city"), terminal_cities(tables))
     card = Window.partitionBy("card_num")
     habits = (
         placed.groupBy("card_num", "place")

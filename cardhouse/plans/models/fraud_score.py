@@ -16,9 +16,8 @@ from cardhouse import tables as T
 from cardhouse.functions.operations import is_reject
 from cardhouse.functions.times import DAY, HOUR, midnight, moment
 from cardhouse.operators.sliding import Trailing, trailing_measures
-from cardhouse.operators.timeline import Timeline
 from cardhouse.plans.defaults import SCORING_START
-from cardhouse.plans.fraud.holders import rereadable, with_city
+from cardhouse.plans.fraud.holders import rereadable, terminal_cities, timeline_by, with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.scratch import materialize
@@ -56,7 +55,8 @@ def feature_columns() -> dict[str, Column]:
 
 def transaction_features(transactions: DataFrame, tables: TableSource) -> DataFrame:
     """The id, time, label and `feature_columns` of every transaction that has a time."""
-    events = rereadable(with_city(transactions.where("trans_date IS NOT NULL"), tables), tables).withColumns(
+    placed = with_city(transactions.where("trans_date IS NOT NULL"), tables)
+    events = rereadable(placed, terminal_cities(tables)).withColumns(
         {
             "_alone": F.when(F.isnull("card_num"), F.col("trans_id")),
             "one": F.lit(1),
@@ -69,7 +69,7 @@ def transaction_features(transactions: DataFrame, tables: TableSource) -> DataFr
     for column in ("priced", "level"):
         sums |= {f"{column}_1h": Trailing(column, HOUR), f"{column}_habit": Trailing(column, HABIT_SPAN)}
     measured = trailing_measures(
-        Timeline.of(events, ["card_num", "_alone"], "trans_date"),
+        timeline_by(events, "card_num", "_alone"),
         ["trans_id", "trans_date", "fraud_label", "amt", "oper_type", "city", "rejected"],
         sums,
         distinct={"cities_1h": Trailing("city", HOUR)},

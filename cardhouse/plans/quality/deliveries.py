@@ -10,6 +10,7 @@ from cardhouse.functions.comparisons import differs, first_label
 from cardhouse.functions.feed_text import is_bad_amount, is_bad_time, parse_amount, parse_time
 from cardhouse.functions.operations import money_total
 from cardhouse.functions.times import calendar_day
+from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.screening import consensus, flag_unknown
 from cardhouse.plans.loading.dimensions import CARDS, TERMINALS, expected_keys
 from cardhouse.plans.loading.transactions import already_stored
@@ -36,7 +37,6 @@ def transactions_batch_gate(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("batch_date", "transaction_id")
         .agg(F.count("*").alias("lines"), *(F.count_if(fault).alias(fault) for fault in line_faults))
         .withColumn("first_date", F.min("batch_date").over(Window.partitionBy("transaction_id")))
-        .join(stored, "transaction_id", "left")
     )
     faults = {
         "null_ids": "IF(transaction_id IS NULL, lines, 0)",
@@ -45,7 +45,8 @@ def transactions_batch_gate(spark: SparkSession, location: str) -> DataFrame:
         **{fault: fault for fault in line_faults},
     }
     return (
-        ids.groupBy(F.col("batch_date").alias("file_date"))
+        join_dimension(ids, stored, "transaction_id")
+        .groupBy(F.col("batch_date").alias("file_date"))
         .agg(F.sum("lines").alias("row_count"), *(F.expr(f"sum({count}) AS {name}") for name, count in faults.items()))
         .withColumn("clean", F.greatest(*faults) == 0)
         # One row per date is left by now.
@@ -71,7 +72,7 @@ def feed_control_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def terminal_listings(tables: TableSource) -> DataFrame:
     """Each date's list with one row per terminal; a terminal listed in differing ways is not in it."""
-    listed = consensus(delivered_terminals(tables), ["batch_date", "terminal_id"], TERMINALS.tracked)
+    listed = consensus(delivered_terminals(tables), ["terminal_id", "batch_date"], TERMINALS.tracked)
     return listed.where("NOT is_disputed").drop("is_disputed")
 
 
@@ -89,7 +90,9 @@ def terminal_snapshot_diff(spark: SparkSession, location: str) -> DataFrame:
         for name in TERMINALS.tracked
     )
     return pairs.withColumn("change_type", kind).select(
-        *("file_date", "terminal_id", "change_type"),
+        "file_date",
+        "terminal_id",
+        "change_type",
         F.array_compact(F.array(*changed)).alias("changed_columns"),
         F.col("old.terminal_city").alias("old_city"),
         F.col("new.terminal_city").alias("new_city"),

@@ -1,6 +1,6 @@
 """Read-only table sources: a folder of Parquet tables, a published warehouse or a database."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -12,11 +12,11 @@ from cardhouse.tables import SRC_ACCOUNTS, SRC_CARDS, SRC_CLIENTS, Table
 
 
 class TableSource(Protocol):
-    """Anything that hands out tables with their declared schemas."""
+    """Anything that hands out tables with their declared schemas, whole or only some `partitions` of them."""
 
     def has(self, table: Table) -> bool: ...
 
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,8 @@ class Dataset:
     def has(self, table: Table) -> bool:
         return Files(self.spark).exists(self.path(table))
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        return table.restrict(self.spark.read.schema(table.schema).parquet(self.path(table)), partitions)
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,9 @@ class Database:
     def has(self, table: Table) -> bool:
         return table in (SRC_CLIENTS, SRC_ACCOUNTS, SRC_CARDS)
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         rows = self.spark.read.format("jdbc").options(**self.options_for(table)).load()
-        return table.conform(rows.select(*table.columns))
+        return table.restrict(table.conform(rows.select(*table.columns)), partitions)
 
 
 def open_tables(spark: SparkSession, location: str) -> TableSource:

@@ -7,18 +7,18 @@ A job that dies first leaves only folders that no manifest names. One writer at
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from cardhouse.operators.sizes import is_small
 from cardhouse.sources.files import Files
 from cardhouse.sources.scratch import new_folder
 from cardhouse.tables import Table
 
-NO_VALUE = "none"
 _PARTITION = "part"
 
 
@@ -34,14 +34,9 @@ class ConcurrentPublish(RuntimeError):
     """Another writer published after this draft was opened; nothing of the draft became visible."""
 
 
-def partition_of(table: Table) -> Column:
-    """The name of each row's partition."""
-    return F.expr(f"coalesce(CAST({table.partition} AS STRING), '{NO_VALUE}')")
-
-
 def partitions_in(table: Table, rows: DataFrame) -> list[str]:
     """The partitions that `rows` fall into: days, months or states, so never more than the calendar has."""
-    return sorted(row[0] for row in rows.select(partition_of(table)).distinct().collect())
+    return sorted(row[0] for row in rows.select(table.partitioning.name()).distinct().collect())
 
 
 class Snapshot:
@@ -62,7 +57,9 @@ class Snapshot:
         return table.name in self._schemas
 
     def folders(self, table: Table) -> list[Folder]:
-        return list(self._folders.get(table.name, []))
+        if not self.has(table):
+            raise LookupError(f"{self._warehouse.root} has no table {table.name}")
+        return list(self._folders[table.name])
 
     def partitions(self, table: Table) -> list[str]:
         """The partitions that hold written rows."""
@@ -76,9 +73,7 @@ class Snapshot:
         wanted = {str(partition) for partition in partitions}
         folders = [folder for folder in folders if folder.attached or folder.partition in wanted]
         rows = self.scan(table, folders)
-        if any(folder.attached for folder in folders):
-            rows = rows.where(partition_of(table).isin(sorted(wanted)))
-        return rows
+        return table.restrict(rows, wanted) if any(folder.attached for folder in folders) else rows
 
     def scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
@@ -90,6 +85,10 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else sees them."""
 
+    def folders(self, table: Table) -> list[Folder]:
+        """To its writer, a table that does not exist yet is an empty one."""
+        return super().folders(table) if self.has(table) else []
+
     def create(self, *tables: Table) -> None:
         """Declare tables, empty unless they exist already."""
         for table in tables:
@@ -125,6 +124,14 @@ class Draft(Snapshot):
         emptied = {str(partition) for partition in partitions}
         self._set(table, [folder for folder in folders if folder.partition not in emptied])
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that appends have spread over several folders, and move attached rows in."""
+        folders = self.folders(table)
+        pieces = Counter(folder.partition for folder in folders)
+        if loose := [folder for folder in folders if folder.attached or pieces[folder.partition] > 1]:
+            whole = [folder for folder in folders if folder not in loose]
+            self._set(table, whole + self._write(table, self.scan(table, loose)))
+
     def manifest(self) -> dict:
         return {"schemas": self._schemas, "folders": self._folders, "progress": self.progress}
 
@@ -136,18 +143,25 @@ class Draft(Snapshot):
         folder = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         target = f"{self._warehouse.root}/{folder}"
         rows = table.conform(rows)
-        if table.partition is None:
+        if table.partitioning is None:
             rows.write.parquet(target)
             return [Folder(folder)]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.withColumn(_PARTITION, partition_of(table)).hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(target)
+        rows = rows.withColumn(_PARTITION, table.partitioning.name())
+        (_gathered(rows) if table.partitioning.is_wide else rows).write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in self._warehouse.files.names(target) if name.startswith(f"{_PARTITION}=")]
         return [Folder(f"{folder}/{name}", name.partition("=")[2]) for name in names]
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that a small partition becomes one file, while a large one is spread over many tasks."""
+    if is_small(rows):
+        # Rebalancing would leave one task to create all the files in turn.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PARTITION)
+    return rows.hint("rebalance", _PARTITION)
+
+
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. As a table source it follows the latest published version."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -173,9 +187,18 @@ class Warehouse:
         version = max(self.versions(), default=0) if version is None else version
         return Snapshot(self, version, self._manifest(version))
 
+    def has(self, table: Table) -> bool:
+        return self.snapshot().has(table)
+
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)
 
+    def create(self, table: Table) -> None:
+        """Publish an empty table, unless it exists already."""
+        if not self.has(table):
+            with self.draft() as draft:
+                draft.create(table)
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Publish everything written in the block when it ends; an exception publishes nothing."""

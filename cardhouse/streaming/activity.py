@@ -1,18 +1,19 @@
 """Card sessions and terminal reject bursts on a stream of transactions."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse.functions.operations import amount_if, is_reject, is_success, money_total
-from cardhouse.functions.times import HOUR, MINUTE
-from cardhouse.operators.joins import join_summary
+from cardhouse.functions.times import DAY, HOUR, MINUTE
+from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.spans import as_spans, merge_spans
-from cardhouse.session import cached
-from cardhouse.sources.warehouse import Draft
-from cardhouse.streaming.revision import LocalRevision
+from cardhouse.sources.scratch import materialize
+from cardhouse.sources.warehouse import Draft, partitions_in
+from cardhouse.streaming.revision import LocalRevision, Touched
 from cardhouse.streaming.runner import Sink
 from cardhouse.tables import COUNT, TEXT, TIME, TOTAL, Table, day_of
 
@@ -28,30 +29,14 @@ REJECT_BURSTS = Table("reject_bursts", {"terminal": TEXT, "window_start": TIME}
 
 def keep_sessions(transactions: DataFrame, sink: Sink, gap: timedelta = 20 * MINUTE) -> StreamingQuery:
     """Keep `CARD_SESSIONS`, which end after more than `gap` of quiet. A late row may join two of them."""
-
-    def merge(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["card_num"], gap, list(_SESSION_SUMS))
-
-    def apply(draft: Draft, spans: DataFrame) -> None:
-        with cached(merge(spans)) as arrivals:
-            earliest = arrivals.agg(F.min("start_dt")).first()[0]
-            if earliest is None:
-                return
-            days = [day for day in draft.partitions(CARD_SESSIONS) if day >= str((earliest - gap).date())]
-            reach = arrivals.groupBy("card_num").agg((F.min("start_dt") - F.lit(gap)).alias("reach"))
-            stored = join_summary(draft.read(CARD_SESSIONS, days), reach, "card_num")
-            settled = stored.where("reach IS NULL OR end_dt < reach").drop("reach")
-            reopened = stored.where("end_dt >= reach").drop("reach")
-            draft.replace_partitions(CARD_SESSIONS, settled.unionByName(merge(reopened.unionByName(arrivals))), days)
-
-    spans = as_spans(transactions.dropna(subset=["card_num", "trans_date"]), "trans_date").withColumns(
-        {
-            "trans_count": F.lit(1),
-            "reject_count": F.when(is_reject(), 1).otherwise(0),
-            "amount_sum": F.coalesce(amount_if(is_success()), F.lit(0)),
-        }
-    )
-    return sink.start(CARD_SESSIONS.name, spans.select(*CARD_SESSIONS.columns), apply)
+    measures = {
+        "trans_count": F.lit(1),
+        "reject_count": F.when(is_reject(), 1).otherwise(0),
+        "amount_sum": F.coalesce(amount_if(is_success()), F.lit(0)),
+    }
+    spans = as_spans(transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL"), "trans_date")
+    spans = spans.withColumns(measures).select(*CARD_SESSIONS.columns)
+    return sink.start(CARD_SESSIONS, spans, partial(_merge_into_sessions, gap=gap))
 
 
 def watch_reject_bursts(
@@ -61,12 +46,7 @@ def watch_reject_bursts(
 
     Late successes can dilute a burst, which then leaves the table again.
     """
-
-    def bursts(quarters: DataFrame) -> DataFrame:
-        hours = quarters.groupBy("terminal", F.window("quarter", "1 hour", "15 minutes")["start"].alias("window_start"))
-        totals = hours.agg(*(F.sum(name).alias(name) for name in _REJECT_SUMS))
-        return totals.where(F.col("reject_count") >= F.greatest(F.lit(min_rejects), F.col("trans_count") * min_share))
-
+    bursts = partial(_bursts, min_rejects=min_rejects, min_share=min_share)
     revision = LocalRevision(QUARTER_HOURS, REJECT_BURSTS, "terminal", HOUR, bursts, "quarter", "window_start")
 
     def apply(draft: Draft, rows: DataFrame) -> None:
@@ -77,4 +57,37 @@ def watch_reject_bursts(
         )
         revision.apply(draft, quarters)
 
-    return sink.start(REJECT_BURSTS.name, transactions.select("terminal", "trans_date", "oper_result", "amt"), apply)
+    return sink.start(REJECT_BURSTS, transactions.select("terminal", "trans_date", "oper_result", "amt"), apply)
+
+
+def _merge_into_sessions(draft: Draft, spans: DataFrame, gap: timedelta) -> None:
+    """Merge new spans with the sessions they come near; only days on which such a session ends are rewritten."""
+    touched = Touched(spans, "card_num", "start_dt")
+    first_day = touched.first_day()
+    if first_day is None:
+        return
+    span = gap, "start_dt", "end_dt"
+    # A session can be of any length, so one that reaches the new spans may end on any later day.
+    later_days = [day for day in draft.partitions(CARD_SESSIONS) if day >= str(first_day - gap - DAY)]
+    days = partitions_in(CARD_SESSIONS, touched.near(draft.read(CARD_SESSIONS, later_days), *span))
+    stored = draft.read(CARD_SESSIONS, days)
+    merged = merge_spans(touched.near(stored, *span).unionByName(spans), ["card_num"], gap, list(_SESSION_SUMS))
+    draft.replace_partitions(CARD_SESSIONS, touched.away(stored, *span).unionByName(merged), days)
+
+
+def _bursts(quarters: DataFrame, min_rejects: int, min_share: float) -> DataFrame:
+    """Rejects are rare, so they alone pick out the hours for which all transactions are worth adding up."""
+    quarters_of_hour = F.array(*(F.col("window_start") + 15 * MINUTE * number for number in range(4)))
+    suspects = materialize(
+        quarters.where("reject_count > 0")
+        .groupBy("terminal", F.window("quarter", "1 hour", "15 minutes")["start"].alias("window_start"))
+        .agg(F.sum("reject_count").alias("rejects"))
+        .where(F.col("rejects") >= min_rejects)
+        .select("terminal", "window_start", F.explode(quarters_of_hour).alias("quarter"))
+    )
+    return (
+        join_dimension(quarters, suspects, ["terminal", "quarter"], "inner")
+        .groupBy("terminal", "window_start")
+        .agg(*(F.sum(name).alias(name) for name in _REJECT_SUMS))
+        .where(F.col("reject_count") >= F.col("trans_count") * min_share)
+    )

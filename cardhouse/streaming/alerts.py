@@ -1,6 +1,7 @@
 """The fraud rules on a stream of transactions, with the same code and results as in batch.
 
-A late transaction can expose earlier ones or break a sequence, so alerts are revised, not just added.
+A late transaction can expose earlier ones or break a sequence, so alerts are revised, not just
+added. Each micro-batch reads the dimensions anew, so given a `Warehouse` it follows the nightly loads.
 """
 
 from pyspark.sql import DataFrame
@@ -8,76 +9,92 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse.plans.fraud.cities import city_hits
 from cardhouse.plans.fraud.documents import document_alerts
-from cardhouse.plans.fraud.holders import with_city, with_client
-from cardhouse.plans.fraud.probing import is_attempt, probe_hits
+from cardhouse.plans.fraud.holders import sightings
+from cardhouse.plans.fraud.probing import attempts_in, probe_hits
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import party, with_evidence, with_verdicts
+from cardhouse.plans.fraud.verdicts import JUDGED_COLUMNS, caught, evidence_of, party
 from cardhouse.sources.dataset import TableSource
+from cardhouse.sources.warehouse import Draft
 from cardhouse.streaming.revision import LocalRevision
 from cardhouse.streaming.runner import Sink
 from cardhouse.tables import ALERT, AMOUNT, TEXT, TIME, TRANSACTION, Table, day_of
 
-_BY_TRANSACTION_DAY, _BY_EVENT_DAY = day_of("trans_date"), day_of("event_dt")
+DOCUMENT_ALERTS = Table("document_alerts", ALERT, day_of("event_dt"))
 
-DOCUMENT_ALERTS = Table("document_alerts", ALERT, _BY_EVENT_DAY)
-
-SIGHTINGS = Table("sightings", {"trans_id": TEXT, "client": TEXT, "trans_date": TIME, "city": TEXT}, _BY_TRANSACTION_DAY)
-CITY_ALERTS = Table("city_alerts", {"trans_id": TEXT, "client": TEXT, "event_dt": TIME, "city": TEXT}, _BY_EVENT_DAY)
+SIGHTINGS = Table(
+    "sightings", {"trans_id": TEXT, "client": TEXT, "trans_date": TIME, "city": TEXT}, day_of("trans_date")
+)
+CITY_ALERTS = Table(
+    "city_alerts", {"trans_id": TEXT, "client": TEXT, "event_dt": TIME, "city": TEXT}, day_of("event_dt")
+)
 
-ATTEMPTS = Table("attempts", TRANSACTION, _BY_TRANSACTION_DAY)
+ATTEMPTS = Table(
+    "attempts",
+    {"trans_id": TEXT, "card_num": TEXT, "trans_date": TIME, "amt": AMOUNT, "oper_result": TEXT},
+    day_of("trans_date"),
+)
 PROBE_ALERTS = Table(
     "probe_alerts",
     {"trans_id": TEXT, "card_num": TEXT, "event_dt": TIME, "amt": AMOUNT, "first_trans_id": TEXT, "first_amt": AMOUNT},
-    _BY_EVENT_DAY,
+    day_of("event_dt"),
 )
 
 EVIDENCE = Table(
     "evidence",
-    TRANSACTION | dict.fromkeys(("client", "city", "document_fault", "passport", "party"), TEXT),
-    _BY_TRANSACTION_DAY,
+    {name: TRANSACTION[name] for name in JUDGED_COLUMNS}
+    | {"client": TEXT, "city": TEXT, "document_fault": TEXT, "passport": TEXT, "party": TEXT},
+    day_of("trans_date"),
 )
 LIVE_REPORT = Table(
     "rep_fraud_live",
     {"trans_id": TEXT, "event_dt": TIME, "passport": TEXT, "event_type": TEXT, "party": TEXT},
-    _BY_EVENT_DAY,
+    day_of("event_dt"),
 )
 
 
 def watch_documents(
     transactions: DataFrame, tables: TableSource, sink: Sink, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
-    """Append to `DOCUMENT_ALERTS`. The rule is a stream-static join and needs no state."""
-    alerts = document_alerts(transactions, tables, rules)
-    return sink.start(DOCUMENT_ALERTS.name, alerts, lambda draft, rows: draft.append(DOCUMENT_ALERTS, rows))
+    """Append to `DOCUMENT_ALERTS`. Each transaction is judged alone, so there is nothing to revise."""
+
+    def apply(draft: Draft, rows: DataFrame) -> None:
+        draft.append(DOCUMENT_ALERTS, document_alerts(rows, tables, rules))
+
+    return sink.start(DOCUMENT_ALERTS, transactions.select("trans_id", "trans_date", "card_num"), apply)
 
 
-def watch_cities(transactions: DataFrame, tables: TableSource, sink: Sink, rules: Rules = STANDARD_RULES) -> StreamingQuery:
+def watch_cities(
+    transactions: DataFrame, tables: TableSource, sink: Sink, rules: Rules = STANDARD_RULES
+) -> StreamingQuery:
     """Keep `CITY_ALERTS`, flagging earlier transactions as soon as later ones expose them."""
-    seen = with_city(with_client(transactions, tables), tables).select(*SIGHTINGS.columns)
     revision = LocalRevision(
-        SIGHTINGS, CITY_ALERTS, "client", rules.city_window, lambda rows: _as_events(city_hits(rows, rules))
+        SIGHTINGS, CITY_ALERTS, "client", rules.city_window, lambda seen: _as_events(city_hits(seen, rules))
     )
-    return sink.start(CITY_ALERTS.name, seen, revision.apply)
+
+    def apply(draft: Draft, rows: DataFrame) -> None:
+        revision.apply(draft, sightings(rows, tables))
+
+    return sink.start(CITY_ALERTS, transactions.select("trans_id", "trans_date", "card_num", "terminal"), apply)
 
 
 def watch_probing(transactions: DataFrame, sink: Sink, rules: Rules = STANDARD_RULES) -> StreamingQuery:
     """Keep `PROBE_ALERTS`, withdrawing an alert when a late attempt breaks its sequence."""
-    attempts = transactions.where(is_attempt()).select(*ATTEMPTS.columns)
     revision = LocalRevision(
         ATTEMPTS, PROBE_ALERTS, "card_num", rules.probe_window, lambda rows: _as_events(probe_hits(rows, rules))
     )
-    return sink.start(PROBE_ALERTS.name, attempts, revision.apply)
+    return sink.start(PROBE_ALERTS, attempts_in(transactions), revision.apply)
 
 
-def keep_report(transactions: DataFrame, tables: TableSource, sink: Sink, rules: Rules = STANDARD_RULES) -> StreamingQuery:
+def keep_report(
+    transactions: DataFrame, tables: TableSource, sink: Sink, rules: Rules = STANDARD_RULES
+) -> StreamingQuery:
     """Keep `LIVE_REPORT`: one row per caught transaction, under the first of the three rules that catches it."""
+    revision = LocalRevision(EVIDENCE, LIVE_REPORT, "party", rules.reach, lambda rows: _as_events(caught(rows, rules)))
 
-    def caught(evidence: DataFrame) -> DataFrame:
-        return _as_events(with_verdicts(evidence, rules).where("event_type IS NOT NULL"))
+    def apply(draft: Draft, rows: DataFrame) -> None:
+        revision.apply(draft, evidence_of(rows, tables, rules, kept=["passport"]).withColumn("party", party()))
 
-    evidence = with_evidence(transactions, tables, rules, details=["passport"]).withColumn("party", party())
-    revision = LocalRevision(EVIDENCE, LIVE_REPORT, "party", rules.reach, caught)
-    return sink.start(LIVE_REPORT.name, evidence.select(*EVIDENCE.columns), revision.apply)
+    return sink.start(LIVE_REPORT, transactions.select(*TRANSACTION), apply)
 
 
 def _as_events(transactions: DataFrame) -> DataFrame:

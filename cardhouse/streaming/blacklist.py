@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
 from cardhouse.plans.fraud.holders import card_holders
-from cardhouse.session import cached
 from cardhouse.sources.dataset import TableSource
+from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, partitions_in
 from cardhouse.streaming.runner import Sink
 from cardhouse.tables import DATE, TEXT, TIME, Table, day_of
@@ -24,29 +24,35 @@ def match_blacklist(transactions: DataFrame, entries: DataFrame, tables: TableSo
 
     `entries` has a `passport` and an `entry_date`. Both streams run in one query and share its progress.
     """
-    held = join_dimension(transactions, card_holders(tables), "card_num", "inner")
-    uses = held.withColumnRenamed("trans_date", "event_dt").select(*_USE)
-    listed = entries.selectExpr("passport", "entry_date AS entry_dt")
-    return sink.start(BLACKLIST_ALERTS.name, union_all([uses.dropna(), listed.dropna()]), _match)
-
-
-def _match(draft: Draft, arrivals: DataFrame) -> None:
-    """New uses meet all entries, and new entries meet the uses stored for the days that they block."""
-    with cached(arrivals):
-        known = _earliest(draft.read(EARLIEST_ENTRIES)).withColumnRenamed("entry_dt", "known_dt")
-        offered = _earliest(arrivals.where("trans_id IS NULL")).join(known, "passport", "left")
-        news = _log(draft, EARLIEST_ENTRIES, offered.where("known_dt IS NULL OR entry_dt < known_dt"))
-        first_day = news.agg(F.min("entry_dt")).first()[0]
-        blocked_days = [day for day in draft.partitions(PASSPORT_USES) if first_day and day >= str(first_day)]
-        old_uses = draft.read(PASSPORT_USES, blocked_days)
-        new_uses = _log(draft, PASSPORT_USES, arrivals.where("trans_id IS NOT NULL"))
-    matches = union_all([_blocked(old_uses, news), _blocked(new_uses, _earliest(draft.read(EARLIEST_ENTRIES)))])
-    with cached(matches):
+
+    def apply(draft: Draft, arrivals: DataFrame) -> None:
+        _add_entries(draft, arrivals.where("passport IS NOT NULL"))
+        made = arrivals.where("trans_id IS NOT NULL").drop("passport")
+        _add_uses(draft, join_dimension(made, card_holders(tables).where("passport IS NOT NULL"), "card_num", "inner"))
+
+    uses = transactions.selectExpr("trans_id", "trans_date AS event_dt", "card_num").dropna()
+    listed = entries.selectExpr("passport", "entry_date AS entry_dt").dropna()
+    return sink.start(BLACKLIST_ALERTS, union_all([uses, listed]), apply)
+
+
+def _add_entries(draft: Draft, entries: DataFrame) -> None:
+    """Entries that block a passport from an earlier day than was known meet the uses stored from that day on."""
+    known = _earliest(draft.read(EARLIEST_ENTRIES)).withColumnRenamed("entry_dt", "known_dt")
+    offered = _earliest(entries).join(known, "passport", "left")
+    news = _log(draft, EARLIEST_ENTRIES, offered.where("known_dt IS NULL OR entry_dt < known_dt"))
+    first_day = news.agg(F.min("entry_dt")).first()[0]
+    if blocked_days := [day for day in draft.partitions(PASSPORT_USES) if first_day and day >= str(first_day)]:
+        matches = materialize(_blocked(draft.read(PASSPORT_USES, blocked_days), news))
         days = partitions_in(BLACKLIST_ALERTS, matches)
-        kept = draft.read(BLACKLIST_ALERTS, days).join(matches, "trans_id", "anti")
+        kept = join_dimension(draft.read(BLACKLIST_ALERTS, days), matches, "trans_id", "anti")
         draft.replace_partitions(BLACKLIST_ALERTS, kept.unionByName(matches), days)
 
 
+def _add_uses(draft: Draft, uses: DataFrame) -> None:
+    logged = _log(draft, PASSPORT_USES, uses)
+    draft.append(BLACKLIST_ALERTS, _blocked(logged, _earliest(draft.read(EARLIEST_ENTRIES))))
+
+
 def _log(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append rows to a table and read just those back."""
     return draft.scan(table, draft.append(table, rows.select(*table.columns)))

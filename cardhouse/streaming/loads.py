@@ -28,7 +28,7 @@ def load_transaction_files(lines: DataFrame, sink: Sink) -> StreamingQuery:
         draft.replace(T.STG_TRANSACTIONS, rows)
         load_transactions(draft, add_to_quarantine=True)
 
-    return sink.start(T.FACT_TRANSACTIONS.name, dated(lines), apply)
+    return sink.start(T.FACT_TRANSACTIONS, dated(lines), apply)
 
 
 def version_terminals(lists: DataFrame, sink: Sink) -> StreamingQuery:
@@ -38,12 +38,12 @@ def version_terminals(lists: DataFrame, sink: Sink) -> StreamingQuery:
         draft.replace(T.STG_TERMINALS, rows)
         load_dimension(draft, TERMINALS, only=T.DIM_TERMINALS_HIST, add_to_quarantine=True)
 
-    return sink.start(T.DIM_TERMINALS_HIST.name, dated(lists), apply)
+    return sink.start(T.DIM_TERMINALS_HIST, dated(lists), apply)
 
 
 def seed_live_cards(warehouse: Warehouse, cards: DataFrame) -> None:
     """Start `LIVE_CARDS` from the stored dimension, unless it exists already."""
-    if not warehouse.snapshot().has(LIVE_CARDS):
+    if not warehouse.has(LIVE_CARDS):
         with warehouse.draft() as draft:
             draft.replace(LIVE_CARDS, _live(cards, from_stream=False))
 
@@ -58,14 +58,13 @@ def upsert_cards(changes: DataFrame, sink: Sink) -> StreamingQuery:
     def apply(draft: Draft, rows: DataFrame) -> None:
         offered = rows.groupBy("card_num").agg(F.max(claim).alias("offered"))
         both = draft.read(LIVE_CARDS).select("card_num", claim.alias("held")).join(offered, "card_num", "full")
-        winners = both.selectExpr("card_num", "greatest(held, offered) AS won")
-        draft.replace(
-            LIVE_CARDS, winners.selectExpr("card_num", "won.account_num", "won.changed_at", "NOT won.is_seeded AS from_stream")
-        )
+        winners = both.selectExpr("card_num", "greatest(held, offered) AS won").select("card_num", "won.*")
+        draft.replace(LIVE_CARDS, winners.withColumn("from_stream", ~F.col("is_seeded")).drop("is_seeded"))
 
     usable = _live(changes.withColumnRenamed("account", "account_num"), from_stream=True)
-    return sink.start(LIVE_CARDS.name, usable.dropna(subset=["card_num", "changed_at"]), apply)
+    return sink.start(LIVE_CARDS, usable.dropna(subset=["card_num", "changed_at"]), apply)
 
 
 def _live(cards: DataFrame, from_stream: bool) -> DataFrame:
-    return cards.select("card_num", "account_num", changed_at().alias("changed_at"), F.lit(from_stream).alias("from_stream"))
+    stamped = cards.withColumns({"changed_at": changed_at(), "from_stream": F.lit(from_stream)})
+    return stamped.select(*LIVE_CARDS.columns)

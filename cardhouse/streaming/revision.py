@@ -1,26 +1,48 @@
 """Keeping a result right when each event affects only those of the same key nearby in time."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.functions.times import DAY
-from cardhouse.operators.joins import join_summary
-from cardhouse.operators.spans import CELL, cell_of
-from cardhouse.session import cached
+from cardhouse.functions.times import days_around
+from cardhouse.operators.joins import join_dimension
+from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import Table
 
 
+class Touched:
+    """For each key of a micro-batch, the stretch of time from its first new event to its last."""
+
+    def __init__(self, events: DataFrame, key: str, time: str):
+        self._key = key
+        by_key = events.groupBy(F.col(key).alias("_key"))
+        self._stretches = materialize(by_key.agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
+
+    def first_day(self) -> date | None:
+        return self._stretches.agg(F.min("_first").cast("date")).first()[0]
+
+    def near(self, rows: DataFrame, margin: timedelta, start: str, end: str | None = None) -> DataFrame:
+        """The rows whose time, or span from `start` to `end`, comes within `margin` of their key's stretch."""
+        return join_dimension(rows, self._stretches, self._is_near(margin, start, end or start), "semi")
+
+    def away(self, rows: DataFrame, margin: timedelta, start: str, end: str | None = None) -> DataFrame:
+        """All rows that are not `near`."""
+        return join_dimension(rows, self._stretches, self._is_near(margin, start, end or start), "anti")
+
+    def _is_near(self, margin: timedelta, start: str, end: str) -> Column:
+        overlaps = (F.col(end) >= F.col("_first") - margin) & (F.col(start) <= F.col("_last") + margin)
+        return (F.col(self._key) == F.col("_key")) & overlaps
+
+
 @dataclass(frozen=True)
 class LocalRevision:
     """A `journal` of all events so far and the `results` that `compute` makes of them, both kept by day.
 
-    A result may depend only on the events of its `key` within `reach` of its time.
+    A result may depend only on the events of its `key` within `reach` of its time, a day at most.
     """
 
     journal: Table
@@ -34,22 +56,21 @@ class LocalRevision:
     def apply(self, draft: Draft, events: DataFrame) -> None:
         """Journal new events and recompute the results around them, adding and withdrawing as needed.
 
-        Time is cut into cells of the reach's length. An event can change the results of its own cell
-        and the two next to it, and those depend on one more cell to either side.
+        New events can change the results within one reach of them, which depend on the events within two.
         """
-        added = draft.append(self.journal, events.dropna(subset=[self.key, self.event_time]))
+        added = draft.append(self.journal, events.where(f"{self.key} IS NOT NULL AND {self.event_time} IS NOT NULL"))
         if not added:
             return
-        margin = math.ceil(3 * self.reach / DAY)
-        days = {date.fromisoformat(folder.partition) + DAY * n for folder in added for n in range(-margin, margin + 1)}
-        touched = draft.scan(self.journal, added).select(self.key, cell_of(self.event_time, self.reach).alias(CELL))
-
-        def near(rows: DataFrame, time: str, cells: int, how: str) -> DataFrame:
-            around = touched.withColumn(CELL, F.explode(F.sequence(F.col(CELL) - cells, F.col(CELL) + cells)))
-            placed = rows.withColumn(CELL, cell_of(time, self.reach))
-            return join_summary(placed, around.distinct(), [self.key, CELL], how).drop(CELL)
-
-        with cached(near(draft.read(self.journal, days), self.event_time, 2, "semi")) as context:
-            fresh = near(self.compute(context).select(*self.results.columns), self.result_time, 1, "semi")
-            kept = near(draft.read(self.results, days), self.result_time, 1, "anti")
-            draft.replace_partitions(self.results, kept.unionByName(fresh), days)
+        arrivals = draft.scan(self.journal, added)
+        days = [date.fromisoformat(folder.partition) for folder in added]
+        touched = Touched(arrivals, self.key, self.event_time)
+
+        context_days = set(map(str, days_around(days, 2)))
+        older = [f for f in draft.folders(self.journal) if f.partition in context_days and f not in added]
+        context = touched.near(draft.scan(self.journal, older), 2 * self.reach, self.event_time)
+        computed = self.compute(arrivals.unionByName(context)).select(*self.results.columns)
+
+        revised_days = days_around(days, 1)
+        fresh = touched.near(self.results.restrict(computed, revised_days), self.reach, self.result_time)
+        kept = touched.away(draft.read(self.results, revised_days), self.reach, self.result_time)
+        draft.replace_partitions(self.results, kept.unionByName(fresh), revised_days)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardhouse.sources.drop_folder import TEXT_FILE
 from cardhouse.sources.feed_files import source_file_name
 from cardhouse.sources.warehouse import Draft, Warehouse
-from cardhouse.tables import TRANSACTIONS_FILE, Table
+from cardhouse.tables import DAMAGED_LINE, TRANSACTIONS_FILE, Table
 
 
 def table_stream(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
@@ -20,7 +20,8 @@ def table_stream(spark: SparkSession, folder: str, table: Table, **options: str)
 def transaction_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the transaction files that arrive in `folder`. A file with another header fails the stream."""
     reader = spark.readStream.schema(TRANSACTIONS_FILE.schema).option("pathGlobFilter", f"*{TEXT_FILE}")
-    lines = reader.csv(str(folder), header=True, enforceSchema=False, sep=";", escape='"', mode="FAILFAST")
+    reader = reader.option("columnNameOfCorruptRecord", DAMAGED_LINE)
+    lines = reader.csv(str(folder), header=True, enforceSchema=False, sep=";", escape='"')
     return lines.select(*TRANSACTIONS_FILE.columns, source_file_name())
 
 
@@ -31,11 +32,13 @@ class Sink:
     warehouse: Warehouse
     every: str | None = None
 
-    def start(self, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
-        """Run `apply` on each micro-batch and publish its writes together with the batch's number.
+    def start(self, table: Table, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
+        """Keep `table` by running `apply` on each micro-batch, and publish its writes with the batch's number.
 
         After a failure Spark offers the last batch again; the number tells whether it went in.
         """
+        name = table.name
+        self.warehouse.create(table)
 
         def publish(rows: DataFrame, batch_number: int) -> None:
             if batch_number > self.warehouse.snapshot().progress.get(name, -1):

@@ -1,23 +1,51 @@
 """Every table the library reads or writes, with its declared schema."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT, DATE, TIME, FLAG, COUNT = "string", "date", "timestamp_ntz", "boolean", "bigint"
 AMOUNT, TOTAL = "decimal(18,2)", "decimal(28,2)"
 
+# The name of the partition for rows whose partitioning value is null.
+NO_VALUE = "none"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """The SQL expression that stored rows are partitioned by. If it `is_wide`, one write can touch many values."""
+
+    expression: str
+    is_wide: bool = False
+
+    def name(self) -> Column:
+        """The name of each row's partition."""
+        return F.expr(f"coalesce(CAST({self.expression} AS STRING), '{NO_VALUE}')")
+
+    def is_among(self, partitions: Collection) -> Column:
+        names = {str(partition) for partition in partitions}
+        values = ", ".join(f"'{name}'" for name in sorted(names - {NO_VALUE})) or "NULL"
+        return F.expr(f"{self.expression} IN ({values}) OR {NO_VALUE in names} AND {self.expression} IS NULL")
+
+
+def day_of(column: str) -> Partitioning:
+    return Partitioning(f"CAST({column} AS DATE)", is_wide=True)
+
+
+def month_of(column: str) -> Partitioning:
+    return Partitioning(f"trunc({column}, 'MM')", is_wide=True)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A name, typed columns and, optionally, the SQL expression that the stored rows are partitioned by."""
+    """A name, typed columns and, optionally, how the rows are partitioned in a warehouse."""
 
     name: str
-    columns: Mapping[str, str]
-    partition: str | None = None
+    columns: dict[str, str]
+    partitioning: Partitioning | None = None
 
     @property
     def key(self) -> str:
@@ -36,20 +64,16 @@ class Table:
         values = {name: f"`{name}`" if name in given else "NULL" for name in self.columns}
         return rows.selectExpr(*(f"CAST({values[n]} AS {kind}) AS `{n}`" for n, kind in self.columns.items()))
 
+    def restrict(self, rows: DataFrame, partitions: Collection | None) -> DataFrame:
+        """The rows that belong to the given partitions, or all of them."""
+        return rows if partitions is None else rows.where(self.partitioning.is_among(partitions))
+
     def frame(self, spark: SparkSession, records: Sequence[Mapping[str, object]] = ()) -> DataFrame:
         """A handful of records, such as a file listing, as rows of the table."""
         rows = F.from_json(F.lit(json.dumps(list(records), default=str)), f"array<struct<{self.schema}>>")
         return spark.range(1, numPartitions=1).select(F.inline(rows)).where(F.lit(bool(records)))
 
 
-def day_of(column: str) -> str:
-    return f"CAST({column} AS DATE)"
-
-
-def month_of(column: str) -> str:
-    return f"trunc({column}, 'MM')"
-
-
 def _renamed(columns: Mapping[str, str], **names: str) -> dict[str, str]:
     return {names.get(name, name): kind for name, kind in columns.items()}
 
@@ -73,6 +97,10 @@ _VERSION = {"effective_to": DATE, "is_current": FLAG}
 _FILE = {"file_name": TEXT}
 _BATCH = {"batch_date": DATE}
 _REFUSAL = {"reason": TEXT, "copies": COUNT} | _BATCH
+_BY_BATCH = Partitioning("batch_date")
+
+# The whole text of a line that does not have the header's number of fields; null for any other.
+DAMAGED_LINE = "damaged_line"
 
 TRANSACTION_LINE = {
     "transaction_id": TEXT,
@@ -94,7 +122,7 @@ TRANSACTION = {
 }
 
 # Dropped files, under the headers they are delivered with.
-TRANSACTIONS_FILE = Table("transactions", TRANSACTION_LINE)
+TRANSACTIONS_FILE = Table("transactions", TRANSACTION_LINE | {DAMAGED_LINE: TEXT})
 TERMINALS_FILE = Table("terminals", _TERMINAL)
 BLACKLIST_FILE = Table("passport_blacklist", {"date": DATE, "passport": TEXT})
 
@@ -109,20 +137,20 @@ SRC_ACCOUNTS = Table("src_accounts", _renamed(_ACCOUNT, account_num="account") |
 SRC_CARDS = Table("src_cards", _renamed(_CARD, account_num="account") | _STAMPS)
 
 # Staging: what each batch date delivered, unchecked.
-STG_CLIENTS = Table("stg_clients", _CLIENT | _STAMPS | _BATCH, "batch_date")
-STG_ACCOUNTS = Table("stg_accounts", _ACCOUNT | _STAMPS | _BATCH, "batch_date")
-STG_CARDS = Table("stg_cards", _CARD | _STAMPS | _BATCH, "batch_date")
-STG_TERMINALS = Table("stg_terminals", _TERMINAL | _FILE | _BATCH, "batch_date")
-STG_BLACKLIST = Table("stg_blacklist", _BLOCKED | _FILE | _BATCH, "batch_date")
-STG_TRANSACTIONS = Table("stg_transactions", TRANSACTION_LINE | _FILE | _BATCH, "batch_date")
+STG_CLIENTS = Table("stg_clients", _CLIENT | _STAMPS | _BATCH, _BY_BATCH)
+STG_ACCOUNTS = Table("stg_accounts", _ACCOUNT | _STAMPS | _BATCH, _BY_BATCH)
+STG_CARDS = Table("stg_cards", _CARD | _STAMPS | _BATCH, _BY_BATCH)
+STG_TERMINALS = Table("stg_terminals", _TERMINAL | _FILE | _BATCH, _BY_BATCH)
+STG_BLACKLIST = Table("stg_blacklist", _BLOCKED | _FILE | _BATCH, _BY_BATCH)
+STG_TRANSACTIONS = Table("stg_transactions", TRANSACTIONS_FILE.columns | _FILE | _BATCH, _BY_BATCH)
 
 # Quarantine: the staged rows that were refused, with the reason.
-REJ_CLIENTS = Table("rej_clients", _CLIENT | _STAMPS | _REFUSAL, "batch_date")
-REJ_ACCOUNTS = Table("rej_accounts", _ACCOUNT | _STAMPS | _REFUSAL, "batch_date")
-REJ_CARDS = Table("rej_cards", _CARD | _STAMPS | _REFUSAL, "batch_date")
-REJ_TERMINALS = Table("rej_terminals", _TERMINAL | _FILE | _REFUSAL, "batch_date")
-REJ_BLACKLIST = Table("rej_blacklist", _BLOCKED | _FILE | _REFUSAL, "batch_date")
-REJ_TRANSACTIONS = Table("rej_transactions", TRANSACTION_LINE | _FILE | _REFUSAL, "batch_date")
+REJ_CLIENTS = Table("rej_clients", _CLIENT | _STAMPS | _REFUSAL, _BY_BATCH)
+REJ_ACCOUNTS = Table("rej_accounts", _ACCOUNT | _STAMPS | _REFUSAL, _BY_BATCH)
+REJ_CARDS = Table("rej_cards", _CARD | _STAMPS | _REFUSAL, _BY_BATCH)
+REJ_TERMINALS = Table("rej_terminals", _TERMINAL | _FILE | _REFUSAL, _BY_BATCH)
+REJ_BLACKLIST = Table("rej_blacklist", _BLOCKED | _FILE | _REFUSAL, _BY_BATCH)
+REJ_TRANSACTIONS = Table("rej_transactions", TRANSACTIONS_FILE.columns | _FILE | _REFUSAL, _BY_BATCH)
 
 # Dimensions, overwritten in place.
 DIM_CLIENTS = Table("dim_clients", _CLIENT | _STAMPS)
@@ -132,7 +160,7 @@ DIM_TERMINALS = Table("dim_terminals", _TERMINAL | _STAMPS)
 
 # Histories. Closed versions are stored apart, so that a load rewrites only the current ones.
 CURRENT, CLOSED = "current", "closed"
-_BY_STATE = f"IF(is_current, '{CURRENT}', '{CLOSED}')"
+_BY_STATE = Partitioning(f"IF(is_current, '{CURRENT}', '{CLOSED}')")
 DIM_CLIENTS_HIST = Table("dim_clients_hist", _CLIENT | _STAMPS | _VERSION, _BY_STATE)
 DIM_ACCOUNTS_HIST = Table("dim_accounts_hist", _ACCOUNT | _STAMPS | _VERSION, _BY_STATE)
 DIM_CARDS_HIST = Table("dim_cards_hist", _CARD | _STAMPS | _VERSION, _BY_STATE)
@@ -148,7 +176,7 @@ ALERT = {"trans_id": TEXT, "event_dt": TIME, "passport": TEXT, "fio": TEXT, "pho
 REP_FRAUD = Table("rep_fraud", ALERT | {"report_dt": DATE}, day_of("event_dt"))
 
 # The files that each published batch date was loaded from.
-LOAD_LOG = Table("load_log", _FILE | {"file_size": COUNT} | _BATCH, "batch_date")
+LOAD_LOG = Table("load_log", _FILE | {"file_size": COUNT} | _BATCH, _BY_BATCH)
 
 STAGING = (STG_CLIENTS, STG_ACCOUNTS, STG_CARDS, STG_TERMINALS, STG_BLACKLIST, STG_TRANSACTIONS)
 QUARANTINE = (REJ_CLIENTS, REJ_ACCOUNTS, REJ_CARDS, REJ_TERMINALS, REJ_BLACKLIST, REJ_TRANSACTIONS)

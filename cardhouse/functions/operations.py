@@ -7,7 +7,7 @@ from cardhouse.tables import TOTAL
 
 # Operation results and the operation types that take money off a card, as the feeds spell them.
 SUCCESS, REJECT = "SUCCESS", "REJECT"
-DEBIT_TYPES = ("WITHDRAW", "PAYMENT")
+WITHDRAW, PAYMENT = "WITHDRAW", "PAYMENT"
 
 
 def is_success() -> Column:
@@ -19,7 +19,7 @@ def is_reject() -> Column:
 
 
 def is_debit() -> Column:
-    return F.col("oper_type").isin(*DEBIT_TYPES)
+    return F.col("oper_type").isin(WITHDRAW, PAYMENT)
 
 
 def amount_if(condition: Column) -> Column:

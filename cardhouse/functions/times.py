@@ -15,8 +15,7 @@ def in_micros(span: timedelta) -> int:
 
 def epoch_micros(column: str) -> Column:
     """A timestamp as exact microseconds since 1970."""
-    seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
-    return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
+    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
 
 
 def period_number(micros: Column, length: timedelta) -> Column:

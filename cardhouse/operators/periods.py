@@ -52,7 +52,8 @@ def splice(history: DataFrame, corrections: DataFrame, key: str) -> DataFrame:
     kept = (
         join_summary(history, cut_points, key)
         .where("_eve IS NULL OR effective_to <= _in_force_to")
-        .withColumns({"effective_to": F.least("effective_to", "_eve"), "is_current": F.expr("is_current AND _eve IS NULL")})
+        .withColumn("effective_to", F.least("effective_to", "_eve"))
+        .withColumn("is_current", F.expr("is_current AND _eve IS NULL"))
     )
     return kept.select(*history.columns).unionByName(open_versions(corrections).select(*history.columns))
 

@@ -112,9 +112,9 @@ def _from_ledger(
     delays = {0, *(window.lifetime for window in windows.values())}
     cuts = {cut + delay for cut in timeline.cuts for delay in delays}
     ledger = replace(timeline, events=union_all(bookings), cuts=tuple(sorted(cuts)))
-    balances = ledger.with_context(ledger.opening_totals(list(windows))).select(
-        "_event", *ledger.keys, *(_running(ledger, name, 0).alias(name) for name in windows)
-    )
+    # Bookings compress so well that Spark, going by bytes, would hand many slices to one task.
+    rows = ledger.with_context(ledger.opening_totals(list(windows)), partitions=len(cuts) + 1)
+    balances = rows.select("_event", *ledger.keys, *(_running(ledger, name, 0).alias(name) for name in windows))
     return balances.where("_event IS NOT NULL").select("_event.*", *ledger.keys, *windows)
 
 

@@ -16,16 +16,18 @@ def cell_of(time: str, gap: timedelta) -> Column:
     return period_number(epoch_micros(time), gap)
 
 
-def session_cells(spans: DataFrame, keys: Sequence[str], gap: timedelta, *measures: Column) -> DataFrame:
-    """Aggregate spans (`start_dt`, `end_dt`) by key and cell, and name each cell's session by its start.
+def session_cells(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, measures: Sequence[Column] = (), per: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate spans (`start_dt`, `end_dt`) by key, cell and `per`, and name each row's session by its start.
 
     A session goes on while the next span starts at most `gap` after all before it have ended.
     Only the cells meet in a window, so a key's share of it is bounded by the calendar, not its rows.
     """
-    cells = spans.groupBy(*keys, cell_of("start_dt", gap).alias(CELL)).agg(
+    cells = spans.groupBy(*keys, cell_of("start_dt", gap).alias(CELL), *per).agg(
         F.min("start_dt").alias("start_dt"), F.max("end_dt").alias("end_dt"), *measures
     )
-    in_order = Window.partitionBy(*keys).orderBy(CELL)
+    in_order = Window.partitionBy(*keys).orderBy("start_dt")
     ended = F.max("end_dt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(ended.isNull() | (F.col("start_dt") - ended > F.lit(gap)), F.col("start_dt"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -36,7 +38,7 @@ def session_cells(spans: DataFrame, keys: Sequence[str], gap: timedelta, *measur
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
     """One row per session, with `sums` added up. Sessions are spans too, so they can be merged again."""
     totals = [F.sum(name).alias(name) for name in sums]
-    sessions = session_cells(spans, keys, gap, *totals).groupBy(*keys, SESSION_START)
+    sessions = session_cells(spans, keys, gap, totals).groupBy(*keys, SESSION_START)
     return sessions.agg(F.max("end_dt").alias("end_dt"), *totals).withColumnRenamed(SESSION_START, "start_dt")
 
 

@@ -69,11 +69,12 @@ class Timeline:
     def is_busy(self) -> Column:
         return _is_among(self._key_hash, self.busy_keys)
 
-    def with_context(self, *context: DataFrame | None) -> DataFrame:
+    def with_context(self, *context: DataFrame | None, partitions: int | None = None) -> DataFrame:
         """All events and the given context rows, partitioned for this timeline's windows."""
         rows = [self._sliced(self.events).withColumn(IS_CONTEXT, F.lit(False))]
         rows += [extra.withColumn(IS_CONTEXT, F.lit(True)) for extra in context if extra is not None]
-        return union_all(rows).withColumn(_GROUP, F.xxhash64(*self.groups[1:])).repartition(_GROUP)
+        grouped = union_all(rows).withColumn(_GROUP, F.xxhash64(*self.groups[1:]))
+        return grouped.repartition(partitions, _GROUP) if partitions else grouped.repartition(_GROUP)
 
     @staticmethod
     def without_context(rows: DataFrame) -> DataFrame:

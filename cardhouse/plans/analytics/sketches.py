@@ -28,11 +28,10 @@ MERGE_GROUPS = 256
 def add_to_card_sketches(draft: Draft, transactions: DataFrame, tables: TableSource) -> None:
     """Merge new transactions, late ones too, into the sketches per city and day. No old facts are read."""
     day = [F.col("city").alias("terminal_city"), F.col("trans_date").cast("date").alias("trans_day")]
-    added = (
-        with_city(transactions.dropna(subset=["card_num", "trans_date"]), tables)
-        .groupBy(day)
-        .agg(F.count("*").alias("trans_count"), F.hll_sketch_agg(F.xxhash64("card_num"), CARD_SKETCH_BITS).alias("cards"))
-    )
+    # Cards are hashed first, because the sketch would skip an empty card number.
+    cards = F.hll_sketch_agg(F.xxhash64("card_num"), CARD_SKETCH_BITS)
+    placed = with_city(transactions.dropna(subset=["card_num", "trans_date"]), tables)
+    added = placed.groupBy(day).agg(F.count("*").alias("trans_count"), cards.alias("cards"))
     merged = draft.read(CARD_SKETCHES).unionByName(added).groupBy("terminal_city", "trans_day")
     draft.replace(
         CARD_SKETCHES, merged.agg(F.sum("trans_count").alias("trans_count"), F.hll_union_agg("cards").alias("cards"))

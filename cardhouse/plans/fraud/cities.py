@@ -116,13 +116,13 @@ def city_hop_pairs(spark: SparkSession, location: str, window: timedelta = HOUR)
 def multi_city_episodes(spark: SparkSession, location: str, gap: timedelta = HOUR) -> DataFrame:
     """One case per unbroken stretch of a client's activity that touches several cities."""
     seen = _sightings_in_cities(spark, location, "card_num", "amt", "oper_result")
-    extremes = F.min("city").alias("first_city"), F.max("city").alias("last_city")
     episode = Window.partitionBy("client", SESSION_START)
     cells = materialize(
-        session_cells(as_spans(seen, "trans_date"), ["client"], gap, *extremes)
-        .withColumn("travels", F.min("first_city").over(episode) != F.max("last_city").over(episode))
+        session_cells(as_spans(seen, "trans_date"), ["client"], gap, per=["city"])
+        .withColumn("travels", F.min("city").over(episode) != F.max("city").over(episode))
         .where("travels")
         .select("client", CELL, F.col(SESSION_START).alias("start_dt"))
+        .distinct()
     )
     return (
         join_dimension(seen.withColumn(CELL, cell_of("trans_date", gap)), cells, ["client", CELL], "inner")

@@ -15,6 +15,9 @@ from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import listed_passports
 from cardhouse.sources.scratch import materialize
 
+# What an alert says about the holder.
+CONTACT = ("passport", "fio", "phone")
+
 
 def card_owners(tables: TableSource) -> DataFrame:
     """Each card with its `account_num`, that account's `client` and the contract's `valid_to`."""
@@ -57,8 +60,8 @@ def terminal_cities(tables: TableSource) -> DataFrame:
 
 
 def with_holder(rows: DataFrame, tables: TableSource) -> DataFrame:
-    """Add the `passport`, `fio` and `phone` of each row's card; without a holder the name is empty."""
-    contacts = card_holders(tables).select("card_num", "passport", "fio", "phone")
+    """Add the `CONTACT` columns of each row's card; without a holder the name is empty."""
+    contacts = card_holders(tables).select("card_num", *CONTACT)
     return join_dimension(rows, contacts, "card_num").fillna({"fio": ""})
 
 
@@ -91,5 +94,5 @@ def holder_enrichment(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     held = join_dimension(with_city(tables.read(T.FACT_TRANSACTIONS), tables), card_holders(tables), "card_num")
     own = ["trans_id", "trans_date", "card_num", "amt"]
-    holder = ["account_num", "client", "valid_to", "passport", "fio", "phone"]
+    holder = ["account_num", "client", "valid_to", *CONTACT]
     return held.fillna({"fio": ""}).select(*own, *holder, F.col("city").alias("terminal_city"))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.times import DAY, days_around, epoch_micros, in_micros, midnight, moment, period_number
 from cardhouse.plans.defaults import REPORT_DATE
-from cardhouse.plans.fraud.holders import with_holder
+from cardhouse.plans.fraud.holders import CONTACT, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import caught, labelled, stored_evidence
+from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled, stored_evidence
 from cardhouse.sources.dataset import TableSource, open_tables
+from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, Warehouse
 from cardhouse.tables import FACT_TRANSACTIONS, REP_FRAUD
 
@@ -25,22 +26,15 @@ def report_rows(tables: TableSource, days: Sequence[date], rules: Rules = STANDA
     """What the runs for `days` report, all in one pass."""
     first, last = moment(midnight(min(days))) - rules.reach, moment(midnight(max(days))) + DAY
     transactions = tables.read(FACT_TRANSACTIONS, days_around(days, 1)).where(F.col("trans_date").between(first, last))
-    into_day = F.col("_micros_into_day")
-    cities_apply = into_day >= -in_micros(rules.city_window)
-    # A rule is kept to its own stretch of the run by hiding what it goes by from the other rows.
-    runs = _in_runs(stored_evidence(transactions, tables, rules), days, rules).withColumns(
-        {
-            "document_fault": F.when(into_day.between(0, in_micros(DAY) - 1), F.col("document_fault")),
-            "city": F.when(cities_apply, F.col("city")),
-            "oper_type": F.when(into_day >= -in_micros(rules.probe_window), F.col("oper_type")),
-        }
-    )
-    hits = caught(runs, rules, apart=["report_dt"])
-    hits = labelled(hits.withColumn("by_cities", F.col("by_cities") & cities_apply), rules)
-    if len(days) > 1:
+    if len(days) == 1:
+        # A day has fewer transactions than the bank has cards, so carrying the holders along saves the larger join.
+        evidence = materialize(evidence_of(transactions, tables, rules, kept=CONTACT))
+        hits = _hits_of_runs(evidence, days, rules).fillna({"fio": ""})
+    else:
         run_number = F.row_number().over(Window.partitionBy("trans_id").orderBy("report_dt"))
-        hits = hits.withColumn("run_number", run_number).where("run_number = 1")
-    return with_holder(hits, tables).withColumnRenamed("trans_date", "event_dt").select(*REP_FRAUD.columns)
+        hits = _hits_of_runs(stored_evidence(transactions, tables, rules), days, rules)
+        hits = with_holder(hits.withColumn("run_number", run_number).where("run_number = 1"), tables)
+    return hits.withColumnRenamed("trans_date", "event_dt").select(*REP_FRAUD.columns)
 
 
 def append_report(draft: Draft, tables: TableSource, days: Sequence[date], rules: Rules = STANDARD_RULES) -> None:
@@ -78,6 +72,21 @@ def fraud_report_backfill(spark: SparkSession, location: str, output: str | None
     return warehouse.read(REP_FRAUD)
 
 
+def _hits_of_runs(evidence: DataFrame, days: Sequence[date], rules: Rules) -> DataFrame:
+    """What each run catches. A rule is kept to its own stretch by hiding what it goes by from the other rows."""
+    into_day = F.col("_micros_into_day")
+    cities_apply = into_day >= -in_micros(rules.city_window)
+    runs = _in_runs(evidence, days, rules).withColumns(
+        {
+            "document_fault": F.when(into_day.between(0, in_micros(DAY) - 1), F.col("document_fault")),
+            "city": F.when(cities_apply, F.col("city")),
+            "oper_type": F.when(into_day >= -in_micros(rules.probe_window), F.col("oper_type")),
+        }
+    )
+    hits = caught(runs, rules, apart=["report_dt"])
+    return labelled(hits.withColumn("by_cities", F.col("by_cities") & cities_apply), rules)
+
+
 def _in_runs(evidence: DataFrame, days: Sequence[date], rules: Rules) -> DataFrame:
     """One row per transaction and run (`report_dt`) that sees it; a row near midnight is seen by two."""
     made = F.col("_made")

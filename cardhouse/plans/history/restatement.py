@@ -19,10 +19,18 @@ from cardhouse.operators.periods import splice, validity_periods
 from cardhouse.operators.scd import overwrite_changed
 from cardhouse.operators.screening import flag_unknown, known_keys
 from cardhouse.plans.fraud.documents import document_fault
-from cardhouse.plans.fraud.holders import blocked_passports, client_details, with_city
+from cardhouse.plans.fraud.holders import CONTACT, blocked_passports, client_details, with_city
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.fraud.verdicts import JUDGED_COLUMNS, caught
-from cardhouse.plans.loading.dimensions import ACCOUNTS, CARDS, CLIENTS, EXTRACTED, Dimension, changed_at, first_versions
+from cardhouse.plans.loading.dimensions import (
+    ACCOUNTS,
+    CARDS,
+    CLIENTS,
+    EXTRACTED,
+    Dimension,
+    changed_at,
+    first_versions,
+)
 from cardhouse.plans.quality.reconciliation import reconcile
 from cardhouse.session import run_together
 from cardhouse.sources.dataset import Dataset, TableSource
@@ -45,7 +53,7 @@ RESTATEMENTS = T.Table(
     },
 )
 
-HOLDER = ("client", "passport", "fio", "phone")
+HOLDER = ("client", *CONTACT)
 
 PerDimension = Mapping[Dimension, DataFrame]
 

@@ -1,21 +1,17 @@
-"""The four dimensions: extracting their changes, screening them, and keeping each with its history."""
+"""The four dimensions, and extracting the changes of those that come from the operational system."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.times import moment
-from cardhouse.operators.scd import open_versions, overwrite_changed, revise_versions, version_changes
-from cardhouse.operators.screening import accepted, known_keys, refuse_unknown, refused, screen_keys
-from cardhouse.session import run_together
+from cardhouse.operators.scd import open_versions
+from cardhouse.operators.screening import known_keys
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.feed_tables import delivered_terminals
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft
 
 # The watermark of a dimension in which nothing was ever updated.
@@ -108,11 +104,15 @@ def changed_after(mark: datetime) -> Column:
     return (F.col("update_dt") > limit) | (F.isnull("update_dt") & (F.col("create_dt") > limit))
 
 
+def extract(source: TableSource, dimension: Dimension, mark: datetime, batch_date: date) -> DataFrame:
+    """The source rows changed after `mark`, as staging rows."""
+    return dimension.read_source(source).where(changed_after(mark)).withColumn("batch_date", F.lit(batch_date))
+
+
 def stage_extract(draft: Draft, source: TableSource, dimension: Dimension, batch_date: date) -> datetime:
     """Replace the staging table by the source rows changed after the watermark, which is returned."""
     mark = watermark(draft, dimension)
-    changed = dimension.read_source(source).where(changed_after(mark))
-    draft.replace(dimension.staging, changed.withColumn("batch_date", F.lit(batch_date)))
+    draft.replace(dimension.staging, extract(source, dimension, mark, batch_date))
     return mark
 
 
@@ -122,82 +122,8 @@ def expected_keys(dimension: Dimension, tables: TableSource) -> DataFrame:
     return known_keys(tables.read(dimension.table), waiting)
 
 
-def load_dimension(
-    draft: Draft,
-    dimension: Dimension,
-    parents: DataFrame | None = None,
-    only: T.Table | None = None,
-    add_to_quarantine: bool = False,
-) -> None:
-    """Apply all staged dates to the dimension and its history, or `only` to one of the two.
-
-    Refused rows replace, or add to, those dates' quarantine. References must be among `parents`, by
-    default the keys of the parent dimension as it stands in the draft.
-    """
-    draft.create(dimension.quarantine, *([only] if only else [dimension.table, dimension.history]))
-    if draft.partitions(dimension.staging):
-        _write(draft, dimension, _screen(draft, dimension, parents), only, add_to_quarantine)
-
-
-def load_in_order(draft: Draft, chain: Sequence[Dimension], parents: DataFrame | None = None) -> None:
-    """Load dimensions of which each is the parent of the next. A child is screened while its parent is written."""
-    if not chain:
-        return
-    dimension, *children = chain
-    if not draft.partitions(dimension.staging):
-        load_in_order(draft, children)
-        return
-    screened = _screen(draft, dimension, parents)
-    keys = known_keys(draft.read(dimension.table), accepted(screened).select(dimension.key))
-    write, go_on = partial(_write, draft, dimension, screened), partial(load_in_order, draft, children, keys)
-    run_together(draft.spark, write, go_on)
-
-
 def first_versions(dimension: Dimension, stored: TableSource) -> DataFrame:
     """The stored history or, where none was kept so far, one current version per dimension row."""
     if stored.has(dimension.history):
         return stored.read(dimension.history)
     return open_versions(stored.read(dimension.table)).select(*dimension.history.columns)
-
-
-def _screen(draft: Draft, dimension: Dimension, parents: DataFrame | None) -> DataFrame:
-    """The staged rows with their keys and references checked, stored for the several writes that need them."""
-    staged = draft.read(dimension.staging)
-    screened = screen_keys(staged, dimension.key, [name for name in dimension.table.columns if name in staged.columns])
-    if dimension.parent:
-        parents = known_keys(draft.read(dimension.parent.table)) if parents is None else parents
-        screened = refuse_unknown(screened, dimension.parent_column, parents, f"unknown_{dimension.parent.record}")
-    return materialize(screened)
-
-
-def _write(
-    draft: Draft, dimension: Dimension, screened: DataFrame, only: T.Table | None = None, add: bool = False
-) -> None:
-    merge_into = {dimension.table: _merge_dimension, dimension.history: _merge_history}
-    deliveries = _with_times(accepted(screened))
-    replaced_dates = [] if add else draft.partitions(dimension.staging)
-    run_together(
-        draft.spark,
-        partial(draft.replace_partitions, dimension.quarantine, refused(screened), replaced_dates),
-        *(partial(merge_into[table], draft, dimension, deliveries) for table in ([only] if only else merge_into)),
-    )
-
-
-def _merge_dimension(draft: Draft, dimension: Dimension, deliveries: DataFrame) -> None:
-    stored = draft.read(dimension.table)
-    draft.replace(dimension.table, overwrite_changed(stored, deliveries, dimension.key, dimension.tracked))
-
-
-def _merge_history(draft: Draft, dimension: Dimension, deliveries: DataFrame) -> None:
-    current, closed = (draft.read(dimension.history, [state]) for state in (T.CURRENT, T.CLOSED))
-    # Few deliveries change anything. Once Spark knows how few, it need not shuffle the current versions again.
-    changes = materialize(version_changes(current, closed, deliveries, dimension.key, dimension.tracked))
-    draft.replace_partitions(dimension.history, revise_versions(current, changes, dimension.key), [T.CURRENT])
-
-
-def _with_times(deliveries: DataFrame) -> DataFrame:
-    """Rows from files have no times of their own; they count as created on their batch date."""
-    if "create_dt" in deliveries.columns:
-        return deliveries
-    times = {"create_dt": F.col("batch_date"), "update_dt": F.lit(None)}
-    return deliveries.withColumns({name: value.cast(T.TIME) for name, value in times.items()})

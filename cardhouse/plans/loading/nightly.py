@@ -15,18 +15,11 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.operators.joins import union_all
-from cardhouse.operators.screening import known_keys
 from cardhouse.plans.fraud.report import append_report
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.loading.blacklist import load_blacklist
-from cardhouse.plans.loading.dimensions import (
-    EXTRACTED,
-    TERMINALS,
-    Dimension,
-    load_dimension,
-    load_in_order,
-    stage_extract,
-)
+from cardhouse.plans.loading.dimension_loads import screen_dimensions
+from cardhouse.plans.loading.dimensions import EXTRACTED, Dimension, stage_extract
 from cardhouse.plans.loading.intake import STAGING_OF, report_undated, stage_files
 from cardhouse.plans.loading.transactions import load_transactions
 from cardhouse.session import run_together
@@ -109,7 +102,7 @@ def require_clean(draft: Snapshot, batch_date: date) -> None:
         raise BatchRefused(f"{batch_date}: {'; '.join(findings)}")
 
 
-def table_counts(published: Snapshot) -> DataFrame:
+def table_counts(published: TableSource) -> DataFrame:
     """Rows, distinct business keys and current versions of each dimension, history, fact and the report."""
 
     def counts(table: T.Table) -> DataFrame:
@@ -149,11 +142,11 @@ def _stage(
 
 
 def _load(draft: Draft, extracted: Sequence[Dimension], day: date, rules: Rules) -> None:
+    loads = screen_dimensions(draft, extracted)
     run_together(
         draft.spark,
-        partial(load_in_order, draft, extracted),
-        partial(load_dimension, draft, TERMINALS),
+        partial(load_transactions, draft, loads[T.DIM_CARDS].keys(), loads[T.DIM_TERMINALS].keys()),
         partial(load_blacklist, draft),
+        *(load.write for load in loads.values()),
     )
-    load_transactions(draft, known_keys(draft.read(T.DIM_CARDS)), known_keys(draft.read(T.DIM_TERMINALS)))
     append_report(draft, draft, [day], rules)

@@ -18,6 +18,7 @@ from cardhouse.operators.screening import refused
 from cardhouse.plans.defaults import BATCH_DATE
 from cardhouse.plans.loading import dimensions
 from cardhouse.plans.loading.blacklist import load_blacklist
+from cardhouse.plans.loading.dimension_loads import DimensionLoad
 from cardhouse.plans.loading.dimensions import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension, expected_keys
 from cardhouse.plans.loading.startup import adopt, first_load
 from cardhouse.plans.loading.transactions import load_transactions, loaded_from_files, screen_transactions
@@ -153,7 +154,7 @@ def _load_extracted(
     parents = expected_keys(dimension.parent, inputs) if dimension.parent else None
     with warehouse.draft() as draft:
         dimensions.stage_extract(draft, inputs, dimension, day)
-        dimensions.load_dimension(draft, dimension, parents, only=target)
+        DimensionLoad(draft, dimension, parents).write(only=target)
     return warehouse.read(target)
 
 
@@ -161,5 +162,5 @@ def _load_terminals(spark: SparkSession, location: str, output: str | None, targ
     inputs, warehouse = _start(spark, location, output, target)
     with warehouse.draft() as draft:
         draft.replace(T.STG_TERMINALS, delivered_terminals(inputs))
-        dimensions.load_dimension(draft, TERMINALS, only=target)
+        DimensionLoad(draft, TERMINALS).write(only=target)
     return warehouse.read(target)

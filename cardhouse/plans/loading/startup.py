@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardhouse import tables as T
 from cardhouse.plans.loading import dimensions
 from cardhouse.plans.loading.blacklist import load_blacklist
+from cardhouse.plans.loading.dimension_loads import screen_dimensions
 from cardhouse.session import run_together
 from cardhouse.sources.dataset import Dataset, TableSource
 from cardhouse.sources.drop_folder import ARCHIVED
@@ -28,11 +29,7 @@ def first_load(warehouse: Warehouse, source: TableSource, terminals: DataFrame,
             partial(draft.replace, T.STG_TERMINALS, terminals),
             *(partial(dimensions.stage_extract, draft, source, each, batch_date) for each in dimensions.EXTRACTED),
         )
-        run_together(
-            draft.spark,
-            partial(dimensions.load_in_order, draft, dimensions.EXTRACTED),
-            partial(dimensions.load_dimension, draft, dimensions.TERMINALS),
-        )
+        run_together(draft.spark, *(load.write for load in screen_dimensions(draft, dimensions.EXTRACTED).values()))
 
 
 def adopt(warehouse: Warehouse, stored: Dataset, tables: Collection[T.Table] = T.CORE) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardhouse.functions.operations import WITHDRAW
+
 NIGHT_ENDS_AT = 6
 # Sums of whole numbers do not depend on the order of the rows, so a rerun gives the same features.
 FIXED_POINT = 10_000
@@ -16,6 +18,10 @@ def is_night() -> Column:
     return F.hour("trans_date") < NIGHT_ENDS_AT
 
 
+def is_withdrawal() -> Column:
+    return F.col("oper_type") == WITHDRAW
+
+
 def log_amount() -> Column:
     return F.expr("ln(1 + abs(double(coalesce(amt, 0))))")
 

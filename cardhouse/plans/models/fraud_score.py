@@ -18,7 +18,7 @@ from cardhouse.functions.times import DAY, HOUR, midnight, moment
 from cardhouse.operators.sliding import Trailing, trailing_measures
 from cardhouse.plans.defaults import SCORING_START
 from cardhouse.plans.fraud.holders import rereadable, terminal_cities, timeline_by, with_city
-from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
+from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, is_withdrawal, log_amount
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def feature_columns() -> dict[str, Column]:
         "many_cities_1h": indicator(F.col("cities_1h") > 2),
         "is_rejected": F.col("rejected"),
         "is_night": indicator(is_night()),
-        "is_withdrawal": indicator(F.col("oper_type") == "WITHDRAW"),
+        "is_withdrawal": indicator(is_withdrawal()),
         "no_city": indicator(F.isnull("city")),
     }
 

@@ -1,5 +1,7 @@
 """Behavioural segments of the active clients, by k-means on standardised features."""
 
+from collections import defaultdict
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import is_reject
 from cardhouse.plans.fraud.holders import with_client
-from cardhouse.plans.models.features import indicator, is_night, log_amount
+from cardhouse.plans.models.features import indicator, is_night, is_withdrawal, log_amount
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Warehouse
@@ -19,51 +21,49 @@ SEGMENT_CENTRES = Table(
     "client_segment_centres",
     {"segment": "int", "feature": TEXT, "centre": "double", "mean": "double", "deviation": "double"},
 )
+# A feature that deviates less than this is constant but for rounding, and is left unscaled.
+NO_DEVIATION = 1e-12
 
 
 def client_features(transactions: DataFrame, tables: TableSource) -> DataFrame:
     """The `FEATURES` of each client with transactions. Cards are summed up before they meet their clients."""
     averaged = {
         "mean_log_amt": log_amount(),
-        "withdraw_share": indicator(F.col("oper_type") == "WITHDRAW"),
+        "withdraw_share": indicator(is_withdrawal()),
         "reject_share": indicator(is_reject()),
         "night_share": indicator(is_night()),
     }
-    cards = transactions.groupBy("card_num").agg(
-        F.count("*").alias("rows"), *(F.sum(value).alias(name) for name, value in averaged.items())
-    )
-    return (
-        with_client(cards, tables)
-        .where("client IS NOT NULL")
-        .groupBy("client")
-        .agg(F.log(F.sum("rows")).alias("log_count"), *((F.sum(name) / F.sum("rows")).alias(name) for name in averaged))
-    )
+    sums = (F.sum(value).alias(name) for name, value in averaged.items())
+    cards = transactions.groupBy("card_num").agg(F.count("*").alias("rows"), *sums)
+    means = ((F.sum(name) / F.sum("rows")).alias(name) for name in averaged)
+    clients = with_client(cards, tables).where("client IS NOT NULL").groupBy("client")
+    return clients.agg(F.log(F.sum("rows")).alias("log_count"), *means)
 
 
 def fit_segments(features: DataFrame, segments: int, seed: int = 1) -> DataFrame:
     """Rows of `SEGMENT_CENTRES`; fewer segments than asked for if there are too few different clients."""
-    spread = features.select([F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]).first()
-    if spread[0][0] is None:
+    means, deviations = features.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
+    if None in means:
         return SEGMENT_CENTRES.frame(features.sparkSession)
-    scales = {name: (mean, deviation if deviation > 1e-12 else 1.0) for name, (mean, deviation) in zip(FEATURES, spread)}
-    standardised = F.array(*((F.col(name) - mean) / deviation for name, (mean, deviation) in scales.items()))
+    scales = list(zip(FEATURES, means, (spread if spread > NO_DEVIATION else 1.0 for spread in deviations)))
+    standardised = F.array(*((F.col(name) - mean) / spread for name, mean, spread in scales))
     points = features.select(array_to_vector(standardised).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)
     records = [
-        {"segment": segment, "feature": name, "centre": mean + deviation * value, "mean": mean, "deviation": deviation}
+        {"segment": segment, "feature": name, "centre": mean + spread * value, "mean": mean, "deviation": spread}
         for segment, centre in enumerate(sorted(centre.tolist() for centre in model.clusterCenters()))
-        for value, (name, (mean, deviation)) in zip(centre, scales.items())
+        for value, (name, mean, spread) in zip(centre, scales)
     ]
     return SEGMENT_CENTRES.frame(features.sparkSession, records)
 
 
 def assign_segments(features: DataFrame, centres: DataFrame) -> DataFrame:
     """Each client with the `segment` whose stored centre is nearest; new clients need no new fit."""
-    distances = {}
+    distances = defaultdict(float)
     for row in centres.collect():
-        distances[row.segment] = distances.get(row.segment, 0) + ((F.col(row.feature) - row.centre) / row.deviation) ** 2
-    candidates = [F.struct(distance.alias("distance"), F.lit(segment).alias("segment")) for segment, distance in distances.items()]
-    nearest = F.array_min(F.array(*candidates))["segment"] if candidates else F.lit(None).cast("int")
+        distances[row.segment] += ((F.col(row.feature) - row.centre) / row.deviation) ** 2
+    choices = [F.struct(away.alias("away"), F.lit(segment).alias("segment")) for segment, away in distances.items()]
+    nearest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
     return features.select("client", nearest.alias("segment"), *FEATURES)
 
 

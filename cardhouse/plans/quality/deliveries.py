@@ -107,7 +107,9 @@ def blacklist_file_diff(spark: SparkSession, location: str) -> DataFrame:
     entries = delivered_blacklist(open_tables(spark, location)).dropna(subset=["passport_num", "entry_dt"])
     starts = dict(entries.groupBy("batch_date").agg(F.min("entry_dt")).collect())
     full = [day for day, start in starts.items() if start.day == 1]
-    baselines = {day: max((other for other in full if day.replace(day=1) <= other < day), default=None) for day in starts}
+    baselines = {
+        day: max((other for other in full if day.replace(day=1) <= other < day), default=None) for day in starts
+    }
     listings = entries.groupBy("batch_date", "passport_num").agg(F.min("entry_dt").alias("value"))
     kind = first_label({"added": F.isnull("old"), "withdrawn": F.isnull("new"), "redated": F.lit(True)})
     return (

@@ -1,14 +1,28 @@
 """Whole operational tables against their dimensions: what an incremental extract cannot tell."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import differs, first_label
 from cardhouse.operators.joins import union_all
-from cardhouse.operators.screening import consensus
+from cardhouse.operators.screening import consensus, refused
+from cardhouse.plans.defaults import BATCH_DATE
 from cardhouse.plans.fraud.holders import blocked_passports
-from cardhouse.plans.loading.dimensions import CLIENTS, EXTRACTED, Dimension, changed_after, watermark
+from cardhouse.plans.loading.dimension_loads import screen_records
+from cardhouse.plans.loading.dimensions import (
+    CLIENTS,
+    EXTRACTED,
+    TERMINALS,
+    Dimension,
+    changed_after,
+    expected_keys,
+    extract,
+    watermark,
+)
 from cardhouse.sources.dataset import TableSource, open_tables
+from cardhouse.sources.feed_tables import delivered_terminals
 from cardhouse.tables import DIM_CLIENTS
 
 
@@ -44,6 +58,24 @@ def source_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def refused_records(spark: SparkSession, location: str, day: date = BATCH_DATE) -> DataFrame:
+    """The clients, accounts, cards and terminals that the next loads will refuse, so they can be repaired first."""
+    tables = open_tables(spark, location)
+
+    def refusals(dimension: Dimension, staged: DataFrame) -> DataFrame:
+        parents = expected_keys(dimension.parent, tables) if dimension.parent else None
+        return (
+            refused(screen_records(dimension, staged, parents))
+            .groupBy("batch_date", F.col(dimension.key).alias("business_key"), "reason")
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+            .select(F.lit(dimension.name).alias("dimension"), "*")
+        )
+
+    waiting = {each: extract(tables, each, watermark(tables, each), day) for each in EXTRACTED}
+    waiting[TERMINALS] = delivered_terminals(tables)
+    return union_all(refusals(dimension, staged) for dimension, staged in waiting.items())
+
+
 def client_field_changes(spark: SparkSession, location: str) -> DataFrame:
     """Field by field, every distinct way in which the source differs from a stored client, as text."""
     tables = open_tables(spark, location)

@@ -44,6 +44,29 @@ SELECT DISTINCT * FROM (
 ) WHERE status IS NOT NULL"""
 
 
+def _refusals(name: str, key: str, staged: str, unknown_parent: str = "NULL") -> str:
+    return f"""
+SELECT '{name}' AS dimension, batch_date, business_key, reason, sum(copies)::BIGINT AS row_count,
+       count(*) AS distinct_rows
+FROM (
+    SELECT *, {key} AS business_key,
+           CASE WHEN {key} IS NULL THEN 'null_id'
+                WHEN count(*) OVER (PARTITION BY batch_date, {key}) > 1 THEN 'conflict'
+                ELSE {unknown_parent} END AS reason
+    FROM (SELECT *, count(*) AS copies FROM ({staged}) GROUP BY ALL) child
+) WHERE reason IS NOT NULL GROUP BY batch_date, business_key, reason"""
+
+
+def _extract(source: T.Table, watermark: str) -> str:
+    return f"""
+    SELECT *, DATE '2024-02-27' AS batch_date FROM {source.name} WHERE coalesce(update_dt, create_dt) > {watermark}"""
+
+
+def _is_orphan(column: str, *parents: T.Table) -> str:
+    absent = (f"NOT EXISTS (FROM {table.name} parent WHERE parent.{table.key} = child.{column})" for table in parents)
+    return " AND ".join([f"{column} IS NOT NULL", *absent])
+
+
 DUPLICATE_KEYS_CHECK = " UNION ALL ".join(
     [
         _broken_keys(feed, f"SELECT *, {FILE_DATE} AS file_date FROM {feed.name} WHERE file_date IS NOT NULL")
@@ -56,11 +79,7 @@ ORPHAN_REFERENCES_CHECK = " UNION ALL ".join(
     f"""
 SELECT '{child.name}.{column}' AS reference, {column} AS missing_key, count(*) AS row_count,
        min({child.key}) AS first_child
-FROM {child.name} child
-WHERE {column} IS NOT NULL
-  AND NOT EXISTS (FROM {stored.name} parent WHERE parent.{stored.key} = child.{column})
-  AND NOT EXISTS (FROM {waiting.name} parent WHERE parent.{waiting.key} = child.{column})
-GROUP BY {column}"""
+FROM {child.name} child WHERE {_is_orphan(column, stored, waiting)} GROUP BY {column}"""
     for child, column, stored, waiting in (
         (T.SRC_ACCOUNTS, "client", T.DIM_CLIENTS, T.SRC_CLIENTS),
         (T.SRC_CARDS, "account", T.DIM_ACCOUNTS, T.SRC_ACCOUNTS),
@@ -197,3 +216,54 @@ SELECT passport_num, count(*) AS client_count, list(client_id ORDER BY client_id
        count(DISTINCT row(last_name, first_name, patrinymic, date_of_birth)) AS identities,
        (SELECT min(entry_date) FROM blacklist_feed WHERE passport = passport_num) AS listed_from
 FROM dim_clients WHERE passport_num != '' GROUP BY passport_num HAVING count(*) > 1"""
+
+REFUSED_RECORDS = f"WITH {TERMINAL_ROWS}" + " UNION ALL ".join(
+    [
+        _refusals("clients", "client_id", _extract(T.SRC_CLIENTS, CLIENTS_WATERMARK)),
+        _refusals(
+            "accounts",
+            "account",
+            _extract(T.SRC_ACCOUNTS, CARDS_WATERMARK),
+            f"if({_is_orphan('client', T.DIM_CLIENTS, T.SRC_CLIENTS)}, 'unknown_client', NULL)",
+        ),
+        _refusals(
+            "cards",
+            "card_num",
+            _extract(T.SRC_CARDS, CARDS_WATERMARK),
+            f"if({_is_orphan('account', T.DIM_ACCOUNTS, T.SRC_ACCOUNTS)}, 'unknown_account', NULL)",
+        ),
+        _refusals(
+            "terminals", "terminal_id", "SELECT * EXCLUDE (file_name), file_date AS batch_date FROM terminal_rows"
+        ),
+    ]
+)
+
+WAREHOUSE_INTEGRITY_CHECK = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, count(*) AS row_count,
+       count(DISTINCT row({column})) FILTER (is_broken) AS broken_values, count(*) FILTER (is_broken) AS broken_rows,
+       min({column}) FILTER (is_broken) AS example
+FROM (SELECT {column}, {is_broken} AS is_broken FROM {table} child)"""
+    for table, column, kind, is_broken in (
+        *(
+            (table.name, table.key, "primary_key", f"count({table.key}) OVER (PARTITION BY {table.key}) != 1")
+            for table in (*T.DIMENSIONS, T.FACT_TRANSACTIONS)
+        ),
+        *(
+            (table, column, "foreign_key", _is_orphan(column, parent))
+            for table, column, parent in (
+                ("dim_accounts", "client", T.DIM_CLIENTS),
+                ("dim_cards", "account_num", T.DIM_ACCOUNTS),
+                ("fact_transactions", "card_num", T.DIM_CARDS),
+                ("fact_transactions", "terminal", T.DIM_TERMINALS),
+            )
+        ),
+    )
+)
+
+DOUBLE_SWIPES = """
+SELECT card_num, trans_date, terminal, oper_type, amt, count(*) AS copies, min(trans_id) AS first_id,
+       max(trans_id) AS last_id, (sum(amt) - amt)::DECIMAL(28, 2) AS excess_amount
+FROM fact_transactions
+WHERE oper_result = 'SUCCESS' AND COLUMNS(['card_num', 'trans_date', 'terminal', 'oper_type', 'amt']) IS NOT NULL
+GROUP BY card_num, trans_date, terminal, oper_type, amt HAVING count(*) > 1"""

@@ -61,6 +61,10 @@ class Files:
         finally:
             stream.close()
 
+    def delete(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.delete(located, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file within its file system; an existing target is never overwritten."""
         system, located = self._locate(target)

@@ -2,18 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardhouse.sources.files import Files
+
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cardhouse-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardhouse-"))
     return context.getCheckpointDir()
 
 
@@ -27,4 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
+    _materialized.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def tidied_up(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete the folders that `materialize` made in it, and nothing else."""
+    made: list[str] = []
+    outer = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        storage = Files(spark)
+        for folder in made:
+            storage.delete(folder)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardhouse.operators.sizes import is_small
 from cardhouse.sources.files import Files
-from cardhouse.sources.scratch import new_folder
+from cardhouse.sources.scratch import new_folder, tidied_up
 from cardhouse.tables import Table
 
 _PARTITION = "part"
@@ -201,10 +201,14 @@ class Warehouse:
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
-        """Publish everything written in the block when it ends; an exception publishes nothing."""
+        """Publish everything written in the block when it ends; an exception publishes nothing.
+
+        Rows that are materialized in the block last only as long as the block.
+        """
         version = max(self.versions(), default=0)
         draft = Draft(self, version, self._manifest(version))
-        yield draft
+        with tidied_up(self.spark):
+            yield draft
         pending = f"{self._manifests}/{uuid.uuid4().hex}.pending"
         self.files.create(pending, json.dumps(draft.manifest()).encode())
         try:
@@ -212,6 +216,17 @@ class Warehouse:
         except FileExistsError:
             raise ConcurrentPublish(f"version {version + 1} of {self.root} already exists") from None
 
+    def retired_folders(self, keep: int) -> list[str]:
+        """The written folders that none of the last `keep` versions needs. Deleting them is left to their owner."""
+        versions = self.versions()
+        first_kept = max(len(versions) - max(keep, 1), 0)
+        retired = self._written_in(versions[:first_kept]) - self._written_in(versions[first_kept:])
+        return sorted(f"{self.root}/{path}" for path in retired)
+
+    def _written_in(self, versions: list[int]) -> set[str]:
+        tables = (folders for version in versions for folders in self._manifest(version)["folders"].values())
+        return {path for folders in tables for path, _, attached in folders if not attached}
+
     def _manifest_path(self, version: int) -> str:
         return f"{self._manifests}/{version:010d}.json"
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse import tables as T
-from cardhouse.plans.loading.dimensions import TERMINALS, changed_at, load_dimension
+from cardhouse.plans.loading.dimension_loads import DimensionLoad
+from cardhouse.plans.loading.dimensions import TERMINALS, changed_at
 from cardhouse.plans.loading.transactions import load_transactions
 from cardhouse.sources.feed_tables import dated
 from cardhouse.sources.warehouse import Draft, Warehouse
@@ -36,7 +37,7 @@ def version_terminals(lists: DataFrame, sink: Sink) -> StreamingQuery:
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         draft.replace(T.STG_TERMINALS, rows)
-        load_dimension(draft, TERMINALS, only=T.DIM_TERMINALS_HIST, add_to_quarantine=True)
+        DimensionLoad(draft, TERMINALS).write(only=T.DIM_TERMINALS_HIST, add_to_quarantine=True)
 
     return sink.start(T.DIM_TERMINALS_HIST, dated(lists), apply)
 

@@ -1,0 +1,34 @@
+from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
+
+import pytest
+
+from cardhouse.session import run_together
+from cardhouse.sources.scratch import materialize, shared_folder, tidied_up
+
+
+def folder_of(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+
+def test_rows_are_stored_in_the_folder_that_the_session_names(spark):
+    assert folder_of(materialize(spark.range(3))).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_a_block_removes_what_it_and_its_threads_stored_and_nothing_else(spark):
+    earlier = folder_of(materialize(spark.range(3)))
+    with tidied_up(spark):
+        store = partial(materialize, spark.range(3))
+        made = [folder_of(rows) for rows in (store(), *run_together(spark, store, store))]
+        assert all(folder.exists() for folder in made)
+
+    assert earlier.exists()
+    assert not any(folder.exists() for folder in made)

@@ -1 +1,5 @@
 """Helpers that the tests share: building tables, comparing results and row-by-row models of the jobs."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.rows", "tests.support.nightly_by_hand")

@@ -98,7 +98,7 @@ class AwkwardBank:
                 offered = self.random.choice([values, values, new_values(), new_values(), [None] * len(values)])
                 times = (create_dt, update_dt) if self.happens(0.2) else self.source_times()
                 rows += [(key, *offered, *times)] * self.random.choice([1, 1, 2])
-        return rows
+        return rows + [("disputed", *stored[0][1:-1], midnight(day)) for day in WAITING_DAYS[-2:]]
 
     def card_history(self, cards: list[tuple]) -> list[tuple]:
         rows = [(*card, OPEN_END, True) for card in cards if self.happens(0.8)]
@@ -155,7 +155,8 @@ class AwkwardBank:
             passports = PASSPORTS[:40] if day in WAITING_DAYS else PASSPORTS[:20]
             rows += [(self.pick(passports), self.pick(entry_dates), name) for _ in range(14)]
             rows += [(f"opens {day}", first, name), (None, date(2023, 12, 1), name)]
-        return rows
+        backdated = [(passport, date(2024, 2, 3), "passport_blacklist_27022024.xlsx") for passport in PASSPORTS[40:50]]
+        return rows + backdated
 
     def transaction_files(self) -> list[tuple]:
         rows = []

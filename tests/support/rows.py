@@ -59,8 +59,8 @@ def read_tables(folder: str) -> dict[T.Table, list[dict]]:
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Rows in an order that copes with nulls and does not depend on the last digits of floats."""
-    return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+    """Rows sorted with nulls last, and without regard to floats, whose last digits may differ."""
+    return sorted(map(tuple, rows), key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -71,6 +71,12 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def assert_rows(result: DataFrame, expected: Iterable[Mapping[str, object]]) -> None:
+    """The result holds just the `expected` records, which may have further fields."""
+    columns = result.columns
+    assert rows_of(result) == in_order([record[name] for name in columns] for record in expected)
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The typed columns and the rows of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:

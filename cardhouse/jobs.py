@@ -19,9 +19,14 @@ def all_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "location"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
 def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
+
+
+def _is_job(function: Callable) -> bool:
+    leading = list(inspect.signature(function).parameters)[:2]
+    return leading == ["spark", "location"] and not function.__name__.startswith("_")

@@ -1,7 +1,9 @@
 """Joins from many rows to one, which stay balanced when a single key holds much of the left side.
 
 The right side is broadcast only if its size is checked to be small. Otherwise both sides are
-shuffled in a shape that lets adaptive execution split the hot keys over many tasks.
+shuffled. Given `spread_by`, the name of an id column, the left side's hot keys are then found and
+salted, which costs a second scan and suits rows that come straight from storage. Without it, the
+join still has the shape in which adaptive execution splits them.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import calendar_day, month_start
-from cardhouse.operators.sizes import join_strategy
-
-JoinKeys = str | list[str] | Column
+from cardhouse.operators.sizes import BROADCAST, join_strategy
+from cardhouse.operators.skew import SALT, salted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,13 +23,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Join rows to a table with one row per key, which may itself be a chain of such joins."""
-    return rows.join(dimension.hint(join_strategy(dimension)), on, how)
+    keys, strategy = [on] if isinstance(on, str) else list(on), join_strategy(dimension)
+    if spread_by and strategy != BROADCAST:
+        rows, dimension, keys = salted(rows, dimension, keys, spread_by)
+    joined = rows.join(dimension.hint(strategy), keys, how)
+    return joined.drop(SALT) if SALT in keys else joined
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: JoinKeys, how: str = "left", sized_like: DataFrame | None = None
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left", sized_like: DataFrame | None = None
 ) -> DataFrame:
     """Like `join_dimension`, for a right side that was just aggregated by the join key.
 
@@ -37,7 +44,12 @@ def join_summary(
     large as its input, unless it is `sized_like` a stored table with a row for each of its keys.
     """
     strategy = join_strategy(summary if sized_like is None else sized_like)
-    return rows.join((summary if strategy == "broadcast" else summary.hint("rebalance")).hint(strategy), on, how)
+    return rows.join((summary if strategy == BROADCAST else summary.hint("rebalance")).hint(strategy), on, how)
+
+
+def regroupable(joined: DataFrame) -> DataFrame:
+    """Joined rows that are next grouped by their join key, which would otherwise keep a hot key from being split."""
+    return joined.hint("rebalance")
 
 
 def months_in(events: DataFrame, time: str) -> list[date]:
@@ -45,7 +57,12 @@ def months_in(events: DataFrame, time: str) -> list[date]:
 
 
 def join_as_of(
-    events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, months: Sequence[date] | None = None
+    events: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    months: Sequence[date] | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's period that covers the day of `time`, or nulls.
 
@@ -54,14 +71,17 @@ def join_as_of(
     joined by key and month, so an event meets 31 periods at most, however long its key's history.
     """
     months = months_in(events, time) if months is None else months
+    strategy = join_strategy(periods, copies=max(len(months), 1))
     calendar = F.array(*map(calendar_day, months)).cast("array<date>")
     covered = F.filter(calendar, lambda month: _within(month, month_start("effective_from")))
+    monthly = periods.withColumn("_month", F.explode(covered))
+    if spread_by and strategy != BROADCAST:
+        events, monthly, keys = salted(events, monthly, keys, spread_by)
     hidden = {key: f"_period_{key}" for key in keys}
-    monthly = periods.withColumnsRenamed(hidden).withColumn("_month", F.explode(covered))
     matches = [F.col(key) == F.col(name) for key, name in hidden.items()]
     matches += [month_start(time) == F.col("_month"), _within(F.col(time).cast("date"), F.col("effective_from"))]
-    joined = events.join(monthly.hint(join_strategy(periods, max(len(months), 1))), matches, "left")
-    return joined.drop(*hidden.values(), "_month", "effective_from", "effective_to")
+    joined = events.join(monthly.withColumnsRenamed(hidden).hint(strategy), matches, "left")
+    return joined.drop(*hidden.values(), SALT, "_month", "effective_from", "effective_to")
 
 
 def _within(day: Column, first: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import differs
-from cardhouse.operators.joins import join_summary
+from cardhouse.operators.joins import join_dimension, join_summary, regroupable
 from cardhouse.operators.scd import open_versions
 
 
@@ -47,8 +47,8 @@ def splice(history: DataFrame, corrections: DataFrame, key: str) -> DataFrame:
     correction says that what they recorded was not true.
     """
     eves = corrections.select(key, F.date_sub("valid_from", 1).alias("_eve"))
-    superseded = join_summary(history, eves, key, "inner").where("effective_to >= _eve")
-    cut_points = superseded.groupBy(key, "_eve").agg(F.min("effective_to").alias("_in_force_to"))
+    superseded = join_dimension(history, eves, key, "inner").where("effective_to >= _eve")
+    cut_points = regroupable(superseded).groupBy(key, "_eve").agg(F.min("effective_to").alias("_in_force_to"))
     kept = (
         join_summary(history, cut_points, key)
         .where("_eve IS NULL OR effective_to <= _in_force_to")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # The most stored bytes per shuffle partition that a join builds a hash table from; such a table cannot spill.
 HASHED_BYTES_PER_PARTITION = 16 << 20
+BROADCAST = "broadcast"
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -29,6 +30,10 @@ def is_small(rows: DataFrame, copies: int = 1) -> bool:
 def join_strategy(lookup: DataFrame, copies: int = 1) -> str:
     """The cheapest join hint that is safe for a right side of this size with evenly spread keys."""
     if is_small(lookup, copies):
-        return "broadcast"
-    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if stored_bytes(lookup) * copies <= HASHED_BYTES_PER_PARTITION * partitions else "merge"
+        return BROADCAST
+    bytes_per_partition = stored_bytes(lookup) * copies / shuffle_partitions(lookup)
+    return "shuffle_hash" if bytes_per_partition <= HASHED_BYTES_PER_PARTITION else "merge"
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -32,8 +32,8 @@ class Trailing(NamedTuple):
         return in_micros(self.length) + 1
 
 
-def with_change_nearby(timeline: Timeline, rows: DataFrame, value: str, reach: timedelta, flag: str) -> DataFrame:
-    """Add `flag`: two different non-null values occur in the `reach` before a row, or two in that after it.
+def with_change_nearby(timeline: Timeline, rows: DataFrame, value: str, flag: str, length: timedelta) -> DataFrame:
+    """Add `flag`: two different non-null values occur within `length` before a row, or two within that after it.
 
     That is so exactly if the window holds both ends of some change of value, which takes one sort
     where counting takes two. A timeline with busy keys needs `nearby_values` as context in `rows`.
@@ -44,8 +44,8 @@ def with_change_nearby(timeline: Timeline, rows: DataFrame, value: str, reach: t
         F.last(column, ignorenulls=True).over(before) for column in (F.col(value), F.when(F.isnotnull(value), now))
     )
     rows = rows.withColumn("_change_start", F.when(last_value != F.col(value), last_time))
-    behind, ahead = (F.max("_change_start").over(timeline.up_to(end)) for end in (0, in_micros(reach)))
-    is_near = F.coalesce((behind >= now - in_micros(reach)) | (ahead >= now), F.lit(False))
+    behind, ahead = (F.max("_change_start").over(timeline.up_to(end)) for end in (0, in_micros(length)))
+    is_near = F.coalesce((behind >= now - in_micros(length)) | (ahead >= now), F.lit(False))
     return rows.withColumn(flag, is_near).drop("_change_start")
 
 
@@ -79,10 +79,11 @@ def trailing_measures(
 ) -> DataFrame:
     """For every event its `kept` columns, its keys, and the named `sums` and counts of `distinct` values.
 
-    A busy key's window can cover any number of slices, which no handful of context rows could
-    stand in for. Those keys are therefore turned into a ledger, whose balance needs only one.
+    Where a busy key's window covers several slices, no handful of context rows could stand in for
+    them. Those keys are then turned into a ledger, whose balance needs only one.
     """
-    if not timeline.cuts:
+    timeline = replace(timeline, reach=max(window.length for window in [*sums.values(), *distinct.values()]))
+    if not timeline.needs_context:
         return _from_frames(timeline, kept, sums, distinct)
     quiet = replace(timeline.where(~timeline.is_busy()), cuts=())
     busy = timeline.where(timeline.is_busy())
@@ -95,11 +96,11 @@ def _from_frames(
     rows = timeline.with_context()
     for name, window in distinct.items():
         rows = with_distinct_counts(timeline, rows, window.column, {name: -window.length})
-    totals = (
-        (_running(timeline, window.column, 0) - _running(timeline, window.column, -window.lifetime)).alias(name)
+    totals = {
+        name: _running(timeline, window.column, 0) - _running(timeline, window.column, -window.lifetime)
         for name, window in sums.items()
-    )
-    return rows.select(*kept, *timeline.keys, *totals, *distinct)
+    }
+    return timeline.without_context(rows.withColumns(totals)).select(*kept, *timeline.keys, *sums, *distinct)
 
 
 def _from_ledger(
@@ -111,7 +112,7 @@ def _from_ledger(
     # Values leave as they came, only later, so the shifted cuts keep their bookings evenly sliced too.
     delays = {0, *(window.lifetime for window in windows.values())}
     cuts = {cut + delay for cut in timeline.cuts for delay in delays}
-    ledger = replace(timeline, events=union_all(bookings), cuts=tuple(sorted(cuts)))
+    ledger = replace(timeline, events=union_all(bookings), reach=None, cuts=tuple(sorted(cuts)))
     # Bookings compress so well that Spark, going by bytes, would hand many slices to one task.
     rows = ledger.with_context(ledger.opening_totals(list(windows)), partitions=len(cuts) + 1)
     balances = rows.select("_event", *ledger.keys, *(_running(ledger, name, 0).alias(name) for name in windows))

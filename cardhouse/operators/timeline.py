@@ -9,12 +9,16 @@ answers as on the uncut key, wherever the cuts fall. All rows go through one shu
     rows = timeline.with_context(timeline.preceding_rows(1))
     rows = rows.withColumn("previous", F.lag("amt").over(timeline.in_order()))
     result = timeline.without_context(rows)
+
+Context costs a pass of its own. That is saved if rows matter to each other only within some `reach`
+and no slice is shorter than that: the slices then simply overlap by the reach.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from cardhouse.functions.times import epoch_micros, in_micros
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.sizes import is_small
+from cardhouse.operators.skew import is_among, key_hash, one_in
 from cardhouse.session import cached
 
 ROWS_PER_SLICE = "spark.cardhouse.timeline.rowsPerSlice"
@@ -48,13 +53,16 @@ class Timeline:
     keys: tuple[str, ...]
     time: str
     event_id: str
+    reach: timedelta | None = None
     busy_keys: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, events: DataFrame, keys: Sequence[str], time: str, event_id: str) -> "Timeline":
+    def of(
+        cls, events: DataFrame, keys: Sequence[str], time: str, event_id: str, reach: timedelta | None = None
+    ) -> "Timeline":
         """Look for busy keys, unless the events are so few that one task could take them all."""
-        timeline = cls(events.withColumn(MICROS, epoch_micros(time)), tuple(keys), time, event_id)
+        timeline = cls(events.withColumn(MICROS, epoch_micros(time)), tuple(keys), time, event_id, reach)
         return timeline if is_small(events) else timeline._measured()
 
     def where(self, condition: Column) -> "Timeline":
@@ -66,13 +74,19 @@ class Timeline:
         """The columns that windows are partitioned by. Their hash leads, as numbers sort faster than text."""
         return (_GROUP, *self.keys, SLICE) if self.cuts else (_GROUP, *self.keys)
 
+    @property
+    def needs_context(self) -> bool:
+        """Whether there are slices, and overlapping them would not do or would copy a row more than twice."""
+        if not self.cuts or self.reach is None:
+            return bool(self.cuts)
+        return any(later - earlier < in_micros(self.reach) for earlier, later in pairwise(self.cuts))
+
     def is_busy(self) -> Column:
-        return _is_among(self._key_hash, self.busy_keys)
+        return is_among(key_hash(self.keys), self.busy_keys)
 
     def with_context(self, *context: DataFrame | None, partitions: int | None = None) -> DataFrame:
         """All events and the given context rows, partitioned for this timeline's windows."""
-        rows = [self._sliced(self.events).withColumn(IS_CONTEXT, F.lit(False))]
-        rows += [extra.withColumn(IS_CONTEXT, F.lit(True)) for extra in context if extra is not None]
+        rows = [self._sliced(), *(extra.withColumn(IS_CONTEXT, F.lit(True)) for extra in context if extra is not None)]
         grouped = union_all(rows).withColumn(_GROUP, F.xxhash64(*self.groups[1:]))
         return grouped.repartition(partitions, _GROUP) if partitions else grouped.repartition(_GROUP)
 
@@ -94,7 +108,7 @@ class Timeline:
 
     def preceding_rows(self, count: int, per: Sequence[str] = ()) -> DataFrame | None:
         """Context for `lag` up to `count`: the last rows before each slice, from however far back."""
-        if not self.cuts:
+        if not self.needs_context:
             return None
         group = [*self.keys, *per]
         latest_first = Window.partitionBy(SLICE, *group).orderBy(F.desc(MICROS), F.desc(self.event_id))
@@ -111,13 +125,13 @@ class Timeline:
         carried = F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(earlier))), 1, count)
         return tails.select(SLICE, carried.alias("_carried")).select(SLICE, F.inline("_carried.event"))
 
-    def nearby_values(self, value: str, reach: timedelta, with_ids: bool = False) -> DataFrame | None:
-        """Context for questions about which values occur within `reach` of a row.
+    def nearby_values(self, value: str, with_ids: bool = False) -> DataFrame | None:
+        """Context for questions about which values occur within the `reach` of a row.
 
         Each slice is told, for every value, of its last occurrence before the slice and its next
         one after it. The other columns of these rows are null, unless their ids are asked for.
         """
-        if not self.cuts:
+        if not self.needs_context:
             return None
         if with_ids:
             first, last = (end(F.struct(MICROS, self.event_id)) for end in (F.min, F.max))
@@ -125,8 +139,8 @@ class Timeline:
             first, last = (F.struct(end(MICROS).alias(MICROS)) for end in (F.min, F.max))
         seen = self._busy_rows().where(F.isnotnull(value)).groupBy(SLICE, *self.keys, value)
         seen = seen.agg(first.alias("_first"), last.alias("_last"))
-        seen = self._with_slice_at(seen, F.col("_first")[MICROS] - in_micros(reach), "_earliest")
-        seen = self._with_slice_at(seen, F.col("_last")[MICROS] + in_micros(reach), "_latest")
+        seen = self._with_slice_at(seen, F.col("_first")[MICROS] - in_micros(self.reach), "_earliest")
+        seen = self._with_slice_at(seen, F.col("_last")[MICROS] + in_micros(self.reach), "_latest")
         by_slice = Window.partitionBy(*self.keys, value).orderBy(SLICE)
         told = F.sequence(
             F.greatest("_earliest", F.lag(SLICE).over(by_slice)), F.least("_latest", F.lead(SLICE).over(by_slice))
@@ -139,46 +153,45 @@ class Timeline:
             .select(*self.keys, value, "_place.*", F.col("_target").alias(SLICE))
         )
 
-    def opening_totals(self, columns: Sequence[str]) -> DataFrame | None:
+    def opening_totals(self, columns: Sequence[str]) -> DataFrame:
         """Context for running sums: one row ahead of each slice with the sums of all earlier slices."""
-        if not self.cuts:
-            return None
         totals = self._busy_rows().groupBy(SLICE, *self.keys)
         totals = totals.agg(F.min(MICROS).alias(MICROS), *(F.sum(name).alias(name) for name in columns))
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         return totals.withColumns({name: F.sum(name).over(earlier) for name in columns})
 
-    @property
-    def _key_hash(self) -> str:
-        return f"xxhash64({', '.join(self.keys)})"
-
     def _measured(self) -> "Timeline":
         rows_per_slice = int(self.events.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
         stride = max(rows_per_slice // SAMPLES_PER_SLICE, 1)
-        # Unlike `sample`, a filter on the id is pushed below any joins that the events come through.
-        picked = self.events.where(f"pmod(xxhash64({self.event_id}), {stride}) = 0")
-        with cached(picked.selectExpr(f"{self._key_hash} AS key", MICROS)) as sample:
+        picked = one_in(stride, self.events, self.event_id)
+        with cached(picked.selectExpr(f"{key_hash(self.keys)} AS key", MICROS)) as sample:
             filled = sample.groupBy("key").agg((F.count("*") * stride / rows_per_slice).alias("slices"))
             busy = dict(filled.where(F.col("slices") >= BUSY_FROM_SLICES).orderBy(F.desc("slices")).head(FINEST_SHARE))
             if not busy:
                 return self
             slices = min(math.ceil(sum(busy.values())), FINEST_SHARE)
             shares = [number / slices for number in range(1, slices)]
-            cuts = sample.where(_is_among("key", busy)).approxQuantile(MICROS, shares, 0.25 / slices)
+            cuts = sample.where(is_among("key", busy)).approxQuantile(MICROS, shares, 0.25 / slices)
         return replace(self, busy_keys=tuple(busy), cuts=tuple(sorted(set(cuts))))
 
     def _busy_rows(self) -> DataFrame:
         return self._with_slice_at(self.events.where(self.is_busy()), F.col(MICROS), SLICE)
 
-    def _sliced(self, events: DataFrame) -> DataFrame:
-        return self._with_slice_at(events, F.when(self.is_busy(), F.col(MICROS)), SLICE) if self.cuts else events
+    def _sliced(self) -> DataFrame:
+        """The events in their own slices and, where slices overlap, as context in those next to them."""
+        rows = self.events.withColumn(IS_CONTEXT, F.lit(False))
+        if not self.cuts:
+            return rows
+        busy_at = F.when(self.is_busy(), F.col(MICROS))
+        if self.needs_context:
+            return self._with_slice_at(rows, busy_at, SLICE)
+        for name, side in (("_earliest", -1), ("_own", 0), ("_latest", 1)):
+            rows = self._with_slice_at(rows, busy_at + side * in_micros(self.reach), name)
+        rows = rows.withColumn(SLICE, F.explode(F.sequence("_earliest", "_latest")))
+        return rows.withColumn(IS_CONTEXT, F.expr(f"{SLICE} != _own")).drop("_earliest", "_own", "_latest")
 
     def _with_slice_at(self, rows: DataFrame, micros: Column, name: str) -> DataFrame:
         """Add the number of cuts at or before a time; 0 where the time is null."""
         slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_at", outputCol=name)
         placed = slicer.transform(rows.withColumn("_at", micros))
         return placed.withColumn(name, F.expr(f"coalesce(int({name}), 0)")).drop("_at")
-
-
-def _is_among(expression: str, numbers: Collection[int]) -> Column:
-    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")

@@ -7,7 +7,7 @@ from cardhouse.functions.operations import amount_if, is_debit, is_reject, is_su
 from cardhouse.functions.times import DAY, HOUR, month_start
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.sliding import Trailing, trailing_measures
-from cardhouse.plans.fraud.holders import timeline_by, with_city, with_client
+from cardhouse.plans.fraud.holders import card_clients, timeline_by, with_city
 from cardhouse.sources.dataset import open_tables
 from cardhouse.sources.scratch import materialize
 from cardhouse.tables import DIM_TERMINALS, FACT_TRANSACTIONS, TOTAL
@@ -39,7 +39,7 @@ def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     terminals = tables.read(DIM_TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city", "terminal_type")
     # The rollup repeats each of its input rows five times, so those are summed up per card first.
     return (
-        join_dimension(tables.read(FACT_TRANSACTIONS), terminals, "terminal")
+        join_dimension(tables.read(FACT_TRANSACTIONS), terminals, "terminal", spread_by="trans_id")
         .withColumn("month_start", month_start("trans_date"))
         .groupBy(*levels, "card_num")
         .agg(*_counts(), F.sum(amount_if(is_success())).alias("turnover"))
@@ -59,7 +59,7 @@ def client_monthly_activity(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("card_num", month_start("trans_date").alias("month_start"), "city")
         .agg(*_counts(), days, F.sum(_spent()).alias("spent"))
     )
-    by_card = materialize(with_client(by_card, tables).where("client IS NOT NULL"))
+    by_card = materialize(join_dimension(by_card, card_clients(tables), "card_num").where("client IS NOT NULL"))
     month = ["client", "month_start"]
     totals = by_card.groupBy(month).agg(*_totals(), F.bit_count(F.bit_or("days")).alias("active_days"), _money("spent"))
     main_cities = (

@@ -23,11 +23,11 @@ def multi_city_sweep(
     min_cities: Sequence[int] = (2, 3),
 ) -> DataFrame:
     """What the several-cities rule would catch for each window and number of cities."""
-    timeline = timeline_by(stored_sightings(open_tables(spark, location), "fraud_label"), "client")
     widest = MINUTE * max(window_minutes)
-    rows = timeline.with_context(timeline.nearby_values("city", widest))
+    timeline = timeline_by(stored_sightings(open_tables(spark, location), "fraud_label"), "client", reach=widest)
+    rows = timeline.with_context(timeline.nearby_values("city"))
     # Every hit, and every row whose city counts towards one, has a change of city within the widest window.
-    rows = with_change_nearby(timeline, rows, "city", widest, "is_suspect").where("is_suspect")
+    rows = with_change_nearby(timeline, rows, "city", "is_suspect", widest).where("is_suspect")
     windows = {f"before_{minutes}": -MINUTE * minutes for minutes in window_minutes}
     windows |= {f"after_{minutes}": MINUTE * minutes for minutes in window_minutes}
     counted = timeline.without_context(with_distinct_counts(timeline, rows, "city", windows))
@@ -47,8 +47,8 @@ def amount_probe_sweep(
 ) -> DataFrame:
     """What the amount-probing rule would catch for each number of rejects and time limit."""
     attempts = attempts_in(open_tables(spark, location).read(FACT_TRANSACTIONS), "fraud_label")
-    timeline, rows, order = attempts_in_order(attempts, max(reject_counts))
-    timed = rows.withColumns({f"took_{rejects}": probing_micros(order, rejects) for rejects in reject_counts})
+    timeline, rows = attempts_in_order(attempts, max(reject_counts), MINUTE * max(window_minutes))
+    timed = rows.withColumns({f"took_{count}": probing_micros(timeline.in_order(), count) for count in reject_counts})
     grid = {
         (rejects, minutes): F.expr(f"took_{rejects} <= {in_micros(MINUTE * minutes)}")
         for rejects in reject_counts

@@ -26,7 +26,7 @@ def stored_sightings(tables: TableSource, *columns: str) -> DataFrame:
 def with_city_verdict(timeline: Timeline, rows: DataFrame, rules: Rules) -> DataFrame:
     """Add `by_cities`: enough cities in the window before the row, or enough in the window after it."""
     if rules.min_cities == 2:
-        return with_change_nearby(timeline, rows, "city", rules.city_window, "by_cities")
+        return with_change_nearby(timeline, rows, "city", "by_cities", rules.city_window)
     windows = {"_before": -rules.city_window, "_after": rules.city_window}
     counted = with_distinct_counts(timeline, rows, "city", windows)
     return counted.withColumn("by_cities", F.greatest(*windows) >= rules.min_cities).drop(*windows)
@@ -34,8 +34,8 @@ def with_city_verdict(timeline: Timeline, rows: DataFrame, rules: Rules) -> Data
 
 def city_hits(seen: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The `sightings` that the rule catches. One without a city of its own can be caught by its neighbours."""
-    timeline = holders.timeline_by(seen, "client")
-    rows = timeline.with_context(timeline.nearby_values("city", rules.city_window))
+    timeline = holders.timeline_by(seen, "client", reach=rules.city_window)
+    rows = timeline.with_context(timeline.nearby_values("city"))
     judged = timeline.without_context(with_city_verdict(timeline, rows, rules))
     return judged.where("by_cities").select(*seen.columns)
 
@@ -62,8 +62,8 @@ def city_counts_around(spark: SparkSession, location: str, window: timedelta = H
         f"IF({takes_part}, city, NULL) AS city",
         f"IF({takes_part}, NULL, trans_id) AS _alone",
     )
-    timeline = holders.timeline_by(_rereadable(events, tables), "client", "_alone")
-    rows = timeline.with_context(timeline.nearby_values("city", window))
+    timeline = holders.timeline_by(_rereadable(events, tables), "client", "_alone", reach=window)
+    rows = timeline.with_context(timeline.nearby_values("city"))
     windows = {"cities_before": -window, "cities_after": window}
     counted = with_distinct_counts(timeline, rows, "city", windows)
     return timeline.without_context(counted).select("trans_id", "client", *windows)
@@ -75,11 +75,11 @@ def multi_city_precheck(spark: SparkSession, location: str, window: timedelta =
     The evidence is the last such transaction, which is the one before the client's latest change of city.
     """
     seen = _sightings_in_cities(spark, location)
-    timeline = holders.timeline_by(seen, "client")
+    timeline = holders.timeline_by(seen, "client", reach=window)
     left_behind = F.when(F.expr("previous.city != city"), F.col("previous"))
     so_far = timeline.in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
-        timeline.with_context(timeline.nearby_values("city", window, with_ids=True))
+        timeline.with_context(timeline.nearby_values("city", with_ids=True))
         .withColumn("previous", F.lag(F.struct(MICROS, "trans_id", "city")).over(timeline.in_order()))
         .withColumn("other", F.last(left_behind, ignorenulls=True).over(so_far))
     )
@@ -97,7 +97,7 @@ def multi_city_precheck(spark: SparkSession, location: str, window: timedelta =
 
 def city_hop_pairs(spark: SparkSession, location: str, window: timedelta = HOUR) -> DataFrame:
     """Quick moves from one city to another; frequent pairs are neighbours or misspellings, not fraud."""
-    timeline = holders.timeline_by(_sightings_in_cities(spark, location, "amt"), "client")
+    timeline = holders.timeline_by(_sightings_in_cities(spark, location, "amt"), "client", reach=window)
     rows = timeline.with_context(timeline.preceding_rows(1))
     rows = rows.withColumn("previous", F.lag(F.struct(MICROS, "city")).over(timeline.in_order()))
     return (
@@ -124,8 +124,9 @@ def multi_city_episodes(spark: SparkSession, location: str, gap: timedelta = HOU
         .select("client", CELL, F.col(SESSION_START).alias("start_dt"))
         .distinct()
     )
+    placed = seen.withColumn(CELL, cell_of("trans_date", gap))
     return (
-        join_dimension(seen.withColumn(CELL, cell_of("trans_date", gap)), cells, ["client", CELL], "inner")
+        join_dimension(placed, cells, ["client", CELL], "inner")
         .groupBy("client", "start_dt")
         .agg(
             F.max("trans_date").alias("end_dt"),

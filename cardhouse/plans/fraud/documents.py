@@ -14,10 +14,11 @@ from cardhouse.functions.feed_text import parse_time
 from cardhouse.functions.times import midnight, moment
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
 from cardhouse.plans.defaults import BATCH_DATE
-from cardhouse.plans.fraud.holders import card_documents, card_holders
+from cardhouse.plans.fraud.holders import card_documents, card_holders, join_cards
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import delivered_blacklist, delivered_transactions
+from cardhouse.sources.scratch import materialize
 
 
 def document_fault(rules: Rules = STANDARD_RULES) -> Column:
@@ -32,8 +33,8 @@ def document_fault(rules: Rules = STANDARD_RULES) -> Column:
 
 
 def document_alerts(transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """One alert per transaction with a fault. Each row is judged alone, so this works on streams too."""
-    judged = join_dimension(transactions, card_documents(tables).fillna({"fio": ""}), "card_num", "inner")
+    """One alert per transaction with a fault."""
+    judged = join_cards(transactions, card_documents(tables).fillna({"fio": ""}), "inner")
     alerts = judged.withColumns({"event_dt": F.col("trans_date"), "event_type": document_fault(rules)})
     return alerts.where("event_type IS NOT NULL").select(*T.ALERT)
 
@@ -80,8 +81,10 @@ def blacklist_lookback(spark: SparkSession, location: str, since: date = BATCH_D
         .where(F.col("first_file_date") >= since)
     )
     cards = join_summary(card_holders(tables), backdated, "passport", "inner")
+    # Few cards are affected. Storing them tells their size, which usually spares the facts a shuffle.
+    cards = materialize(cards.select("card_num", "client", *backdated.columns))
     return (
-        join_dimension(tables.read(T.FACT_TRANSACTIONS), cards, "card_num", "inner")
+        join_cards(tables.read(T.FACT_TRANSACTIONS), cards, "inner")
         .where("trans_date >= entry_dt AND trans_date < first_file_date")
         .select("trans_id", "trans_date", "amt", "client", "passport", "entry_dt", "first_file_date")
     )

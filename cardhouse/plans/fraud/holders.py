@@ -4,6 +4,8 @@ The chain card → account → client → blacklist is joined among the dimensio
 larger transactions meet it in a single join.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,16 @@ def with_holder(rows: DataFrame, tables: TableSource) -> DataFrame:
     return join_dimension(rows, contacts, "card_num").fillna({"fio": ""})
 
 
+def join_cards(transactions: DataFrame, cards: DataFrame, how: str = "left") -> DataFrame:
+    return join_dimension(transactions, cards, "card_num", how, spread_by="trans_id")
+
+
 def with_client(transactions: DataFrame, tables: TableSource) -> DataFrame:
-    return join_dimension(transactions, card_clients(tables), "card_num")
+    return join_cards(transactions, card_clients(tables))
 
 
 def with_city(transactions: DataFrame, tables: TableSource) -> DataFrame:
-    return join_dimension(transactions, terminal_cities(tables), "terminal")
+    return join_dimension(transactions, terminal_cities(tables), "terminal", spread_by="trans_id")
 
 
 def sightings(transactions: DataFrame, tables: TableSource, *columns: str) -> DataFrame:
@@ -84,15 +90,15 @@ def rereadable(enriched: DataFrame, *dimensions: DataFrame) -> DataFrame:
     return enriched if all(map(is_small, dimensions)) else materialize(enriched)
 
 
-def timeline_by(transactions: DataFrame, *keys: str) -> Timeline:
+def timeline_by(transactions: DataFrame, *keys: str, reach: timedelta | None = None) -> Timeline:
     """Each key's transactions by time, and by id where they were made at the same instant."""
-    return Timeline.of(transactions, keys, "trans_date", "trans_id")
+    return Timeline.of(transactions, keys, "trans_date", "trans_id", reach)
 
 
 def holder_enrichment(spark: SparkSession, location: str) -> DataFrame:
     """Every transaction with its account, holder and city; whatever lies past a missing link is null."""
     tables = open_tables(spark, location)
-    held = join_dimension(with_city(tables.read(T.FACT_TRANSACTIONS), tables), card_holders(tables), "card_num")
+    held = join_cards(with_city(tables.read(T.FACT_TRANSACTIONS), tables), card_holders(tables))
     own = ["trans_id", "trans_date", "card_num", "amt"]
     holder = ["account_num", "client", "valid_to", *CONTACT]
     return held.fillna({"fio": ""}).select(*own, *holder, F.col("city").alias("terminal_city"))

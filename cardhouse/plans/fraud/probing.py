@@ -27,16 +27,10 @@ def attempts_in(transactions: DataFrame, *kept: str) -> DataFrame:
     return transactions.where(is_attempt()).select("trans_id", "card_num", "trans_date", "amt", "oper_result", *kept)
 
 
-def attempts_in_order(attempts: DataFrame, look_back: int) -> tuple[Timeline, DataFrame, WindowSpec]:
-    """The attempts' timeline, their rows with context for `look_back` earlier ones, and their order."""
-    timeline = timeline_by(attempts, "card_num")
-    return timeline, timeline.with_context(timeline.preceding_rows(look_back)), timeline.in_order()
-
-
-def follows_reject(timeline: Timeline, rules: Rules) -> Column:
-    """Whether a reject lies in the window up to a row. No other row can be part of a sequence, or break one."""
-    last_reject = F.max(F.when(is_reject(), F.col(MICROS))).over(timeline.up_to())
-    return last_reject >= F.col(MICROS) - in_micros(rules.probe_window)
+def attempts_in_order(attempts: DataFrame, look_back: int, reach: timedelta | None) -> tuple[Timeline, DataFrame]:
+    """The attempts' timeline, and their rows with context for `look_back` earlier ones within `reach`."""
+    timeline = timeline_by(attempts, "card_num", reach=reach)
+    return timeline, timeline.with_context(timeline.preceding_rows(look_back))
 
 
 def probing_micros(order: WindowSpec, rejects: int) -> Column:
@@ -55,7 +49,8 @@ def probe_verdict(order: WindowSpec, rules: Rules) -> Column:
 
 def probe_hits(attempts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The attempts that the rule catches, each with the id and amount of its first reject."""
-    timeline, rows, order = attempts_in_order(attempts, rules.probe_rejects)
+    timeline, rows = attempts_in_order(attempts, rules.probe_rejects, rules.probe_window)
+    order = timeline.in_order()
     first = {f"first_{name}": F.lag(name, rules.probe_rejects).over(order) for name in ("trans_id", "amt")}
     judged = timeline.without_context(rows.withColumns({"by_probe": probe_verdict(order, rules), **first}))
     return judged.where("by_probe").select(*attempts.columns, *first)
@@ -72,7 +67,8 @@ def rule_amount_probe(spark: SparkSession, location: str, rules: Rules = STANDAR
 def previous_operations(spark: SparkSession, location: str, count: int = 3) -> DataFrame:
     """Every attempt beside the results and amounts of its card's previous ones, however long ago."""
     attempts = attempts_in(open_tables(spark, location).read(T.FACT_TRANSACTIONS))
-    timeline, rows, order = attempts_in_order(attempts, count)
+    timeline, rows = attempts_in_order(attempts, count, reach=None)
+    order = timeline.in_order()
     earlier = {
         f"{name}_{back}": F.lag(column, back).over(order)
         for name, column in (("result", "oper_result"), ("amt", "amt"))
@@ -87,7 +83,8 @@ def amount_probe_runs(
 ) -> DataFrame:
     """Whole runs of rejects, each lower than the last and at most `gap` after it, with any closing success."""
     attempts = attempts_in(open_tables(spark, location).read(T.FACT_TRANSACTIONS))
-    timeline, rows, order = attempts_in_order(attempts, 1)
+    timeline, rows = attempts_in_order(attempts, 1, gap)
+    order = timeline.in_order()
     lower = F.col("amt") < F.lag(amount_if(is_reject())).over(order)
     soon = F.col(MICROS) - F.lag(MICROS).over(order) <= in_micros(gap)
     rows = timeline.without_context(rows.withColumn("continues", F.coalesce(lower & soon, F.lit(False))))

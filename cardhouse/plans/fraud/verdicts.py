@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
-from cardhouse.operators.joins import join_dimension
+from cardhouse.functions.operations import is_reject
+from cardhouse.functions.times import in_micros
+from cardhouse.operators.timeline import MICROS
+from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.cities import with_city_verdict
 from cardhouse.plans.fraud.documents import document_fault
-from cardhouse.plans.fraud.holders import card_documents, rereadable, terminal_cities, timeline_by, with_city
-from cardhouse.plans.fraud.probing import follows_reject, is_attempt, probe_verdict
+from cardhouse.plans.fraud.probing import is_attempt, probe_verdict
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import TableSource
 
@@ -27,7 +29,7 @@ def evidence_of(
     Those without a card or a time are left out, as they play no part in any rule.
     """
     usable = transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL")
-    held = join_dimension(with_city(usable, tables), card_documents(tables), "card_num")
+    held = holders.join_cards(holders.with_city(usable, tables), holders.card_documents(tables))
     return held.select(*JUDGED_COLUMNS, "client", "city", document_fault(rules).alias("document_fault"), *kept)
 
 
@@ -35,7 +37,8 @@ def stored_evidence(
     transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES, kept: Sequence[str] = ()
 ) -> DataFrame:
     """The `evidence_of` a batch, ready to be scanned more than once."""
-    return rereadable(evidence_of(transactions, tables, rules, kept), card_documents(tables), terminal_cities(tables))
+    evidence = evidence_of(transactions, tables, rules, kept)
+    return holders.rereadable(evidence, holders.card_documents(tables), holders.terminal_cities(tables))
 
 
 def party() -> Column:
@@ -48,19 +51,21 @@ def caught(evidence: DataFrame, rules: Rules = STANDARD_RULES, apart: Sequence[s
 
     Rows that differ in one of the `apart` columns are judged as if the others were not there.
     """
-    events = evidence.withColumns({"_party": party(), "city": F.when(F.isnotnull("client"), F.col("city"))})
-    timeline = timeline_by(events, *apart, "_party")
-    rows = timeline.with_context(
-        timeline.nearby_values("city", rules.city_window),
-        timeline.where(is_attempt()).preceding_rows(rules.probe_rejects, per=["card_num"]),
+    events = evidence.withColumns(
+        {"_party": party(), "_is_attempt": is_attempt(), "city": F.when(F.isnotnull("client"), F.col("city"))}
     )
-    # Probing needs the rows sorted anew, by card. Most are cleared by then and are spared that.
+    timeline = holders.timeline_by(events, *apart, "_party", reach=rules.reach)
+    earlier_attempts = timeline.where(is_attempt()).preceding_rows(rules.probe_rejects, per=["card_num"])
+    rows = timeline.with_context(timeline.nearby_values("city"), earlier_attempts)
+    # Probing needs a second sort, by card. It is spared the many rows with no reject shortly before
+    # them, which can neither be part of a sequence nor break one.
+    since_reject = F.col(MICROS) - F.max("_rejected_at").over(timeline.up_to())
     suspects = (
-        with_city_verdict(timeline, rows.withColumn("_follows_reject", follows_reject(timeline, rules)), rules)
+        with_city_verdict(timeline, rows.withColumn("_rejected_at", F.when(is_reject(), F.col(MICROS))), rules)
+        .withColumn("_follows_reject", since_reject <= in_micros(rules.probe_window))
         .withColumn("by_cities", F.expr("by_cities AND client IS NOT NULL"))
         .withColumn("by_documents", F.isnotnull("document_fault"))
         .where("by_documents OR by_cities OR _follows_reject")
-        .withColumn("_is_attempt", is_attempt())
     )
     probed = probe_verdict(timeline.in_order(per=["card_num", "_is_attempt"]), rules)
     judged = suspects.withColumn("by_probe", F.coalesce(probed & F.col("_is_attempt"), F.lit(False)))

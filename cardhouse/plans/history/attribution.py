@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.feed_text import parse_time
-from cardhouse.operators.joins import join_as_of, join_dimension, months_in
+from cardhouse.operators.joins import join_as_of, join_dimension, months_in, union_all
+from cardhouse.operators.scd import OPEN_END, open_versions
 from cardhouse.operators.sizes import is_small
 from cardhouse.plans.fraud.cities import city_hits
 from cardhouse.plans.fraud.holders import card_owners, with_city
@@ -19,19 +20,28 @@ from cardhouse.sources.scratch import materialize
 def transactions_owner_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Every transaction with the account and client its card belonged to on that day, and those of today."""
     tables = open_tables(spark, location)
-    then = _with_owner_of_the_day(tables).selectExpr(
-        "trans_id", "card_num", "account_num AS account_then", "client AS client_then"
-    )
+    # With a blank last version every card has a period on every day, so one join can bring both owners.
+    history = union_all([tables.read(T.DIM_CARDS_HIST), open_versions(tables.read(T.DIM_CARDS).select("card_num"))])
     now = card_owners(tables).selectExpr("card_num", "account_num AS account_now", "client AS client_now")
-    both = join_dimension(then, now, "card_num").drop("card_num")
+    owners = join_dimension(_owner_periods(history, tables), now, "card_num")
+    transactions = tables.read(T.FACT_TRANSACTIONS).withColumn("made", F.coalesce("trans_date", F.lit(OPEN_END)))
+    both = join_as_of(transactions, owners, ["card_num"], "made", spread_by="trans_id").selectExpr(
+        "trans_id",
+        "IF(trans_date IS NULL, NULL, account_num) AS account_then",
+        "IF(trans_date IS NULL, NULL, client) AS client_then",
+        "account_now",
+        "client_now",
+    )
     return both.withColumn("client_changed", F.expr("coalesce(client_then != client_now, false)"))
 
 
 def rule_multi_city_as_of(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The several-cities rule with each card counted for its holder of the day: later moves raise no alarm."""
     tables = open_tables(spark, location)
-    owned = _with_owner_of_the_day(tables).where("client IS NOT NULL")
-    seen = with_city(owned, tables).select("trans_id", "client", "trans_date", "city")
+    placed = with_city(tables.read(T.FACT_TRANSACTIONS), tables)
+    owners = _owner_periods(tables.read(T.DIM_CARDS_HIST), tables)
+    owned = join_as_of(placed, owners, ["card_num"], "trans_date", spread_by="trans_id")
+    seen = owned.where("client IS NOT NULL").select("trans_id", "client", "trans_date", "city")
     seen = seen if is_small(seen) else materialize(seen)
     return city_hits(seen, rules).withColumnRenamed("trans_date", "event_dt")
 
@@ -59,7 +69,6 @@ def transactions_city_as_of(spark: SparkSession, location: str) -> DataFrame:
     return join_as_of(transactions, periods, ["terminal"], "trans_date", months_in(lines, "trans_date"))
 
 
-def _with_owner_of_the_day(tables: TableSource) -> DataFrame:
+def _owner_periods(card_history: DataFrame, tables: TableSource) -> DataFrame:
     clients = tables.read(T.DIM_ACCOUNTS).select("account_num", "client")
-    owners = join_dimension(card_periods(tables), clients, "account_num")
-    return join_as_of(tables.read(T.FACT_TRANSACTIONS), owners, ["card_num"], "trans_date")
+    return join_dimension(card_periods(card_history), clients, "account_num")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.comparisons import differs, first_label
-from cardhouse.operators.joins import join_as_of, join_dimension, join_summary, months_in, union_all
+from cardhouse.operators.joins import join_as_of, join_summary, months_in, union_all
 from cardhouse.operators.periods import splice, validity_periods
 from cardhouse.operators.scd import overwrite_changed
 from cardhouse.operators.screening import flag_unknown, known_keys
 from cardhouse.plans.fraud.documents import document_fault
-from cardhouse.plans.fraud.holders import CONTACT, blocked_passports, client_details, with_city
+from cardhouse.plans.fraud.holders import CONTACT, blocked_passports, client_details, join_cards, with_city
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.fraud.verdicts import JUDGED_COLUMNS, caught
 from cardhouse.plans.loading.dimensions import (
@@ -80,7 +80,7 @@ def restated_rows(
     """The transactions whose label differs between two sets of histories, with their corrected holder."""
     cards = _cards_in_reach(before, corrections)
     transactions = stored.read(T.FACT_TRANSACTIONS).where("trans_date IS NOT NULL")
-    transactions = with_city(join_dimension(transactions, cards, "card_num", "semi"), stored)
+    transactions = with_city(join_cards(transactions, cards, "semi"), stored)
     held = _held_both_ways(materialize(transactions.select(*JUDGED_COLUMNS, "city")), before, after)
     fault = document_fault(rules).alias("document_fault")
     evidence = join_summary(held, blocked_passports(stored), "passport")

@@ -9,7 +9,7 @@ from cardhouse.functions.comparisons import differs
 from cardhouse.operators.periods import by_end, compact_periods, precedence, validity_periods
 from cardhouse.operators.scd import OPEN_END
 from cardhouse.plans.defaults import RESTORE_DATE
-from cardhouse.sources.dataset import TableSource, open_tables
+from cardhouse.sources.dataset import open_tables
 from cardhouse.sources.warehouse import Warehouse
 from cardhouse.tables import COUNT, DATE, DIM_CARDS, DIM_CARDS_HIST, FLAG, TEXT, Table
 
@@ -26,15 +26,17 @@ COMPACT_CARDS_HIST = Table(
 )
 
 
-def card_periods(tables: TableSource) -> DataFrame:
-    return validity_periods(tables.read(DIM_CARDS_HIST), "card_num", ["account_num"])
+def card_periods(history: DataFrame) -> DataFrame:
+    return validity_periods(history, "card_num", ["account_num"])
 
 
 def card_validity_periods(spark: SparkSession, location: str) -> DataFrame:
     """Each card's versions as numbered periods without gaps or overlaps, ready for a join by date range."""
     days = F.when(F.col("effective_to") != OPEN_END, F.datediff("effective_to", "effective_from") + 1)
-    return card_periods(open_tables(spark, location)).select(
-        *("card_num", "effective_to", "effective_from"),
+    return card_periods(open_tables(spark, location).read(DIM_CARDS_HIST)).select(
+        "card_num",
+        "effective_to",
+        "effective_from",
         F.row_number().over(by_end("card_num")).alias("version_no"),
         "account_num",
         days.alias("days_in_force"),
@@ -56,7 +58,8 @@ def cards_as_of_date(spark: SparkSession, location: str, day: date = RESTORE_DAT
 
 def cards_history_compaction(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the card history with one row per unbroken stay on an account, as a new table in `output`."""
-    runs = compact_periods(card_periods(open_tables(spark, location)), "card_num", ["account_num"])
+    history = open_tables(spark, location).read(DIM_CARDS_HIST)
+    runs = compact_periods(card_periods(history), "card_num", ["account_num"])
     warehouse = Warehouse.at_or_scratch(spark, output)
     with warehouse.draft() as draft:
         draft.replace(COMPACT_CARDS_HIST, runs.withColumn("is_current", F.col("effective_to") == OPEN_END))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import is_reject
-from cardhouse.operators.joins import join_summary
+from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.fraud.holders import rereadable, terminal_cities, with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
 from cardhouse.sources.dataset import open_tables
@@ -51,7 +51,8 @@ def transaction_anomaly_score(spark: SparkSession, location: str) -> DataFrame:
     excess = F.greatest(F.col("level") / FIXED_POINT - mean, F.lit(0))
     score = excess * excess / variance / 2 + F.log(F.expr("card_rows / place_rows"))
     score += surprise_if("night") + surprise_if("rejected")
-    return join_summary(placed, habits, ["card_num", "place"]).select("trans_id", "card_num", score.alias("score"))
+    beside_habits = join_dimension(placed, habits, ["card_num", "place"], spread_by="trans_id")
+    return beside_habits.select("trans_id", "card_num", score.alias("score"))
 
 
 def _tallies() -> dict[str, Column]:

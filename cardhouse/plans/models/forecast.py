@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import DAY, days_between, midnight, moment
+from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.defaults import FORECAST_START
-from cardhouse.plans.fraud.holders import with_city
+from cardhouse.plans.fraud.holders import terminal_cities
 from cardhouse.sources.dataset import open_tables
 from cardhouse.sources.scratch import materialize
 from cardhouse.tables import FACT_TRANSACTIONS
@@ -45,8 +46,8 @@ def city_volume_forecast(
         (made >= moment(midnight(calendar[0]))) & (made < moment(midnight(calendar[-1] + DAY)))
     )
     by_terminal = transactions.groupBy("terminal", made.cast("date").alias("trans_day")).count()
-    by_city = with_city(by_terminal, tables).where("city IS NOT NULL").groupBy("city", "trans_day")
-    counts = materialize(by_city.agg(F.sum("count").alias("actual_count")))
+    placed = join_dimension(by_terminal, terminal_cities(tables), "terminal").where("city IS NOT NULL")
+    counts = materialize(placed.groupBy("city", "trans_day").agg(F.sum("count").alias("actual_count")))
 
     is_past = F.col("trans_day") < start
     totals = dict(counts.where(is_past).groupBy("trans_day").sum("actual_count").collect())

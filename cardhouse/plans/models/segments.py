@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import is_reject
-from cardhouse.plans.fraud.holders import with_client
+from cardhouse.operators.joins import join_dimension
+from cardhouse.plans.fraud.holders import card_clients
 from cardhouse.plans.models.features import indicator, is_night, is_withdrawal, log_amount
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.scratch import materialize
@@ -36,7 +37,7 @@ def client_features(transactions: DataFrame, tables: TableSource) -> DataFrame:
     sums = (F.sum(value).alias(name) for name, value in averaged.items())
     cards = transactions.groupBy("card_num").agg(F.count("*").alias("rows"), *sums)
     means = ((F.sum(name) / F.sum("rows")).alias(name) for name in averaged)
-    clients = with_client(cards, tables).where("client IS NOT NULL").groupBy("client")
+    clients = join_dimension(cards, card_clients(tables), "card_num").where("client IS NOT NULL").groupBy("client")
     return clients.agg(F.log(F.sum("rows")).alias("log_count"), *means)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.comparisons import all_null, differs
-from cardhouse.operators.joins import union_all
+from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.operators.scd import OPEN_END
 from cardhouse.plans.loading.dimensions import CARDS, Dimension
 from cardhouse.sources.dataset import open_tables
@@ -91,28 +91,22 @@ def history_problems(dimension: Dimension, history: DataFrame, current: DataFram
     from the dimension. no_current: none although the dimension has values. unknown_*: no such key there.
     """
     key, values = dimension.key, F.struct(*dimension.tracked)
-    unknown = f"unknown_{dimension.record}"
-    by_end = (
-        history.join(current.select(key, values.alias("now")), key, "left")
-        .groupBy(key, "effective_to")
-        .agg(
-            F.count_if("is_current").alias("current"),
-            F.count_if(~F.col("is_current")).alias("closed"),
-            F.count_if(F.expr("is_current AND now IS NOT NULL") & differs(values, "now")).alias("drifted"),
-            F.count_if(F.isnull("now")).alias("unknown"),
-        )
+    by_end = history.groupBy(key, "effective_to").agg(
+        F.count_if("is_current").alias("current"), F.count_if(~F.col("is_current")).alias("closed")
     )
-    in_use = current.where(~all_null(dimension.tracked)).selectExpr(key, "0L AS current", "true AS is_in_use")
+    beside_now = join_dimension(history.where("is_current"), current.select(key, values.alias("now")), key, "inner")
+    drifted = beside_now.where(differs(values, "now")).selectExpr(key, "1L AS drifted")
+    held = current.select(key, F.expr("0L AS current"), (~all_null(dimension.tracked)).alias("is_in_use"))
     problems = {
         "several_current": "IF(sum(current) > 1, sum(current), NULL)",
         "flag_mismatch": f"nullif(sum(IF(effective_to = DATE '{OPEN_END}', closed, current)), 0)",
         "same_end": "sum(closed) FILTER (WHERE closed > 1)",
-        "drift": "nullif(sum(drifted), 0)",
+        "drift": "sum(drifted)",
         "no_current": "IF(bool_or(is_in_use) AND sum(current) = 0, 0L, NULL)",
-        unknown: "nullif(sum(`unknown`), 0)",
+        f"unknown_{dimension.record}": "IF(count(is_in_use) = 0, sum(current + closed), NULL)",
     }
     return (
-        union_all([by_end, in_use])
+        union_all([by_end, drifted, held])
         .groupBy(key)
         .agg(*(F.expr(versions).alias(problem) for problem, versions in problems.items()))
         .unpivot(key, list(problems), "problem", "versions")

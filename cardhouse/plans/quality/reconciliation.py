@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import differs, first_label
-from cardhouse.operators.joins import union_all
+from cardhouse.operators.joins import regroupable, union_all
 from cardhouse.operators.screening import consensus, refused
 from cardhouse.plans.defaults import BATCH_DATE
 from cardhouse.plans.fraud.holders import blocked_passports
@@ -65,7 +65,7 @@ def refused_records(spark: SparkSession, location: str, day: date = BATCH_DATE)
     def refusals(dimension: Dimension, staged: DataFrame) -> DataFrame:
         parents = expected_keys(dimension.parent, tables) if dimension.parent else None
         return (
-            refused(screen_records(dimension, staged, parents))
+            regroupable(refused(screen_records(dimension, staged, parents)))
             .groupBy("batch_date", F.col(dimension.key).alias("business_key"), "reason")
             .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
             .select(F.lit(dimension.name).alias("dimension"), "*")
@@ -82,7 +82,7 @@ def client_field_changes(spark: SparkSession, location: str) -> DataFrame:
     pairs = CLIENTS.read_source(tables).alias("new").join(tables.read(DIM_CLIENTS).alias("old"), "client_id")
     fields = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in CLIENTS.tracked)
     stacked = f"stack({len(CLIENTS.tracked)}, {fields}) AS (column_name, old_value, new_value)"
-    return pairs.selectExpr("client_id", stacked).where(differs("old_value", "new_value")).distinct()
+    return regroupable(pairs.selectExpr("client_id", stacked).where(differs("old_value", "new_value"))).distinct()
 
 
 def shared_passports(spark: SparkSession, location: str) -> DataFrame:

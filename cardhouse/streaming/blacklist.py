@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
-from cardhouse.plans.fraud.holders import card_holders
+from cardhouse.plans.fraud.holders import card_holders, join_cards
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, partitions_in
@@ -28,7 +28,7 @@ def match_blacklist(transactions: DataFrame, entries: DataFrame, tables: TableSo
     def apply(draft: Draft, arrivals: DataFrame) -> None:
         _add_entries(draft, arrivals.where("passport IS NOT NULL"))
         made = arrivals.where("trans_id IS NOT NULL").drop("passport")
-        _add_uses(draft, join_dimension(made, card_holders(tables).where("passport IS NOT NULL"), "card_num", "inner"))
+        _add_uses(draft, join_cards(made, card_holders(tables).where("passport IS NOT NULL"), "inner"))
 
     uses = transactions.selectExpr("trans_id", "trans_date AS event_dt", "card_num").dropna()
     listed = entries.selectExpr("passport", "entry_date AS entry_dt").dropna()

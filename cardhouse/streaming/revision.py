@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import days_around
-from cardhouse.operators.joins import join_dimension
+from cardhouse.operators.sizes import join_strategy
 from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import Table
@@ -21,17 +21,18 @@ class Touched:
         self._key = key
         by_key = events.groupBy(F.col(key).alias("_key"))
         self._stretches = materialize(by_key.agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
+        self._lookup = self._stretches.hint(join_strategy(self._stretches))
 
     def first_day(self) -> date | None:
         return self._stretches.agg(F.min("_first").cast("date")).first()[0]
 
     def near(self, rows: DataFrame, margin: timedelta, start: str, end: str | None = None) -> DataFrame:
         """The rows whose time, or span from `start` to `end`, comes within `margin` of their key's stretch."""
-        return join_dimension(rows, self._stretches, self._is_near(margin, start, end or start), "semi")
+        return rows.join(self._lookup, self._is_near(margin, start, end or start), "semi")
 
     def away(self, rows: DataFrame, margin: timedelta, start: str, end: str | None = None) -> DataFrame:
         """All rows that are not `near`."""
-        return join_dimension(rows, self._stretches, self._is_near(margin, start, end or start), "anti")
+        return rows.join(self._lookup, self._is_near(margin, start, end or start), "anti")
 
     def _is_near(self, margin: timedelta, start: str, end: str) -> Column:
         overlaps = (F.col(end) >= F.col("_first") - margin) & (F.col(start) <= F.col("_last") + margin)

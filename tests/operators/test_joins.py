@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cardhouse.operators import sizes
 from cardhouse.operators.joins import join_as_of, join_dimension, join_summary
@@ -6,7 +7,7 @@ from cardhouse.operators.sizes import is_small, join_strategy, stored_bytes
 from cardhouse.sources.scratch import materialize
 from cardhouse.tables import DATE, TEXT, TIME, Table
 from tests.support.plans import executed_plan
-from tests.support.rows import frame, rows_of
+from tests.support.rows import frame, rows_of, values_of
 from tests.support.settings import changed_settings
 
 # Adaptive execution as it acts on large partitions, but without the help of the recommended settings.
@@ -41,6 +42,19 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
         assert "skew=true" in executed_plan(join(rows, right, "key", "inner"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+def test_salting_evens_out_the_tasks_and_changes_no_row(spark, how):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id % 2 * id END AS key")
+    dimension = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_dimension(rows, dimension, "key", how, spread_by="id")
+        tasks = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+
+    assert max(tasks) < 0.2 * sum(tasks)
+    assert rows_of(joined) == rows_of(rows.join(dimension, "key", how))
+
+
 @pytest.mark.usefixtures("either_size")
 def test_an_event_meets_the_one_period_of_its_day(spark):
     periods = Table("periods", {"key": TEXT, "effective_from": DATE, "effective_to": DATE, "name": TEXT})

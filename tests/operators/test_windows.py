@@ -1,12 +1,13 @@
 """Timelines, sliding windows and sessions against loops over the same rows."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardhouse.functions.times import HOUR, MINUTE
+from cardhouse.functions.times import HOUR, MINUTE, in_micros
 from cardhouse.operators.sliding import Trailing, trailing_measures, with_change_nearby, with_distinct_counts
 from cardhouse.operators.spans import as_spans, merge_spans
 from cardhouse.operators.timeline import Timeline
@@ -35,10 +36,12 @@ def events():
     return [event(number) for number in range(400)]
 
 
-@pytest.fixture
-def timeline(spark, events, either_size):
-    rows = frame(spark, EVENTS, events)
-    return Timeline.of(rows, ["key"], "at", "id")
+@pytest.fixture(params=["uncut", "long slices", "short slices"])
+def timeline(request, spark, events, as_if_large):
+    measured = Timeline.of(frame(spark, EVENTS, events), ["key"], "at", "id")
+    hours = float(in_micros(HOUR))
+    cuts = {"uncut": (), "long slices": (-5 * hours, 0.0, 6 * hours), "short slices": measured.cuts}
+    return replace(measured, cuts=cuts[request.param])
 
 
 def within(events, event, start, end):
@@ -76,9 +79,10 @@ def test_lag_reaches_back_over_any_number_of_slices(timeline, events):
 
 def test_distinct_counts_and_changes_see_across_slices(timeline, events):
     reach = 20 * MINUTE
-    rows = timeline.with_context(timeline.nearby_values("colour", reach))
+    timeline = replace(timeline, reach=reach)
+    rows = timeline.with_context(timeline.nearby_values("colour"))
     rows = with_distinct_counts(timeline, rows, "colour", {"before": -reach, "after": reach})
-    rows = with_change_nearby(timeline, rows, "colour", reach, "changes")
+    rows = with_change_nearby(timeline, rows, "colour", "changes", reach)
     expected = []
     for event in events:
         before, after = (colours(within(events, event, start, start + reach)) for start in (-reach, timedelta(0)))

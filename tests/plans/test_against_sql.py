@@ -5,7 +5,9 @@ import importlib
 import pytest
 
 from cardhouse.jobs import all_jobs
+from cardhouse.operators.timeline import ROWS_PER_SLICE
 from tests.support.rows import assert_matches_sql, write_tables
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -14,6 +16,16 @@ STATEMENTS = {
     for name in JOBS
     if (statement := getattr(importlib.import_module(f"cardhouse.plans.{package}.sql"), name.upper(), None))
 }
+SLICED_BY_TIME = (
+    "amount_probe_runs",
+    "amount_probe_sweep",
+    "card_velocity",
+    "city_counts_around",
+    "city_hop_pairs",
+    "multi_city_precheck",
+    "multi_city_sweep",
+    "rule_overlap",
+)
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +45,13 @@ def test_on_awkward_tables_as_if_large(spark, awkward, name):
     assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", SLICED_BY_TIME)
+def test_with_slices_long_enough_to_overlap(spark, data_dir, name):
+    folder = str(data_dir / "sf0.001")
+    with changed_settings(spark, AS_IF_LARGE | {ROWS_PER_SLICE: "25"}):
+        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty)

@@ -19,6 +19,8 @@ from cardhouse.session import build_session
 from cardhouse.sources.dataset import Database, Dataset, TableSource
 from cardhouse.sources.scratch import tidied_up
 from cardhouse.sources.warehouse import Warehouse
+from cardhouse.streaming.jobs import STREAMS, Inbox
+from cardhouse.streaming.runner import Sink
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +101,13 @@ def _run(args: Namespace) -> None:
             result.show(truncate=False)
 
 
+def _stream(args: Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    spark = build_session()
+    sink = Sink(Warehouse(spark, args.output), args.every)
+    STREAMS[args.job](Inbox(spark, args.inbox), Warehouse(spark, args.warehouse), sink).awaitTermination()
+
+
 def _source(spark: SparkSession, args: Namespace) -> TableSource:
     return Dataset(spark, args.source) if args.source else Database(spark, **json.loads(args.database.read_text()))
 
@@ -130,4 +139,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("location")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+    stream = add(_stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help=Inbox.__doc__)
+    stream.add_argument("warehouse", help="the warehouse whose dimensions and blacklist the job reads")
+    stream.add_argument("output", help="the warehouse that the job writes, and nothing else at the same time")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     return parser

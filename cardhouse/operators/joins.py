@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import calendar_day, month_start
-from cardhouse.operators.sizes import BROADCAST, join_strategy
+from cardhouse.operators.sizes import BROADCAST, hinted, join_strategy
 from cardhouse.operators.skew import SALT, salted
 
 
@@ -30,7 +30,7 @@ def join_dimension(
     keys, strategy = [on] if isinstance(on, str) else list(on), join_strategy(dimension)
     if spread_by and strategy != BROADCAST:
         rows, dimension, keys = salted(rows, dimension, keys, spread_by)
-    joined = rows.join(dimension.hint(strategy), keys, how)
+    joined = rows.join(hinted(dimension, strategy), keys, how)
     return joined.drop(SALT) if SALT in keys else joined
 
 
@@ -44,7 +44,7 @@ def join_summary(
     large as its input, unless it is `sized_like` a stored table with a row for each of its keys.
     """
     strategy = join_strategy(summary if sized_like is None else sized_like)
-    return rows.join((summary if strategy == BROADCAST else summary.hint("rebalance")).hint(strategy), on, how)
+    return rows.join(hinted(summary if strategy == BROADCAST else summary.hint("rebalance"), strategy), on, how)
 
 
 def regroupable(joined: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def join_as_of(
     hidden = {key: f"_period_{key}" for key in keys}
     matches = [F.col(key) == F.col(name) for key, name in hidden.items()]
     matches += [month_start(time) == F.col("_month"), _within(F.col(time).cast("date"), F.col("effective_from"))]
-    joined = events.join(monthly.withColumnsRenamed(hidden).hint(strategy), matches, "left")
+    joined = events.join(hinted(monthly.withColumnsRenamed(hidden), strategy), matches, "left")
     return joined.drop(*hidden.values(), SALT, "_month", "effective_from", "effective_to")
 
 

@@ -1,16 +1,17 @@
 """Slowly changing dimensions: overwrite in place (type 1) and keep versions (type 2).
 
-Both operators take *deliveries*: at most one row per non-null key and `batch_date`. Any number of
-dates is applied in one pass, with the result of applying them one after another.
+Both take *deliveries*: at most one row per non-null key and `batch_date`. Any number of dates is
+applied in one pass, with the result of applying them one after another. The tracked columns are
+compared as one struct, inside which null equals null.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.functions.comparisons import all_null, differs
+from cardhouse.functions.comparisons import all_null
 from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.operators.sizes import is_small
 
@@ -25,34 +26,31 @@ def overwrite_changed(dimension: DataFrame, deliveries: DataFrame, key: str, tra
     column overwrites them all, keeps `create_dt` and sets `update_dt` to the batch date. Keys that
     are not delivered stay as they are.
     """
-    record = F.struct(F.struct(*tracked).alias("values"), "create_dt", "update_dt")
-    before = F.lag("record.values").over(Window.partitionBy(key).orderBy("batch_date"))
+    state = _state(tracked)
+    record = f"struct({state} AS state, create_dt, update_dt)"
+    changes_again = f"{state} != lag({state}) OVER {_by_date(key)}"
     delivered = (
-        deliveries.select(key, "batch_date", record.alias("record"))
-        .withColumn("changes_again", before.isNotNull() & differs(before, "record.values"))
+        deliveries.selectExpr(key, "batch_date", f"{record} AS record", f"{changes_again} AS changes_again")
         .groupBy(key)
         .agg(
-            F.min("batch_date").alias("first_date"),
-            F.min_by("record", "batch_date").alias("first"),
-            F.max_by("record.values", "batch_date").alias("last_values"),
-            F.expr("max(batch_date) FILTER (WHERE changes_again)").alias("last_change"),
+            F.expr("min(batch_date) AS first_date"),
+            F.expr("min_by(record, batch_date) AS first"),
+            F.expr("max_by(record.state, batch_date) AS last_state"),
+            F.expr("max(batch_date) FILTER (WHERE changes_again) AS last_change"),
         )
     )
-    merged = dimension.select(key, record.alias("stored")).join(delivered, key, "full")
-    origin = F.coalesce("stored", "first")
-    first_change = F.when(differs(origin["values"], F.coalesce("first", "stored")["values"]), F.col("first_date"))
-    changed_at = F.coalesce("last_change", first_change).cast("timestamp_ntz")
-    values = F.coalesce("last_values", "stored.values")
-    return merged.select(
+    merged = dimension.selectExpr(key, f"{record} AS stored").join(delivered, key, "full")
+    outcome = merged.selectExpr(
         key,
-        *(values[name].alias(name) for name in tracked),
-        origin["create_dt"].alias("create_dt"),
-        F.coalesce(changed_at, origin["update_dt"]).alias("update_dt"),
+        "coalesce(last_state, stored.state) AS state",
+        "coalesce(stored, first) AS origin",
+        "CAST(coalesce(last_change, IF(stored.state != first.state, first_date, NULL)) AS TIMESTAMP_NTZ) AS changed",
     )
+    return outcome.selectExpr(key, "state.*", "origin.create_dt", "coalesce(changed, origin.update_dt) AS update_dt")
 
 
 def open_versions(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"effective_to": F.lit(OPEN_END), "is_current": F.lit(True)})
+    return rows.selectExpr("*", f"DATE '{OPEN_END}' AS effective_to", "true AS is_current")
 
 
 def version_changes(
@@ -64,30 +62,37 @@ def version_changes(
     `opens` a version unless it is blank in all tracked columns: that retires a known key, and only
     opens the first version of a new one.
     """
-    values = F.struct(*tracked)
-    stored = union_all([current.select(key, values.alias("values")), closed.select(key)])
+    state, by_date = _state(tracked), _by_date(key)
+    stored = union_all([current.selectExpr(key, f"{state} AS state"), closed.select(key)])
     if is_small(deliveries):
         stored = stored.join(F.broadcast(deliveries.select(key)), key, "semi")
-    known = stored.groupBy(key).agg(
-        F.expr("IF(min(values) = max(values), min(values), NULL) AS _in_force"), F.lit(True).alias("_known")
-    )
-    by_date = Window.partitionBy(key).orderBy("batch_date")
+    in_force = F.expr("IF(min(state) = max(state), min(state), NULL) AS _in_force")
+    known = stored.groupBy(key).agg(in_force, F.expr("true AS _known"))
     return (
         deliveries.join(known, key, "left")
-        .withColumn("_changes", differs(values, F.coalesce(F.lag(values).over(by_date), "_in_force")))
-        .where("_changes")
-        .withColumns({"next_change": F.lead("batch_date").over(by_date), "is_first": F.row_number().over(by_date) == 1})
+        .selectExpr("*", f"coalesce(lag({state}) OVER {by_date}, _in_force) AS _before")
+        .where(f"{state} IS DISTINCT FROM _before")
+        .withColumn("next_change", F.expr(f"lead(batch_date) OVER {by_date}"))
+        .withColumn("is_first", F.expr(f"row_number() OVER {by_date} = 1"))
         .withColumn("opens", ~all_null(tracked) | F.expr("_known IS NULL AND is_first"))
-        .select(*deliveries.columns, "next_change", "is_first", "opens")
+        .drop("_in_force", "_known", "_before")
     )
 
 
 def revise_versions(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The versions that take the place of `current`. A change closes all of its key's on the day before it."""
-    first_changes = changes.where("is_first").select(key, F.col("batch_date").alias("next_change"))
-    versions = union_all([join_dimension(current, first_changes, key), changes.where("opens")])
+    first_changes = changes.where("is_first").selectExpr(key, "batch_date AS next_change")
+    versions = union_all([join_dimension(current, first_changes, key), open_versions(changes.where("opens"))])
     ends = {
-        "effective_to": F.coalesce(F.date_sub("next_change", 1), "effective_to", F.lit(OPEN_END)),
-        "is_current": F.isnull("next_change"),
+        "effective_to": F.expr("coalesce(date_sub(next_change, 1), effective_to)"),
+        "is_current": F.expr("next_change IS NULL"),
     }
-    return versions.withColumns(ends).select(*current.columns)
+    return versions.withColumns(ends).selectExpr(*current.columns)
+
+
+def _state(tracked: Sequence[str]) -> str:
+    return f"struct({', '.join(tracked)})"
+
+
+def _by_date(key: str) -> str:
+    return f"(PARTITION BY {key} ORDER BY batch_date)"

@@ -27,12 +27,16 @@ def is_small(rows: DataFrame, copies: int = 1) -> bool:
     return stored_bytes(rows) * copies <= threshold
 
 
-def join_strategy(lookup: DataFrame, copies: int = 1) -> str:
-    """The cheapest join hint that is safe for a right side of this size with evenly spread keys."""
+def join_strategy(lookup: DataFrame, copies: int = 1) -> str | None:
+    """The cheapest join hint that is safe for a right side with evenly spread keys; None leaves it to Spark."""
     if is_small(lookup, copies):
         return BROADCAST
     bytes_per_partition = stored_bytes(lookup) * copies / shuffle_partitions(lookup)
-    return "shuffle_hash" if bytes_per_partition <= HASHED_BYTES_PER_PARTITION else "merge"
+    return "shuffle_hash" if bytes_per_partition <= HASHED_BYTES_PER_PARTITION else None
+
+
+def hinted(lookup: DataFrame, strategy: str | None) -> DataFrame:
+    return lookup.hint(strategy) if strategy else lookup
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

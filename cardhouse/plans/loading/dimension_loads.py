@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.operators.scd import overwrite_changed, revise_versions, version_changes
-from cardhouse.operators.screening import accepted, known_keys, refuse_unknown, refused, screen_keys
+from cardhouse.operators.screening import accepted, known_keys, refuse, refuse_unknown, refused, screen_keys
 from cardhouse.plans.loading.dimensions import TERMINALS, Dimension
 from cardhouse.session import run_together
 from cardhouse.sources.scratch import materialize
@@ -16,36 +16,38 @@ from cardhouse.tables import CLOSED, CURRENT, TIME, Table
 
 
 class DimensionLoad:
-    """All staged dates of a dimension, screened and ready to be written.
+    """All staged dates of a dimension, screened and ready to be written to it and its history, or `only` to one.
 
-    References must be among `parents`, the `known_keys` of the parent dimension. The load's own
+    References must be among `parents`, the `known_keys` of the parent dimension. Rows of a date
+    before the last one loaded are refused, as they would turn the tables back. The load's own
     `keys` are known before it is written, so whatever refers to them need not wait for that.
     """
 
-    def __init__(self, draft: Draft, dimension: Dimension, parents: DataFrame | None = None):
+    def __init__(self, draft: Draft, dimension: Dimension, parents: DataFrame | None = None, only: Table | None = None):
         self._draft, self._dimension = draft, dimension
+        self._targets = [only] if only else [dimension.table, dimension.history]
         self._dates = draft.partitions(dimension.staging)
         self._stored = draft.read(dimension.table)
         screened = screen_records(dimension, draft.read(dimension.staging), parents)
+        if last_date := max(draft.progress.get(_last_date_of(table), "") for table in self._targets):
+            screened = refuse(screened, {"out_of_order": F.expr(f"batch_date < DATE '{last_date}'")})
+        self._last_date = max([last_date, *self._dates])
         self._screened = materialize(screened) if self._dates else screened
 
     def keys(self) -> DataFrame:
         """The `known_keys` of the dimension once it is loaded."""
         return known_keys(self._stored, accepted(self._screened).select(self._dimension.key))
 
-    def write(self, only: Table | None = None, add_to_quarantine: bool = False) -> None:
-        """Update the dimension and its history, or `only` one of the two.
-
-        Refused rows replace, or add to, the quarantine of the staged dates.
-        """
+    def write(self, add_to_quarantine: bool = False) -> None:
+        """Apply the accepted rows. The refused ones replace, or add to, the quarantine of the staged dates."""
         draft, dimension = self._draft, self._dimension
         writers = {dimension.table: self._write_dimension, dimension.history: self._write_history}
-        tables = [only] if only else list(writers)
-        draft.create(dimension.quarantine, *tables)
+        draft.create(dimension.quarantine, *self._targets)
         if self._dates:
             replaced = [] if add_to_quarantine else self._dates
             quarantine = partial(draft.replace_partitions, dimension.quarantine, refused(self._screened), replaced)
-            run_together(draft.spark, quarantine, *(writers[table] for table in tables))
+            run_together(draft.spark, quarantine, *(writers[table] for table in self._targets))
+            draft.progress.update({_last_date_of(table): self._last_date for table in self._targets})
 
     def _write_dimension(self) -> None:
         dimension = self._dimension
@@ -86,3 +88,7 @@ def screen_records(dimension: Dimension, staged: DataFrame, parents: DataFrame |
     if parents is None:
         return screened
     return refuse_unknown(screened, dimension.parent_column, parents, f"unknown_{dimension.parent.record}")
+
+
+def _last_date_of(table: Table) -> str:
+    return f"last date of {table.name}"

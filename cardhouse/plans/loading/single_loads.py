@@ -154,7 +154,7 @@ def _load_extracted(
     parents = expected_keys(dimension.parent, inputs) if dimension.parent else None
     with warehouse.draft() as draft:
         dimensions.stage_extract(draft, inputs, dimension, day)
-        DimensionLoad(draft, dimension, parents).write(only=target)
+        DimensionLoad(draft, dimension, parents, only=target).write()
     return warehouse.read(target)
 
 
@@ -162,5 +162,5 @@ def _load_terminals(spark: SparkSession, location: str, output: str | None, targ
     inputs, warehouse = _start(spark, location, output, target)
     with warehouse.draft() as draft:
         draft.replace(T.STG_TERMINALS, delivered_terminals(inputs))
-        DimensionLoad(draft, TERMINALS).write(only=target)
+        DimensionLoad(draft, TERMINALS, only=target).write()
     return warehouse.read(target)

@@ -51,10 +51,12 @@ def quarantine_unreadable(draft: Draft) -> None:
 def already_stored(facts: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines' ids that the facts hold.
 
-    Ids tend to rise, so few incoming ones lie at or below the greatest stored id. If all are too
-    many to broadcast, those few are picked out first, which usually spares the facts a shuffle.
+    Ids tend to rise, so only the range in which the two overlap is compared. Parquet then skips the
+    older facts, and few enough lines are usually left to spare the others a shuffle.
     """
-    stored, incoming = facts.selectExpr("trans_id AS transaction_id"), lines.select("transaction_id")
+    incoming = lines.select("transaction_id")
+    least = incoming.agg(F.min("transaction_id")).first()[0]
+    stored = facts.where(F.col("trans_id") >= F.lit(least)).selectExpr("trans_id AS transaction_id")
     if not is_small(incoming):
         greatest = stored.agg(F.max("transaction_id")).first()[0]
         incoming = materialize(incoming.where(F.col("transaction_id") <= F.lit(greatest)).distinct())

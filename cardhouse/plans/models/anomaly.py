@@ -4,7 +4,7 @@ The score adds up the surprise, as negative log-likelihood, of the amount, the c
 and the result. A card's habits are blended with everybody's, which matters for cards with few rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import is_reject
@@ -12,6 +12,7 @@ from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.fraud.holders import rereadable, terminal_cities, with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
 from cardhouse.sources.dataset import open_tables
+from cardhouse.sources.scratch import materialize
 from cardhouse.tables import FACT_TRANSACTIONS
 
 # Everybody's habits weigh as much as this many of a card's own transactions.
@@ -21,38 +22,17 @@ MIN_VARIANCE = 0.05
 
 def transaction_anomaly_score(spark: SparkSession, location: str) -> DataFrame:
     """A finite `score` for every transaction with a card and a time; higher is more unusual."""
-    tables = open_tables(spark, location)
+    tables, tallies = open_tables(spark, location), _tallies()
     transactions = tables.read(FACT_TRANSACTIONS).dropna(subset=["card_num", "trans_date"])
-    observed = transactions.select("trans_id", "card_num", "terminal", *(v.alias(n) for n, v in _tallies().items()))
-    everybody = observed.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _tallies())).first()
     # Having no city is a place like any other, and must match itself in the join.
-    placed = with_city(observed, tables).withColumn("place", F.expr("coalesce('in ' || city, '')"))
-    placed = rereadable(placed.drop("terminal", "city"), terminal_cities(tables))
-    card = Window.partitionBy("card_num")
-    habits = (
-        placed.groupBy("card_num", "place")
-        .agg(*(F.sum(name).alias(name) for name in _tallies()))
-        .select(
-            *("card_num", "place", F.col("rows").alias("place_rows")),
-            *(F.sum(name).over(card).alias(f"card_{name}") for name in _tallies()),
-        )
-    )
-
-    def usual(tally: str, among: str) -> Column:
-        overall = (everybody[tally] + 0.5) / (everybody[among] + 1)
-        return (F.col(f"card_{tally}") + PRIOR_ROWS * overall) / (F.col(f"card_{among}") + PRIOR_ROWS)
-
-    def surprise_if(flag: str) -> Column:
-        return -F.log(usual(flag, "rows")) * F.col(flag)
-
-    mean = usual("level", "priced") / FIXED_POINT
-    variance = F.greatest(usual("level_squared", "priced") / FIXED_POINT - mean * mean, F.lit(MIN_VARIANCE))
-    # Only amounts above the habit count: small payments are unusual too, but harmless.
-    excess = F.greatest(F.col("level") / FIXED_POINT - mean, F.lit(0))
-    score = excess * excess / variance / 2 + F.log(F.expr("card_rows / place_rows"))
-    score += surprise_if("night") + surprise_if("rejected")
-    beside_habits = join_dimension(placed, habits, ["card_num", "place"], spread_by="trans_id")
-    return beside_habits.select("trans_id", "card_num", score.alias("score"))
+    placed = with_city(transactions, tables).withColumns({"place": F.expr("coalesce('in ' || city, '')"), **tallies})
+    observed = rereadable(placed.select("trans_id", "card_num", "place", *tallies), terminal_cities(tables))
+    of_card = (F.sum(name).over(Window.partitionBy("card_num")).alias(f"card_{name}") for name in tallies)
+    by_place = materialize(observed.groupBy("card_num", "place").agg(*(F.sum(name).alias(name) for name in tallies)))
+    habits = by_place.select("card_num", "place", F.col("rows").alias("place_rows"), *of_card)
+    everybody = by_place.selectExpr(*(f"sum(CAST({name} AS DECIMAL(20, 0))) AS {name}" for name in tallies)).first()
+    beside_habits = join_dimension(observed, habits, ["card_num", "place"], spread_by="trans_id")
+    return beside_habits.select("trans_id", "card_num", _surprise(everybody).alias("score"))
 
 
 def _tallies() -> dict[str, Column]:
@@ -64,3 +44,18 @@ def _tallies() -> dict[str, Column]:
         "night": indicator(is_night()),
         "rejected": indicator(is_reject()),
     }
+
+
+def _surprise(everybody: Row) -> Column:
+    """The score of a row that has its own tallies and their sums over its card."""
+
+    def usual(tally: str, among: str) -> Column:
+        overall = (int(everybody[tally] or 0) + 0.5) / (int(everybody[among] or 0) + 1)
+        return (F.col(f"card_{tally}") + PRIOR_ROWS * overall) / (F.col(f"card_{among}") + PRIOR_ROWS)
+
+    mean = usual("level", "priced") / FIXED_POINT
+    variance = F.greatest(usual("level_squared", "priced") / FIXED_POINT - mean * mean, F.lit(MIN_VARIANCE))
+    # Only amounts above the habit count: small payments are unusual too, but harmless.
+    excess = F.greatest(F.col("level") / FIXED_POINT - mean, F.lit(0))
+    at_night, rejected = (-F.log(usual(flag, "rows")) * F.col(flag) for flag in ("night", "rejected"))
+    return excess * excess / variance / 2 + F.log(F.expr("card_rows / place_rows")) + at_night + rejected

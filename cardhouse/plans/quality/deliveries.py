@@ -17,7 +17,7 @@ from cardhouse.plans.loading.transactions import already_stored
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import delivered_blacklist, delivered_terminals, delivered_transactions
 
-# Which earlier delivery (`batch_date`) the delivery of each `file_date` is compared with.
+# One row per `file_date`, with the date of the earlier delivery that it is compared with.
 _COMPARISONS = T.Table("comparisons", {"file_date": T.DATE, "batch_date": T.DATE})
 
 
@@ -123,7 +123,7 @@ def blacklist_file_diff(spark: SparkSession, location: str) -> DataFrame:
 def _differences(earlier: DataFrame, later: DataFrame, key: str, baselines: dict[date, date | None]) -> DataFrame:
     """Keys whose `value` on a file date (`new`) is not the one on that date's baseline (`old`)."""
     records = [{"file_date": day, "batch_date": baseline} for day, baseline in baselines.items()]
-    old = earlier.join(_COMPARISONS.frame(earlier.sparkSession, records), "batch_date")
+    old = earlier.join(F.broadcast(_COMPARISONS.frame(earlier.sparkSession, records)), "batch_date")
     new = later.selectExpr("batch_date AS file_date", key, "value AS new")
     pairs = old.selectExpr("file_date", key, "value AS old").join(new, ["file_date", key], "full")
     return pairs.where(differs("old", "new"))

@@ -40,12 +40,12 @@ def partitions_in(table: Table, rows: DataFrame) -> list[str]:
 
 
 class Snapshot:
-    """All tables as they stood at one published version."""
+    """All tables as they stood at one published version, with the `progress` that their writers had made."""
 
     def __init__(self, warehouse: "Warehouse", version: int, manifest: dict):
         self.spark = warehouse.spark
         self.version = version
-        self.progress: dict[str, int] = manifest.get("progress", {})
+        self.progress: dict[str, int | str] = manifest.get("progress", {})
         self._warehouse = warehouse
         self._folders = {
             name: [Folder(*folder) for folder in folders]

@@ -33,11 +33,11 @@ def load_transaction_files(lines: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def version_terminals(lists: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep the terminal history from the rows of daily lists, which must arrive in the order of their dates."""
+    """Keep the terminal history from the rows of daily lists. One that comes after a later one is quarantined."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         draft.replace(T.STG_TERMINALS, rows)
-        DimensionLoad(draft, TERMINALS).write(only=T.DIM_TERMINALS_HIST, add_to_quarantine=True)
+        DimensionLoad(draft, TERMINALS, only=T.DIM_TERMINALS_HIST).write(add_to_quarantine=True)
 
     return sink.start(T.DIM_TERMINALS_HIST, dated(lists), apply)
 

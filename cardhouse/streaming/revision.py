@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import days_around
-from cardhouse.operators.sizes import join_strategy
+from cardhouse.operators.sizes import hinted, join_strategy
 from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import Table
@@ -21,7 +21,7 @@ class Touched:
         self._key = key
         by_key = events.groupBy(F.col(key).alias("_key"))
         self._stretches = materialize(by_key.agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
-        self._lookup = self._stretches.hint(join_strategy(self._stretches))
+        self._lookup = hinted(self._stretches, join_strategy(self._stretches))
 
     def first_day(self) -> date | None:
         return self._stretches.agg(F.min("_first").cast("date")).first()[0]

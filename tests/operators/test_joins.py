@@ -26,7 +26,7 @@ def test_the_strategy_follows_the_size(spark, monkeypatch):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size)}):
         assert (join_strategy(table), join_strategy(table, copies=2)) == ("broadcast", "shuffle_hash")
         monkeypatch.setattr(sizes, "HASHED_BYTES_PER_PARTITION", size // 8)
-        assert join_strategy(table, copies=2) == "merge"
+        assert join_strategy(table, copies=2) is None
 
 
 def test_rows_of_unknown_size_are_never_small(spark):

@@ -40,17 +40,18 @@ def test_a_file_with_its_columns_in_another_order_stops_the_stream(spark, sink,
         loads.load_transaction_files(transaction_file_stream(spark, tmp_path / "inbox"), sink).awaitTermination()
 
 
-def test_the_terminal_history_does_not_depend_on_how_dates_are_batched(inputs, replay, sink):
+def test_the_terminal_history_depends_neither_on_batching_nor_on_redeliveries(inputs, replay, sink):
     lists, history = [], []
     for day, rows in by_file_date(inputs[T.TERMINAL_FEED]).items():
         lists.append([row | {"file_name": f"terminals_{day:%d%m%Y}.xlsx"} for row in rows])
         for row in listed_terminals(rows, day):
             add_version(history, row, TERMINALS, day)
 
-    replay({T.TERMINAL_FEED: [lists[0], lists[1] + lists[2], lists[3]]}, partial(loads.version_terminals, sink=sink))
+    batches = [lists[0], lists[1] + lists[2], lists[3], lists[0] + lists[3]]
+    replay({T.TERMINAL_FEED: batches}, partial(loads.version_terminals, sink=sink))
 
     assert_rows(sink.warehouse.read(T.DIM_TERMINALS_HIST), history)
-    assert set(values_of(sink.warehouse.read(T.REJ_TERMINALS), "reason")) == {"null_id", "conflict"}
+    assert set(values_of(sink.warehouse.read(T.REJ_TERMINALS), "reason")) == {"null_id", "conflict", "out_of_order"}
 
 
 def test_the_latest_card_change_wins_whatever_the_order_of_arrival(spark, awkward, inputs, replay, sink):

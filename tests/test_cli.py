@@ -5,6 +5,9 @@ import pytest
 from cardhouse import tables as T
 from cardhouse.cli import main
 from cardhouse.plans.fraud.rules import Labels
+from cardhouse.sources.warehouse import Warehouse
+from cardhouse.streaming.alerts import DOCUMENT_ALERTS
+from cardhouse.streaming.jobs import STREAMS
 from tests.support.files import HEADERS, write_delimited, write_workbook
 from tests.support.rows import rows_of, values_of, write_tables
 
@@ -33,6 +36,21 @@ def test_from_an_empty_warehouse_to_a_saved_report(spark, warehouse, tmp_path, c
     assert main(["run", "fraud_report_day", warehouse.root, "--set", "day=2024-03-01", "--save", saved]) == 0
     assert values_of(spark.read.parquet(saved), "trans_id") == ["007"]
 
+    live = Warehouse(spark, str(tmp_path / "live"))
+    warehouse.read(T.FACT_TRANSACTIONS).write.parquet(str(tmp_path / "inbox" / "fact_transactions"))
+    assert main(["stream", "documents", str(tmp_path / "inbox"), warehouse.root, live.root]) == 0
+    assert values_of(live.read(DOCUMENT_ALERTS), "trans_id") == ["007"]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_with_an_empty_inbox_creates_its_table_and_stops(spark, warehouse, tmp_path, job):
+    warehouse.create(T.DIM_CARDS)
+    for table in (T.FACT_TRANSACTIONS, T.TRANSACTIONS_FILE, T.TERMINAL_FEED, T.BLACKLIST_FEED, T.SRC_CARDS):
+        (tmp_path / table.name).mkdir()
+
+    assert main(["stream", job, str(tmp_path), warehouse.root, str(tmp_path / "live")]) == 0
+    assert Warehouse(spark, str(tmp_path / "live")).versions() == [1]
+
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0

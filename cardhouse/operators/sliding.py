@@ -6,7 +6,7 @@ is the difference of two running sums instead. Distinct values are counted the s
 most one stay per value, and does so exactly if the value occurs in it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import epoch_micros, in_micros
+from cardhouse.operators.cuts import Cut
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.spans import as_spans, merge_spans
 from cardhouse.operators.timeline import MICROS, Timeline
@@ -106,39 +107,47 @@ def _from_frames(
 def _from_ledger(
     timeline: Timeline, kept: Sequence[str], sums: Mapping[str, Trailing], distinct: Mapping[str, Trailing]
 ) -> DataFrame:
-    """Book every value when it enters the window, book it back when it leaves, and read the balance."""
+    """Book every value when it enters the window, book it back when it leaves, and read the balance.
+
+    The ledger has two ticks per microsecond. Values are booked on the first and events read on the
+    second, so an event sees all of its instant even if that is cut into slices.
+    """
     windows = {**sums, **distinct}
-    bookings = [_sum_bookings(timeline, kept, sums), *(_stay_bookings(timeline, *named) for named in distinct.items())]
-    # Values leave as they came, only later, so the shifted cuts keep their bookings evenly sliced too.
-    delays = {0, *(window.lifetime for window in windows.values())}
-    cuts = {cut + delay for cut in timeline.cuts for delay in delays}
-    ledger = replace(timeline, events=union_all(bookings), reach=None, cuts=tuple(sorted(cuts)))
-    # Bookings compress so well that Spark, going by bytes, would hand many slices to one task.
+    entries = [_event_entries(timeline, kept, sums), *(_stay_entries(timeline, *named) for named in distinct.items())]
+    # Every kind of entry follows the events at a fixed delay, so the shifted cuts slice it as evenly.
+    delays = _delays(windows.values())
+    cuts = sorted({Cut(2 * cut.micros + delay, cut.event_id) for cut in timeline.cuts for delay in delays})
+    ledger = replace(timeline, events=union_all(entries), reach=None, cuts=tuple(cuts))
+    # Entries compress so well that Spark, going by bytes, would hand many slices to one task.
     rows = ledger.with_context(ledger.opening_totals(list(windows)), partitions=len(cuts) + 1)
     balances = rows.select("_event", *ledger.keys, *(_running(ledger, name, 0).alias(name) for name in windows))
     return balances.where("_event IS NOT NULL").select("_event.*", *ledger.keys, *windows)
 
 
-def _sum_bookings(timeline: Timeline, kept: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
-    """Each event with its values, and one row per window length that takes them back."""
-    delays = sorted({0, *(window.lifetime for window in sums.values())})
-    return timeline.events.withColumn("_delay", F.explode(F.lit(delays))).selectExpr(
+def _delays(windows: Iterable[Trailing]) -> list[int]:
+    """The ticks after an event at which its values are booked, it is read, and its values leave each window."""
+    return [0, 1, *sorted({2 * window.lifetime for window in windows})]
+
+
+def _event_entries(timeline: Timeline, kept: Sequence[str], sums: Mapping[str, Trailing]) -> DataFrame:
+    return timeline.events.withColumn("_delay", F.explode(F.lit(_delays(sums.values())))).selectExpr(
         *timeline.keys,
-        f"{MICROS} + _delay AS {MICROS}",
-        f"IF(_delay = 0, struct({', '.join(kept)}), NULL) AS _event",
+        timeline.event_id,
+        f"2 * {MICROS} + _delay AS {MICROS}",
+        f"IF(_delay = 1, struct({', '.join(kept)}), NULL) AS _event",
         *(
-            f"CASE _delay WHEN 0 THEN {window.column} WHEN {window.lifetime} THEN -{window.column} END AS {name}"
+            f"CASE _delay WHEN 0 THEN {window.column} WHEN {2 * window.lifetime} THEN -{window.column} END AS {name}"
             for name, window in sums.items()
         ),
     )
 
 
-def _stay_bookings(timeline: Timeline, name: str, window: Trailing) -> DataFrame:
+def _stay_entries(timeline: Timeline, name: str, window: Trailing) -> DataFrame:
     """Plus one where a value's stay begins, and minus one where its last occurrence leaves the window."""
     occurrences = as_spans(timeline.events.where(F.isnotnull(window.column)), timeline.time)
     stays = merge_spans(occurrences, [*timeline.keys, window.column], window.length)
-    ends = F.create_map(epoch_micros("start_dt"), F.lit(1), epoch_micros("end_dt") + window.lifetime, F.lit(-1))
-    return stays.select(*timeline.keys, F.explode(ends).alias(MICROS, name))
+    begins, ends = 2 * epoch_micros("start_dt"), 2 * (epoch_micros("end_dt") + window.lifetime)
+    return stays.select(*timeline.keys, F.explode(F.create_map(begins, F.lit(1), ends, F.lit(-1))).alias(MICROS, name))
 
 
 def _running(timeline: Timeline, value: Column | str, offset_micros: int) -> Column:

@@ -1,9 +1,9 @@
 """Windows over each key's events in time order, without handing a busy key to one task.
 
 A plain window sends all rows of a key to a single task. A `Timeline` first finds the busy keys in a
-sample, then cuts only those into time slices of about equal size. Each slice is given the few
-*context* rows that stand in for everything outside it, so the same window expressions give the same
-answers as on the uncut key, wherever the cuts fall. All rows go through one shuffle:
+sample, then cuts only those into slices of about equal size. Each slice is given the few *context*
+rows that stand in for everything outside it, so the same window expressions give the same answers
+as on the uncut key, wherever the cuts fall. All rows go through one shuffle:
 
     timeline = Timeline.of(events, ["card_num"], "trans_date", "trans_id")
     rows = timeline.with_context(timeline.preceding_rows(1))
@@ -18,13 +18,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from itertools import pairwise
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import epoch_micros, in_micros
+from cardhouse.operators.cuts import Cut, shortest_gap, with_slice_number
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.sizes import is_small
 from cardhouse.operators.skew import is_among, key_hash, one_in
@@ -35,18 +34,19 @@ DEFAULT_ROWS_PER_SLICE = 50_000
 SAMPLES_PER_SLICE = 100
 # A key is busy once it fills this many slices.
 BUSY_FROM_SLICES = 4
-# Bounds the slices and the busy keys, so no task gets more than about this fraction of all rows.
+# The most slices, and the most busy keys. Beyond that a group still has no more than this fraction of all rows.
 FINEST_SHARE = 16_384
+# The most sampled places that the cuts are chosen from.
+MAX_CANDIDATES = 16 * FINEST_SHARE
 
 MICROS, SLICE, IS_CONTEXT, _GROUP = "_micros", "_slice", "_is_context", "_group"
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Events with their time in `MICROS`, the hashes of the busy keys and the times those are cut at.
+    """Events with their time in `MICROS`, the hashes of the busy keys and the places those are cut at.
 
-    Slices hold about equal numbers of rows however these bunch in time; only rows of one key at
-    the very same instant always stay together. The unique `event_id` orders such rows.
+    `event_id` is a unique text column, which orders the rows of one instant.
     """
 
     events: DataFrame
@@ -55,7 +55,7 @@ class Timeline:
     event_id: str
     reach: timedelta | None = None
     busy_keys: tuple[int, ...] = ()
-    cuts: tuple[float, ...] = ()
+    cuts: tuple[Cut, ...] = ()
 
     @classmethod
     def of(
@@ -76,10 +76,8 @@ class Timeline:
 
     @property
     def needs_context(self) -> bool:
-        """Whether there are slices, and overlapping them would not do or would copy a row more than twice."""
-        if not self.cuts or self.reach is None:
-            return bool(self.cuts)
-        return any(later - earlier < in_micros(self.reach) for earlier, later in pairwise(self.cuts))
+        """Whether there are slices that cannot simply overlap."""
+        return bool(self.cuts) and (self.reach is None or shortest_gap(self.cuts) < in_micros(self.reach))
 
     def is_busy(self) -> Column:
         return is_among(key_hash(self.keys), self.busy_keys)
@@ -139,8 +137,8 @@ class Timeline:
             first, last = (F.struct(end(MICROS).alias(MICROS)) for end in (F.min, F.max))
         seen = self._busy_rows().where(F.isnotnull(value)).groupBy(SLICE, *self.keys, value)
         seen = seen.agg(first.alias("_first"), last.alias("_last"))
-        seen = self._with_slice_at(seen, F.col("_first")[MICROS] - in_micros(self.reach), "_earliest")
-        seen = self._with_slice_at(seen, F.col("_last")[MICROS] + in_micros(self.reach), "_latest")
+        seen = with_slice_number(seen, self.cuts, "_earliest", F.col("_first")[MICROS] - in_micros(self.reach))
+        seen = with_slice_number(seen, self.cuts, "_latest", F.col("_last")[MICROS] + in_micros(self.reach) + 1)
         by_slice = Window.partitionBy(*self.keys, value).orderBy(SLICE)
         told = F.sequence(
             F.greatest("_earliest", F.lag(SLICE).over(by_slice)), F.least("_latest", F.lead(SLICE).over(by_slice))
@@ -163,19 +161,22 @@ class Timeline:
     def _measured(self) -> "Timeline":
         rows_per_slice = int(self.events.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
         stride = max(rows_per_slice // SAMPLES_PER_SLICE, 1)
-        picked = one_in(stride, self.events, self.event_id)
-        with cached(picked.selectExpr(f"{key_hash(self.keys)} AS key", MICROS)) as sample:
-            filled = sample.groupBy("key").agg((F.count("*") * stride / rows_per_slice).alias("slices"))
-            busy = dict(filled.where(F.col("slices") >= BUSY_FROM_SLICES).orderBy(F.desc("slices")).head(FINEST_SHARE))
+        samples_per_slice = rows_per_slice / stride
+        picked = one_in(stride, self.events, self.event_id).where(F.isnotnull(self.time))
+        with cached(picked.selectExpr(f"{key_hash(self.keys)} AS _key", MICROS, self.event_id)) as sample:
+            counts = sample.groupBy("_key").count().where(F.col("count") >= BUSY_FROM_SLICES * samples_per_slice)
+            busy = dict(counts.orderBy(F.desc("count")).head(FINEST_SHARE))
             if not busy:
                 return self
-            slices = min(math.ceil(sum(busy.values())), FINEST_SHARE)
-            shares = [number / slices for number in range(1, slices)]
-            cuts = sample.where(is_among("key", busy)).approxQuantile(MICROS, shares, 0.25 / slices)
-        return replace(self, busy_keys=tuple(busy), cuts=tuple(sorted(set(cuts))))
+            busy_samples = sum(busy.values())
+            thinned = sample.where(is_among("_key", busy)).sample(min(MAX_CANDIDATES / busy_samples, 1.0), seed=0)
+            places = sorted(Cut(micros, event_id) for _, micros, event_id in thinned.collect())
+        slices = min(math.ceil(busy_samples / samples_per_slice), FINEST_SHARE)
+        cuts = (places[number * len(places) // slices] for number in range(1, slices))
+        return replace(self, busy_keys=tuple(busy), cuts=tuple(cuts))
 
     def _busy_rows(self) -> DataFrame:
-        return self._with_slice_at(self.events.where(self.is_busy()), F.col(MICROS), SLICE)
+        return with_slice_number(self.events.where(self.is_busy()), self.cuts, SLICE, F.col(MICROS), self.event_id)
 
     def _sliced(self) -> DataFrame:
         """The events in their own slices and, where slices overlap, as context in those next to them."""
@@ -184,14 +185,8 @@ class Timeline:
             return rows
         busy_at = F.when(self.is_busy(), F.col(MICROS))
         if self.needs_context:
-            return self._with_slice_at(rows, busy_at, SLICE)
+            return with_slice_number(rows, self.cuts, SLICE, busy_at, self.event_id)
         for name, side in (("_earliest", -1), ("_own", 0), ("_latest", 1)):
-            rows = self._with_slice_at(rows, busy_at + side * in_micros(self.reach), name)
+            rows = with_slice_number(rows, self.cuts, name, busy_at + side * in_micros(self.reach))
         rows = rows.withColumn(SLICE, F.explode(F.sequence("_earliest", "_latest")))
         return rows.withColumn(IS_CONTEXT, F.expr(f"{SLICE} != _own")).drop("_earliest", "_own", "_latest")
-
-    def _with_slice_at(self, rows: DataFrame, micros: Column, name: str) -> DataFrame:
-        """Add the number of cuts at or before a time; 0 where the time is null."""
-        slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_at", outputCol=name)
-        placed = slicer.transform(rows.withColumn("_at", micros))
-        return placed.withColumn(name, F.expr(f"coalesce(int({name}), 0)")).drop("_at")

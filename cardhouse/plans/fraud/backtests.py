@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import review_counts
-from cardhouse.functions.times import MINUTE, in_micros
+from cardhouse.functions.times import MINUTE
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.sliding import with_change_nearby, with_distinct_counts
 from cardhouse.plans.fraud.cities import stored_sightings
 from cardhouse.plans.fraud.holders import timeline_by
-from cardhouse.plans.fraud.probing import attempts_in, attempts_in_order, probing_micros
+from cardhouse.plans.fraud.probing import attempts_in, attempts_in_order, is_probe, with_earlier_attempts
 from cardhouse.sources.dataset import open_tables
 from cardhouse.tables import FACT_TRANSACTIONS, Table
 
@@ -47,14 +47,17 @@ def amount_probe_sweep(
 ) -> DataFrame:
     """What the amount-probing rule would catch for each number of rejects and time limit."""
     attempts = attempts_in(open_tables(spark, location).read(FACT_TRANSACTIONS), "fraud_label")
-    timeline, rows = attempts_in_order(attempts, max(reject_counts), MINUTE * max(window_minutes))
-    timed = rows.withColumns({f"took_{count}": probing_micros(timeline.in_order(), count) for count in reject_counts})
+    widest = MINUTE * max(window_minutes)
+    timeline, rows = attempts_in_order(attempts, max(reject_counts), widest)
+    rows = timeline.without_context(with_earlier_attempts(rows, timeline.in_order(), max(reject_counts)))
+    # The most lenient setting catches whatever another one does.
+    suspects = rows.where(is_probe(min(reject_counts), widest))
     grid = {
-        (rejects, minutes): F.expr(f"took_{rejects} <= {in_micros(MINUTE * minutes)}")
+        (rejects, minutes): is_probe(rejects, MINUTE * minutes)
         for rejects in reject_counts
         for minutes in window_minutes
     }
-    return _score(timeline.without_context(timed), ("reject_count", "window_minutes"), grid, "card_num", "card_count")
+    return _score(suspects, ("reject_count", "window_minutes"), grid, "card_num", "card_count")
 
 
 def _score(
@@ -65,11 +68,7 @@ def _score(
         F.struct(*(F.lit(value).alias(name) for name, value in zip(settings, point)), is_hit.alias("is_hit"))
         for point, is_hit in grid.items()
     )
-    hits = (
-        rows.where(F.greatest(F.lit(False), *grid.values()))
-        .select(party, "fraud_label", F.inline(F.array(*points)))
-        .where("is_hit")
-    )
+    hits = rows.select(party, "fraud_label", F.inline(F.array(*points))).where("is_hit")
     grid_table = Table("grid", dict.fromkeys(settings, "int"))
     every_point = grid_table.frame(rows.sparkSession, [dict(zip(settings, point)) for point in grid])
     return (

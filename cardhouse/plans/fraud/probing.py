@@ -5,6 +5,7 @@ at the same instant are ordered by their ids.
 """
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,27 +34,30 @@ def attempts_in_order(attempts: DataFrame, look_back: int, reach: timedelta | No
     return timeline, timeline.with_context(timeline.preceding_rows(look_back))
 
 
-def probing_micros(order: WindowSpec, rejects: int) -> Column:
-    """For a success right after `rejects` rejects, all amounts falling: how long it took. Else null."""
-    amounts = [amount_if(is_success())]
-    amounts += [F.lag(amount_if(is_reject()), back).over(order) for back in range(1, rejects + 1)]
-    falling = F.lit(True)
-    for later, earlier in zip(amounts, amounts[1:]):
-        falling &= later < earlier
-    return F.when(falling, F.col(MICROS) - F.lag(MICROS, rejects).over(order))
+def with_earlier_attempts(rows: DataFrame, order: WindowSpec, count: int) -> DataFrame:
+    """For `is_probe`, add the ids and times of the `count` attempts before each row, and the rejects' amounts."""
+    earlier = {
+        f"_{name}_{back}": F.lag(column, back).over(order)
+        for name, column in (("rejected", "_rejected"), ("made", MICROS), ("id", "trans_id"))
+        for back in range(1, count + 1)
+    }
+    return rows.withColumn("_rejected", amount_if(is_reject())).withColumns(earlier)
 
 
-def probe_verdict(order: WindowSpec, rules: Rules) -> Column:
-    return probing_micros(order, rules.probe_rejects) <= in_micros(rules.probe_window)
+def is_probe(rejects: int, window: timedelta) -> Column:
+    """A success right after so many `rejects`, with all amounts falling, within `window` of the first."""
+    amounts = ["amt", *(f"_rejected_{back}" for back in range(1, rejects + 1))]
+    falling = " AND ".join(f"{later} < {earlier}" for later, earlier in pairwise(amounts))
+    return F.expr(f"{falling} AND {MICROS} - _made_{rejects} <= {in_micros(window)}") & is_success()
 
 
 def probe_hits(attempts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The attempts that the rule catches, each with the id and amount of its first reject."""
-    timeline, rows = attempts_in_order(attempts, rules.probe_rejects, rules.probe_window)
-    order = timeline.in_order()
-    first = {f"first_{name}": F.lag(name, rules.probe_rejects).over(order) for name in ("trans_id", "amt")}
-    judged = timeline.without_context(rows.withColumns({"by_probe": probe_verdict(order, rules), **first}))
-    return judged.where("by_probe").select(*attempts.columns, *first)
+    rejects = rules.probe_rejects
+    timeline, rows = attempts_in_order(attempts, rejects, rules.probe_window)
+    rows = timeline.without_context(with_earlier_attempts(rows, timeline.in_order(), rejects))
+    hits = rows.where(is_probe(rejects, rules.probe_window))
+    return hits.selectExpr(*attempts.columns, f"_id_{rejects} AS first_trans_id", f"_rejected_{rejects} AS first_amt")
 
 
 def rule_amount_probe(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:

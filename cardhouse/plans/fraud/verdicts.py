@@ -12,7 +12,7 @@ from cardhouse.operators.timeline import MICROS
 from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.cities import with_city_verdict
 from cardhouse.plans.fraud.documents import document_fault
-from cardhouse.plans.fraud.probing import is_attempt, probe_verdict
+from cardhouse.plans.fraud.probing import is_attempt, is_probe, with_earlier_attempts
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import TableSource
 
@@ -67,8 +67,9 @@ def caught(evidence: DataFrame, rules: Rules = STANDARD_RULES, apart: Sequence[s
         .withColumn("by_documents", F.isnotnull("document_fault"))
         .where("by_documents OR by_cities OR _follows_reject")
     )
-    probed = probe_verdict(timeline.in_order(per=["card_num", "_is_attempt"]), rules)
-    judged = suspects.withColumn("by_probe", F.coalesce(probed & F.col("_is_attempt"), F.lit(False)))
+    suspects = with_earlier_attempts(suspects, timeline.in_order(per=["card_num", "_is_attempt"]), rules.probe_rejects)
+    probed = is_probe(rules.probe_rejects, rules.probe_window) & F.col("_is_attempt")
+    judged = suspects.withColumn("by_probe", F.coalesce(probed, F.lit(False)))
     return labelled(timeline.without_context(judged).select(*evidence.columns, *VERDICTS), rules)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import HOUR, MINUTE, in_micros
+from cardhouse.operators.cuts import Cut, shortest_gap
 from cardhouse.operators.sliding import Trailing, trailing_measures, with_change_nearby, with_distinct_counts
 from cardhouse.operators.spans import as_spans, merge_spans
 from cardhouse.operators.timeline import Timeline
@@ -15,18 +16,18 @@ from cardhouse.tables import COUNT, TEXT, TIME, Table
 from tests.support.rows import assert_rows, frame, values_of
 from tests.support.rules_by_hand import grouped
 
-EVENTS = Table("events", {"id": COUNT, "key": TEXT, "at": TIME, "colour": TEXT, "size": COUNT})
+EVENTS = Table("events", {"id": TEXT, "key": TEXT, "at": TIME, "colour": TEXT, "size": COUNT})
 
 
 @pytest.fixture(scope="module")
 def events():
-    """Two busy keys and many quiet ones, in bursts and lulls on either side of 1970, with ties and nulls."""
+    """Two busy keys and many quiet ones, in bursts and lulls around 1970, with nulls and a crowded instant."""
     draw = random.Random(5)
 
     def event(number):
-        minutes = draw.choice([draw.randint(-30, 30), 10 * draw.randint(-90, 90)])
+        minutes = draw.choice([0, draw.randint(-30, 30), 10 * draw.randint(-90, 90)])
         return {
-            "id": number,
+            "id": str(number),
             "key": draw.choice(["hot", "hot", "hot", "warm", "warm", f"quiet {draw.randint(0, 9)}"]),
             "at": datetime(1970, 1, 1) + timedelta(minutes=minutes, microseconds=draw.choice([0, 0, 0, 1])),
             "colour": draw.choice(["red"] * 8 + [None, None, "green", "blue"]),
@@ -36,11 +37,15 @@ def events():
     return [event(number) for number in range(400)]
 
 
-@pytest.fixture(params=["uncut", "long slices", "short slices"])
+@pytest.fixture(params=["uncut", "long slices", "short slices", "cut within an instant"])
 def timeline(request, spark, events, as_if_large):
     measured = Timeline.of(frame(spark, EVENTS, events), ["key"], "at", "id")
-    hours = float(in_micros(HOUR))
-    cuts = {"uncut": (), "long slices": (-5 * hours, 0.0, 6 * hours), "short slices": measured.cuts}
+    cuts = {
+        "uncut": (),
+        "long slices": tuple(Cut(in_micros(hours * HOUR), "") for hours in (-5, 0, 6)),
+        "short slices": tuple(Cut(in_micros(minutes * MINUTE), "") for minutes in range(-100, 100, 5)),
+        "cut within an instant": measured.cuts,
+    }
     return replace(measured, cuts=cuts[request.param])
 
 
@@ -57,7 +62,7 @@ def test_only_busy_keys_are_cut_and_no_group_stays_large(spark, events):
     timeline = Timeline.of(frame(spark, EVENTS, events), ["key"], "at", "id")
     groups = timeline.with_context().groupBy(*timeline.groups).count()
 
-    assert len(timeline.busy_keys) == 2
+    assert (len(timeline.busy_keys), shortest_gap(timeline.cuts)) == (2, 0)
     assert max(values_of(groups, "count")) < 20
     assert values_of(groups, "key").count("quiet 0") == 1
 
@@ -107,12 +112,12 @@ def test_sessions_are_the_same_whether_merged_at_once_or_in_parts(spark, events)
     gap, expected = 20 * MINUTE, []
     for event in sorted(events, key=lambda event: (event["key"], event["at"])):
         if not expected or expected[-1]["key"] != event["key"] or event["at"] - expected[-1]["end_dt"] > gap:
-            expected.append({"key": event["key"], "start_dt": event["at"], "id": 0})
-        expected[-1].update(end_dt=event["at"], id=expected[-1]["id"] + event["id"])
+            expected.append({"key": event["key"], "start_dt": event["at"], "rows": 0})
+        expected[-1].update(end_dt=event["at"], rows=expected[-1]["rows"] + 1)
 
     def merge(spans):
-        return merge_spans(spans, ["key"], gap, ["id"])
+        return merge_spans(spans, ["key"], gap, ["rows"])
 
-    spans = as_spans(frame(spark, EVENTS, events), "at")
+    spans = as_spans(frame(spark, EVENTS, events), "at").withColumn("rows", F.lit(1))
     assert_rows(merge(spans), expected)
     assert_rows(merge(merge(spans.where("id < 150")).union(merge(spans.where("id >= 150")))), expected)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardhouse.tables import AMOUNT, DATE, TIME
+
 # Formats the senders use: ddMMyyyy in a file's name, yyyy-MM-dd HH:mm:ss, and amounts like -1250,5.
 FILE_DATE_PATTERN = r"([0-9]{2})([0-9]{2})([0-9]{4})"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -13,16 +15,16 @@ def file_date(file_name: str = "file_name") -> Column:
     """The date in a file's name: its first eight consecutive digits, if they are a calendar date."""
     digits = F.regexp_extract(file_name, FILE_DATE_PATTERN, 0)
     iso = F.regexp_replace(digits, FILE_DATE_PATTERN, "$3-$2-$1")
-    return F.when(~digits.endswith("0000"), iso.try_cast("date"))
+    return F.when(~digits.endswith("0000"), iso.try_cast(DATE))
 
 
 def parse_time(text: str = "transaction_date") -> Column:
-    return F.when(F.col(text).rlike(TIME_PATTERN), F.col(text).try_cast("timestamp_ntz"))
+    return F.when(F.col(text).rlike(TIME_PATTERN), F.col(text).try_cast(TIME))
 
 
 def parse_amount(text: str = "amount") -> Column:
     """An amount with a decimal comma or point, exactly: it never passes through a float."""
-    return F.when(F.col(text).rlike(AMOUNT_PATTERN), F.translate(text, ",", ".").try_cast("decimal(18,2)"))
+    return F.when(F.col(text).rlike(AMOUNT_PATTERN), F.expr(f"replace({text}, ',', '.')").try_cast(AMOUNT))
 
 
 def is_bad_time(text: str = "transaction_date") -> Column:

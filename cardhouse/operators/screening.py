@@ -1,6 +1,8 @@
 """Primary and foreign keys, which Parquet does not enforce, as checks on staged rows.
 
 Screened rows carry a `reason`: null while they are acceptable, else the first check they failed.
+In large input the offending keys are found first. They tend to be few enough to broadcast, so the
+rows themselves need not be shuffled again for each check.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
-from cardhouse.operators.joins import join_summary, union_all
+from cardhouse.operators.joins import join_dimension, join_summary, union_all
 from cardhouse.operators.sizes import is_small
+from cardhouse.sources.scratch import materialize
 
 
 def fold_copies(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -27,9 +30,9 @@ def screen_keys(staged: DataFrame, key: str, fields: Sequence[str]) -> DataFrame
         lines = fold_copies(staged.repartition(key), fields)
         lines = lines.withColumn("_lines", F.count("*").over(Window.partitionBy(same_key)))
     else:
-        lines = fold_copies(staged, fields)
+        lines = materialize(fold_copies(staged, fields))
         disputed = lines.groupBy(same_key).agg(F.count("*").alias("_lines")).where("_lines > 1")
-        lines = join_summary(lines, disputed, same_key)
+        lines = join_dimension(lines, materialize(disputed), same_key)
     reason = first_label({"null_id": F.isnull(key), "conflict": F.col("_lines") > 1})
     return lines.withColumn("reason", reason).drop("_lines")
 
@@ -54,9 +57,13 @@ def known_keys(*parents: DataFrame) -> DataFrame:
 
 def flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: `column` is set, but not among the `known_keys` on the row's batch date."""
-    joined = join_summary(rows, known.withColumnRenamed("known_key", column), column)
-    unknown = F.expr(f"{column} IS NOT NULL AND (known_from IS NULL OR known_from > batch_date)")
-    return joined.withColumn(flag, unknown).drop("known_from")
+    known = known.withColumnRenamed("known_key", column)
+    is_unknown = F.expr(f"{column} IS NOT NULL AND (known_from IS NULL OR known_from > batch_date)")
+    if is_small(known) or is_small(rows):
+        return join_summary(rows, known, column).withColumn(flag, is_unknown).drop("known_from")
+    use = [column, "batch_date"]
+    unknown = materialize(rows.select(use).distinct().join(known, column, "left").where(is_unknown).select(use))
+    return join_dimension(rows, unknown.withColumn(flag, F.lit(True)), use).fillna({flag: False})
 
 
 def refuse_unknown(screened: DataFrame, column: str, known: DataFrame, reason: str) -> DataFrame:

@@ -13,18 +13,19 @@ def stored_bytes(rows: DataFrame) -> int:
     Spark sizes a join as the product of its sides, although a chain of many-to-one joins has no
     more rows than its first table. Input of unknown size, such as a database table, counts as huge.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    leaves = plan.collectLeaves()
-    estimate, *tables = (
-        int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size())))
-    )
+    estimate, *tables = _sizes(rows)
     return min(estimate, max(tables))
 
 
 def is_small(rows: DataFrame, copies: int = 1) -> bool:
     """Whether so many `copies` of the rows stay within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(rows) * copies <= threshold
+    return stored_bytes(rows) * copies <= _broadcast_threshold(rows)
+
+
+def joins_large_tables(rows: DataFrame) -> bool:
+    """Whether several of the tables behind `rows` are too large to broadcast, so that they take a shuffle."""
+    threshold = _broadcast_threshold(rows)
+    return sum(size > threshold for size in _sizes(rows)[1:]) > 1
 
 
 def join_strategy(lookup: DataFrame, copies: int = 1) -> str | None:
@@ -41,3 +42,14 @@ def hinted(lookup: DataFrame, strategy: str | None) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sizes(rows: DataFrame) -> list[int]:
+    """The bytes that `explain("cost")` shows for the rows, and then for each table behind them."""
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    return [int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size())))]
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -28,6 +28,7 @@ from cardhouse.operators.joins import union_all
 from cardhouse.operators.sizes import is_small
 from cardhouse.operators.skew import is_among, key_hash, one_in
 from cardhouse.session import cached
+from cardhouse.sources.scratch import rereadable
 
 ROWS_PER_SLICE = "spark.cardhouse.timeline.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
@@ -63,7 +64,8 @@ class Timeline:
     ) -> "Timeline":
         """Look for busy keys, unless the events are so few that one task could take them all."""
         timeline = cls(events.withColumn(MICROS, epoch_micros(time)), tuple(keys), time, event_id, reach)
-        return timeline if is_small(events) else timeline._measured()
+        timeline = timeline if is_small(events) else timeline._measured()
+        return replace(timeline, events=rereadable(timeline.events)) if timeline.needs_context else timeline
 
     def where(self, condition: Column) -> "Timeline":
         """Some of the events, in the same slices."""

@@ -15,12 +15,11 @@ from cardhouse.operators.timeline import MICROS, Timeline
 from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.scratch import materialize
+from cardhouse.sources.scratch import materialize, rereadable
 
 
 def stored_sightings(tables: TableSource, *columns: str) -> DataFrame:
-    """The `sightings` in all stored transactions, ready to be scanned more than once."""
-    return _rereadable(holders.sightings(tables.read(T.FACT_TRANSACTIONS), tables, *columns), tables)
+    return holders.sightings(tables.read(T.FACT_TRANSACTIONS), tables, *columns)
 
 
 def with_city_verdict(timeline: Timeline, rows: DataFrame, rules: Rules) -> DataFrame:
@@ -62,7 +61,7 @@ def city_counts_around(spark: SparkSession, location: str, window: timedelta = H
         f"IF({takes_part}, city, NULL) AS city",
         f"IF({takes_part}, NULL, trans_id) AS _alone",
     )
-    timeline = holders.timeline_by(_rereadable(events, tables), "client", "_alone", reach=window)
+    timeline = holders.timeline_by(events, "client", "_alone", reach=window)
     rows = timeline.with_context(timeline.nearby_values("city"))
     windows = {"cities_before": -window, "cities_after": window}
     counted = with_distinct_counts(timeline, rows, "city", windows)
@@ -115,7 +114,7 @@ def city_hop_pairs(spark: SparkSession, location: str, window: timedelta = HOUR)
 
 def multi_city_episodes(spark: SparkSession, location: str, gap: timedelta = HOUR) -> DataFrame:
     """One case per unbroken stretch of a client's activity that touches several cities."""
-    seen = _sightings_in_cities(spark, location, "card_num", "amt", "oper_result")
+    seen = rereadable(_sightings_in_cities(spark, location, "card_num", "amt", "oper_result").drop("trans_id"))
     episode = Window.partitionBy("client", SESSION_START)
     cells = materialize(
         session_cells(as_spans(seen, "trans_date"), ["client"], gap, per=["city"])
@@ -138,10 +137,6 @@ def multi_city_episodes(spark: SparkSession, location: str, gap: timedelta = HOU
     )
 
 
-def _rereadable(placed: DataFrame, tables: TableSource) -> DataFrame:
-    return holders.rereadable(placed, holders.card_clients(tables), holders.terminal_cities(tables))
-
-
 def _sightings_in_cities(spark: SparkSession, location: str, *columns: str) -> DataFrame:
     return stored_sightings(open_tables(spark, location), *columns).where("city IS NOT NULL")
 

@@ -3,7 +3,7 @@
 A date stands for its midnight, so the last valid day already counts as past from 00:00:00 on.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.feed_text import parse_time
 from cardhouse.functions.times import midnight, moment
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
+from cardhouse.operators.sizes import is_small
 from cardhouse.plans.defaults import BATCH_DATE
 from cardhouse.plans.fraud.holders import card_documents, card_holders, join_cards
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
@@ -34,7 +35,12 @@ def document_fault(rules: Rules = STANDARD_RULES) -> Column:
 
 def document_alerts(transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES) -> DataFrame:
     """One alert per transaction with a fault."""
-    judged = join_cards(transactions, card_documents(tables).fillna({"fio": ""}), "inner")
+    cards = card_documents(tables).fillna({"fio": ""})
+    if not is_small(cards):
+        # Few cards have a fault by the time of the last transaction, perhaps few enough to broadcast.
+        last = transactions.agg(F.max("trans_date")).first()[0] or datetime.min
+        cards = materialize(cards.where(F.least("blocked_from", "passport_valid_to", "valid_to") <= moment(last)))
+    judged = join_cards(transactions, cards, "inner")
     alerts = judged.withColumns({"event_dt": F.col("trans_date"), "event_type": document_fault(rules)})
     return alerts.where("event_type IS NOT NULL").select(*T.ALERT)
 

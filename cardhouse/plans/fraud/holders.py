@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.operators.joins import join_dimension, join_summary
-from cardhouse.operators.sizes import is_small
 from cardhouse.operators.timeline import Timeline
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import listed_passports
-from cardhouse.sources.scratch import materialize
 
 # What an alert says about the holder.
 CONTACT = ("passport", "fio", "phone")
@@ -85,11 +83,6 @@ def sightings(transactions: DataFrame, tables: TableSource, *columns: str) -> Da
     return seen.select("trans_id", "client", "trans_date", "city", *columns)
 
 
-def rereadable(enriched: DataFrame, *dimensions: DataFrame) -> DataFrame:
-    """Make rows that were joined to `dimensions` cheap to scan again: stored once, unless all are broadcast."""
-    return enriched if all(map(is_small, dimensions)) else materialize(enriched)
-
-
 def timeline_by(transactions: DataFrame, *keys: str, reach: timedelta | None = None) -> Timeline:
     """Each key's transactions by time, and by id where they were made at the same instant."""
     return Timeline.of(transactions, keys, "trans_date", "trans_id", reach)

@@ -15,7 +15,7 @@ from cardhouse.functions.times import DAY, days_around, epoch_micros, in_micros,
 from cardhouse.plans.defaults import REPORT_DATE
 from cardhouse.plans.fraud.holders import CONTACT, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled, stored_evidence
+from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, Warehouse
@@ -32,7 +32,7 @@ def report_rows(tables: TableSource, days: Sequence[date], rules: Rules = STANDA
         hits = _hits_of_runs(evidence, days, rules).fillna({"fio": ""})
     else:
         run_number = F.row_number().over(Window.partitionBy("trans_id").orderBy("report_dt"))
-        hits = _hits_of_runs(stored_evidence(transactions, tables, rules), days, rules)
+        hits = _hits_of_runs(evidence_of(transactions, tables, rules), days, rules)
         hits = with_holder(hits.withColumn("run_number", run_number).where("run_number = 1"), tables)
     return hits.withColumnRenamed("trans_date", "event_dt").select(*REP_FRAUD.columns)
 

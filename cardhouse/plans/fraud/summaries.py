@@ -8,7 +8,7 @@ from cardhouse.functions.operations import amount_if, is_success, money_total, r
 from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.plans.fraud.holders import client_details
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import VERDICTS, caught, stored_evidence
+from cardhouse.plans.fraud.verdicts import VERDICTS, caught, evidence_of
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.tables import DIM_CLIENTS, DIM_TERMINALS, FACT_TRANSACTIONS
 
@@ -82,7 +82,7 @@ def client_fraud_summary(spark: SparkSession, location: str, rules: Rules = STAN
 
 
 def _hits(tables: TableSource, rules: Rules, *kept: str) -> DataFrame:
-    return caught(stored_evidence(tables.read(FACT_TRANSACTIONS), tables, rules, kept), rules)
+    return caught(evidence_of(tables.read(FACT_TRANSACTIONS), tables, rules, kept), rules)
 
 
 def _first_rule() -> Column:

@@ -33,14 +33,6 @@ def evidence_of(
     return held.select(*JUDGED_COLUMNS, "client", "city", document_fault(rules).alias("document_fault"), *kept)
 
 
-def stored_evidence(
-    transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES, kept: Sequence[str] = ()
-) -> DataFrame:
-    """The `evidence_of` a batch, ready to be scanned more than once."""
-    evidence = evidence_of(transactions, tables, rules, kept)
-    return holders.rereadable(evidence, holders.card_documents(tables), holders.terminal_cities(tables))
-
-
 def party() -> Column:
     """Transactions can affect each other if they have the same client or, lacking one, the same card."""
     return F.coalesce("client", "card_num")

@@ -7,7 +7,6 @@ from cardhouse import tables as T
 from cardhouse.functions.feed_text import parse_time
 from cardhouse.operators.joins import join_as_of, join_dimension, months_in, union_all
 from cardhouse.operators.scd import OPEN_END, open_versions
-from cardhouse.operators.sizes import is_small
 from cardhouse.plans.fraud.cities import city_hits
 from cardhouse.plans.fraud.holders import card_owners, with_city
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
@@ -39,10 +38,9 @@ def rule_multi_city_as_of(spark: SparkSession, location: str, rules: Rules = STA
     """The several-cities rule with each card counted for its holder of the day: later moves raise no alarm."""
     tables = open_tables(spark, location)
     placed = with_city(tables.read(T.FACT_TRANSACTIONS), tables)
-    owners = _owner_periods(tables.read(T.DIM_CARDS_HIST), tables)
+    owners = materialize(_owner_periods(tables.read(T.DIM_CARDS_HIST), tables).drop("account_num"))
     owned = join_as_of(placed, owners, ["card_num"], "trans_date", spread_by="trans_id")
     seen = owned.where("client IS NOT NULL").select("trans_id", "client", "trans_date", "city")
-    seen = seen if is_small(seen) else materialize(seen)
     return city_hits(seen, rules).withColumnRenamed("trans_date", "event_dt")
 
 

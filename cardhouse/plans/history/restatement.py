@@ -124,10 +124,11 @@ def restate(draft: Draft, stored: TableSource, source: TableSource, rules: Rules
         _amend_report(draft, changes)
 
 
-def backdated_restatement(spark: SparkSession, location: str) -> DataFrame:
-    """The report rows that backdated source corrections add, relabel or withdraw."""
-    tables, warehouse = Dataset(spark, location), Warehouse.scratch(spark)
+def backdated_restatement(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The report rows that backdated source corrections add, relabel or withdraw; the tables go to `output`."""
+    tables, warehouse = Dataset(spark, location), Warehouse.at_or_scratch(spark, output)
     with warehouse.draft() as draft:
+        draft.clear(RESTATEMENTS)
         restate(draft, tables, tables)
     return warehouse.read(RESTATEMENTS)
 

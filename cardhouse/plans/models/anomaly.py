@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.operations import is_reject
 from cardhouse.operators.joins import join_dimension
-from cardhouse.plans.fraud.holders import rereadable, terminal_cities, with_city
+from cardhouse.plans.fraud.holders import with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
 from cardhouse.sources.dataset import open_tables
-from cardhouse.sources.scratch import materialize
+from cardhouse.sources.scratch import materialize, rereadable
 from cardhouse.tables import FACT_TRANSACTIONS
 
 # Everybody's habits weigh as much as this many of a card's own transactions.
@@ -26,7 +26,7 @@ def transaction_anomaly_score(spark: SparkSession, location: str) -> DataFrame:
     transactions = tables.read(FACT_TRANSACTIONS).dropna(subset=["card_num", "trans_date"])
     # Having no city is a place like any other, and must match itself in the join.
     placed = with_city(transactions, tables).withColumns({"place": F.expr("coalesce('in ' || city, '')"), **tallies})
-    observed = rereadable(placed.select("trans_id", "card_num", "place", *tallies), terminal_cities(tables))
+    observed = rereadable(placed.select("trans_id", "card_num", "place", *tallies))
     of_card = (F.sum(name).over(Window.partitionBy("card_num")).alias(f"card_{name}") for name in tallies)
     by_place = materialize(observed.groupBy("card_num", "place").agg(*(F.sum(name).alias(name) for name in tallies)))
     habits = by_place.select("card_num", "place", F.col("rows").alias("place_rows"), *of_card)

@@ -17,7 +17,7 @@ from cardhouse.functions.operations import is_reject
 from cardhouse.functions.times import DAY, HOUR, midnight, moment
 from cardhouse.operators.sliding import Trailing, trailing_measures
 from cardhouse.plans.defaults import SCORING_START
-from cardhouse.plans.fraud.holders import rereadable, terminal_cities, timeline_by, with_city
+from cardhouse.plans.fraud.holders import timeline_by, with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, is_withdrawal, log_amount
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.scratch import materialize
@@ -55,8 +55,7 @@ def feature_columns() -> dict[str, Column]:
 
 def transaction_features(transactions: DataFrame, tables: TableSource) -> DataFrame:
     """The id, time, label and `feature_columns` of every transaction that has a time."""
-    placed = with_city(transactions.where("trans_date IS NOT NULL"), tables)
-    events = rereadable(placed, terminal_cities(tables)).withColumns(
+    events = with_city(transactions.where("trans_date IS NOT NULL"), tables).withColumns(
         {
             "_alone": F.when(F.isnull("card_num"), F.col("trans_id")),
             "one": F.lit(1),

@@ -39,6 +39,12 @@ class Files:
         """The sorted names in a folder; none if there is no such folder."""
         return sorted(status.getPath().getName() for status in self._statuses(folder))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the others."""
+        system, located = self._locate(f"{folder}/{pattern}")
+        matches = system.globStatus(located)
+        return matches[-1].getPath().getName() if matches else None
+
     def entries(self, folder: str) -> list[Entry]:
         found = [Entry(s.getPath().getName(), s.getLen(), s.isDirectory()) for s in self._statuses(folder)]
         return sorted(found, key=lambda entry: entry.name)

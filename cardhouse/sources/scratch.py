@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardhouse.operators.sizes import joins_large_tables
 from cardhouse.sources.files import Files
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
@@ -38,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be scanned several times: stored once if that spares repeating a shuffled join."""
+    return materialize(rows) if joins_large_tables(rows) else rows
+
+
 @contextmanager
 def tidied_up(spark: SparkSession) -> Iterator[None]:
     """When the block ends, delete the folders that `materialize` made in it, and nothing else."""

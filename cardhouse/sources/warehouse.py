@@ -48,8 +48,7 @@ class Snapshot:
         self.progress: dict[str, int | str] = manifest.get("progress", {})
         self._warehouse = warehouse
         self._folders = {
-            name: [Folder(*folder) for folder in folders]
-            for name, folders in manifest.get("folders", {}).items()
+            name: [Folder(*folder) for folder in folders] for name, folders in manifest.get("folders", {}).items()
         }
         self._schemas: dict[str, str] = manifest.get("schemas", {})
 
@@ -83,7 +82,10 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. It reads its own writes; nobody else sees them."""
+    """The next version while it is being written. It reads its own writes; nobody else sees them.
+
+    Different tables may be written from different threads.
+    """
 
     def folders(self, table: Table) -> list[Folder]:
         """To its writer, a table that does not exist yet is an empty one."""
@@ -178,13 +180,13 @@ class Warehouse:
     def at_or_scratch(cls, spark: SparkSession, root: str | None) -> "Warehouse":
         return cls(spark, root) if root else cls.scratch(spark)
 
-    def versions(self) -> list[int]:
-        names = self.files.names(self._manifests)
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def latest_version(self) -> int:
+        """Versions are numbered from 1; 0 means that nothing is published yet."""
+        return int((self.files.last_name(self._manifests, "*.json") or "0").removesuffix(".json"))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest published version, or an earlier one."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self.latest_version() if version is None else version
         return Snapshot(self, version, self._manifest(version))
 
     def has(self, table: Table) -> bool:
@@ -205,7 +207,7 @@ class Warehouse:
 
         Rows that are materialized in the block last only as long as the block.
         """
-        version = max(self.versions(), default=0)
+        version = self.latest_version()
         draft = Draft(self, version, self._manifest(version))
         with tidied_up(self.spark):
             yield draft
@@ -218,12 +220,12 @@ class Warehouse:
 
     def retired_folders(self, keep: int) -> list[str]:
         """The written folders that none of the last `keep` versions needs. Deleting them is left to their owner."""
-        versions = self.versions()
+        versions = range(1, self.latest_version() + 1)
         first_kept = max(len(versions) - max(keep, 1), 0)
         retired = self._written_in(versions[:first_kept]) - self._written_in(versions[first_kept:])
         return sorted(f"{self.root}/{path}" for path in retired)
 
-    def _written_in(self, versions: list[int]) -> set[str]:
+    def _written_in(self, versions: range) -> set[str]:
         tables = (folders for version in versions for folders in self._manifest(version)["folders"].values())
         return {path for folders in tables for path, _, attached in folders if not attached}
 

@@ -65,7 +65,7 @@ def test_loading_the_transactions_again_appends_nothing(spark, awkward, warehous
 def test_the_first_load_publishes_all_tables_at_once(spark, awkward, warehouse):
     single_loads.warehouse_first_load(spark, awkward, warehouse.root)
 
-    assert warehouse.versions() == [1]
+    assert warehouse.latest_version() == 1
     assert all(map(warehouse.snapshot().has, T.WAREHOUSE))
     for dimension in ALL:
         versions = warehouse.read(dimension.history)

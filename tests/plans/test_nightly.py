@@ -42,14 +42,14 @@ def test_a_stop_a_restart_and_a_second_delivery_end_like_one_clean_run(spark, wa
     assert "transactions_28022024_c0.backup" in names_in(tmp_path / "archive")
 
     assert run_nightly(spark, drop, warehouse.root, source).published == WAITING_DAYS[2:]
-    expected, versions = NightlyByHand(inputs), warehouse.versions()
+    expected, version = NightlyByHand(inputs), warehouse.latest_version()
     expected.assert_equals(warehouse.snapshot())
     assert ("rep_fraud", len(expected.report), len(expected.report), None) in rows_of(table_counts(warehouse))
     assert set(values_of(warehouse.read(T.STG_TRANSACTIONS), "batch_date")) == {WAITING_DAYS[-1]}
 
     drop_feeds(tmp_path / "drop", inputs)
     outcome = run_nightly(spark, drop, warehouse.root, source)
-    assert (outcome.published, outcome.late, warehouse.versions()) == ([], [], versions)
+    assert (outcome.published, outcome.late, warehouse.latest_version()) == ([], [], version)
     assert "terminals_31022024.xlsx" in outcome.undated
     assert all(name in outcome.undated or name.endswith((".tmp", ".backup")) for name in names_in(drop))
 

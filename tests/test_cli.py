@@ -49,7 +49,7 @@ def test_a_stream_with_an_empty_inbox_creates_its_table_and_stops(spark, warehou
         (tmp_path / table.name).mkdir()
 
     assert main(["stream", job, str(tmp_path), warehouse.root, str(tmp_path / "live")]) == 0
-    assert Warehouse(spark, str(tmp_path / "live")).versions() == [1]
+    assert Warehouse(spark, str(tmp_path / "live")).latest_version() == 1
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):

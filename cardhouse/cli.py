@@ -63,10 +63,11 @@ def _restate(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Merge appended folders, then list the folders that only older versions need."""
+    """Move adopted tables in and merge appended folders, then list the folders that only older versions need."""
     warehouse = Warehouse(build_session(), args.warehouse)
     with warehouse.draft() as draft:
         for table in T.WAREHOUSE:
+            draft.move_in(table)
             draft.compact(table)
     print(*warehouse.retired_folders(args.keep), sep="\n")
 

@@ -7,14 +7,11 @@ join still has the shape in which adaptive execution splits them.
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cardhouse.functions.times import calendar_day, month_start
-from cardhouse.operators.sizes import BROADCAST, hinted, join_strategy
+from cardhouse.operators.sizes import BROADCAST, hinted, is_small, join_strategy
 from cardhouse.operators.skew import SALT, salted
 
 
@@ -49,40 +46,4 @@ def join_summary(
 
 def regroupable(joined: DataFrame) -> DataFrame:
     """Joined rows that are next grouped by their join key, which would otherwise keep a hot key from being split."""
-    return joined.hint("rebalance")
-
-
-def months_in(events: DataFrame, time: str) -> list[date]:
-    return sorted(row[0] for row in events.select(month_start(time)).dropna().distinct().collect())
-
-
-def join_as_of(
-    events: DataFrame,
-    periods: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    months: Sequence[date] | None = None,
-    spread_by: str | None = None,
-) -> DataFrame:
-    """Give each event the columns of its key's period that covers the day of `time`, or nulls.
-
-    A key's periods run from `effective_from` to `effective_to`, both included, and must not
-    overlap; null is an open end. Periods are repeated for each of the `months` that have events and
-    joined by key and month, so an event meets 31 periods at most, however long its key's history.
-    """
-    months = months_in(events, time) if months is None else months
-    strategy = join_strategy(periods, copies=max(len(months), 1))
-    calendar = F.array(*map(calendar_day, months)).cast("array<date>")
-    covered = F.filter(calendar, lambda month: _within(month, month_start("effective_from")))
-    monthly = periods.withColumn("_month", F.explode(covered))
-    if spread_by and strategy != BROADCAST:
-        events, monthly, keys = salted(events, monthly, keys, spread_by)
-    hidden = {key: f"_period_{key}" for key in keys}
-    matches = [F.col(key) == F.col(name) for key, name in hidden.items()]
-    matches += [month_start(time) == F.col("_month"), _within(F.col(time).cast("date"), F.col("effective_from"))]
-    joined = events.join(hinted(monthly.withColumnsRenamed(hidden), strategy), matches, "left")
-    return joined.drop(*hidden.values(), SALT, "_month", "effective_from", "effective_to")
-
-
-def _within(day: Column, first: Column) -> Column:
-    return (first.isNull() | (day >= first)) & (F.isnull("effective_to") | (day <= F.col("effective_to")))
+    return joined if is_small(joined) else joined.hint("rebalance")

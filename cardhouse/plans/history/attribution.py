@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.feed_text import parse_time
-from cardhouse.operators.joins import join_as_of, join_dimension, months_in, union_all
+from cardhouse.operators.as_of import join_as_of
+from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.operators.scd import OPEN_END, open_versions
 from cardhouse.plans.fraud.cities import city_hits
 from cardhouse.plans.fraud.holders import card_owners, with_city
@@ -13,7 +14,6 @@ from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.history.versions import card_periods
 from cardhouse.plans.quality.deliveries import terminal_listings
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.scratch import materialize
 
 
 def transactions_owner_as_of(spark: SparkSession, location: str) -> DataFrame:
@@ -38,7 +38,7 @@ def rule_multi_city_as_of(spark: SparkSession, location: str, rules: Rules = STA
     """The several-cities rule with each card counted for its holder of the day: later moves raise no alarm."""
     tables = open_tables(spark, location)
     placed = with_city(tables.read(T.FACT_TRANSACTIONS), tables)
-    owners = materialize(_owner_periods(tables.read(T.DIM_CARDS_HIST), tables).drop("account_num"))
+    owners = _owner_periods(tables.read(T.DIM_CARDS_HIST), tables).drop("account_num")
     owned = join_as_of(placed, owners, ["card_num"], "trans_date", spread_by="trans_id")
     seen = owned.where("client IS NOT NULL").select("trans_id", "client", "trans_date", "city")
     return city_hits(seen, rules).withColumnRenamed("trans_date", "event_dt")
@@ -64,7 +64,7 @@ def transactions_city_as_of(spark: SparkSession, location: str) -> DataFrame:
         "terminal_city",
     )
     transactions = lines.dropna(subset=["trans_id", "trans_date"]).distinct()
-    return join_as_of(transactions, periods, ["terminal"], "trans_date", months_in(lines, "trans_date"))
+    return join_as_of(transactions, periods, ["terminal"], "trans_date")
 
 
 def _owner_periods(card_history: DataFrame, tables: TableSource) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.functions.comparisons import differs, first_label
-from cardhouse.operators.joins import join_as_of, join_summary, months_in, union_all
+from cardhouse.operators.as_of import join_as_of
+from cardhouse.operators.joins import join_dimension, join_summary, regroupable, union_all
 from cardhouse.operators.periods import splice, validity_periods
 from cardhouse.operators.scd import overwrite_changed
 from cardhouse.operators.screening import flag_unknown, known_keys
@@ -54,6 +55,8 @@ RESTATEMENTS = T.Table(
 )
 
 HOLDER = ("client", *CONTACT)
+# The way from a transaction to its holder: each dimension, with the column that holds its key by then.
+CHAIN = {CARDS: "card_num", ACCOUNTS: "account_num", CLIENTS: "client"}
 
 PerDimension = Mapping[Dimension, DataFrame]
 
@@ -78,10 +81,10 @@ def restated_rows(
     stored: TableSource, before: PerDimension, after: PerDimension, corrections: PerDimension, rules: Rules
 ) -> DataFrame:
     """The transactions whose label differs between two sets of histories, with their corrected holder."""
-    cards = _cards_in_reach(before, corrections)
+    in_reach = _chains_in_reach(before, corrections)
     transactions = stored.read(T.FACT_TRANSACTIONS).where("trans_date IS NOT NULL")
-    transactions = with_city(join_cards(transactions, cards, "semi"), stored)
-    held = _held_both_ways(materialize(transactions.select(*JUDGED_COLUMNS, "city")), before, after)
+    transactions = with_city(join_cards(transactions, in_reach.select("card_num").distinct(), "semi"), stored)
+    held = _held_both_ways(materialize(transactions.select(*JUDGED_COLUMNS, "city")), in_reach, before, after)
     fault = document_fault(rules).alias("document_fault")
     evidence = join_summary(held, blocked_passports(stored), "passport")
     evidence = materialize(evidence.select(*JUDGED_COLUMNS, "is_new", "city", fault, *HOLDER))
@@ -138,37 +141,43 @@ def _old_and_new(column: str) -> list[Column]:
     return [F.expr(f"max({column}) FILTER (WHERE {holds}) AS {side}_{column}") for side, holds in sides.items()]
 
 
-def _held_both_ways(transactions: DataFrame, before: PerDimension, after: PerDimension) -> DataFrame:
+def _held_both_ways(
+    transactions: DataFrame, in_reach: DataFrame, before: PerDimension, after: PerDimension
+) -> DataFrame:
     """Every transaction twice, with the holder of its day by the old histories and, if `is_new`, by the new."""
-    months = months_in(transactions, "trans_date")
 
-    def periods(dimension: Dimension) -> DataFrame:
-        return union_all(
-            validity_periods(history[dimension], dimension.key, dimension.tracked).withColumn("is_new", F.lit(is_new))
-            for is_new, history in ((False, before), (True, after))
-        )
+    def periods(dimension: Dimension, is_new: bool) -> DataFrame:
+        keys = in_reach.select(F.col(CHAIN[dimension]).alias(dimension.key)).distinct()
+        versions = join_summary((after if is_new else before)[dimension], keys, dimension.key, "semi")
+        dated = validity_periods(regroupable(versions), dimension.key, dimension.tracked)
+        return dated.withColumn("is_new", F.lit(is_new))
 
-    holders = periods(CLIENTS).select(*client_details(), "is_new", "effective_from", "effective_to")
     held = transactions.withColumn("is_new", F.explode(F.lit([False, True])))
-    for key, versions in (("card_num", periods(CARDS)), ("account_num", periods(ACCOUNTS)), ("client", holders)):
-        held = join_as_of(held, versions, [key, "is_new"], "trans_date", months)
+    for dimension, key in CHAIN.items():
+        both = periods(dimension, False).union(periods(dimension, True))
+        if dimension is CLIENTS:
+            both = both.select(*client_details(), "is_new", "effective_from", "effective_to")
+        held = join_as_of(held, both, [key, "is_new"], "trans_date")
     return held
 
 
-def _cards_in_reach(histories: PerDimension, corrections: PerDimension) -> DataFrame:
-    """The cards behind a corrected record, and all other cards that their clients ever had."""
+def _chains_in_reach(histories: PerDimension, corrections: PerDimension) -> DataFrame:
+    """Every `CHAIN` that the affected cards ever had: those behind a corrected record, and their clients' others."""
 
     def links(dimension: Dimension) -> DataFrame:
         ends = dimension.key, dimension.parent_column
         return union_all(rows[dimension].select(*ends) for rows in (histories, corrections)).distinct()
 
-    ever_held = materialize(links(CARDS).join(links(ACCOUNTS), "account_num", "left"))
-    touched = union_all(
-        ever_held.join(corrections[dimension].select(F.col(dimension.key).alias(column)), column, "semi")
-        for dimension, column in ((CARDS, "card_num"), (ACCOUNTS, "account_num"), (CLIENTS, "client"))
+    chains = materialize(join_summary(links(CARDS), links(ACCOUNTS), "account_num"))
+    touched = materialize(
+        union_all(
+            join_dimension(chains, corrections[dimension].select(F.col(dimension.key).alias(key)), key, "semi")
+            for dimension, key in CHAIN.items()
+        )
     )
-    of_same_clients = join_summary(ever_held, touched.select("client").distinct(), "client", "semi")
-    return materialize(union_all([touched, of_same_clients]).select("card_num").distinct())
+    of_same_clients = join_summary(chains, touched.select("client").distinct(), "client", "semi")
+    cards = union_all([touched, of_same_clients]).select("card_num").distinct()
+    return materialize(join_summary(chains, cards, "card_num", "semi"))
 
 
 def _amend_report(draft: Draft, changes: DataFrame) -> None:

@@ -87,6 +87,10 @@ class Draft(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, warehouse: "Warehouse", version: int, manifest: dict):
+        super().__init__(warehouse, version, manifest)
+        self.written: set[Table] = set()
+
     def folders(self, table: Table) -> list[Folder]:
         """To its writer, a table that does not exist yet is an empty one."""
         return super().folders(table) if self.has(table) else []
@@ -126,13 +130,15 @@ class Draft(Snapshot):
         emptied = {str(partition) for partition in partitions}
         self._set(table, [folder for folder in folders if folder.partition not in emptied])
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the partitions that appends have spread over several folders, and move attached rows in."""
-        folders = self.folders(table)
-        pieces = Counter(folder.partition for folder in folders)
-        if loose := [folder for folder in folders if folder.attached or pieces[folder.partition] > 1]:
-            whole = [folder for folder in folders if folder not in loose]
-            self._set(table, whole + self._write(table, self.scan(table, loose)))
+    def move_in(self, table: Table) -> None:
+        """Copy a table's attached rows into the warehouse's own layout, where they can be read by partition."""
+        self._rewrite(table, [folder for folder in self.folders(table) if folder.attached])
+
+    def compact(self, table: Table, max_pieces: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_pieces` folders."""
+        written = [folder for folder in self.folders(table) if not folder.attached]
+        pieces = Counter(folder.partition for folder in written)
+        self._rewrite(table, [folder for folder in written if pieces[folder.partition] > max_pieces])
 
     def manifest(self) -> dict:
         return {"schemas": self._schemas, "folders": self._folders, "progress": self.progress}
@@ -141,7 +147,13 @@ class Draft(Snapshot):
         self._schemas[table.name] = table.schema
         self._folders[table.name] = folders
 
+    def _rewrite(self, table: Table, folders: list[Folder]) -> None:
+        if folders:
+            others = [folder for folder in self.folders(table) if folder not in folders]
+            self._set(table, others + self._write(table, self.scan(table, folders)))
+
     def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
+        self.written.add(table)
         folder = f"{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         target = f"{self._warehouse.root}/{folder}"
         rows = table.conform(rows)

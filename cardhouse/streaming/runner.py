@@ -27,10 +27,14 @@ def transaction_file_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sink:
-    """The warehouse that one stream writes to. Without `every`, it takes what is there and stops."""
+    """The warehouse that one stream writes to. Without `every`, it takes what is there and stops.
+
+    A partition is merged into one folder once micro-batches have spread it over more than `max_pieces`.
+    """
 
     warehouse: Warehouse
     every: str | None = None
+    max_pieces: int = 32
 
     def start(self, table: Table, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Keep `table` by running `apply` on each micro-batch, and publish its writes with the batch's number.
@@ -44,6 +48,8 @@ class Sink:
             if batch_number > self.warehouse.snapshot().progress.get(name, -1):
                 with self.warehouse.draft() as draft:
                     apply(draft, rows)
+                    for written in list(draft.written):
+                        draft.compact(written, self.max_pieces)
                     draft.progress[name] = batch_number
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

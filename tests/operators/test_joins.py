@@ -1,8 +1,12 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from cardhouse.functions.times import DAY
 from cardhouse.operators import sizes
-from cardhouse.operators.joins import join_as_of, join_dimension, join_summary
+from cardhouse.operators.as_of import join_as_of
+from cardhouse.operators.joins import join_dimension, join_summary
 from cardhouse.operators.sizes import is_small, join_strategy, stored_bytes
 from cardhouse.sources.scratch import materialize
 from cardhouse.tables import DATE, TEXT, TIME, Table
@@ -56,9 +60,11 @@ def test_salting_evens_out_the_tasks_and_changes_no_row(spark, how):
 
 
 @pytest.mark.usefixtures("either_size")
-def test_an_event_meets_the_one_period_of_its_day(spark):
+@pytest.mark.parametrize("daily_periods", [31, 100])
+def test_an_event_meets_the_one_period_of_its_day(spark, daily_periods):
     periods = Table("periods", {"key": TEXT, "effective_from": DATE, "effective_to": DATE, "name": TEXT})
     known = [("a", None, "2024-01-30", "first"), ("a", "2024-01-31", "2024-03-01", "second"), ("b", None, None, "b")]
+    known += [("c", day, day, str(day)) for day in (date(2024, 1, 20) + DAY * n for n in range(daily_periods))]
     events = {
         ("a", "1999-01-01"): "first",
         ("a", "2024-01-30 23:59:59.999999"): "first",
@@ -67,6 +73,8 @@ def test_an_event_meets_the_one_period_of_its_day(spark):
         ("a", "2024-03-02"): None,
         ("b", "2024-03-02"): "b",
         ("b", None): None,
+        ("c", "2024-01-19"): None,
+        ("c", "2024-02-01 08:00"): "2024-02-01",
         (None, "2024-03-02"): None,
     }
     joined = join_as_of(

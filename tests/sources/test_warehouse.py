@@ -79,6 +79,7 @@ def test_compaction_moves_attached_rows_in_and_retires_the_pieces(warehouse, app
     assert ids(warehouse, [date(2024, 1, 3), T.NO_VALUE]) == ["2", "4"]
 
     with warehouse.draft() as draft:
+        draft.move_in(FACTS)
         draft.compact(FACTS)
 
     assert ids(warehouse) == ["1", "2", "3", "4", "5"]

@@ -25,20 +25,36 @@ class DiesAfterPublishing(Warehouse):
         raise ConnectionError
 
 
-@pytest.mark.parametrize("failing", [DiesBeforePublishing, DiesAfterPublishing])
-def test_a_batch_that_is_offered_again_goes_in_exactly_once(spark, warehouse, tmp_path, failing):
-    def run(target):
-        stream = table_stream(spark, tmp_path / "inbox", DIM_CARDS)
-        Sink(target).start(DIM_CARDS, stream, lambda draft, rows: draft.append(DIM_CARDS, rows)).awaitTermination()
+@pytest.fixture
+def stream_card(spark, tmp_path):
+    """Delivers one more card and runs a stream that appends what it has not seen."""
+
+    def append(draft, rows):
+        assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true", "hot keys would not be split"
+        draft.append(DIM_CARDS, rows)
 
-    def deliver(card):
+    def deliver_and_run(card, sink):
         frame(spark, DIM_CARDS, [(card,)]).write.parquet(str(tmp_path / "inbox"), mode="append")
+        sink.start(DIM_CARDS, table_stream(spark, tmp_path / "inbox", DIM_CARDS), append).awaitTermination()
+
+    return deliver_and_run
+
 
+@pytest.mark.parametrize("failing", [DiesBeforePublishing, DiesAfterPublishing])
+def test_a_batch_that_is_offered_again_goes_in_exactly_once(spark, warehouse, stream_card, failing):
     warehouse.create(DIM_CARDS)
-    deliver("first")
     with pytest.raises(StreamingQueryException, match="ConnectionError"):
-        run(failing(spark, warehouse.root))
-    deliver("second")
-    run(warehouse)
+        stream_card("first", Sink(failing(spark, warehouse.root)))
+    stream_card("second", Sink(warehouse))
 
     assert values_of(warehouse.read(DIM_CARDS), "card_num") == ["first", "second"]
+
+
+def test_the_folders_of_micro_batches_do_not_pile_up(warehouse, stream_card):
+    pieces = []
+    for card in "abcd":
+        stream_card(card, Sink(warehouse, max_pieces=2))
+        pieces.append(len(warehouse.snapshot().folders(DIM_CARDS)))
+
+    assert pieces == [1, 2, 1, 2]
+    assert values_of(warehouse.read(DIM_CARDS), "card_num") == list("abcd")

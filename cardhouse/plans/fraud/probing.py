@@ -88,12 +88,32 @@ def amount_probe_runs(
     """Whole runs of rejects, each lower than the last and at most `gap` after it, with any closing success."""
     attempts = attempts_in(open_tables(spark, location).read(T.FACT_TRANSACTIONS))
     timeline, rows = attempts_in_order(attempts, 1, gap)
+    pieces = _merged(_run_members(timeline, rows, gap), *timeline.groups, "piece")
+    runs = _stitched(pieces) if timeline.cuts else pieces
+    return runs.where(F.col("reject_count") >= min_rejects).selectExpr(
+        "first.trans_id AS first_trans_id",
+        "card_num",
+        "first.trans_date AS start_dt",
+        "last.trans_date AS end_dt",
+        "reject_count",
+        "first.amt AS first_amt",
+        "last.amt AS last_amt",
+        "success.trans_id AS success_trans_id",
+        "success.amt AS success_amt",
+    )
+
+
+def _run_members(timeline: Timeline, rows: DataFrame, gap: timedelta) -> DataFrame:
+    """The rejects and closing successes, each as a run of its own and numbered by the `piece` of a run it is in.
+
+    Within a slice, every row that does not continue the one before it begins a new piece.
+    """
     order = timeline.in_order()
     lower = F.col("amt") < F.lag(amount_if(is_reject())).over(order)
     soon = F.col(MICROS) - F.lag(MICROS).over(order) <= in_micros(gap)
     rows = timeline.without_context(rows.withColumn("continues", F.coalesce(lower & soon, F.lit(False))))
     attempt = F.struct("trans_date", "trans_id", "amt")
-    members = rows.where(is_reject() | (F.col("continues") & is_success())).withColumns(
+    return rows.where(is_reject() | (F.col("continues") & is_success())).withColumns(
         {
             "piece": F.count_if(~F.col("continues")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
             "first": attempt,
@@ -102,29 +122,19 @@ def amount_probe_runs(
             "reject_count": is_reject().cast("bigint"),
         }
     )
-    runs = _merged(members, *timeline.groups, "piece")
-    if timeline.cuts:
-        runs = _stitched(runs)
-    return runs.where(F.col("reject_count") >= min_rejects).selectExpr(
-        "first.trans_id AS first_trans_id",
-        "card_num",
-        "first.trans_date AS start_dt",
-        "last.trans_date AS end_dt",
-        "reject_count",
-        "first.amt AS first_amt",
-        "last.amt AS last_amt",
-        "success.trans_id AS success_trans_id",
-        "success.amt AS success_amt",
-    )
 
 
 def _merged(parts: DataFrame, *run: str) -> DataFrame:
+    """One row for the parts that agree in the `run` columns."""
     merges = {"first": F.min, "last": F.max, "success": F.max, "reject_count": F.sum}
     return parts.groupBy(*run).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 def _stitched(pieces: DataFrame) -> DataFrame:
-    """Rejoin runs that a cut went through: a slice's piece 0 goes on from the last piece before it."""
+    """Rejoin runs that a cut went through: a slice's piece 0 goes on from the last piece before it.
+
+    Pieces `inside` a slice stay with it, so only two per slice meet in their card's window.
+    """
     last_piece = F.max("piece").over(Window.partitionBy("card_num", SLICE))
     inside = F.when((F.col("piece") > 0) & (F.col("piece") < last_piece), F.col(SLICE))
     in_order = Window.partitionBy("card_num", "inside").orderBy(SLICE, "piece")

@@ -64,7 +64,7 @@ def transactions_city_as_of(spark: SparkSession, location: str) -> DataFrame:
         "terminal_city",
     )
     transactions = lines.dropna(subset=["trans_id", "trans_date"]).distinct()
-    return join_as_of(transactions, periods, ["terminal"], "trans_date")
+    return join_as_of(transactions, periods, ["terminal"], "trans_date", spread_by="trans_id")
 
 
 def _owner_periods(card_history: DataFrame, tables: TableSource) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse import tables as T
+from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.loading.dimension_loads import DimensionLoad
 from cardhouse.plans.loading.dimensions import TERMINALS, changed_at
 from cardhouse.plans.loading.transactions import load_transactions
 from cardhouse.sources.feed_tables import dated
+from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, Warehouse
 from cardhouse.streaming.runner import Sink
 
@@ -54,18 +56,22 @@ def upsert_cards(changes: DataFrame, sink: Sink) -> StreamingQuery:
 
     The latest change wins. On a tie the seeded row does, and among changes the greatest account.
     """
-    claim = F.struct("changed_at", F.expr("NOT from_stream AS is_seeded"), "account_num")
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        offered = rows.groupBy("card_num").agg(F.max(claim).alias("offered"))
-        both = draft.read(LIVE_CARDS).select("card_num", claim.alias("held")).join(offered, "card_num", "full")
-        winners = both.selectExpr("card_num", "greatest(held, offered) AS won").select("card_num", "won.*")
-        draft.replace(LIVE_CARDS, winners.withColumn("from_stream", ~F.col("is_seeded")).drop("is_seeded"))
+        held, offered = draft.read(LIVE_CARDS), materialize(_latest(rows))
+        untouched, contested = (join_dimension(held, offered, "card_num", how) for how in ("anti", "semi"))
+        draft.replace(LIVE_CARDS, untouched.unionByName(_latest(contested.unionByName(offered))))
 
     usable = _live(changes.withColumnRenamed("account", "account_num"), from_stream=True)
     return sink.start(LIVE_CARDS, usable.dropna(subset=["card_num", "changed_at"]), apply)
 
 
+def _latest(cards: DataFrame) -> DataFrame:
+    claim = F.struct("changed_at", F.expr("NOT from_stream AS is_seeded"), "account_num")
+    winners = cards.groupBy("card_num").agg(F.max(claim).alias("won"))
+    return winners.selectExpr("card_num", "won.account_num", "won.changed_at", "NOT won.is_seeded AS from_stream")
+
+
 def _live(cards: DataFrame, from_stream: bool) -> DataFrame:
     stamped = cards.withColumns({"changed_at": changed_at(), "from_stream": F.lit(from_stream)})
     return stamped.select(*LIVE_CARDS.columns)

@@ -15,9 +15,9 @@ from cardhouse.jobs import all_jobs, purpose
 from cardhouse.plans.history.restatement import restate
 from cardhouse.plans.loading.nightly import BatchRefused, published_dates, require_clean, run_nightly, table_counts
 from cardhouse.plans.loading.startup import adopt
-from cardhouse.session import build_session
+from cardhouse.runtime.scratch import tidied_up
+from cardhouse.runtime.session import build_session
 from cardhouse.sources.dataset import Database, Dataset, TableSource
-from cardhouse.sources.scratch import tidied_up
 from cardhouse.sources.warehouse import Warehouse
 from cardhouse.streaming.jobs import STREAMS, Inbox
 from cardhouse.streaming.runner import Sink

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import calendar_day, month_start
-from cardhouse.operators.sizes import BROADCAST, hinted, join_strategy
 from cardhouse.operators.skew import SALT, salted
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import BROADCAST, hinted, join_strategy
 
 # As many periods as a month can hold.
 MAX_PARTNERS = 31

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.operators.joins import join_summary, union_all
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
 
 # The most links that a component may have to be searched inside one task.
 LOCAL_LINKS = 200_000

@@ -11,8 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from cardhouse.operators.sizes import BROADCAST, hinted, is_small, join_strategy
 from cardhouse.operators.skew import SALT, salted
+from cardhouse.runtime.sizes import BROADCAST, hinted, is_small, join_strategy
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
 
 STEPS_BETWEEN_WRITES = 5
 

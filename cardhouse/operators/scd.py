@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import all_null
 from cardhouse.operators.joins import join_dimension, union_all
-from cardhouse.operators.sizes import is_small
+from cardhouse.runtime.sizes import is_small
 
 # The end date of a version that is still in force.
 OPEN_END = date(9999, 12, 31)

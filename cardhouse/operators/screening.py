@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import first_label
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
-from cardhouse.operators.sizes import is_small
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import is_small
 
 
 def fold_copies(staged: DataFrame, fields: Sequence[str]) -> DataFrame:

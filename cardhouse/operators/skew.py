@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.operators.sizes import is_small, shuffle_partitions, stored_bytes
+from cardhouse.runtime.sizes import is_small, shuffle_partitions, stored_bytes
 
 SALT = "_salt"
 # A key is salted if it has at least one in so many rows, which also bounds the number of such keys.

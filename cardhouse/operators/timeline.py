@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from cardhouse.functions.times import epoch_micros, in_micros
 from cardhouse.operators.cuts import Cut, shortest_gap, with_slice_number
 from cardhouse.operators.joins import union_all
-from cardhouse.operators.sizes import is_small
 from cardhouse.operators.skew import is_among, key_hash, one_in
-from cardhouse.session import cached
-from cardhouse.sources.scratch import rereadable
+from cardhouse.runtime.scratch import rereadable
+from cardhouse.runtime.session import cached
+from cardhouse.runtime.sizes import is_small
 
 ROWS_PER_SLICE = "spark.cardhouse.timeline.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000

@@ -8,8 +8,8 @@ from cardhouse.functions.times import DAY, HOUR, month_start
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.sliding import Trailing, trailing_measures
 from cardhouse.plans.fraud.holders import card_clients, timeline_by, with_city
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import open_tables
-from cardhouse.sources.scratch import materialize
 from cardhouse.tables import DIM_TERMINALS, FACT_TRANSACTIONS, TOTAL
 
 

@@ -14,8 +14,8 @@ from cardhouse.operators.spans import CELL, SESSION_START, as_spans, cell_of, se
 from cardhouse.operators.timeline import MICROS, Timeline
 from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
+from cardhouse.runtime.scratch import materialize, rereadable
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.scratch import materialize, rereadable
 
 
 def stored_sightings(tables: TableSource, *columns: str) -> DataFrame:

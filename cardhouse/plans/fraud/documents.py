@@ -13,13 +13,13 @@ from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.feed_text import parse_time
 from cardhouse.functions.times import midnight, moment
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
-from cardhouse.operators.sizes import is_small
 from cardhouse.plans.defaults import BATCH_DATE
 from cardhouse.plans.fraud.holders import card_documents, card_holders, join_cards
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import delivered_blacklist, delivered_transactions
-from cardhouse.sources.scratch import materialize
 
 
 def document_fault(rules: Rules = STANDARD_RULES) -> Column:

@@ -16,8 +16,8 @@ from cardhouse.plans.defaults import REPORT_DATE
 from cardhouse.plans.fraud.holders import CONTACT, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, Warehouse
 from cardhouse.tables import FACT_TRANSACTIONS, REP_FRAUD
 

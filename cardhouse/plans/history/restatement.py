@@ -33,9 +33,9 @@ from cardhouse.plans.loading.dimensions import (
     first_versions,
 )
 from cardhouse.plans.quality.reconciliation import reconcile
-from cardhouse.session import run_together
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.session import run_together
 from cardhouse.sources.dataset import Dataset, TableSource
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, Warehouse, partitions_in
 
 RESTATEMENTS = T.Table(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cardhouse.functions.times import calendar_day
 from cardhouse.operators.joins import union_all
 from cardhouse.operators.screening import refused
-from cardhouse.session import run_together
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.session import run_together
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import FACT_BLACKLIST, REJ_BLACKLIST, STG_BLACKLIST
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cardhouse.operators.scd import overwrite_changed, revise_versions, version_changes
 from cardhouse.operators.screening import accepted, known_keys, refuse, refuse_unknown, refused, screen_keys
 from cardhouse.plans.loading.dimensions import TERMINALS, Dimension
-from cardhouse.session import run_together
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.session import run_together
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import CLOSED, CURRENT, TIME, Table
 

@@ -22,7 +22,7 @@ from cardhouse.plans.loading.dimension_loads import screen_dimensions
 from cardhouse.plans.loading.dimensions import EXTRACTED, Dimension, stage_extract
 from cardhouse.plans.loading.intake import STAGING_OF, report_undated, stage_files
 from cardhouse.plans.loading.transactions import load_transactions
-from cardhouse.session import run_together
+from cardhouse.runtime.session import run_together
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.drop_folder import DropFolder, DroppedFile, batch_dates
 from cardhouse.sources.warehouse import Draft, Snapshot, Warehouse

@@ -11,7 +11,7 @@ from cardhouse import tables as T
 from cardhouse.plans.loading import dimensions
 from cardhouse.plans.loading.blacklist import load_blacklist
 from cardhouse.plans.loading.dimension_loads import screen_dimensions
-from cardhouse.session import run_together
+from cardhouse.runtime.session import run_together
 from cardhouse.sources.dataset import Dataset, TableSource
 from cardhouse.sources.drop_folder import ARCHIVED
 from cardhouse.sources.feed_tables import delivered_blacklist

@@ -9,9 +9,9 @@ from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.feed_text import is_bad_amount, is_bad_time, parse_amount, parse_time
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.screening import accepted, refuse, refuse_unknown, refused, screen_keys
-from cardhouse.operators.sizes import is_small
-from cardhouse.session import run_together
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.session import run_together
+from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import DAMAGED_LINE, FACT_TRANSACTIONS, REJ_TRANSACTIONS, STG_TRANSACTIONS, TRANSACTIONS_FILE
 

@@ -11,8 +11,8 @@ from cardhouse.functions.operations import is_reject
 from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.fraud.holders import with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, log_amount
+from cardhouse.runtime.scratch import materialize, rereadable
 from cardhouse.sources.dataset import open_tables
-from cardhouse.sources.scratch import materialize, rereadable
 from cardhouse.tables import FACT_TRANSACTIONS
 
 # Everybody's habits weigh as much as this many of a card's own transactions.

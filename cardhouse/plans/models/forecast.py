@@ -15,8 +15,8 @@ from cardhouse.functions.times import DAY, days_between, midnight, moment
 from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.defaults import FORECAST_START
 from cardhouse.plans.fraud.holders import terminal_cities
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import open_tables
-from cardhouse.sources.scratch import materialize
 from cardhouse.tables import FACT_TRANSACTIONS
 
 # A city's own weekday counts half once it rests on this many transactions.

@@ -19,8 +19,8 @@ from cardhouse.operators.sliding import Trailing, trailing_measures
 from cardhouse.plans.defaults import SCORING_START
 from cardhouse.plans.fraud.holders import timeline_by, with_city
 from cardhouse.plans.models.features import FIXED_POINT, fixed_point, indicator, is_night, is_withdrawal, log_amount
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Warehouse
 
 FRAUD_MODEL = T.Table("fraud_score_weights", {"feature": T.TEXT, "weight": "double"})

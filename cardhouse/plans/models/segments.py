@@ -11,8 +11,8 @@ from cardhouse.functions.operations import is_reject
 from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.fraud.holders import card_clients
 from cardhouse.plans.models.features import indicator, is_night, is_withdrawal, log_amount
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Warehouse
 from cardhouse.tables import FACT_TRANSACTIONS, TEXT, Table
 

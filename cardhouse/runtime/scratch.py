@@ -8,8 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardhouse.operators.sizes import joins_large_tables
-from cardhouse.sources.files import Files
+from cardhouse.runtime.files import Files
+from cardhouse.runtime.sizes import joins_large_tables
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 

@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardhouse.sources.files import Files
+from cardhouse.runtime.files import Files
 from cardhouse.sources.warehouse import Warehouse
 from cardhouse.tables import SRC_ACCOUNTS, SRC_CARDS, SRC_CLIENTS, Table
 

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import SparkSession
 
 from cardhouse.functions.feed_text import FILE_DATE_PATTERN
-from cardhouse.sources.files import Files
+from cardhouse.runtime.files import Files
 from cardhouse.tables import BLACKLIST_FILE, TERMINALS_FILE, TRANSACTIONS_FILE, Table
 
 SHEET, TEXT_FILE, ARCHIVED = ".xlsx", ".txt", ".backup"

@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardhouse.operators.sizes import is_small
-from cardhouse.sources.files import Files
-from cardhouse.sources.scratch import new_folder, tidied_up
+from cardhouse.runtime.files import Files
+from cardhouse.runtime.scratch import new_folder, tidied_up
+from cardhouse.runtime.sizes import is_small
 from cardhouse.tables import Table
 
 _PARTITION = "part"

@@ -11,7 +11,7 @@ from cardhouse.functions.operations import amount_if, is_reject, is_success, mon
 from cardhouse.functions.times import DAY, HOUR, MINUTE
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.spans import as_spans, merge_spans
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.warehouse import Draft, partitions_in
 from cardhouse.streaming.revision import LocalRevision, Touched
 from cardhouse.streaming.runner import Sink

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
 from cardhouse.plans.fraud.holders import card_holders, join_cards
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import TableSource
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, partitions_in
 from cardhouse.streaming.runner import Sink
 from cardhouse.tables import DATE, TEXT, TIME, Table, day_of

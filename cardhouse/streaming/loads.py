@@ -9,8 +9,8 @@ from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.loading.dimension_loads import DimensionLoad
 from cardhouse.plans.loading.dimensions import TERMINALS, changed_at
 from cardhouse.plans.loading.transactions import load_transactions
+from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.feed_tables import dated
-from cardhouse.sources.scratch import materialize
 from cardhouse.sources.warehouse import Draft, Warehouse
 from cardhouse.streaming.runner import Sink
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import days_around
-from cardhouse.operators.sizes import hinted, join_strategy
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import hinted, join_strategy
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import Table
 

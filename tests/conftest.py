@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cardhouse.session import build_session
+from cardhouse.runtime.session import build_session
 from cardhouse.sources.warehouse import Warehouse
 from tests.support.awkward_bank import AwkwardBank
 from tests.support.rows import write_tables

@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardhouse.functions.times import DAY
-from cardhouse.operators import sizes
 from cardhouse.operators.as_of import join_as_of
 from cardhouse.operators.joins import join_dimension, join_summary
-from cardhouse.operators.sizes import is_small, join_strategy, stored_bytes
-from cardhouse.sources.scratch import materialize
+from cardhouse.runtime import sizes
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import is_small, join_strategy, stored_bytes
 from cardhouse.tables import DATE, TEXT, TIME, Table
 from tests.support.plans import executed_plan
 from tests.support.rows import frame, rows_of, values_of

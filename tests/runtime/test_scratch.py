@@ -5,8 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from cardhouse.session import run_together
-from cardhouse.sources.scratch import materialize, shared_folder, tidied_up
+from cardhouse.runtime.scratch import materialize, shared_folder, tidied_up
+from cardhouse.runtime.session import run_together
 
 
 def folder_of(rows):

@@ -1,11 +1,13 @@
 """Every job that has a DuckDB statement of its result returns the same columns and rows as that."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cardhouse.jobs import all_jobs
 from cardhouse.operators.timeline import ROWS_PER_SLICE
+from cardhouse.runtime.scratch import materialize
 from tests.support.rows import assert_matches_sql, write_tables
 from tests.support.settings import AS_IF_LARGE, changed_settings
 
@@ -28,34 +30,59 @@ SLICED_BY_TIME = (
 )
 
 
+def run_ahead(request, folder, settings):
+    """Run the jobs of the selected tests that use a fixture, several at a time, as one leaves most cores idle.
+
+    Returns the folder and each job's future, so that a failure is raised in that job's own test.
+    """
+    spark = request.getfixturevalue("spark")
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with changed_settings(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+        return folder, {name: pool.submit(lambda job: materialize(job(spark, folder)), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, data_dir):
+    return run_ahead(request, str(data_dir / "sf0.01"), {})
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, awkward):
+    return run_ahead(request, awkward, AS_IF_LARGE)
+
+
+@pytest.fixture(scope="module")
+def overlapping_runs(request, data_dir):
+    return run_ahead(request, str(data_dir / "sf0.001"), AS_IF_LARGE | {ROWS_PER_SLICE: "25"})
+
+
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def empty_runs(request, tmp_path_factory):
+    return run_ahead(request, write_tables(tmp_path_factory.mktemp("empty"), {}), {})
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+def test_on_sample_tables(sample_runs, name):
+    folder, runs = sample_runs
+    assert_matches_sql(runs[name].result(), folder, STATEMENTS[name])
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_as_if_large(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+def test_on_awkward_tables_as_if_large(awkward_runs, name):
+    folder, runs = awkward_runs
+    assert_matches_sql(runs[name].result(), folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", SLICED_BY_TIME)
-def test_with_slices_long_enough_to_overlap(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    with changed_settings(spark, AS_IF_LARGE | {ROWS_PER_SLICE: "25"}):
-        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+def test_with_slices_long_enough_to_overlap(overlapping_runs, name):
+    folder, runs = overlapping_runs
+    assert_matches_sql(runs[name].result(), folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
+def test_on_empty_tables(empty_runs, name):
+    folder, runs = empty_runs
     if name in STATEMENTS:
-        assert_matches_sql(result, empty, STATEMENTS[name])
+        assert_matches_sql(runs[name].result(), folder, STATEMENTS[name])
     else:
-        assert result.isEmpty()
+        assert runs[name].result().isEmpty()

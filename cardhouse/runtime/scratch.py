@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,11 +32,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared Parquet, which cuts their lineage and tells Spark their true size."""
-    spark = rows.sparkSession
+    return _store(rows, _reserve(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and then delete whatever it materialized on the way."""
+    folder = _reserve(spark)
+    with tidied_up(spark):
+        return _store(compute(), folder)
+
+
+class Iterations:
+    """The state of a loop, of which only the latest version is kept."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, and then delete the one before."""
+        previous, self._folder = self._folder, _reserve(rows.sparkSession)
+        stored = _store(rows, self._folder)
+        if previous:
+            Files(rows.sparkSession).delete(previous)
+        return stored
+
+
+def _reserve(spark: SparkSession) -> str:
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
     _materialized.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def rereadable(rows: DataFrame) -> DataFrame:

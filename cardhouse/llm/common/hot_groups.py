@@ -10,15 +10,17 @@ ROWS_PER_SALT = 128
 HOT_GROUPS_PER_PARTITION = 4
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: Column, size: str | None = None) -> DataFrame:
-    """Inner join to a stored table with one row per `key`, salting the largest groups by `spread`.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, spread: Column, size: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table, salting by `spread` the keys that have the most rows.
 
-    `size` names a column of `groups` that counts each one's rows; without it they are counted here.
+    If `groups` has one row per key, `size` may name its count of the rows; otherwise they are counted here.
     Only the list of hot keys is broadcast unchecked. It has at most four per shuffle partition, so a
     group that is not on it fills less than a quarter of one.
     """
     if is_small(groups):
-        return rows.join(F.broadcast(groups), key)
+        return rows.join(F.broadcast(groups), key, how)
     partitions = shuffle_partitions(rows)
     sizes = groups.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
     largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
@@ -27,4 +29,4 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: Column, si
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts)).drop("_salts")
     copies = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(hinted(copies.drop("_salts"), join_strategy(groups)), [key, "_salt"]).drop("_salt")
+    return salted.join(hinted(copies.drop("_salts"), join_strategy(groups)), [key, "_salt"], how).drop("_salt")

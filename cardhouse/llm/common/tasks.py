@@ -46,17 +46,21 @@ def pieces(texts: pa.Array | pa.ChunkedArray, size: int = PIECE_BYTES) -> Iterat
     return map(slice, cuts, cuts[1:])
 
 
+def arrow_type(schema: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(schema))
+
+
 def text_function(spark: SparkSession, result_type: str, compute: Callable[..., Iterable]) -> Callable[..., Column]:
     """A column function of a text and any further columns.
 
     `compute` gets a list of values for each of them, a piece at a time, and returns one result per row.
     """
     ship_library(spark)
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    layout = arrow_type(result_type)
 
     def run(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[piece].to_pylist() for column in columns)) for piece in pieces(columns[0]))
-        return pa.concat_arrays([pa.array(list(values), arrow_type) for values in results])
+        return pa.concat_arrays([pa.array(list(values), layout) for values in results])
 
     return F.arrow_udf(run, result_type)
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import BLANKS, struct_of, text_or_empty, unused_name, with_fields
+from cardhouse.llm.common.documents import BLANKS, text_or_empty, unused_name, with_fields
 from cardhouse.llm.common.hot_groups import join_groups
 from cardhouse.runtime.scratch import materialize
 
@@ -63,20 +63,24 @@ def with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     id, text and source draw the same hash and so are taken alike. Empty tables, long texts and other
     columns are treated as the package describes.
     """
-    packed = docs.select(F.struct("*").alias("document"), _source_key(), recipe.draw().alias("draw"))
-    planned = join_groups(packed, plan_mix(docs, recipe), "key", spread=F.col("draw"), size="documents")
-    copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    has_words = F.col("document.text").rlike(f"[^{BLANKS}]")
-    share = {"source_size": F.col("source_size"), "target": F.col("target")}
     name = unused_name(docs)
-    decided = struct_of({**share, "copies": F.when(has_words, copies).otherwise(0)}).alias(name)
-    return with_fields(planned.select("document.*", decided), F.col(name)).drop(name)
+    return with_fields(_with_share(docs, name, recipe), F.col(name)).drop(name)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row of `with_copies` once for every `epoch`, counted from 1, that takes it."""
-    taken = with_copies(docs, recipe).where("copies > 0")
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    """The mix itself: each document once for every `epoch`, counted from 1, in which `with_copies` takes it."""
+    name = unused_name(docs)
+    copies = F.col(name)["copies"]
+    taken = _with_share(docs, name, recipe).where(copies > 0)
+    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), copies))).drop(name)
+
+
+def _with_share(docs: DataFrame, name: str, recipe: Recipe) -> DataFrame:
+    packed = docs.select(F.struct("*").alias("document"), _source_key(), recipe.draw().alias("draw"))
+    planned = join_groups(packed, plan_mix(docs, recipe), "key", spread=F.col("draw"), size="documents")
+    drawn = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
+    copies = F.when(F.col("document.text").rlike(f"[^{BLANKS}]"), drawn).otherwise(0)
+    return planned.select("document.*", F.struct("source_size", "target", copies.alias("copies")).alias(name))
 
 
 def _source_key() -> Column:

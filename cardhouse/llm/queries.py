@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse.llm.common.documents import read_table
+from cardhouse.llm.decontamination import find_leaks
 from cardhouse.llm.exact_dedup import exact_duplicates
+from cardhouse.llm.html_extraction import extract_main_text
+from cardhouse.llm.jaccard_join import Similarity, near_duplicate_groups
 from cardhouse.llm.language_id import identify_languages, train_language_model
 from cardhouse.llm.line_dedup import dedup_lines
 from cardhouse.llm.mixing import Recipe, with_copies, word_count
+from cardhouse.llm.pii import BASE_KINDS, Tagger, find_personal_data, planted_examples
+from cardhouse.llm.substring_dedup import remove_repeats
+from cardhouse.llm.toxicity import score_toxicity, train_toxicity_model
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
@@ -18,6 +24,54 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, and how many lines it shared with its neighbours."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_shared")
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and the digest of the bytes that stay."""
+    return remove_repeats(read_table(spark, folder, "documents"), min_bytes=400).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, how many, and how closely it follows the nearest."""
+    searched = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return searched.selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "coalesce(array_max(leaks.similarity), 0) AS similarity",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = read_table(spark, folder, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return find_personal_data(docs, Tagger.train(planted_examples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, linked at a Jaccard index of 0.85 on four-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(width=4, percent=85))
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, from a model that has not seen the quarter of them that is held out."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -36,6 +90,14 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, from a grammar that has not seen the labels of the fifth that is held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cardhouse.llm.common.buckets import published, read_buckets, write_buckets
 from cardhouse.llm.common.documents import BLANKS, apply_decisions, keyed_texts, struct_of, text_or_empty
 from cardhouse.llm.common.hot_groups import join_groups
-from cardhouse.operators.joins import union_all
 from cardhouse.runtime.files import Files
 from cardhouse.runtime.scratch import materialize, new_folder
 from cardhouse.runtime.sizes import shuffle_partitions
@@ -52,8 +51,8 @@ class LineIndex:
     A new batch is merge-anti-joined with the runs, which drops the lines that they have already
     settled, and what is left becomes a run of level 0. Whenever a level has `fanout` runs they are
     compacted into one of the next level, so a batch meets a logarithmic number of runs. Runs are
-    bucketed by hash and never shuffled. A run counts only once it is completely written; superseded
-    ones stay on disk. All rows of one `doc_id` must come in the same batch.
+    bucketed by hash, so a batch never shuffles them. A run counts only once it is completely written;
+    superseded ones stay on disk. All rows of one `doc_id` must come in the same batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: LineRule = LineRule(), fanout: int = 4):
@@ -102,7 +101,9 @@ class LineIndex:
             self._write(Run(level, full[0].first, full[-1].last, full[0].buckets), self._merged(full))
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = union_all(map(self._read, runs)).groupBy("line_hash")
+        # Not a union of bucketed scans: Spark 4.1 takes that for co-partitioned, but runs it as a concatenation.
+        folders = (f"{self.folder}/{run.name}" for run in runs)
+        entries = self.spark.read.schema(RUN_SCHEMA).parquet(*folders).groupBy("line_hash")
         return entries.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
     def _read(self, run: Run) -> DataFrame:

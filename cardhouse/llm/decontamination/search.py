@@ -68,8 +68,7 @@ class ItemSearch:
         """For each text its leaks by position: per item the most similar, then the longest, then the first."""
         words, best = _words(texts), [{} for _ in texts]
         for text, start, passage in sorted(set(self._candidates(words))):
-            leak = self._measure(words, text, start, passage)
-            if leak.similarity >= self._rule.min_similarity:
+            if leak := self._verify(words, text, start, passage):
                 rivals = best[text].get(leak.item_id, leak), leak
                 best[text][leak.item_id] = max(rivals, key=lambda rival: (rival.similarity, rival.end - rival.start))
         return [sorted(found.values(), key=lambda leak: leak.start) for found in best]
@@ -94,16 +93,20 @@ class ItemSearch:
                     if base + probe + width <= words.bounds[text + 1]:
                         yield text, base + probe - starts[entry] + self._words.bounds[passage], passage
 
-    def _measure(self, words: Words, text: int, start: int, passage: int) -> Leak:
+    def _verify(self, words: Words, text: int, start: int, passage: int) -> Leak | None:
+        """The leak at a candidate, from its first shingle of the passage to its last, if it is similar enough."""
         first, last = self._words.bounds[passage : passage + 2]
         # Words that were added or left out shift the rest, so the window gets some room on both sides.
-        end, room = start + last - first, (last - first) // 10 + 1
-        low, start, end, high = np.clip([start - room, start, end, end + room], *words.bounds[text : text + 2])
-        width = min(self._rule.shingle_words, last - first)
-        shingles, places = np.unique(hash_shingles(self._words.hashes[first:last], width), return_index=True)
+        room, width = (last - first) // 10 + 1, min(self._rule.shingle_words, last - first)
+        low, high = np.clip([start - room, start + last - first + room], *words.bounds[text : text + 2])
+        present = hash_shingles(words.hashes[low:high], width)
+        wanted, places = np.unique(hash_shingles(self._words.hashes[first:last], width), return_index=True)
         weights = np.convolve(self._words.lengths[first:last], np.ones(width), "valid")[places]
-        similarity = weights[np.isin(shingles, hash_shingles(words.hashes[low:high], width))].sum() / weights.sum()
-        span = np.array([words.starts[start], words.starts[end - 1] + words.lengths[end - 1]]) - words.offsets[text]
+        similarity = weights[np.isin(wanted, present)].sum() / weights.sum()
+        if not similarity or similarity < self._rule.min_similarity:
+            return None
+        opening, closing = low + np.flatnonzero(np.isin(present, wanted))[[0, -1]] + (0, width - 1)
+        span = np.array([words.starts[opening], words.starts[closing] + words.lengths[closing]]) - words.offsets[text]
         return Leak(self._item_ids[passage], *span.tolist(), float(similarity))
 
 

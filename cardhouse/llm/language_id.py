@@ -141,7 +141,7 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
     sized = sized.withColumn("length", F.explode(F.lit(list(GRAM_LENGTHS)))).where("size(letters) >= length")
     placed = sized.withColumn("start", F.explode(F.expr("sequence(1, size(letters) - length + 1)")))
     gram = F.array_join(F.slice("letters", "start", "length"), "").alias("feature")
-    grams = placed.groupBy("lang", "length", gram).agg(F.sum("count").alias("count"))
+    grams = placed.groupBy("lang", "length", gram).agg(F.sum("count").alias("count")).where("feature != ' '")
     return words.withColumn("length", F.lit(WHOLE_WORD)).unionByName(grams)
 
 

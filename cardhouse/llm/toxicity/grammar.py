@@ -13,7 +13,16 @@ SYMBOLS = ("word", "insult", "violence", "intent", "target", "negation", "report
 WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, ABUSE = SYMBOLS
 
 # What each tag adds to a clause's log odds of being toxic, until labels say otherwise.
-PRIOR_WEIGHTS = {"insult": 0.0, "threat": -0.5, "violence": -4.0, "targeted": 3.0, "negated": -5.0, "reported": -4.0}
+PRIOR_WEIGHTS = {
+    "insult": 0.0,
+    "piled on": 1.0,
+    "threat": -0.5,
+    "violence": -4.0,
+    "targeted": 3.0,
+    "negated": -5.0,
+    "reported": -4.0,
+}
+MAX_INSULTS = 4
 
 # How many words apart an intent, a target before or after, and a negation may stand from the abuse.
 INTENT_REACH, TARGET_REACH, OBJECT_REACH, NEGATION_REACH = 3, 5, 2, 3
@@ -32,7 +41,7 @@ WORD_CLASSES = {word: symbol for symbol, words in FUNCTION_WORDS.items() for wor
 @cache
 def clause_grammar() -> Transducer:
     stages = (
-        Transducer.explore(SYMBOLS, False, _insult),
+        Transducer.explore(SYMBOLS, 0, _insult),
         Transducer.explore(SYMBOLS, 0, _threat, lambda state: state == "matched"),
         Transducer.explore(SYMBOLS, ("before", 0), _target),
         Transducer.explore(SYMBOLS, 0, _negation),
@@ -41,10 +50,14 @@ def clause_grammar() -> Transducer:
     return reduce(Transducer.compose, stages)
 
 
-def _insult(is_matched: bool, symbol: str) -> Iterator[Arc]:
-    yield Arc(is_matched, symbol)
-    if symbol == INSULT and not is_matched:
-        yield Arc(True, ABUSE, ("insult",))
+def _insult(insults: int, symbol: str) -> Iterator[Arc]:
+    """The state counts the insults from the matched one on; each of the next few makes the clause worse."""
+    if symbol == INSULT and 0 < insults < MAX_INSULTS:
+        yield Arc(insults + 1, symbol, ("piled on",))
+    else:
+        yield Arc(insults, symbol)
+    if symbol == INSULT and not insults:
+        yield Arc(1, ABUSE, ("insult",))
 
 
 def _threat(state: int | str, symbol: str) -> Iterator[Arc]:

@@ -1,33 +1,29 @@
-"""From matched clauses to a document's score, and fitting the grammar's weights to labels."""
+"""From the clauses that the grammar matches to a document's score."""
 
 import bisect
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import regex
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import bounded_sample, text_or_empty, with_fields
-from cardhouse.llm.common.fitting import ascend
+from cardhouse.llm.common.documents import text_or_empty, with_fields
 from cardhouse.llm.common.tasks import text_function
 from cardhouse.llm.toxicity import grammar
-from cardhouse.llm.toxicity.lexicon import STEM_LENGTHS, WORD, Lexicon, learn_lexicon, seed_lexicon
-from cardhouse.runtime.scratch import materialize, tidied_up
+from cardhouse.llm.toxicity.lexicon import STEM_LENGTHS, WORD, Lexicon, seed_lexicon
 
 CLAUSE_END = re.compile(r"[.!?;\n]")
 TOKEN = regex.compile(rf'{WORD}|["“”„«»]')
 # Beside the grammar's tags: the factor on a term's weight, and the log odds of a text without a clause.
 PRIOR_WEIGHTS = {**grammar.PRIOR_WEIGHTS, "lexicon": 1.0, "background": -4.0}
-PRIOR_VARIANCE = 4.0
-SCORED = "score double, clauses array<struct<start: long, end: long, term: string, tags: array<string>, log_odds: double>>"
+USUAL_CHARS = 1000
+CLAUSE = "struct<start: long, end: long, term: string, tags: array<string>, log_odds: double>"
 
 
 class Clause(NamedTuple):
@@ -40,15 +36,20 @@ class Clause(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is toxic if any of its clauses is, each with the log odds of its best path through the grammar."""
+    """A text is toxic if any of its clauses is, each with the log odds of its best path through the grammar.
+
+    The `calibration` weighs the `document_signals`. By default it takes the clauses' odds as they are.
+    """
 
     lexicon: Lexicon = field(default_factory=seed_lexicon)
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
+    calibration: Sequence[float] = (0.0, 1.0, 0.0, 0.0)
 
     def score(self, text: str) -> tuple[float, list[Clause]]:
         clauses = list(self.clauses(text))
-        log_odds = [self.weights["background"], *(clause.log_odds for clause in clauses)]
-        return float(-np.expm1(-np.logaddexp(0, log_odds).sum())), clauses
+        hazard = np.logaddexp(0, [self.weights["background"], *(clause.log_odds for clause in clauses)]).sum()
+        signals = document_signals(hazard, sum(abusive_words(clause.tags) for clause in clauses), len(text))
+        return float(logistic(signals @ self.calibration)), clauses
 
     def clauses(self, text: str) -> Iterator[Clause]:
         """The clauses that the grammar accepts. Only one with a term of the lexicon can be, so only those are parsed."""
@@ -82,21 +83,6 @@ class ToxicityModel:
         return symbol, weight * self.weights["lexicon"]
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
-    """Learn the lexicon and the weights from at most `sample_size` documents that have `labels` (`doc_id`, `toxic`).
-
-    Labels with a null id or value are ignored, an id with both labels counts as toxic, and a repeated
-    text counts once. Without any label the model is the grammar with its prior weights.
-    """
-    with tidied_up(docs.sparkSession):
-        verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-        chosen = F.broadcast(bounded_sample(verdicts, sample_size, "doc_id"))
-        labelled = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
-        sample = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        untuned = ToxicityModel(learn_lexicon(sample))
-        return ToxicityModel(untuned.lexicon, _fitted_weights(untuned, sample))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Documents with a `score` from 0 to 1, which depends only on the whole text, and the `clauses` behind it.
 
@@ -104,37 +90,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     a clause the same one always wins. Repeated rows, empty tables and other columns are treated as the
     package describes.
     """
-    return with_fields(docs, text_function(docs.sparkSession, SCORED, partial(map, model.score))(text_or_empty()))
+    score = text_function(docs.sparkSession, f"score double, clauses array<{CLAUSE}>", partial(map, model.score))
+    return with_fields(docs, score(text_or_empty()))
+
+
+def document_signals(hazard: ArrayLike, abuses: ArrayLike, chars: ArrayLike) -> np.ndarray:
+    """A constant, the log odds that some clause is toxic, whether abuse recurs, and how long the text around it is."""
+    log_odds = hazard + np.log(-np.expm1(-hazard))
+    dilution = (abuses > 0) * np.log((chars + 1) / USUAL_CHARS)
+    return np.array([np.ones_like(log_odds), log_odds, abuses > 1, dilution]).T
+
+
+def abusive_words(tags: Sequence[str]) -> int:
+    return 1 + tags.count("piled on")
+
+
+def logistic(log_odds: ArrayLike) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _stands_alone(text: str, end: int, term: str) -> bool:
     start = end - len(term.rstrip("*"))
     return not text[max(start - 1, 0) : start].isalnum() and (term.endswith("*") or not text[end : end + 1].isalnum())
-
-
-def _fitted_weights(model: ToxicityModel, sample: DataFrame) -> dict[str, float]:
-    """The most probable weights under the noisy-or likelihood, with a Gaussian prior around the model's own."""
-
-    def patterns(text: str) -> list[tuple]:
-        return [(*pattern, count) for pattern, count in Counter((c.term, c.tags) for c in model.clauses(text)).items()]
-
-    parse = text_function(sample.sparkSession, "array<struct<term: string, tags: array<string>, count: long>>", partial(map, patterns))
-    examples = sorted(sample.select("toxic", parse("text")).collect())
-    found = pd.DataFrame(
-        [(number, *pattern) for number, (_, matched) in enumerate(examples) for pattern in matched],
-        columns=["example", "term", "tags", "count"],
-    )
-    rows = [{**dict.fromkeys(tags, 1.0), "lexicon": model.lexicon[term][1]} for term, tags in zip(found["term"], found["tags"])]
-    names, prior = list(model.weights), np.array(list(model.weights.values()))
-    features = pd.DataFrame([*rows, *[{"background": 1.0}] * len(examples)], columns=names, dtype=float).fillna(0).to_numpy()
-    owners = np.append(found["example"].to_numpy(int), np.arange(len(examples)))
-    counts = np.append(found["count"].to_numpy(float), np.ones(len(examples)))
-    is_toxic = np.array([toxic for toxic, _ in examples], bool)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        hazards = np.logaddexp(0, features @ weights)
-        total = np.bincount(owners, counts * hazards, len(examples)).clip(1e-9, 50)
-        pull = np.where(is_toxic, 1 / np.expm1(total), -1)[owners]
-        return features.T @ (pull * counts * -np.expm1(-hazards)) - (weights - prior) / PRIOR_VARIANCE
-
-    return dict(zip(names, ascend(gradient, prior, steps=300, rate=0.1).tolist()))

@@ -1,9 +1,11 @@
 """Small corpora for the tests. All their prose, names and credentials are made up."""
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = {
@@ -11,6 +13,11 @@ SYLLABLES = {
     "bb": "sch ung ber ein lich keit ach tz pf ö".split(),
     "cc": "да ли мо ре ст ов ни ка пу жи".split(),
 }
+# Names that the operators use for their results or on the way to them.
+CLASHING = (
+    "_result _salt bucket chunk copies count digest document draw dropped held_out kept key leaks line n_lines others "
+    "position row score size spans target text_hash toxic with.dot"
+).split()
 
 
 def prose(seed: object, words: int, language: str = "aa") -> str:
@@ -33,3 +40,20 @@ def table(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame
 
 def documents(spark: SparkSession, rows: Iterable[tuple], **further: str) -> DataFrame:
     return table(spark, rows, doc_id="int64", text="string", **further)
+
+
+def write_corpus(folder: Path, rows: Sequence[tuple], items: Sequence[str | None] = ()) -> str:
+    """All tables for rows of (doc_id, text, lang, source), with `CLASHING` columns beside their own."""
+    ids, texts, languages, sources = (pa.array([row[n] for row in rows], "string" if n else "int64") for n in range(4))
+    lengths = pa.array([None if row[1] is None else len(row[1]) for row in rows], "int64")
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": languages, "source": sources, "n_chars": lengths},
+        "pages": {"page_id": ids, "url": sources, "html": texts},
+        "labels": {"doc_id": ids, "toxic": pa.array([row[0] and row[0] % 2 for row in rows], "int32")},
+        "benchmark": {"item_id": pa.array(range(len(items)), "int64"), "text": pa.array(items, "string")},
+    }
+    for name, columns in tables.items():
+        clash = pa.array(["clash"] * len(pa.table(columns)), "string")
+        extra = {column: clash for column in CLASHING if column not in columns}
+        pq.write_table(pa.table(columns | extra), folder / f"{name}.parquet")
+    return str(folder)

@@ -13,11 +13,18 @@ from pyspark.sql import SparkSession
 from cardhouse import tables as T
 from cardhouse.jobs import all_jobs, purpose
 from cardhouse.plans.history.restatement import restate
-from cardhouse.plans.loading.nightly import BatchRefused, published_dates, require_clean, run_nightly, table_counts
+from cardhouse.plans.loading.compaction import compact_tables
+from cardhouse.plans.loading.load_log import published_dates
+from cardhouse.plans.loading.nightly import BatchRefused, run_nightly, table_counts
+from cardhouse.plans.loading.rollback import roll_back
 from cardhouse.plans.loading.startup import adopt
+from cardhouse.plans.loading.stored_ids import refresh_loaded_ids
+from cardhouse.plans.loading.strict import RequireClean
+from cardhouse.plans.quality.preflight import preflight
 from cardhouse.runtime.scratch import tidied_up
 from cardhouse.runtime.session import build_session
 from cardhouse.sources.dataset import Database, Dataset, TableSource
+from cardhouse.sources.drop_folder import DropFolder
 from cardhouse.sources.warehouse import Warehouse
 from cardhouse.streaming.jobs import STREAMS, Inbox
 from cardhouse.streaming.runner import Sink
@@ -45,13 +52,29 @@ def _adopt(args: Namespace) -> None:
 def _nightly(args: Namespace) -> int:
     """Load every waiting date and add its fraud cases to the report."""
     spark = build_session()
-    options = {"archive_folder": args.archive, "audit": require_clean if args.strict else None}
+    audit = RequireClean(Warehouse.at_or_scratch(spark, args.reports)) if args.strict else None
+    options = {"archive_folder": args.archive, "audit": audit, "accept_late": not args.strict}
     try:
         outcome = run_nightly(spark, args.drop_folder, args.warehouse, _source(spark, args), **options)
     except BatchRefused as refusal:
-        log.error("refused %s", refusal)
+        log.error("refused %s; the rows are in %s", refusal, audit.reports.root)
         return 1
-    return int(bool(outcome.late or outcome.undated))
+    return int(bool(outcome.left_behind))
+
+
+def _preflight(args: Namespace) -> int:
+    """Foretell what the waiting dates would refuse and change, and land their input for the other checks."""
+    spark = build_session()
+    forecast = preflight(spark, args.drop_folder, args.warehouse, _source(spark, args), args.output)
+    forecast.orderBy("batch_date", "load_name").show(forecast.count(), truncate=False)
+    return int(not forecast.where("NOT clean").isEmpty())
+
+
+def _rollback(args: Namespace) -> None:
+    """Take back a published date and all later ones, and return their files to the drop folder."""
+    spark = build_session()
+    undone = roll_back(Warehouse(spark, args.warehouse), DropFolder(spark, args.drop_folder, args.archive), args.date)
+    undone.groupBy("table_name").sum("rows_removed", "rows_restored").show(truncate=False)
 
 
 def _restate(args: Namespace) -> None:
@@ -65,10 +88,8 @@ def _restate(args: Namespace) -> None:
 def _compact(args: Namespace) -> None:
     """Move adopted tables in and merge appended folders, then list the folders that only older versions need."""
     warehouse = Warehouse(build_session(), args.warehouse)
-    with warehouse.draft() as draft:
-        for table in T.WAREHOUSE:
-            draft.move_in(table)
-            draft.compact(table)
+    compact_tables(warehouse, *T.WAREHOUSE)
+    refresh_loaded_ids(warehouse)
     print(*warehouse.retired_folders(args.keep), sep="\n")
 
 
@@ -105,8 +126,8 @@ def _run(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
     spark = build_session()
-    sink = Sink(Warehouse(spark, args.output), args.every)
-    STREAMS[args.job](Inbox(spark, args.inbox), Warehouse(spark, args.warehouse), sink).awaitTermination()
+    inbox, sink = Inbox(spark, args.inbox), Sink(Warehouse(spark, args.output), args.every)
+    inbox.attend(STREAMS[args.job](inbox, Warehouse(spark, args.warehouse), sink))
 
 
 def _source(spark: SparkSession, args: Namespace) -> TableSource:
@@ -126,9 +147,13 @@ def _parser() -> ArgumentParser:
 
     add(_adopt, "tables", "warehouse")
     nightly = add(_nightly, "drop_folder", "warehouse")
-    nightly.add_argument("--archive", help="where loaded files go; by default 'archive' next to the drop folder")
-    nightly.add_argument("--strict", action="store_true", help="refuse a whole date if any of its rows is refused")
-    for sub in (nightly, add(_restate, "warehouse")):
+    nightly.add_argument("--strict", action="store_true", help="refuse a whole date if any of its rows is faulty")
+    nightly.add_argument("--reports", help="where --strict leaves the faulty rows; by default in the shared folder")
+    rollback = add(_rollback, "drop_folder", "warehouse")
+    rollback.add_argument("date", type=date.fromisoformat, help="the first date to take back, as yyyy-mm-dd")
+    for sub in (nightly, rollback):
+        sub.add_argument("--archive", help="where loaded files go; by default 'archive' next to the drop folder")
+    for sub in (nightly, add(_preflight, "drop_folder", "warehouse", "output"), add(_restate, "warehouse")):
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--source", help="folder with the operational tables as Parquet")
         source.add_argument("--database", type=Path, help="JSON file with the JDBC options of the operational system")

@@ -1,6 +1,6 @@
 """Exact comparisons in which null equals null and differs from every value."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,15 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
     for label, condition in others:
         chosen = chosen.when(condition, label)
     return chosen
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree, so that hundreds of them do not exhaust the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
+def is_any_of(column: str, values: Sequence[object]) -> Column:
+    """Like `isin`, which would hand Parquet only the least and the greatest of more than ten values."""
+    return any_of([F.col(column).isin(values[first : first + 10]) for first in range(0, len(values), 10)])

@@ -17,19 +17,39 @@ BITS_PER_KEY = 13
 
 def build_filter(rows: DataFrame, key: str, capacity: int) -> DataFrame:
     """The filter of the rows' keys, sized for `capacity` of them. Empty blocks are left out."""
-    blocks = max(1, math.ceil(capacity * BITS_PER_KEY / (64 * len(WORDS))))
-    words = (F.bit_or(_bit(key, index)).alias(word) for index, word in enumerate(WORDS))
-    return rows.groupBy(_block(key, blocks)).agg(F.lit(blocks).cast("bigint").alias("blocks"), *words)
+    return _filter_of(rows, key, max(1, math.ceil(capacity * BITS_PER_KEY / (64 * len(WORDS)))))
+
+
+def capacity_of(bloom: DataFrame) -> int:
+    return _blocks_in(bloom) * 64 * len(WORDS) // BITS_PER_KEY
+
+
+def additions(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
+    """A filter of the rows' keys that `merge_filters` can combine with `bloom`."""
+    return _filter_of(rows, key, _blocks_in(bloom))
+
+
+def merge_filters(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("block", "blocks").agg(*(F.bit_or(word).alias(word) for word in WORDS))
 
 
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: false if the row's key is certainly not in the filter, true if it may be."""
-    any_block = bloom.select("blocks").first()
-    probed = rows.withColumn("block", _block(key, any_block[0] if any_block else 1)).join(bloom, "block", "left")
+    probed = rows.withColumn("block", _block(key, _blocks_in(bloom))).join(bloom, "block", "left")
     bits_set = (F.col(word).bitwiseAND(_bit(key, index)) != 0 for index, word in enumerate(WORDS))
     return probed.select(*rows.columns, F.coalesce(F.least(*bits_set), F.lit(False)).alias(flag))
 
 
+def _filter_of(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = (F.bit_or(_bit(key, index)).alias(word) for index, word in enumerate(WORDS))
+    return rows.groupBy(_block(key, blocks)).agg(F.lit(blocks).cast("bigint").alias("blocks"), *words)
+
+
+def _blocks_in(bloom: DataFrame) -> int:
+    any_block = bloom.select("blocks").first()
+    return any_block[0] if any_block else 1
+
+
 def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
 

@@ -1,9 +1,9 @@
 """Joins from many rows to one, which stay balanced when a single key holds much of the left side.
 
 The right side is broadcast only if its size is checked to be small. Otherwise both sides are
-shuffled. Given `spread_by`, the name of an id column, the left side's hot keys are then found and
-salted, which costs a second scan and suits rows that come straight from storage. Without it, the
-join still has the shape in which adaptive execution splits them.
+shuffled. Given `spread_by`, the left side's hot keys are then salted. It is a `Spread` of the stored rows
+behind that side or, if the side is cheap to scan once more, just the name of its id column. Without it,
+the join still has the shape in which adaptive execution splits them.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from cardhouse.operators.skew import SALT, salted
+from cardhouse.operators.skew import SALT, Spread, salted
 from cardhouse.runtime.sizes import BROADCAST, hinted, is_small, join_strategy
 
 
@@ -21,7 +21,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    spread_by: str | Spread | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key, which may itself be a chain of such joins."""
     keys, strategy = [on] if isinstance(on, str) else list(on), join_strategy(dimension)

@@ -24,7 +24,7 @@ def overwrite_changed(dimension: DataFrame, deliveries: DataFrame, key: str, tra
 
     A new key is inserted with its delivered `create_dt` and `update_dt`. A change to any tracked
     column overwrites them all, keeps `create_dt` and sets `update_dt` to the batch date. Keys that
-    are not delivered stay as they are.
+    are not delivered stay as they are, and are not shuffled if the delivered ones can be broadcast.
     """
     state = _state(tracked)
     record = f"struct({state} AS state, create_dt, update_dt)"
@@ -39,14 +39,16 @@ def overwrite_changed(dimension: DataFrame, deliveries: DataFrame, key: str, tra
             F.expr("max(batch_date) FILTER (WHERE changes_again) AS last_change"),
         )
     )
-    merged = dimension.selectExpr(key, f"{record} AS stored").join(delivered, key, "full")
+    untouched, touched = (join_dimension(dimension, deliveries.select(key), key, how) for how in ("anti", "semi"))
+    merged = delivered.join(touched.selectExpr(key, f"{record} AS stored"), key, "left")
     outcome = merged.selectExpr(
         key,
-        "coalesce(last_state, stored.state) AS state",
+        "last_state AS state",
         "coalesce(stored, first) AS origin",
         "CAST(coalesce(last_change, IF(stored.state != first.state, first_date, NULL)) AS TIMESTAMP_NTZ) AS changed",
     )
-    return outcome.selectExpr(key, "state.*", "origin.create_dt", "coalesce(changed, origin.update_dt) AS update_dt")
+    updated = outcome.selectExpr(key, "state.*", "origin.create_dt", "coalesce(changed, origin.update_dt) AS update_dt")
+    return untouched.select(*updated.columns).union(updated)
 
 
 def open_versions(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Keys are known by their hashes. The sample decides only how work is divided, nev
 """
 
 from collections.abc import Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,30 +30,46 @@ def one_in(stride: int, rows: DataFrame, row_id: str) -> DataFrame:
     return rows.where(f"pmod(xxhash64({row_id}), {stride}) = 0")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> list[int]:
-    """The hashes of the keys worth salting; none if one task could take all the rows."""
-    if is_small(rows):
-        return []
-    sample = one_in(min(1 + (stored_bytes(rows) >> 18), MAX_STRIDE), rows, row_id)
-    counted = sample.selectExpr(f"{key_hash(keys)} AS key").rollup("key").count()
-    counts = dict(counted.orderBy(F.desc("count")).head(HOT_ONE_IN + 1))
-    total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * HOT_ONE_IN >= total]
+class Spread:
+    """How to divide the hot keys of some rows: by their `row_id` column.
+
+    All the `key_sets` are measured in one sample, when the first is needed. Made from rows that come
+    straight from storage, it serves every join that those rows then go through.
+    """
+
+    def __init__(self, rows: DataFrame, row_id: str, *key_sets: Sequence[str]):
+        self._rows, self.row_id, self._hashes = rows, row_id, [key_hash(keys) for keys in key_sets]
+
+    def hot_keys(self, keys: Sequence[str]) -> list[int]:
+        """The hashes of the keys worth salting; none if one task could take all the rows."""
+        return [key for key_set, key in self._measured if key_set == self._hashes.index(key_hash(keys))]
+
+    @cached_property
+    def _measured(self) -> list[tuple[int, int]]:
+        if is_small(self._rows):
+            return []
+        sample = one_in(min(1 + (stored_bytes(self._rows) >> 18), MAX_STRIDE), self._rows, self.row_id)
+        hashed = sample.selectExpr(f"posexplode(array({', '.join(self._hashes)}))").selectExpr("struct(*) AS key")
+        most = HOT_ONE_IN * len(self._hashes)
+        counts = dict(hashed.rollup("key").count().orderBy(F.desc("count")).head(most + 1))
+        total = counts.pop(None, 0)
+        return [key for key, count in counts.items() if count * most >= total]
 
 
 def salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | Spread
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with `SALT` added if any key is hot.
 
-    A hot key's rows get their salt from `row_id`, so a retried task repeats it. Its lookup rows get every salt.
+    A hot key's rows get their salt from their id, so a retried task repeats it. Its lookup rows get every salt.
     """
-    hot = hot_keys(rows, keys, row_id)
+    spread = Spread(rows, spread_by, keys) if isinstance(spread_by, str) else spread_by
+    hot = spread.hot_keys(keys)
     if not hot:
         return rows, lookup, list(keys)
     salts = F.when(is_among(key_hash(keys), hot), 8 * shuffle_partitions(rows)).otherwise(1)
     return (
-        rows.withColumn(SALT, F.pmod(F.hash(row_id), salts)),
+        rows.withColumn(SALT, F.pmod(F.hash(spread.row_id), salts)),
         lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, SALT],
     )

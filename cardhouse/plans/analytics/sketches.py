@@ -7,20 +7,20 @@ from cardhouse import tables as T
 from cardhouse.functions.operations import is_success
 from cardhouse.operators import bloom
 from cardhouse.plans.fraud.holders import with_city
+from cardhouse.plans.loading.stored_ids import LOADED_IDS, store_loaded_ids
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.warehouse import Draft, Warehouse
 
 CARD_SKETCHES = T.Table(
     "card_sketches", {"terminal_city": T.TEXT, "trans_day": T.DATE, "trans_count": T.COUNT, "cards": "binary"}
 )
-LOADED_IDS = T.Table("loaded_id_filter", dict.fromkeys(bloom.COLUMNS, "bigint"))
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 CARD_SKETCH_BITS = 14
 # KLL accuracy parameter: a quantile's rank is off by less than 0.1% of the rows.
 QUANTILE_SKETCH_SIZE = 4096
-# Counters of a frequent-items sketch: a count is off by less than 0.03% of the rows.
-TRACKED_KEYS = 10_000
+# Counters of a frequent-items sketch for each key that could have the wanted share, and the most that Spark allows.
+COUNTERS_PER_HEAVY_KEY, MAX_COUNTERS = 15, 1_000_000
 # Sketches of scan tasks are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
@@ -79,29 +79,29 @@ def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, location: str, share: float = 0.0015) -> DataFrame:
-    """The cards and terminals whose estimated count is at least `share` of the rows that have one."""
+    """The cards and terminals whose estimated count is at least `share` of the rows that have one.
+
+    The sketch is sized so that a count is off by less than a fifth of that share. A share too small
+    for that is refused.
+    """
+    if not COUNTERS_PER_HEAVY_KEY / MAX_COUNTERS <= share <= 1:
+        raise ValueError(f"share must lie between {COUNTERS_PER_HEAVY_KEY / MAX_COUNTERS:f} and 1")
+    counters = int(COUNTERS_PER_HEAVY_KEY / share)
     transactions = open_tables(spark, location).read(T.FACT_TRANSACTIONS)
-    most = min(int(2 / share), TRACKED_KEYS)
     return (
         transactions.selectExpr("stack(2, 'card', card_num, 'terminal', terminal) AS (entity, business_key)")
         .where("business_key IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("entity", "merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(business_key, {TRACKED_KEYS}) AS keys"))
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(business_key, {counters}) AS keys"))
         .groupBy("entity")
-        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(keys, {TRACKED_KEYS}) AS keys"))
-        .selectExpr(
-            "entity", f"inline(approx_top_k_estimate(keys, {most})) AS (business_key, estimated_count)", "total_rows"
-        )
+        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(keys, {counters}) AS keys"))
+        .selectExpr("entity", f"inline(approx_top_k_estimate(keys, {counters}))", "total_rows")
+        .toDF("entity", "business_key", "estimated_count", "total_rows")
         .where(F.col("estimated_count") >= F.col("total_rows") * share)
     )
 
 
-def store_loaded_ids(draft: Draft, facts: DataFrame) -> None:
-    """Store a Bloom filter of the facts' ids, at under two bytes per id."""
-    draft.replace(LOADED_IDS, bloom.build_filter(facts, "trans_id", facts.count()))
-
-
 def screen_ids(lines: DataFrame, summaries: TableSource) -> DataFrame:
     """Each incoming id with its `line_count`; only those `maybe_loaded` need to be looked up in the facts."""
     ids = lines.where("transaction_id IS NOT NULL").groupBy(F.col("transaction_id").alias("trans_id"))

@@ -15,6 +15,7 @@ from cardhouse.operators.timeline import MICROS, Timeline
 from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.runtime.scratch import materialize, rereadable
+from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.dataset import TableSource, open_tables
 
 
@@ -43,7 +44,10 @@ def rule_multi_city(spark: SparkSession, location: str, rules: Rules = STANDARD_
     """All stored transactions of clients who were in several cities within the hour before or after."""
     tables = open_tables(spark, location)
     clients = tables.read(T.DIM_CLIENTS).select(*holders.client_details())
-    hits = join_dimension(city_hits(stored_sightings(tables), rules), clients, "client").fillna({"fio": ""})
+    hits = city_hits(stored_sightings(tables), rules)
+    # Hits are few. Once stored, they can be sampled for hot clients without running the rule again.
+    hits = hits if is_small(clients) else materialize(hits)
+    hits = join_dimension(hits, clients, "client", spread_by="trans_id").fillna({"fio": ""})
     alerts = hits.withColumns({"event_dt": F.col("trans_date"), "event_type": F.lit(rules.labels.several_cities)})
     return alerts.select(*T.ALERT, "client")
 
@@ -51,7 +55,7 @@ def rule_multi_city(spark: SparkSession, location: str, rules: Rules = STANDARD_
 def city_counts_around(spark: SparkSession, location: str, window: timedelta = HOUR) -> DataFrame:
     """For every transaction, its client's distinct cities in the `window` before and after it."""
     tables = open_tables(spark, location)
-    placed = holders.with_city(holders.with_client(tables.read(T.FACT_TRANSACTIONS), tables), tables)
+    placed = holders.with_cards_and_city(tables.read(T.FACT_TRANSACTIONS), holders.card_clients(tables), tables)
     # A row without client or time is a timeline of its own, with no city, and so counts 0.
     takes_part = "client IS NOT NULL AND trans_date IS NOT NULL"
     events = placed.selectExpr(

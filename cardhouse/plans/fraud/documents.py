@@ -54,15 +54,15 @@ def rule_documents(spark: SparkSession, location: str, rules: Rules = STANDARD_R
 def late_rows_recheck(spark: SparkSession, location: str) -> DataFrame:
     """The document rule for lines delivered after their own day, which the nightly run does not judge."""
     tables = open_tables(spark, location)
+    lines = delivered_transactions(tables)
     late = (
-        delivered_transactions(tables)
-        .withColumn("trans_date", parse_time())
+        lines.withColumn("trans_date", parse_time())
         .where("transaction_id IS NOT NULL AND trans_date < batch_date")
         .groupBy("transaction_id", "trans_date", "card_num")
         .agg(F.min("batch_date").alias("file_date"))
     )
     return (
-        join_dimension(late, card_documents(tables), "card_num", "inner")
+        join_dimension(late, card_documents(tables), "card_num", "inner", Spread(lines, "transaction_id", ["card_num"]))
         .withColumn("event_type", document_fault())
         .where("event_type IS NOT NULL")
         .selectExpr(

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.operators.joins import join_dimension, join_summary
+from cardhouse.operators.skew import Spread
 from cardhouse.operators.timeline import Timeline
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import listed_passports
 
 # What an alert says about the holder.
 CONTACT = ("passport", "fio", "phone")
+# The whole chain, for a job that meets it so often that it keeps it stored.
+CARD_DOCUMENTS = T.Table(
+    "card_documents",
+    dict.fromkeys(("card_num", "account_num", "client", *CONTACT), T.TEXT)
+    | dict.fromkeys(("valid_to", "passport_valid_to", "blocked_from"), T.DATE),
+)
 
 
 def card_owners(tables: TableSource) -> DataFrame:
@@ -26,7 +33,8 @@ def card_owners(tables: TableSource) -> DataFrame:
 
 
 def card_clients(tables: TableSource) -> DataFrame:
-    return card_owners(tables).select("card_num", "client")
+    cards = tables.read(CARD_DOCUMENTS) if tables.has(CARD_DOCUMENTS) else card_owners(tables)
+    return cards.select("card_num", "client")
 
 
 def client_details() -> list[Column | str]:
@@ -52,6 +60,8 @@ def blocked_passports(tables: TableSource) -> DataFrame:
 
 def card_documents(tables: TableSource) -> DataFrame:
     """Each card with its holder and the three dates that the document rule needs."""
+    if tables.has(CARD_DOCUMENTS):
+        return tables.read(CARD_DOCUMENTS)
     return join_summary(card_holders(tables), blocked_passports(tables), "passport")
 
 
@@ -59,10 +69,10 @@ def terminal_cities(tables: TableSource) -> DataFrame:
     return tables.read(T.DIM_TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city AS city")
 
 
-def with_holder(rows: DataFrame, tables: TableSource) -> DataFrame:
+def with_holder(rows: DataFrame, tables: TableSource, spread: Spread) -> DataFrame:
     """Add the `CONTACT` columns of each row's card; without a holder the name is empty."""
     contacts = card_holders(tables).select("card_num", *CONTACT)
-    return join_dimension(rows, contacts, "card_num").fillna({"fio": ""})
+    return join_dimension(rows, contacts, "card_num", spread_by=spread).fillna({"fio": ""})
 
 
 def join_cards(transactions: DataFrame, cards: DataFrame, how: str = "left") -> DataFrame:
@@ -77,9 +87,23 @@ def with_city(transactions: DataFrame, tables: TableSource) -> DataFrame:
     return join_dimension(transactions, terminal_cities(tables), "terminal", spread_by="trans_id")
 
 
+def spread_of(transactions: DataFrame) -> Spread:
+    """The hot cards and terminals, measured once on the bare transactions."""
+    return Spread(transactions, "trans_id", ["card_num"], ["terminal"])
+
+
+def with_cards_and_city(
+    transactions: DataFrame, cards: DataFrame, tables: TableSource, how: str = "left", spread: Spread | None = None
+) -> DataFrame:
+    spread = spread or spread_of(transactions)
+    placed = join_dimension(transactions, terminal_cities(tables), "terminal", spread_by=spread)
+    return join_dimension(placed, cards, "card_num", how, spread_by=spread)
+
+
 def sightings(transactions: DataFrame, tables: TableSource, *columns: str) -> DataFrame:
     """Where and when clients were seen: `trans_id`, `client`, `trans_date`, `city` and further `columns`."""
-    seen = with_city(with_client(transactions, tables), tables).where("client IS NOT NULL AND trans_date IS NOT NULL")
+    seen = with_cards_and_city(transactions, card_clients(tables), tables)
+    seen = seen.where("client IS NOT NULL AND trans_date IS NOT NULL")
     return seen.select("trans_id", "client", "trans_date", "city", *columns)
 
 
@@ -91,7 +115,7 @@ def timeline_by(transactions: DataFrame, *keys: str, reach: timedelta | None = N
 def holder_enrichment(spark: SparkSession, location: str) -> DataFrame:
     """Every transaction with its account, holder and city; whatever lies past a missing link is null."""
     tables = open_tables(spark, location)
-    held = join_cards(with_city(tables.read(T.FACT_TRANSACTIONS), tables), card_holders(tables))
+    held = with_cards_and_city(tables.read(T.FACT_TRANSACTIONS), card_holders(tables), tables)
     own = ["trans_id", "trans_date", "card_num", "amt"]
     holder = ["account_num", "client", "valid_to", *CONTACT]
     return held.fillna({"fio": ""}).select(*own, *holder, F.col("city").alias("terminal_city"))

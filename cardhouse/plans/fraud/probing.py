@@ -14,7 +14,7 @@ from cardhouse import tables as T
 from cardhouse.functions.operations import amount_if, is_debit, is_reject, is_success
 from cardhouse.functions.times import in_micros
 from cardhouse.operators.timeline import MICROS, SLICE, Timeline
-from cardhouse.plans.fraud.holders import timeline_by, with_holder
+from cardhouse.plans.fraud.holders import spread_of, timeline_by, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.sources.dataset import open_tables
 
@@ -63,7 +63,8 @@ def probe_hits(attempts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 def rule_amount_probe(spark: SparkSession, location: str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """All stored successes that end a quick series of rejects with falling amounts."""
     tables = open_tables(spark, location)
-    hits = with_holder(probe_hits(attempts_in(tables.read(T.FACT_TRANSACTIONS)), rules), tables)
+    transactions = tables.read(T.FACT_TRANSACTIONS)
+    hits = with_holder(probe_hits(attempts_in(transactions), rules), tables, spread_of(transactions))
     alerts = hits.withColumns({"event_dt": F.col("trans_date"), "event_type": F.lit(rules.labels.amount_probing)})
     return alerts.select(*T.ALERT, "card_num")
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.times import DAY, days_around, epoch_micros, in_micros, midnight, moment, period_number
 from cardhouse.plans.defaults import REPORT_DATE
-from cardhouse.plans.fraud.holders import CONTACT, with_holder
+from cardhouse.plans.fraud.holders import CONTACT, spread_of, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled
 from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import TableSource, open_tables
-from cardhouse.sources.warehouse import Draft, Warehouse
-from cardhouse.tables import FACT_TRANSACTIONS, REP_FRAUD
+from cardhouse.sources.warehouse import Draft, Snapshot, Warehouse, partitions_in
+from cardhouse.tables import FACT_TRANSACTIONS, NO_VALUE, REP_FRAUD
 
 
 def report_rows(tables: TableSource, days: Sequence[date], rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -32,8 +32,9 @@ def report_rows(tables: TableSource, days: Sequence[date], rules: Rules = STANDA
         hits = _hits_of_runs(evidence, days, rules).fillna({"fio": ""})
     else:
         run_number = F.row_number().over(Window.partitionBy("trans_id").orderBy("report_dt"))
-        hits = _hits_of_runs(evidence_of(transactions, tables, rules), days, rules)
-        hits = with_holder(hits.withColumn("run_number", run_number).where("run_number = 1"), tables)
+        spread = spread_of(transactions)
+        hits = _hits_of_runs(evidence_of(transactions, tables, rules, spread=spread), days, rules)
+        hits = with_holder(hits.withColumn("run_number", run_number).where("run_number = 1"), tables, spread)
     return hits.withColumnRenamed("trans_date", "event_dt").select(*REP_FRAUD.columns)
 
 
@@ -48,8 +49,7 @@ def backfill_report(
 ) -> None:
     """Run every day that has transactions, publishing step by step. Running it again adds nothing twice."""
     warehouse.create(REP_FRAUD)
-    made_on = tables.read(FACT_TRANSACTIONS).selectExpr("CAST(trans_date AS DATE)").distinct()
-    days = sorted(day for (day,) in made_on.collect() if day)
+    days = _days_with_transactions(tables)
     for start in range(0, len(days), days_per_step):
         with warehouse.draft() as draft:
             append_report(draft, tables, days[start : start + days_per_step], rules)
@@ -72,6 +72,15 @@ def fraud_report_backfill(spark: SparkSession, location: str, output: str | None
     return warehouse.read(REP_FRAUD)
 
 
+def _days_with_transactions(tables: TableSource) -> list[date]:
+    """A warehouse that has all its facts in partitions knows their days without a scan."""
+    if isinstance(tables, Snapshot) and all(folder.partition for folder in tables.folders(FACT_TRANSACTIONS)):
+        names = tables.partitions(FACT_TRANSACTIONS)
+    else:
+        names = partitions_in(FACT_TRANSACTIONS, tables.read(FACT_TRANSACTIONS))
+    return [date.fromisoformat(name) for name in names if name != NO_VALUE]
+
+
 def _hits_of_runs(evidence: DataFrame, days: Sequence[date], rules: Rules) -> DataFrame:
     """What each run catches. A rule is kept to its own stretch by hiding what it goes by from the other rows."""
     into_day = F.col("_micros_into_day")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.operations import is_reject
 from cardhouse.functions.times import in_micros
+from cardhouse.operators.skew import Spread
 from cardhouse.operators.timeline import MICROS
 from cardhouse.plans.fraud import holders
 from cardhouse.plans.fraud.cities import with_city_verdict
@@ -22,14 +23,18 @@ VERDICTS = ("by_documents", "by_cities", "by_probe")
 
 
 def evidence_of(
-    transactions: DataFrame, tables: TableSource, rules: Rules = STANDARD_RULES, kept: Sequence[str] = ()
+    transactions: DataFrame,
+    tables: TableSource,
+    rules: Rules = STANDARD_RULES,
+    kept: Sequence[str] = (),
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Transactions with their `client`, `city` and `document_fault`, and `kept` columns of theirs or the holder's.
 
     Those without a card or a time are left out, as they play no part in any rule.
     """
     usable = transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL")
-    held = holders.join_cards(holders.with_city(usable, tables), holders.card_documents(tables))
+    held = holders.with_cards_and_city(usable, holders.card_documents(tables), tables, spread=spread)
     return held.select(*JUDGED_COLUMNS, "client", "city", document_fault(rules).alias("document_fault"), *kept)
 
 

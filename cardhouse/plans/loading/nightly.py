@@ -5,7 +5,7 @@ before and the files in the drop folder. Running the job again is all the recove
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -21,10 +21,14 @@ from cardhouse.plans.loading.blacklist import load_blacklist
 from cardhouse.plans.loading.dimension_loads import screen_dimensions
 from cardhouse.plans.loading.dimensions import EXTRACTED, Dimension, stage_extract
 from cardhouse.plans.loading.intake import STAGING_OF, report_undated, stage_files
-from cardhouse.plans.loading.transactions import load_transactions
+from cardhouse.plans.loading.late_files import load_late_files
+from cardhouse.plans.loading.load_log import last_published, log_files, logged_files
+from cardhouse.plans.loading.transactions import load_transactions, stage_transactions
+from cardhouse.runtime.scratch import tidied_up
 from cardhouse.runtime.session import run_together
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.drop_folder import DropFolder, DroppedFile, batch_dates
+from cardhouse.sources.feed_files import checksums
 from cardhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,12 +42,18 @@ class BatchRefused(RuntimeError):
 
 @dataclass
 class Outcome:
-    """What a run did. Late and undated files stay in the drop folder for someone to rename."""
+    """What a run did, and the files that it left in the drop folder for someone to look at."""
 
     published: list[date] = field(default_factory=list)
-    late: list[str] = field(default_factory=list)
+    loaded_late: list[str] = field(default_factory=list)
+    too_late: list[str] = field(default_factory=list)
+    changed: list[str] = field(default_factory=list)
     undated: list[str] = field(default_factory=list)
 
+    @property
+    def left_behind(self) -> list[str]:
+        return [*self.too_late, *self.changed, *self.undated]
+
 
 def run_nightly(
     spark: SparkSession,
@@ -53,53 +63,68 @@ def run_nightly(
     *,
     archive_folder: str | None = None,
     audit: Audit | None = None,
+    accept_late: bool = True,
     rules: Rules = STANDARD_RULES,
     extracted: Sequence[Dimension] = EXTRACTED,
 ) -> Outcome:
     """Load the files in `drop_folder` and the changes in `source` into the warehouse at `location`.
 
-    `audit` sees each date's tables before anyone else and stops the run by raising. Files that were
-    loaded before are only archived. Other files dated at or before the last published date are
-    *late*: loading them would turn the histories back, and archiving them would lose their rows.
+    `audit` sees each new date's tables before anyone else and stops the run by raising. A file dated at
+    or before the last published date is only archived if it was loaded before, and is reported as
+    `changed` if its content was different then. A new transaction file is loaded under its own date, if
+    the run may `accept_late` ones. Any other is `too_late`, as it would turn a history back.
     """
     warehouse, drop = Warehouse(spark, location), DropFolder(spark, drop_folder, archive_folder)
-    waiting = drop.files()
-    outcome = Outcome(undated=report_undated(waiting))
-    for batch_date in batch_dates(waiting):
-        files = [file for file in waiting if file.feed and file.file_date == batch_date]
-        published = warehouse.snapshot()
-        if batch_date <= max(published_dates(published), default=date.min):
-            late = _never_loaded(published, files, batch_date)
-            outcome.late += [file.name for file in late]
-            drop.archive(file for file in files if file not in late)
-            continue
-        with warehouse.draft() as draft:
-            _stage(draft, source, extracted, files, batch_date)
-            _load(draft, extracted, batch_date, rules)
-            if audit:
-                audit(draft, batch_date)
-        log.info("published %s from %d files", batch_date, len(files))
-        outcome.published.append(batch_date)
-        drop.archive(files)
-    drop.archive(file for file in waiting if not file.feed)
+    listed = drop.files()
+    waiting, outcome = [file for file in listed if file.archive_name], Outcome(undated=report_undated(listed))
+    with tidied_up(spark):
+        sums = checksums(spark, waiting)
+    dates = batch_dates(waiting)
+    for batch_date in dates:
+        files, published = [file for file in waiting if file.file_date == batch_date], warehouse.snapshot()
+        if batch_date > last_published(published):
+            with warehouse.draft() as draft:
+                draft.create(*T.WAREHOUSE)
+                loading = partial(load_date, draft, source, files, batch_date, extracted)
+                run_together(spark, loading, partial(log_files, draft, files, sums))
+                append_report(draft, draft, [batch_date], rules)
+                if audit:
+                    audit(draft, batch_date)
+            log.info("published %s from %d files", batch_date, len(files))
+            outcome.published.append(batch_date)
+        elif late := _sort_out_late(published, files, sums, accept_late, outcome):
+            with warehouse.draft() as draft:
+                load_late_files(draft, published, late, rules)
+                log_files(draft, late, sums)
+            outcome.loaded_late += [file.name for file in late]
+        drop.archive(file for file in files if file.name not in outcome.left_behind)
+    drop.archive(file for file in waiting if file.file_date not in dates)
     return outcome
 
 
-def published_dates(published: Snapshot) -> list[date]:
-    logged = published.partitions(T.LOAD_LOG) if published.has(T.LOAD_LOG) else []
-    return [date.fromisoformat(day) for day in logged]
-
-
-def require_clean(draft: Snapshot, batch_date: date) -> None:
-    """An audit that acts like database constraints: one refused row fails the whole date."""
-    findings = [
-        f"{table.name} has {row['count']} {row['reason']}"
-        for table in T.QUARANTINE
-        if str(batch_date) in draft.partitions(table)
-        for row in draft.read(table, [batch_date]).groupBy("reason").count().orderBy("reason").collect()
-    ]
-    if findings:
-        raise BatchRefused(f"{batch_date}: {'; '.join(findings)}")
+def load_date(
+    draft: Draft,
+    source: TableSource,
+    files: Sequence[DroppedFile],
+    day: date,
+    extracted: Sequence[Dimension] = EXTRACTED,
+) -> None:
+    """A date's six loads. All is staged first, so that every watermark is taken before any dimension moves."""
+    for table in (T.LANDED_LINES, *T.STAGING):
+        draft.clear(table)
+    run_together(
+        draft.spark,
+        *(partial(stage_extract, draft, source, dimension, day) for dimension in extracted),
+        *(partial(stage_files, draft, feed, files) for feed in STAGING_OF),
+    )
+    loads = screen_dimensions(draft, extracted)
+    run_together(
+        draft.spark,
+        partial(load_transactions, draft, loads[T.DIM_CARDS].keys(), loads[T.DIM_TERMINALS].keys()),
+        partial(stage_transactions, draft),
+        partial(load_blacklist, draft),
+        *(load.write for load in loads.values()),
+    )
 
 
 def table_counts(published: TableSource) -> DataFrame:
@@ -117,36 +142,19 @@ def table_counts(published: TableSource) -> DataFrame:
     return union_all(map(counts, T.CORE))
 
 
-def _never_loaded(published: Snapshot, files: Sequence[DroppedFile], batch_date: date) -> list[DroppedFile]:
-    loaded = {(row.file_name, row.file_size) for row in published.read(T.LOAD_LOG, [batch_date]).collect()}
-    late = [file for file in files if (file.name, file.size) not in loaded]
-    for file in late:
-        log.warning("%s came after its date was published; give it a later date to load it", file.name)
-    return late
-
-
-def _stage(
-    draft: Draft, source: TableSource, extracted: Sequence[Dimension], files: Sequence[DroppedFile], day: date
-) -> None:
-    """Fill all six staging tables first, so that every watermark is taken before any dimension moves."""
-    draft.create(*T.WAREHOUSE)
-    for table in T.STAGING:
-        draft.clear(table)
-    logged = [{"file_name": file.name, "file_size": file.size, "batch_date": day} for file in files]
-    run_together(
-        draft.spark,
-        partial(draft.append, T.LOAD_LOG, T.LOAD_LOG.frame(draft.spark, logged)),
-        *(partial(stage_extract, draft, source, dimension, day) for dimension in extracted),
-        *(partial(stage_files, draft, feed, files) for feed in STAGING_OF),
-    )
-
-
-def _load(draft: Draft, extracted: Sequence[Dimension], day: date, rules: Rules) -> None:
-    loads = screen_dimensions(draft, extracted)
-    run_together(
-        draft.spark,
-        partial(load_transactions, draft, loads[T.DIM_CARDS].keys(), loads[T.DIM_TERMINALS].keys()),
-        partial(load_blacklist, draft),
-        *(load.write for load in loads.values()),
-    )
-    append_report(draft, draft, [day], rules)
+def _sort_out_late(
+    published: Snapshot, files: Sequence[DroppedFile], sums: Mapping[str, str], accept_late: bool, outcome: Outcome
+) -> list[DroppedFile]:
+    """Of a past date's files, those to load. The ones that cannot be are noted in the outcome."""
+    logged, loadable = logged_files(published, batch_dates(files)), []
+    for file in (file for file in files if file.feed):
+        if entry := logged.get(file.name):
+            if (entry.file_size, entry.checksum) != (file.size, sums[file.name]):
+                log.warning("%s differs from the file of that name that was loaded", file.name)
+                outcome.changed.append(file.name)
+        elif accept_late and file.feed is T.TRANSACTIONS_FILE:
+            loadable.append(file)
+        else:
+            log.warning("%s came after its date was published; roll that date back to load it", file.name)
+            outcome.too_late.append(file.name)
+    return loadable

@@ -125,7 +125,7 @@ def transactions_load(spark: SparkSession, location: str, output: str | None = N
     """The rows that the waiting transaction files add to the facts."""
     inputs, warehouse = _start(spark, location, output, T.FACT_TRANSACTIONS)
     with warehouse.draft() as draft:
-        draft.replace(T.STG_TRANSACTIONS, delivered_transactions(inputs))
+        draft.replace(T.LANDED_LINES, delivered_transactions(inputs))
         load_transactions(draft, expected_keys(CARDS, inputs), expected_keys(TERMINALS, inputs))
     return loaded_from_files(warehouse.read(T.FACT_TRANSACTIONS))
 
@@ -134,9 +134,9 @@ def transactions_quarantine(spark: SparkSession, location: str, output: str | No
     """The lines that the fact load refuses, as delivered, each with its first reason and its copies."""
     inputs, warehouse = _start(spark, location, output, T.FACT_TRANSACTIONS)
     with warehouse.draft() as draft:
-        draft.replace(T.STG_TRANSACTIONS, delivered_transactions(inputs))
+        draft.replace(T.LANDED_LINES, delivered_transactions(inputs))
         lines = screen_transactions(draft, expected_keys(CARDS, inputs), expected_keys(TERMINALS, inputs))
-        draft.replace_partitions(T.REJ_TRANSACTIONS, refused(lines), draft.partitions(T.STG_TRANSACTIONS))
+        draft.replace_partitions(T.REJ_TRANSACTIONS, refused(lines), draft.partitions(T.LANDED_LINES))
     quarantined = warehouse.read(T.REJ_TRANSACTIONS)
     return quarantined.select(F.col("batch_date").alias("file_date"), *T.TRANSACTION_LINE, "reason", "copies")
 

@@ -174,6 +174,13 @@ FROM screened WHERE reason IS NULL"""
 
 TRANSACTIONS_LOAD = f"WITH {screened_lines()} {APPENDED_ROWS}"
 
+FACTS_COMPACTION = f"""
+SELECT trans_date::DATE AS trans_day, count(*) AS row_count, count(DISTINCT card_num) AS card_count,
+       count(fraud_label) AS reviewed_rows, min(trans_id) AS first_id, max(trans_id) AS last_id,
+       coalesce(sum(amt), 0)::DECIMAL(28, 2) AS amount_sum
+FROM (FROM fact_transactions UNION ALL BY NAME FROM ({TRANSACTIONS_LOAD}))
+GROUP BY ALL"""
+
 TRANSACTIONS_QUARANTINE = f"""
 WITH {screened_lines()}
 SELECT file_date, transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal, reason, copies

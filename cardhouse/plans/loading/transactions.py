@@ -9,11 +9,18 @@ from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.feed_text import is_bad_amount, is_bad_time, parse_amount, parse_time
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.screening import accepted, refuse, refuse_unknown, refused, screen_keys
+from cardhouse.plans.loading.stored_ids import already_stored, append_facts
 from cardhouse.runtime.scratch import materialize
 from cardhouse.runtime.session import run_together
-from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.warehouse import Draft
-from cardhouse.tables import DAMAGED_LINE, FACT_TRANSACTIONS, REJ_TRANSACTIONS, STG_TRANSACTIONS, TRANSACTIONS_FILE
+from cardhouse.tables import (
+    DAMAGED_LINE,
+    FACT_TRANSACTIONS,
+    LANDED_LINES,
+    REJ_TRANSACTIONS,
+    STG_TRANSACTIONS,
+    TRANSACTIONS_FILE,
+)
 
 
 def unreadable() -> dict[str, Column]:
@@ -36,31 +43,18 @@ def typed(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def readable_lines(staged: DataFrame) -> DataFrame:
-    """The staged lines whose time and amount can be read, typed; repeats and null ids included."""
-    return typed(staged.where(first_label(unreadable()).isNull()), "file_name")
+def stage_transactions(draft: Draft) -> None:
+    """Replace the landed dates' staging by their readable lines, typed; repeats and null ids included."""
+    readable = typed(draft.read(LANDED_LINES).where(first_label(unreadable()).isNull()), "file_name")
+    staged = readable.withColumnRenamed("file_date", "batch_date")
+    draft.replace_partitions(STG_TRANSACTIONS, staged, draft.partitions(LANDED_LINES))
 
 
 def quarantine_unreadable(draft: Draft) -> None:
     """Quarantine the unreadable staged lines alone, for a sender who wants them back before the load."""
-    lines = refused(draft.read(STG_TRANSACTIONS).withColumn("reason", first_label(unreadable())))
+    lines = refused(draft.read(LANDED_LINES).withColumn("reason", first_label(unreadable())))
     counted = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    draft.replace_partitions(REJ_TRANSACTIONS, counted, draft.partitions(STG_TRANSACTIONS))
-
-
-def already_stored(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines' ids that the facts hold.
-
-    Ids tend to rise, so only the range in which the two overlap is compared. Parquet then skips the
-    older facts, and few enough lines are usually left to spare the others a shuffle.
-    """
-    incoming = lines.select("transaction_id")
-    least = incoming.agg(F.min("transaction_id")).first()[0]
-    stored = facts.where(F.col("trans_id") >= F.lit(least)).selectExpr("trans_id AS transaction_id")
-    if not is_small(incoming):
-        greatest = stored.agg(F.max("transaction_id")).first()[0]
-        incoming = materialize(incoming.where(F.col("transaction_id") <= F.lit(greatest)).distinct())
-    return materialize(join_dimension(stored, incoming, "transaction_id", "semi"))
+    draft.replace_partitions(REJ_TRANSACTIONS, counted, draft.partitions(LANDED_LINES))
 
 
 def screen_transactions(draft: Draft, cards: DataFrame | None = None, terminals: DataFrame | None = None) -> DataFrame:
@@ -69,18 +63,18 @@ def screen_transactions(draft: Draft, cards: DataFrame | None = None, terminals:
     The reasons, in order: null_id, conflict, damaged, bad_time, bad_amount, unknown_card,
     unknown_terminal and already_loaded, which covers the facts and earlier staged dates.
     """
-    staged = draft.read(STG_TRANSACTIONS)
+    staged = draft.read(LANDED_LINES)
     lines = refuse(screen_keys(staged, "transaction_id", list(TRANSACTIONS_FILE.columns)), unreadable())
     if cards is not None:
         lines = refuse_unknown(lines, "card_num", cards, "unknown_card")
     if terminals is not None:
         lines = refuse_unknown(lines, "terminal", terminals, "unknown_terminal")
-    if len(draft.partitions(STG_TRANSACTIONS)) > 1:
+    if len(draft.partitions(LANDED_LINES)) > 1:
         # An id has one acceptable line per date at most. Its refused lines may be countless and are kept apart.
         apart = F.when(F.isnotnull("reason"), F.xxhash64(*TRANSACTIONS_FILE.columns))
         first_date = F.min("batch_date").over(Window.partitionBy("transaction_id", apart))
         lines = refuse(lines, {"already_loaded": F.col("batch_date") > first_date})
-    stored = already_stored(draft.read(FACT_TRANSACTIONS), staged).withColumn("_stored", F.lit(True))
+    stored = already_stored(draft, staged).withColumn("_stored", F.lit(True))
     return refuse(join_dimension(lines, stored, "transaction_id"), {"already_loaded": F.col("_stored")}).drop("_stored")
 
 
@@ -89,14 +83,14 @@ def load_transactions(
 ) -> None:
     """Append the acceptable lines of all staged dates; the others replace, or add to, those dates' quarantine."""
     draft.create(FACT_TRANSACTIONS, REJ_TRANSACTIONS)
-    dates = draft.partitions(STG_TRANSACTIONS)
+    dates = draft.partitions(LANDED_LINES)
     if not dates:
         return
     lines = materialize(screen_transactions(draft, cards, terminals))
     run_together(
         draft.spark,
         partial(draft.replace_partitions, REJ_TRANSACTIONS, refused(lines), [] if add_to_quarantine else dates),
-        partial(draft.append, FACT_TRANSACTIONS, typed(accepted(lines))),
+        partial(append_facts, draft, typed(accepted(lines))),
     )
 
 

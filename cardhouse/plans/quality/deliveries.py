@@ -13,7 +13,7 @@ from cardhouse.functions.times import calendar_day
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.screening import consensus, flag_unknown
 from cardhouse.plans.loading.dimensions import CARDS, TERMINALS, expected_keys
-from cardhouse.plans.loading.transactions import already_stored
+from cardhouse.plans.loading.stored_ids import already_stored
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.feed_tables import delivered_blacklist, delivered_terminals, delivered_transactions
 
@@ -31,7 +31,7 @@ def transactions_batch_gate(spark: SparkSession, location: str) -> DataFrame:
     flagged = flag_unknown(lines, "card_num", expected_keys(CARDS, tables), "unknown_cards")
     flagged = flag_unknown(flagged, "terminal", expected_keys(TERMINALS, tables), "unknown_terminals")
     line_faults = ("unreadable", "unknown_cards", "unknown_terminals")
-    stored = already_stored(tables.read(T.FACT_TRANSACTIONS), lines).withColumn("is_stored", F.lit(True))
+    stored = already_stored(tables, lines).withColumn("is_stored", F.lit(True))
     ids = (
         flagged.withColumn("unreadable", is_bad_time() | is_bad_amount())
         .groupBy("batch_date", "transaction_id")

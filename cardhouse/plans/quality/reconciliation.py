@@ -92,15 +92,14 @@ def shared_passports(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     listed = blocked_passports(tables).toDF("passport_num", "listed_from")
+    clients = tables.read(DIM_CLIENTS).where("passport_num != ''")
     return (
-        tables.read(DIM_CLIENTS)
-        .where("passport_num != ''")
+        clients.join(clients.groupBy("passport_num").count().where("count > 1"), "passport_num", "semi")
         .groupBy("passport_num")
         .agg(
             F.count("*").alias("client_count"),
             F.sort_array(F.collect_list("client_id")).alias("client_ids"),
             F.count_distinct(F.struct("last_name", "first_name", "patrinymic", "date_of_birth")).alias("identities"),
         )
-        .where("client_count > 1")
         .join(listed, "passport_num", "left")
     )

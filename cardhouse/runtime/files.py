@@ -13,10 +13,11 @@ class Entry:
 
 
 class Files:
-    """Listings, renames and small reads and writes. Table data never goes through here."""
+    """Listings, renames, copies and small reads and writes. No rows are parsed here."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._settings = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -67,6 +68,14 @@ class Files:
         finally:
             stream.close()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
+    def copy(self, source: str, target: str) -> None:
+        self._hadoop.FileUtil.copy(*self._locate(source), *self._locate(target), False, False, self._settings)
+
     def delete(self, path: str) -> None:
         system, located = self._locate(path)
         system.delete(located, True)

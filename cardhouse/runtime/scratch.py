@@ -32,12 +32,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared Parquet, which cuts their lineage and tells Spark their true size."""
-    return _store(rows, _reserve(rows.sparkSession))
+    return _store(rows, temporary_folder(rows.sparkSession))
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `compute` returns, and then delete whatever it materialized on the way."""
-    folder = _reserve(spark)
+    folder = temporary_folder(spark)
     with tidied_up(spark):
         return _store(compute(), folder)
 
@@ -50,14 +50,15 @@ class Iterations:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state, and then delete the one before."""
-        previous, self._folder = self._folder, _reserve(rows.sparkSession)
+        previous, self._folder = self._folder, temporary_folder(rows.sparkSession)
         stored = _store(rows, self._folder)
         if previous:
             Files(rows.sparkSession).delete(previous)
         return stored
 
 
-def _reserve(spark: SparkSession) -> str:
+def temporary_folder(spark: SparkSession) -> str:
+    """An unused path that the enclosing `tidied_up` block, if there is one, deletes."""
     folder = new_folder(spark, "rows")
     _materialized.get([]).append(folder)
     return folder
@@ -75,7 +76,10 @@ def rereadable(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def tidied_up(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, delete the folders that `materialize` made in it, and nothing else."""
+    """When the block ends, delete the temporary folders that were made in it, and nothing else.
+
+    A job's result may read such folders, so wrap both the job and the writing of its result.
+    """
     made: list[str] = []
     outer = _materialized.set(made)
     try:

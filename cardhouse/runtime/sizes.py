@@ -8,13 +8,13 @@ BROADCAST = "broadcast"
 
 
 def stored_bytes(rows: DataFrame) -> int:
-    """The size of the largest table behind `rows`, or Spark's estimate of the rows if that is less.
+    """The total size of the tables behind `rows`, or Spark's estimate of the rows if that is less.
 
     Spark sizes a join as the product of its sides, although a chain of many-to-one joins has no
     more rows than its first table. Input of unknown size, such as a database table, counts as huge.
     """
     estimate, *tables = _sizes(rows)
-    return min(estimate, max(tables))
+    return min(estimate, sum(tables))
 
 
 def is_small(rows: DataFrame, copies: int = 1) -> bool:

@@ -67,6 +67,22 @@ class Database:
         return table.restrict(table.conform(rows.select(*table.columns)), partitions)
 
 
+@dataclass(frozen=True)
+class Overlay:
+    """Another source, with some tables added or replaced by the given rows."""
+
+    base: TableSource
+    tables: Mapping[Table, DataFrame]
+
+    def has(self, table: Table) -> bool:
+        return table in self.tables or self.base.has(table)
+
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
+        if table in self.tables:
+            return table.restrict(self.tables[table], partitions)
+        return self.base.read(table, partitions)
+
+
 def open_tables(spark: SparkSession, location: str) -> TableSource:
     """The latest version of the warehouse at `location` or, if there is none, its Parquet tables."""
     published = Warehouse(spark, location).snapshot()

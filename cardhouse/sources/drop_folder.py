@@ -27,6 +27,11 @@ class DroppedFile:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    @property
+    def is_hidden(self) -> bool:
+        """Spark's readers skip such a file without a word, even if it is asked for by name."""
+        return self.name.startswith((".", "_")) or self.name.endswith("._COPYING_")
+
     @property
     def file_date(self) -> date | None:
         """The first eight consecutive digits of the name as ddMMyyyy, if they are a calendar date."""
@@ -64,10 +69,11 @@ class DropFolder:
         self.archive_folder = str(archive or f"{self.folder.rpartition('/')[0]}/archive")
 
     def files(self) -> list[DroppedFile]:
-        """The waiting files by name. Hidden ones, as Spark understands that, are not deliveries."""
-        entries = self._storage.entries(self.folder)
-        visible = (entry for entry in entries if not entry.is_folder and not entry.name.startswith((".", "_")))
-        return [DroppedFile(self.folder, entry.name, entry.size) for entry in visible]
+        """All waiting files, by name."""
+        return self._files_in(self.folder)
+
+    def archived(self) -> list[DroppedFile]:
+        return self._files_in(self.archive_folder)
 
     def archive(self, files: Iterable[DroppedFile]) -> None:
         """Move the files that have an archive name. A second delivery is kept next to the first."""
@@ -75,6 +81,14 @@ class DropFolder:
             if file.archive_name:
                 self._storage.move(file.path, self._free_path(f"{self.archive_folder}/{file.archive_name}"))
 
+    def receive(self, file: DroppedFile, name: str) -> None:
+        """Move a file into the drop folder under a name that is still free."""
+        self._storage.move(file.path, f"{self.folder}/{name}")
+
+    def _files_in(self, folder: str) -> list[DroppedFile]:
+        entries = self._storage.entries(folder)
+        return [DroppedFile(folder, entry.name, entry.size) for entry in entries if not entry.is_folder]
+
     def _free_path(self, wanted: str) -> str:
         candidates = (f"{wanted}.{copy}" if copy else wanted for copy in count())
         return next(path for path in candidates if not self._storage.exists(path))

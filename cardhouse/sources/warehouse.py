@@ -7,7 +7,7 @@ A job that dies first leaves only folders that no manifest names. One writer at
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -66,19 +66,27 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table, or some of its partitions without so much as listing the others."""
-        folders = self.folders(table)
-        if partitions is None:
-            return self.scan(table, folders)
-        wanted = {str(partition) for partition in partitions}
-        folders = [folder for folder in folders if folder.attached or folder.partition in wanted]
+        wanted = {None, *map(str, self.partitions(table) if partitions is None else partitions)}
+        folders = [folder for folder in self.folders(table) if folder.partition in wanted]
         rows = self.scan(table, folders)
-        return table.restrict(rows, wanted) if any(folder.attached for folder in folders) else rows
+        if any(folder.partition is None for folder in folders):
+            rows = table.restrict(rows, partitions)
+        return rows.drop(*(name for name in table.columns if name.startswith("_"))) if table.fold else rows
 
     def scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
             return table.frame(self.spark)
-        paths = [f.path if f.attached else f"{self._warehouse.root}/{f.path}" for f in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        rows = self.spark.read.schema(table.schema).parquet(*map(self._path, folders))
+        has_pieces = len({folder.partition for folder in folders}) < len(folders)
+        return table.fold(rows) if table.fold and has_pieces else rows
+
+    def apart_from(self, other: "Snapshot", table: Table) -> DataFrame:
+        """The rows of the folders that another version of the same warehouse does not have."""
+        shared = set(other._folders.get(table.name, ()))
+        return self.scan(table, [folder for folder in self._folders.get(table.name, ()) if folder not in shared])
+
+    def _path(self, folder: Folder) -> str:
+        return folder.path if folder.attached else f"{self._warehouse.root}/{folder.path}"
 
 
 class Draft(Snapshot):
@@ -135,10 +143,31 @@ class Draft(Snapshot):
         self._rewrite(table, [folder for folder in self.folders(table) if folder.attached])
 
     def compact(self, table: Table, max_pieces: int = 1) -> None:
-        """Rewrite the partitions that appends have spread over more than `max_pieces` folders."""
-        written = [folder for folder in self.folders(table) if not folder.attached]
-        pieces = Counter(folder.partition for folder in written)
-        self._rewrite(table, [folder for folder in written if pieces[folder.partition] > max_pieces])
+        """Merge the folders of each partition that appends have spread over more than `max_pieces`.
+
+        Up to half that many are left alone if each outweighs all later ones together, so that small
+        appends do not keep a large table being rewritten.
+        """
+        by_partition, merged = defaultdict(list), []
+        for folder in (folder for folder in self.folders(table) if not folder.attached):
+            by_partition[folder.partition].append(folder)
+        for pieces in (pieces for pieces in by_partition.values() if len(pieces) > max_pieces):
+            sizes, settled = [self._warehouse.files.size(self._path(piece)) for piece in pieces], 0
+            while settled < (max_pieces - 1) // 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+                settled += 1
+            merged += pieces[settled:]
+        self._rewrite(table, merged)
+
+    def reset_to(self, snapshot: Snapshot) -> None:
+        """Make all tables those of a version of this or another warehouse. No rows are copied."""
+
+        def borrowed(folder: Folder) -> Folder:
+            if snapshot._warehouse.root == self._warehouse.root:
+                return folder
+            return Folder(self._warehouse.files.absolute(snapshot._path(folder)), folder.partition, attached=True)
+
+        self._folders = {name: list(map(borrowed, folders)) for name, folders in snapshot._folders.items()}
+        self._schemas, self.progress = dict(snapshot._schemas), dict(snapshot.progress)
 
     def manifest(self) -> dict:
         return {"schemas": self._schemas, "folders": self._folders, "progress": self.progress}
@@ -161,7 +190,10 @@ class Draft(Snapshot):
             rows.write.parquet(target)
             return [Folder(folder)]
         rows = rows.withColumn(_PARTITION, table.partitioning.name())
-        (_gathered(rows) if table.partitioning.is_wide else rows).write.partitionBy(_PARTITION).parquet(target)
+        rows = _gathered(rows) if table.partitioning.is_wide else rows
+        if table.partitioning.sorted_by:
+            rows = rows.sortWithinPartitions(_PARTITION, table.partitioning.sorted_by)
+        rows.write.partitionBy(_PARTITION).parquet(target)
         names = [name for name in self._warehouse.files.names(target) if name.startswith(f"{_PARTITION}=")]
         return [Folder(f"{folder}/{name}", name.partition("=")[2]) for name in names]
 

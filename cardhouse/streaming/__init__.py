@@ -1,8 +1,8 @@
 """The loads and rules as Structured Streaming jobs that keep warehouse tables current.
 
 Card transactions arrive days late and none may be dropped, so no watermark could ever expire
-Spark's state store. The jobs keep their state in day-partitioned tables instead, and a micro-batch
-reads and rewrites only the days that its rows can affect.
+Spark's state store. The jobs keep their state in partitioned tables instead. A micro-batch reads only
+the hours or buckets that its rows can affect, and appends only what it changes.
 
 The rules expect each transaction once, as the facts hold it; `loads` is where repeats are dealt with.
 """

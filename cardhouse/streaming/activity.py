@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse.functions.operations import amount_if, is_reject, is_success, money_total
-from cardhouse.functions.times import DAY, HOUR, MINUTE
+from cardhouse.functions.times import HOUR, MINUTE
 from cardhouse.operators.joins import join_dimension
 from cardhouse.operators.spans import as_spans, merge_spans
 from cardhouse.runtime.scratch import materialize
-from cardhouse.sources.warehouse import Draft, partitions_in
-from cardhouse.streaming.revision import LocalRevision, Touched
+from cardhouse.sources.warehouse import Draft
+from cardhouse.streaming.revision import LocalRevision, Touched, revisable, revise
 from cardhouse.streaming.runner import Sink
-from cardhouse.tables import COUNT, TEXT, TIME, TOTAL, Table, day_of
+from cardhouse.tables import COUNT, TEXT, TIME, TOTAL, Table, time_of
 
 _SESSION_SUMS = {"trans_count": COUNT, "reject_count": COUNT, "amount_sum": TOTAL}
-CARD_SESSIONS = Table(
-    "card_sessions", {"card_num": TEXT, "start_dt": TIME, "end_dt": TIME} | _SESSION_SUMS, day_of("end_dt")
+CARD_SESSIONS = revisable(
+    "card_sessions", {"card_num": TEXT, "start_dt": TIME, "end_dt": TIME} | _SESSION_SUMS, "end_dt"
 )
 
 _REJECT_SUMS = {"trans_count": COUNT, "reject_count": COUNT, "rejected_amount": TOTAL}
-QUARTER_HOURS = Table("terminal_quarter_hours", {"terminal": TEXT, "quarter": TIME} | _REJECT_SUMS, day_of("quarter"))
-REJECT_BURSTS = Table("reject_bursts", {"terminal": TEXT, "window_start": TIME} | _REJECT_SUMS, day_of("window_start"))
+QUARTER_HOURS = Table("terminal_quarter_hours", {"terminal": TEXT, "quarter": TIME} | _REJECT_SUMS, time_of("quarter"))
+REJECT_BURSTS = revisable("reject_bursts", {"terminal": TEXT, "window_start": TIME} | _REJECT_SUMS, "window_start")
 
 
 def keep_sessions(transactions: DataFrame, sink: Sink, gap: timedelta = 20 * MINUTE) -> StreamingQuery:
@@ -35,7 +35,7 @@ def keep_sessions(transactions: DataFrame, sink: Sink, gap: timedelta = 20 * MIN
         "amount_sum": F.coalesce(amount_if(is_success()), F.lit(0)),
     }
     spans = as_spans(transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL"), "trans_date")
-    spans = spans.withColumns(measures).select(*CARD_SESSIONS.columns)
+    spans = spans.withColumns(measures).select("card_num", "start_dt", "end_dt", *measures)
     return sink.start(CARD_SESSIONS, spans, partial(_merge_into_sessions, gap=gap))
 
 
@@ -61,18 +61,15 @@ def watch_reject_bursts(
 
 
 def _merge_into_sessions(draft: Draft, spans: DataFrame, gap: timedelta) -> None:
-    """Merge new spans with the sessions they come near; only days on which such a session ends are rewritten."""
+    """Merge new spans with the sessions they come near. No other session is written again."""
     touched = Touched(spans, "card_num", "start_dt")
-    first_day = touched.first_day()
-    if first_day is None:
+    if not (days := touched.days(gap)):
         return
-    span = gap, "start_dt", "end_dt"
     # A session can be of any length, so one that reaches the new spans may end on any later day.
-    later_days = [day for day in draft.partitions(CARD_SESSIONS) if day >= str(first_day - gap - DAY)]
-    days = partitions_in(CARD_SESSIONS, touched.near(draft.read(CARD_SESSIONS, later_days), *span))
-    stored = draft.read(CARD_SESSIONS, days)
-    merged = merge_spans(touched.near(stored, *span).unionByName(spans), ["card_num"], gap, list(_SESSION_SUMS))
-    draft.replace_partitions(CARD_SESSIONS, touched.away(stored, *span).unionByName(merged), days)
+    later_days = [day for day in draft.partitions(CARD_SESSIONS) if day >= str(min(days))]
+    reached = materialize(touched.near(draft.read(CARD_SESSIONS, later_days), gap, "start_dt", "end_dt"))
+    merged = merge_spans(reached.unionByName(spans), ["card_num"], gap, list(_SESSION_SUMS))
+    revise(draft, CARD_SESSIONS, merged, reached)
 
 
 def _bursts(quarters: DataFrame, min_rejects: int, min_share: float) -> DataFrame:

@@ -1,7 +1,7 @@
 """The fraud rules on a stream of transactions, with the same code and results as in batch.
 
 A late transaction can expose earlier ones or break a sequence, so alerts are revised, not just
-added. Each micro-batch reads the dimensions anew, so given a `Warehouse` it follows the nightly loads.
+added. Given a `Warehouse` for its dimensions, a stream follows the nightly loads.
 """
 
 from pyspark.sql import DataFrame
@@ -15,40 +15,39 @@ from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.fraud.verdicts import JUDGED_COLUMNS, caught, evidence_of, party
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.warehouse import Draft
-from cardhouse.streaming.revision import LocalRevision
+from cardhouse.streaming.lookups import with_stored_cards
+from cardhouse.streaming.revision import LocalRevision, revisable
 from cardhouse.streaming.runner import Sink
-from cardhouse.tables import ALERT, AMOUNT, TEXT, TIME, TRANSACTION, Table, day_of
+from cardhouse.tables import ALERT, AMOUNT, TEXT, TIME, TRANSACTION, Table, day_of, time_of
 
 DOCUMENT_ALERTS = Table("document_alerts", ALERT, day_of("event_dt"))
 
 SIGHTINGS = Table(
-    "sightings", {"trans_id": TEXT, "client": TEXT, "trans_date": TIME, "city": TEXT}, day_of("trans_date")
-)
-CITY_ALERTS = Table(
-    "city_alerts", {"trans_id": TEXT, "client": TEXT, "event_dt": TIME, "city": TEXT}, day_of("event_dt")
+    "sightings", {"trans_id": TEXT, "client": TEXT, "trans_date": TIME, "city": TEXT}, time_of("trans_date")
 )
+CITY_ALERTS = revisable("city_alerts", {"trans_id": TEXT, "client": TEXT, "event_dt": TIME, "city": TEXT}, "event_dt")
 
 ATTEMPTS = Table(
     "attempts",
     {"trans_id": TEXT, "card_num": TEXT, "trans_date": TIME, "amt": AMOUNT, "oper_result": TEXT},
-    day_of("trans_date"),
+    time_of("trans_date"),
 )
-PROBE_ALERTS = Table(
+PROBE_ALERTS = revisable(
     "probe_alerts",
     {"trans_id": TEXT, "card_num": TEXT, "event_dt": TIME, "amt": AMOUNT, "first_trans_id": TEXT, "first_amt": AMOUNT},
-    day_of("event_dt"),
+    "event_dt",
 )
 
 EVIDENCE = Table(
     "evidence",
     {name: TRANSACTION[name] for name in JUDGED_COLUMNS}
     | {"client": TEXT, "city": TEXT, "document_fault": TEXT, "passport": TEXT, "party": TEXT},
-    day_of("trans_date"),
+    time_of("trans_date"),
 )
-LIVE_REPORT = Table(
+LIVE_REPORT = revisable(
     "rep_fraud_live",
     {"trans_id": TEXT, "event_dt": TIME, "passport": TEXT, "event_type": TEXT, "party": TEXT},
-    day_of("event_dt"),
+    "event_dt",
 )
 
 
@@ -58,7 +57,7 @@ def watch_documents(
     """Append to `DOCUMENT_ALERTS`. Each transaction is judged alone, so there is nothing to revise."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        draft.append(DOCUMENT_ALERTS, document_alerts(rows, tables, rules))
+        draft.append(DOCUMENT_ALERTS, document_alerts(rows, with_stored_cards(draft, tables), rules))
 
     return sink.start(DOCUMENT_ALERTS, transactions.select("trans_id", "trans_date", "card_num"), apply)
 
@@ -72,7 +71,7 @@ def watch_cities(
     )
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        revision.apply(draft, sightings(rows, tables))
+        revision.apply(draft, sightings(rows, with_stored_cards(draft, tables)))
 
     return sink.start(CITY_ALERTS, transactions.select("trans_id", "trans_date", "card_num", "terminal"), apply)
 
@@ -92,7 +91,8 @@ def keep_report(
     revision = LocalRevision(EVIDENCE, LIVE_REPORT, "party", rules.reach, lambda rows: _as_events(caught(rows, rules)))
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        revision.apply(draft, evidence_of(rows, tables, rules, kept=["passport"]).withColumn("party", party()))
+        evidence = evidence_of(rows, with_stored_cards(draft, tables), rules, kept=["passport"])
+        revision.apply(draft, evidence.withColumn("party", party()))
 
     return sink.start(LIVE_REPORT, transactions.select(*TRANSACTION), apply)
 

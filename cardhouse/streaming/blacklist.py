@@ -4,19 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardhouse.operators.joins import join_dimension, join_summary, union_all
-from cardhouse.plans.fraud.holders import card_holders, join_cards
+from cardhouse.functions.comparisons import is_any_of
+from cardhouse.operators.joins import join_dimension, union_all
+from cardhouse.plans.fraud.holders import card_documents, join_cards
 from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.warehouse import Draft, partitions_in
+from cardhouse.streaming.lookups import with_stored_cards
 from cardhouse.streaming.runner import Sink
-from cardhouse.tables import DATE, TEXT, TIME, Table, day_of
+from cardhouse.tables import DATE, TEXT, TIME, Table, hash_of
+
+# Up to so many passports are looked up one by one in the statistics of their buckets' files.
+MAX_LOOKUPS = 500
+
+
+def _earliest(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*entries.drop("entry_dt").columns).agg(F.min("entry_dt").alias("entry_dt"))
+
 
 _USE = {"trans_id": TEXT, "event_dt": TIME, "client": TEXT, "passport": TEXT}
-PASSPORT_USES = Table("passport_uses", _USE, day_of("event_dt"))
-# An entry is logged only if it is its passport's first, or earlier than all before it.
-EARLIEST_ENTRIES = Table("earliest_entries", {"passport": TEXT, "entry_dt": DATE})
-BLACKLIST_ALERTS = Table("blacklist_alerts", _USE | {"entry_dt": DATE}, day_of("event_dt"))
+_BY_PASSPORT = hash_of("passport", buckets=32)
+PASSPORT_USES = Table("passport_uses", _USE, _BY_PASSPORT)
+# An entry is logged only if it is its passport's first, or earlier than all before it. So are its alerts.
+EARLIEST_ENTRIES = Table("earliest_entries", {"passport": TEXT, "entry_dt": DATE}, _BY_PASSPORT, fold=_earliest)
+BLACKLIST_ALERTS = Table("blacklist_alerts", _USE | {"entry_dt": DATE}, fold=_earliest)
 
 
 def match_blacklist(transactions: DataFrame, entries: DataFrame, tables: TableSource, sink: Sink) -> StreamingQuery:
@@ -26,9 +37,9 @@ def match_blacklist(transactions: DataFrame, entries: DataFrame, tables: TableSo
     """
 
     def apply(draft: Draft, arrivals: DataFrame) -> None:
-        _add_entries(draft, arrivals.where("passport IS NOT NULL"))
-        made = arrivals.where("trans_id IS NOT NULL").drop("passport")
-        _add_uses(draft, join_cards(made, card_holders(tables).where("passport IS NOT NULL"), "inner"))
+        _add_entries(draft, arrivals.where("passport IS NOT NULL").select(*EARLIEST_ENTRIES.columns))
+        holders = card_documents(with_stored_cards(draft, tables)).where("passport IS NOT NULL")
+        _add_uses(draft, join_cards(arrivals.where("trans_id IS NOT NULL").drop("passport"), holders, "inner"))
 
     uses = transactions.selectExpr("trans_id", "trans_date AS event_dt", "card_num").dropna()
     listed = entries.selectExpr("passport", "entry_date AS entry_dt").dropna()
@@ -36,31 +47,29 @@ def match_blacklist(transactions: DataFrame, entries: DataFrame, tables: TableSo
 
 
 def _add_entries(draft: Draft, entries: DataFrame) -> None:
-    """Entries that block a passport from an earlier day than was known meet the uses stored from that day on."""
-    known = _earliest(draft.read(EARLIEST_ENTRIES)).withColumnRenamed("entry_dt", "known_dt")
-    offered = _earliest(entries).join(known, "passport", "left")
-    news = _log(draft, EARLIEST_ENTRIES, offered.where("known_dt IS NULL OR entry_dt < known_dt"))
-    first_day = news.agg(F.min("entry_dt")).first()[0]
-    if blocked_days := [day for day in draft.partitions(PASSPORT_USES) if first_day and day >= str(first_day)]:
-        matches = materialize(_blocked(draft.read(PASSPORT_USES, blocked_days), news))
-        days = partitions_in(BLACKLIST_ALERTS, matches)
-        kept = join_dimension(draft.read(BLACKLIST_ALERTS, days), matches, "trans_id", "anti")
-        draft.replace_partitions(BLACKLIST_ALERTS, kept.unionByName(matches), days)
+    """Entries that block a passport from an earlier day than was known meet the uses in its bucket."""
+    offered = materialize(_earliest(entries))
+    known = draft.read(EARLIEST_ENTRIES, partitions_in(EARLIEST_ENTRIES, offered)).toDF("passport", "known_dt")
+    earlier = offered.join(known, "passport", "left").where("known_dt IS NULL OR entry_dt < known_dt")
+    news, buckets = _log(draft, EARLIEST_ENTRIES, earlier)
+    if buckets:
+        uses = draft.read(PASSPORT_USES, buckets)
+        if len(few := news.head(MAX_LOOKUPS + 1)) <= MAX_LOOKUPS:
+            uses = uses.where(is_any_of("passport", [entry.passport for entry in few]))
+        draft.append(BLACKLIST_ALERTS, _blocked(uses, news))
 
 
 def _add_uses(draft: Draft, uses: DataFrame) -> None:
-    logged = _log(draft, PASSPORT_USES, uses)
-    draft.append(BLACKLIST_ALERTS, _blocked(logged, _earliest(draft.read(EARLIEST_ENTRIES))))
-
+    logged, buckets = _log(draft, PASSPORT_USES, uses)
+    if buckets:
+        draft.append(BLACKLIST_ALERTS, _blocked(logged, draft.read(EARLIEST_ENTRIES, buckets)))
 
-def _log(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Append rows to a table and read just those back."""
-    return draft.scan(table, draft.append(table, rows.select(*table.columns)))
 
-
-def _earliest(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("passport").agg(F.min("entry_dt").alias("entry_dt"))
+def _log(draft: Draft, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Append rows to a table, and return just those as read back with the buckets they went to."""
+    added = draft.append(table, rows.select(*table.columns))
+    return draft.scan(table, added), [folder.partition for folder in added]
 
 
 def _blocked(uses: DataFrame, entries: DataFrame) -> DataFrame:
-    return join_summary(uses, entries, "passport", "inner").where("event_dt >= entry_dt")
+    return join_dimension(uses, entries, "passport", "inner", spread_by="trans_id").where("event_dt >= entry_dt")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardhouse import tables as T
 from cardhouse.sources.dataset import TableSource
 from cardhouse.streaming import activity, alerts, blacklist, loads
-from cardhouse.streaming.runner import Sink, table_stream, transaction_file_stream
+from cardhouse.streaming.runner import Sink, reveal_files, table_stream, transaction_file_stream
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,11 @@ class Inbox:
     def lines(self) -> DataFrame:
         return transaction_file_stream(self.spark, f"{self.folder}/{T.TRANSACTIONS_FILE.name}")
 
+    def attend(self, stream: StreamingQuery, seconds: int = 10) -> None:
+        """Wait for a stream to end, and meanwhile reveal the hidden text files that arrive."""
+        while not stream.awaitTermination(seconds):
+            reveal_files(self.spark, f"{self.folder}/{T.TRANSACTIONS_FILE.name}")
+
 
 def _cards(inbox: Inbox, tables: TableSource, sink: Sink) -> StreamingQuery:
     loads.seed_live_cards(sink.warehouse, tables.read(T.DIM_CARDS))

@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardhouse import tables as T
-from cardhouse.operators.joins import join_dimension
 from cardhouse.plans.loading.dimension_loads import DimensionLoad
 from cardhouse.plans.loading.dimensions import TERMINALS, changed_at
 from cardhouse.plans.loading.transactions import load_transactions
-from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.feed_tables import dated
 from cardhouse.sources.warehouse import Draft, Warehouse
 from cardhouse.streaming.runner import Sink
 
-# The card dimension with the time of each row's last change, which decides whether the next one wins.
+
+def _latest(cards: DataFrame) -> DataFrame:
+    claim = F.struct("changed_at", F.expr("NOT from_stream AS is_seeded"), "account_num")
+    winners = cards.groupBy("card_num").agg(F.max(claim).alias("won"))
+    return winners.selectExpr("card_num", "won.account_num", "won.changed_at", "NOT won.is_seeded AS from_stream")
+
+
+# The card dimension with the time of each row's last change, which decides which of a card's stored rows wins.
 LIVE_CARDS = T.Table(
-    "dim_cards_live", {"card_num": T.TEXT, "account_num": T.TEXT, "changed_at": T.TIME, "from_stream": T.FLAG}
+    "dim_cards_live",
+    {"card_num": T.TEXT, "account_num": T.TEXT, "changed_at": T.TIME, "from_stream": T.FLAG},
+    fold=_latest,
 )
 
 
@@ -28,7 +35,7 @@ def load_transaction_files(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        draft.replace(T.STG_TRANSACTIONS, rows)
+        draft.replace(T.LANDED_LINES, rows)
         load_transactions(draft, add_to_quarantine=True)
 
     return sink.start(T.FACT_TRANSACTIONS, dated(lines), apply)
@@ -55,23 +62,16 @@ def upsert_cards(changes: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep `LIVE_CARDS` from source rows that may come repeated and in any order.
 
     The latest change wins. On a tie the seeded row does, and among changes the greatest account.
+    A micro-batch only appends its own winners, and never reads the dimension.
     """
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        held, offered = draft.read(LIVE_CARDS), materialize(_latest(rows))
-        untouched, contested = (join_dimension(held, offered, "card_num", how) for how in ("anti", "semi"))
-        draft.replace(LIVE_CARDS, untouched.unionByName(_latest(contested.unionByName(offered))))
+        draft.append(LIVE_CARDS, _latest(rows))
 
     usable = _live(changes.withColumnRenamed("account", "account_num"), from_stream=True)
     return sink.start(LIVE_CARDS, usable.dropna(subset=["card_num", "changed_at"]), apply)
 
 
-def _latest(cards: DataFrame) -> DataFrame:
-    claim = F.struct("changed_at", F.expr("NOT from_stream AS is_seeded"), "account_num")
-    winners = cards.groupBy("card_num").agg(F.max(claim).alias("won"))
-    return winners.selectExpr("card_num", "won.account_num", "won.changed_at", "NOT won.is_seeded AS from_stream")
-
-
 def _live(cards: DataFrame, from_stream: bool) -> DataFrame:
     stamped = cards.withColumns({"changed_at": changed_at(), "from_stream": F.lit(from_stream)})
     return stamped.select(*LIVE_CARDS.columns)

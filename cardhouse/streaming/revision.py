@@ -2,48 +2,80 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.functions.times import days_around
+from cardhouse.functions.comparisons import any_of
+from cardhouse.functions.times import HOUR, days_between, epoch_micros, moment, period_number
+from cardhouse.operators.skew import SALT, salted
 from cardhouse.runtime.scratch import materialize
-from cardhouse.runtime.sizes import hinted, join_strategy
+from cardhouse.runtime.sizes import BROADCAST, hinted, join_strategy
 from cardhouse.sources.warehouse import Draft
-from cardhouse.tables import Table
+from cardhouse.tables import COUNT, Table, time_of
+
+
+def revisable(name: str, columns: dict[str, str], time: str) -> Table:
+    """A table that `revise` changes by appending: a withdrawn row is stored again with a count of -1."""
+
+    def net(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.sum("_count").alias("_count")).where("_count != 0")
+
+    return Table(name, columns | {"_count": COUNT}, time_of(time), fold=net)
+
+
+def revise(draft: Draft, table: Table, new: DataFrame, old: DataFrame | None = None) -> None:
+    """Put rows into a `revisable` table in place of some `old` ones, writing only the difference."""
+
+    def counted(rows: DataFrame, count: int) -> DataFrame:
+        return rows.withColumn("_count", F.lit(count)).select(*table.columns)
+
+    draft.append(table, counted(new, 1) if old is None else table.fold(counted(new, 1).union(counted(old, -1))))
 
 
 class Touched:
-    """For each key of a micro-batch, the stretch of time from its first new event to its last."""
+    """For each key of a micro-batch and each hour, the stretch of time from its first new event to its last."""
 
     def __init__(self, events: DataFrame, key: str, time: str):
         self._key = key
-        by_key = events.groupBy(F.col(key).alias("_key"))
-        self._stretches = materialize(by_key.agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
-        self._lookup = hinted(self._stretches, join_strategy(self._stretches))
-
-    def first_day(self) -> date | None:
-        return self._stretches.agg(F.min("_first").cast("date")).first()[0]
+        by_hour = events.groupBy(key, period_number(epoch_micros(time), HOUR).alias("_hour"))
+        self._stretches = materialize(by_hour.agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
+        one_row_per_hour = self._stretches.groupBy("_hour").agg(F.min("_first"), F.max("_last"))
+        self._hours = sorted((first, last) for _, first, last in one_row_per_hour.collect())
+
+    def periods(self, margin: timedelta) -> list[tuple[datetime, datetime]]:
+        """The separate periods, in order, that lie within `margin` of any key's stretch."""
+        periods = []
+        for first, last in self._hours:
+            start, end = first - min(margin, first - datetime.min), last + min(margin, datetime.max - last)
+            periods.append((periods.pop()[0] if periods and start <= periods[-1][1] else start, end))
+        return periods
+
+    def days(self, margin: timedelta) -> set[date]:
+        return {day for start, end in self.periods(margin) for day in days_between(start.date(), end.date())}
 
     def near(self, rows: DataFrame, margin: timedelta, start: str, end: str | None = None) -> DataFrame:
-        """The rows whose time, or span from `start` to `end`, comes within `margin` of their key's stretch."""
-        return rows.join(self._lookup, self._is_near(margin, start, end or start), "semi")
+        """The stored rows whose time, or span from `start` to `end`, comes within `margin` of their key's stretches.
 
-    def away(self, rows: DataFrame, margin: timedelta, start: str, end: str | None = None) -> DataFrame:
-        """All rows that are not `near`."""
-        return rows.join(self._lookup, self._is_near(margin, start, end or start), "anti")
-
-    def _is_near(self, margin: timedelta, start: str, end: str) -> Column:
-        overlaps = (F.col(end) >= F.col("_first") - margin) & (F.col(start) <= F.col("_last") + margin)
-        return (F.col(self._key) == F.col("_key")) & overlaps
+        The periods go to the scan as literals, so that Parquet skips the other hours of a day.
+        """
+        begins, ends = F.col(start), F.col(end or start)
+        rows = rows.where(any_of([(ends >= moment(first)) & (begins <= moment(last)) for first, last in self.periods(margin)]))
+        stretches, keys, strategy = self._stretches, [self._key], join_strategy(self._stretches)
+        if strategy != BROADCAST:
+            rows, stretches, keys = salted(rows, stretches, keys, spread_by=start)
+        stretches = stretches.withColumnsRenamed({key: f"_touched_{key}" for key in keys})
+        matches = [F.col(key) == F.col(f"_touched_{key}") for key in keys]
+        overlaps = (ends >= F.col("_first") - margin) & (begins <= F.col("_last") + margin)
+        return rows.join(hinted(stretches, strategy), [*matches, overlaps], "semi").drop(SALT)
 
 
 @dataclass(frozen=True)
 class LocalRevision:
-    """A `journal` of all events so far and the `results` that `compute` makes of them, both kept by day.
+    """A `journal` of all events so far, kept by time, and the `revisable` `results` that `compute` makes of them.
 
-    A result may depend only on the events of its `key` within `reach` of its time, a day at most.
+    A result may depend only on the events of its `key` within `reach` of its time.
     """
 
     journal: Table
@@ -59,19 +91,19 @@ class LocalRevision:
 
         New events can change the results within one reach of them, which depend on the events within two.
         """
+        older = draft.folders(self.journal)
         added = draft.append(self.journal, events.where(f"{self.key} IS NOT NULL AND {self.event_time} IS NOT NULL"))
         if not added:
             return
         arrivals = draft.scan(self.journal, added)
-        days = [date.fromisoformat(folder.partition) for folder in added]
+        if not older:
+            revise(draft, self.results, self.compute(arrivals))
+            return
         touched = Touched(arrivals, self.key, self.event_time)
-
-        context_days = set(map(str, days_around(days, 2)))
-        older = [f for f in draft.folders(self.journal) if f.partition in context_days and f not in added]
-        context = touched.near(draft.scan(self.journal, older), 2 * self.reach, self.event_time)
-        computed = self.compute(arrivals.unionByName(context)).select(*self.results.columns)
-
-        revised_days = days_around(days, 1)
-        fresh = touched.near(self.results.restrict(computed, revised_days), self.reach, self.result_time)
-        kept = touched.away(draft.read(self.results, revised_days), self.reach, self.result_time)
-        draft.replace_partitions(self.results, kept.unionByName(fresh), revised_days)
+        context_days = set(map(str, touched.days(2 * self.reach)))
+        nearby = draft.scan(self.journal, [folder for folder in older if folder.partition in context_days])
+        context = touched.near(nearby, 2 * self.reach, self.event_time)
+        computed = materialize(self.compute(arrivals.unionByName(context)))
+        stored = draft.read(self.results, touched.days(self.reach))
+        new, old = (touched.near(rows, self.reach, self.result_time) for rows in (computed, stored))
+        revise(draft, self.results, new, old)

@@ -1,13 +1,14 @@
 """Reading streams, and applying each micro-batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardhouse.sources.drop_folder import TEXT_FILE
-from cardhouse.sources.feed_files import source_file_name
+from cardhouse.sources.drop_folder import TEXT_FILE, DropFolder
+from cardhouse.sources.feed_files import REVEALING_MARK, source_file_name, visible_name
 from cardhouse.sources.warehouse import Draft, Warehouse
 from cardhouse.tables import DAMAGED_LINE, TRANSACTIONS_FILE, Table
 
@@ -18,18 +19,35 @@ def table_stream(spark: SparkSession, folder: str, table: Table, **options: str)
 
 
 def transaction_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the transaction files that arrive in `folder`. A file with another header fails the stream."""
-    reader = spark.readStream.schema(TRANSACTIONS_FILE.schema).option("pathGlobFilter", f"*{TEXT_FILE}")
+    """The lines of the transaction files that arrive in `folder`. A file with another header fails the stream.
+
+    Files with names that Spark skips are revealed first. Call `reveal_files` for those that come while it runs.
+    """
+    reveal_files(spark, folder)
+    reader = spark.readStream.schema(TRANSACTIONS_FILE.schema)
+    reader = reader.option("pathGlobFilter", f"*{TEXT_FILE}{{,{REVEALING_MARK}}}")
     reader = reader.option("columnNameOfCorruptRecord", DAMAGED_LINE)
     lines = reader.csv(str(folder), header=True, enforceSchema=False, sep=";", escape='"')
     return lines.select(*TRANSACTIONS_FILE.columns, source_file_name())
 
 
+def reveal_files(spark: SparkSession, folder: str) -> None:
+    """Rename an inbox's hidden text files so that a stream reads them. Their rows keep the name they came with."""
+    inbox = DropFolder(spark, folder)
+    for file in inbox.files():
+        if file.is_hidden and file.name.endswith(TEXT_FILE):
+            inbox.receive(file, visible_name(file))
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A table was written by another streaming query than the one in its checkpoint, or the checkpoint is gone."""
+
+
 @dataclass(frozen=True)
 class Sink:
     """The warehouse that one stream writes to. Without `every`, it takes what is there and stops.
 
-    A partition is merged into one folder once micro-batches have spread it over more than `max_pieces`.
+    A partition's folders are merged once micro-batches have spread it over more than `max_pieces`.
     """
 
     warehouse: Warehouse
@@ -39,10 +57,14 @@ class Sink:
     def start(self, table: Table, stream: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Keep `table` by running `apply` on each micro-batch, and publish its writes with the batch's number.
 
-        After a failure Spark offers the last batch again; the number tells whether it went in.
+        After a failure Spark offers the last batch again; the number tells whether it went in. Numbers
+        mean something only within one checkpoint, so its query's id is published too, and must match.
         """
-        name = table.name
+        name, checkpoint = table.name, f"{self.warehouse.root}/_streams/{table.name}"
         self.warehouse.create(table)
+        written_by = self.warehouse.snapshot().progress.get(f"query of {name}")
+        if written_by and written_by != self._query_id(checkpoint):
+            raise ForeignCheckpoint(f"{name} was written by query {written_by}; restore its checkpoint {checkpoint}")
 
         def publish(rows: DataFrame, batch_number: int) -> None:
             if batch_number > self.warehouse.snapshot().progress.get(name, -1):
@@ -50,8 +72,12 @@ class Sink:
                     apply(draft, rows)
                     for written in list(draft.written):
                         draft.compact(written, self.max_pieces)
-                    draft.progress[name] = batch_number
+                    draft.progress.update({name: batch_number, f"query of {name}": self._query_id(checkpoint)})
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").start()
+        return writer.option("checkpointLocation", checkpoint).start()
+
+    def _query_id(self, checkpoint: str) -> str | None:
+        storage, metadata = self.warehouse.files, f"{checkpoint}/metadata"
+        return json.loads(storage.read(metadata))["id"] if storage.exists(metadata) else None

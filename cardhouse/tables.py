@@ -1,7 +1,7 @@
 """Every table the library reads or writes, with its declared schema."""
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,14 @@ NO_VALUE = "none"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The SQL expression that stored rows are partitioned by. If it `is_wide`, one write can touch many values."""
+    """The SQL expression that stored rows are partitioned by. If it `is_wide`, one write can touch many values.
+
+    Files that are `sorted_by` a column let Parquet skip whatever a filter on it rules out.
+    """
 
     expression: str
     is_wide: bool = False
+    sorted_by: str | None = None
 
     def name(self) -> Column:
         """The name of each row's partition."""
@@ -35,17 +39,31 @@ def day_of(column: str) -> Partitioning:
     return Partitioning(f"CAST({column} AS DATE)", is_wide=True)
 
 
+def time_of(column: str) -> Partitioning:
+    """By day and in order of time, for tables that are read a few hours at a time."""
+    return Partitioning(f"CAST({column} AS DATE)", is_wide=True, sorted_by=column)
+
+
+def hash_of(column: str, buckets: int) -> Partitioning:
+    return Partitioning(f"pmod(xxhash64({column}), {buckets})", is_wide=True, sorted_by=column)
+
+
 def month_of(column: str) -> Partitioning:
     return Partitioning(f"trunc({column}, 'MM')", is_wide=True)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A name, typed columns and, optionally, how the rows are partitioned in a warehouse."""
+    """A name, typed columns and, optionally, how the rows are partitioned in a warehouse.
+
+    A table with a `fold` is changed by appending to it. The fold reduces any of its stored rows to fewer
+    that say the same, whenever they are read or compacted; columns named `_…` serve only the fold.
+    """
 
     name: str
     columns: dict[str, str]
     partitioning: Partitioning | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def key(self) -> str:
@@ -136,13 +154,16 @@ SRC_CLIENTS = Table("src_clients", _renamed(_CLIENT, patrinymic="patronymic") |
 SRC_ACCOUNTS = Table("src_accounts", _renamed(_ACCOUNT, account_num="account") | _STAMPS)
 SRC_CARDS = Table("src_cards", _renamed(_CARD, account_num="account") | _STAMPS)
 
+# The transaction lines of each batch date as text, which is how the load compares and quarantines them.
+LANDED_LINES = Table("landed_lines", TRANSACTIONS_FILE.columns | _FILE | _BATCH, _BY_BATCH)
+
 # Staging: what each batch date delivered, unchecked.
 STG_CLIENTS = Table("stg_clients", _CLIENT | _STAMPS | _BATCH, _BY_BATCH)
 STG_ACCOUNTS = Table("stg_accounts", _ACCOUNT | _STAMPS | _BATCH, _BY_BATCH)
 STG_CARDS = Table("stg_cards", _CARD | _STAMPS | _BATCH, _BY_BATCH)
 STG_TERMINALS = Table("stg_terminals", _TERMINAL | _FILE | _BATCH, _BY_BATCH)
 STG_BLACKLIST = Table("stg_blacklist", _BLOCKED | _FILE | _BATCH, _BY_BATCH)
-STG_TRANSACTIONS = Table("stg_transactions", TRANSACTIONS_FILE.columns | _FILE | _BATCH, _BY_BATCH)
+STG_TRANSACTIONS = Table("stg_transactions", TRANSACTION | _FILE | _BATCH, _BY_BATCH)
 
 # Quarantine: the staged rows that were refused, with the reason.
 REJ_CLIENTS = Table("rej_clients", _CLIENT | _STAMPS | _REFUSAL, _BY_BATCH)
@@ -176,11 +197,11 @@ ALERT = {"trans_id": TEXT, "event_dt": TIME, "passport": TEXT, "fio": TEXT, "pho
 REP_FRAUD = Table("rep_fraud", ALERT | {"report_dt": DATE}, day_of("event_dt"))
 
 # The files that each published batch date was loaded from.
-LOAD_LOG = Table("load_log", _FILE | {"file_size": COUNT} | _BATCH, _BY_BATCH)
+LOAD_LOG = Table("load_log", _FILE | {"file_size": COUNT, "checksum": TEXT} | _BATCH, _BY_BATCH)
 
 STAGING = (STG_CLIENTS, STG_ACCOUNTS, STG_CARDS, STG_TERMINALS, STG_BLACKLIST, STG_TRANSACTIONS)
 QUARANTINE = (REJ_CLIENTS, REJ_ACCOUNTS, REJ_CARDS, REJ_TERMINALS, REJ_BLACKLIST, REJ_TRANSACTIONS)
 DIMENSIONS = (DIM_CLIENTS, DIM_ACCOUNTS, DIM_CARDS, DIM_TERMINALS)
 HISTORIES = (DIM_CLIENTS_HIST, DIM_ACCOUNTS_HIST, DIM_CARDS_HIST, DIM_TERMINALS_HIST)
 CORE = (*DIMENSIONS, *HISTORIES, FACT_BLACKLIST, FACT_TRANSACTIONS, REP_FRAUD)
-WAREHOUSE = (*STAGING, *QUARANTINE, *CORE, LOAD_LOG)
+WAREHOUSE = (LANDED_LINES, *STAGING, *QUARANTINE, *CORE, LOAD_LOG)

@@ -57,7 +57,7 @@ def test_loading_the_transactions_again_appends_nothing(spark, awkward, warehous
     appended = rows_of(single_loads.transactions_load(spark, awkward, warehouse.root))
     assert rows_of(single_loads.transactions_load(spark, awkward, warehouse.root)) == appended
 
-    lines = warehouse.read(T.STG_TRANSACTIONS).count()
+    lines = warehouse.read(T.LANDED_LINES).count()
     assert sum(values_of(warehouse.read(T.REJ_TRANSACTIONS), "copies")) == lines
     assert warehouse.read(T.FACT_TRANSACTIONS).where("file_date IS NOT NULL AND fraud_label IS NOT NULL").isEmpty()
 

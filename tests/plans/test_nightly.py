@@ -1,29 +1,29 @@
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from cardhouse import tables as T
+from cardhouse.plans.fraud.rules import Labels
+from cardhouse.plans.loading.audit import FAULTY_ROWS
 from cardhouse.plans.loading.dimensions import ACCOUNTS, CARDS, CLIENTS
-from cardhouse.plans.loading.nightly import BatchRefused, published_dates, require_clean, run_nightly, table_counts
+from cardhouse.plans.loading.late_files import delivery_effects
+from cardhouse.plans.loading.load_log import published_dates
+from cardhouse.plans.loading.nightly import run_nightly, table_counts
+from cardhouse.plans.loading.rollback import roll_back
 from cardhouse.plans.loading.startup import adopt
+from cardhouse.plans.loading.strict import run_strict
+from cardhouse.plans.quality.deliveries import transactions_batch_gate
+from cardhouse.plans.quality.preflight import preflight
 from cardhouse.sources.dataset import Dataset
+from cardhouse.sources.drop_folder import DropFolder
+from cardhouse.sources.warehouse import Warehouse
 from tests.support.awkward_bank import WAITING_DAYS
-from tests.support.files import HEADERS, drop_feeds, write_delimited
+from tests.support.files import HEADERS, drop_feeds, drop_transactions, names_in, write_delimited
 from tests.support.nightly_by_hand import NightlyByHand
 from tests.support.rows import read_tables, rows_of, values_of, write_tables
 
 
-def names_in(folder):
-    return {path.name for path in Path(folder).iterdir()}
-
-
-def drop_transactions(folder, name, *ids):
-    lines = ([key, "2024-03-01 12:00:00", "1,5", None, "PAYMENT", "SUCCESS", None] for key in ids)
-    write_delimited(folder / name, [HEADERS[T.TXN_FEED], *lines])
-
-
 def test_a_stop_a_restart_and_a_second_delivery_end_like_one_clean_run(spark, warehouse, awkward, tmp_path):
     inputs, source = read_tables(awkward), Dataset(spark, awkward)
     drop = drop_feeds(tmp_path / "drop", inputs)
@@ -49,35 +49,127 @@ def test_a_stop_a_restart_and_a_second_delivery_end_like_one_clean_run(spark, wa
 
     drop_feeds(tmp_path / "drop", inputs)
     outcome = run_nightly(spark, drop, warehouse.root, source)
-    assert (outcome.published, outcome.late, warehouse.latest_version()) == ([], [], version)
+    assert (outcome.published, outcome.left_behind, warehouse.latest_version()) == ([], outcome.undated, version)
     assert "terminals_31022024.xlsx" in outcome.undated
     assert all(name in outcome.undated or name.endswith((".tmp", ".backup")) for name in names_in(drop))
 
 
-def test_strict_mode_refuses_a_whole_date_and_those_after_it(spark, warehouse, tmp_path):
+def test_the_preflight_foretells_the_date_that_a_strict_run_refuses_until_it_is_replaced(spark, warehouse, tmp_path):
     source, drop = Dataset(spark, write_tables(tmp_path / "source", {})), tmp_path / "drop"
     drop_transactions(drop, "transactions_29022024.txt", "1")
-    drop_transactions(drop, "transactions_01032024.txt", "1", "2")
-    drop_transactions(drop, "transactions_02032024.txt", "3")
-
-    with pytest.raises(BatchRefused, match="2024-03-01: rej_transactions has 1 already_loaded"):
-        run_nightly(spark, str(drop), warehouse.root, source, audit=require_clean)
+    drop_transactions(drop, "_transactions_01032024.txt", "1", "2", "3", "3", None)
+    drop_transactions(drop, "transactions_02032024.txt", "4")
+    checked, reports, delivered = str(tmp_path / "checked"), Warehouse(spark, str(tmp_path / "reports")), names_in(drop)
+
+    forecast = preflight(spark, str(drop), warehouse.root, source, checked).where("staged_rows > 0")
+    gate = transactions_batch_gate(spark, f"{checked}/input")
+    assert (warehouse.latest_version(), names_in(drop)) == (0, delivered)
+    first = run_strict(spark, str(drop), warehouse.root, source, reports.root)
+
+    days = date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2)
+    assert rows_of(forecast, "batch_date", "clean") == list(zip(days, [True, False, True]))
+    assert rows_of(gate, "file_date", "publishable") == list(zip(days, [True, False, False]))
+    assert rows_of(first, "batch_date", "status", "failed_load", "faulty_rows", "fact_rows") == [
+        (days[0], "published", None, None, 1),
+        (days[1], "refused", "transactions", 4, 1),
+        (days[2], "waiting", None, None, 1),
+    ]
+    faults = [("1", "already_loaded"), ("3", "repeated"), ("3", "repeated"), (None, "null_id")]
+    assert rows_of(reports.read(FAULTY_ROWS), "business_key", "reason") == faults
+    assert names_in(drop) == {"_transactions_01032024.txt", "transactions_02032024.txt"}
+
+    drop_transactions(drop, "_transactions_01032024.txt", "2", "3")
+    second = run_strict(spark, str(drop), warehouse.root, source)
+    assert rows_of(second, "batch_date", "status", "fact_rows") == [(days[1], "published", 3), (days[2], "published", 4)]
+
+
+def test_the_preflight_counts_what_each_load_would_do(spark, warehouse, tmp_path):
+    old, new = "2024-01-01", "2024-02-28"
+    tables = {
+        T.DIM_ACCOUNTS: [("a",), ("b",)],
+        T.DIM_CARDS: [(card, "a", None, old) for card in ("moved", "touched", "disputed", "left alone")],
+        T.SRC_CARDS: [
+            *((card, "a", None, new) for card in ("touched", "new", "new", "disputed", None)),
+            *((card, "b", None, new) for card in ("moved", "disputed")),
+            ("orphan", "nowhere", None, new),
+        ],
+        T.BLACKLIST_FEED: [(key, "2024-02-01", "passport_blacklist_26022024.backup") for key in ("stays", "goes", "redated")],
+    }
+    source, drop = Dataset(spark, write_tables(tmp_path / "source", tables)), tmp_path / "drop"
+    adopt(warehouse, source)
+    listed = [HEADERS[T.BLACKLIST_FEED], ["stays", "2024-02-01"], ["redated", "2024-02-02"]]
+    write_delimited(drop / "passport_blacklist_29022024.xlsx", listed)
 
-    assert values_of(warehouse.read(T.FACT_TRANSACTIONS), "trans_id") == ["1"]
-    assert names_in(drop) == {"transactions_01032024.txt", "transactions_02032024.txt"}
+    forecast = preflight(spark, str(drop), warehouse.root, source, str(tmp_path / "checked"))
 
+    nothing = 0, 0, 0, 0, 0, 0, 0, 0, True
+    assert rows_of(forecast.drop("batch_date")) == [
+        ("accounts", *nothing),
+        ("blacklist", 2, 0, 0, 0, 0, 1, 1, 1, True),
+        ("cards", 8, 1, 2, 2, 1, 1, 1, 0, False),
+        *((load, *nothing) for load in ("clients", "terminals", "transactions")),
+    ]
+    refused = Warehouse(spark, str(tmp_path / "checked" / "rehearsal")).read(T.REJ_CARDS)
+    assert values_of(refused, "reason") == ["conflict", "conflict", "null_id", "unknown_account"]
 
-def test_a_new_file_for_a_published_date_is_neither_loaded_nor_archived(spark, warehouse, tmp_path):
-    source, drop = Dataset(spark, write_tables(tmp_path / "source", {})), tmp_path / "drop"
-    drop_transactions(drop, "transactions_01032024_a.txt", "1")
-    run_nightly(spark, str(drop), warehouse.root, source)
-    drop_transactions(drop, "transactions_01032024_a.txt", "1", "2")
-    drop_transactions(drop, "transactions_01032024_b.txt", "3")
 
-    outcome = run_nightly(spark, str(drop), warehouse.root, source)
+def test_a_late_file_is_loaded_once_under_its_date_and_exposes_earlier_rows(spark, warehouse, tmp_path):
+    tables = {
+        T.DIM_CLIENTS: [("client",)],
+        T.DIM_ACCOUNTS: [("account", None, "client")],
+        T.DIM_CARDS: [("card", "account")],
+        T.DIM_TERMINALS: [("A", "POS", "Омск"), ("B", "ATM", "Тверь")],
+    }
+    source, drop = Dataset(spark, write_tables(tmp_path / "source", tables)), tmp_path / "drop"
+    adopt(warehouse, source)
 
-    assert set(outcome.late) == names_in(drop) == {"transactions_01032024_a.txt", "transactions_01032024_b.txt"}
-    assert values_of(warehouse.read(T.FACT_TRANSACTIONS), "trans_id") == ["1"]
+    def deliver(name, *lines):
+        rows = ([key, f"2024-03-{time}:00", "1", "card", "PAYMENT", "SUCCESS", place] for key, time, place in lines)
+        write_delimited(drop / name, [HEADERS[T.TXN_FEED], *rows])
+        return run_nightly(spark, str(drop), warehouse.root, source)
+
+    deliver("transactions_01032024_a.txt", (None, "01 10:00", "A"))
+    deliver("transactions_02032024_a.txt", ("1", "02 00:10", "A"))
+    before, late = warehouse.snapshot(), [("2", "01 23:50", "B"), ("3", "01 09:00", "unknown")]
+
+    assert deliver("transactions_01032024_b.txt", *late).loaded_late == ["transactions_01032024_b.txt"]
+    after = warehouse.snapshot()
+    assert rows_of(delivery_effects(before, after), "trans_id", "file_date", "event_type", "report_dt") == [
+        ("1", None, Labels.several_cities, date(2024, 3, 2)),
+        ("2", date(2024, 3, 1), Labels.several_cities, date(2024, 3, 2)),
+    ]
+    assert values_of(after.read(T.REJ_TRANSACTIONS), "reason") == ["null_id", "unknown_terminal"]
+    assert all(before.folders(table) == after.folders(table) for table in (*T.DIMENSIONS, *T.HISTORIES))
+
+    assert not deliver("transactions_01032024_b.txt", *late).left_behind and not names_in(drop)
+    write_delimited(drop / "terminals_01032024.xlsx", [HEADERS[T.TERMINAL_FEED]])
+    outcome = deliver("transactions_01032024_b.txt", ("9", *late[0][1:]), late[1])
+    assert (outcome.changed, outcome.too_late) == (["transactions_01032024_b.txt"], ["terminals_01032024.xlsx"])
+    assert (names_in(drop), warehouse.latest_version()) == (set(outcome.left_behind), after.version)
+
+
+def test_a_rollback_returns_the_files_that_were_loaded_so_that_they_load_again(spark, warehouse, tmp_path):
+    source, folder = Dataset(spark, write_tables(tmp_path / "source", {})), tmp_path / "drop"
+    drop = DropFolder(spark, str(folder))
+    for day, city in (("01", "Омск"), ("02", "Тверь")):
+        drop_transactions(folder, f"transactions_{day}032024.txt", day)
+        write_delimited(folder / f"terminals_{day}032024.xlsx", [HEADERS[T.TERMINAL_FEED], ["T", "POS", city, None]])
+    drop_transactions(tmp_path / "archive", "transactions_02032024.backup", "99")
+    run_nightly(spark, drop.folder, warehouse.root, source)
+
+    assert rows_of(roll_back(warehouse, drop, date(2024, 3, 2))) == [
+        ("dim_terminals", "T", 1, 1),
+        ("dim_terminals_hist", "T", 2, 1),
+        ("fact_transactions", "02", 1, 0),
+    ]
+    assert names_in(folder) == {"transactions_02032024.txt", "terminals_02032024.xlsx"}
+    assert run_nightly(spark, drop.folder, warehouse.root, source).published == [date(2024, 3, 2)]
+    assert values_of(warehouse.read(T.FACT_TRANSACTIONS), "trans_id") == ["01", "02"]
+
+    (tmp_path / "archive" / "transactions_01032024.backup").write_text("overwritten")
+    with pytest.raises(FileNotFoundError, match="transactions_01032024.txt"):
+        roll_back(warehouse, drop, date.min)
+    assert not names_in(folder) and len(published_dates(warehouse.snapshot())) == 2
 
 
 @pytest.mark.parametrize(("watermark_of", "valid_to"), [(T.DIM_CARDS, None), (T.DIM_ACCOUNTS, date(2030, 1, 1))])

@@ -11,7 +11,7 @@ from cardhouse import tables as T
 from cardhouse.functions.times import DAY
 from cardhouse.plans.analytics import sketches
 from cardhouse.sources.dataset import Dataset
-from tests.support.rows import read_tables, rows_of
+from tests.support.rows import read_tables, rows_of, write_tables
 from tests.support.rules_by_hand import grouped
 
 
@@ -87,3 +87,10 @@ def test_the_id_screen_misses_no_loaded_id_and_is_small(spark, folder, facts, wa
     assert flagged >= loaded & lines.keys() != set()
     assert len(flagged - loaded) <= 0.01 * len(lines.keys() - loaded) + 5
     assert sum(path.stat().st_size for path in Path(warehouse.root).rglob("*.parquet")) <= 2 * len(loaded) + 65_536
+
+
+def test_a_tiny_share_is_honoured_or_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, {T.FACT_TRANSACTIONS: [(str(n), None, str(n % 15_000)) for n in range(30_000)]})
+    assert sketches.approx_heavy_hitters(spark, folder, share=0.00005).count() == 15_000
+    with pytest.raises(ValueError, match="share must lie between"):
+        sketches.approx_heavy_hitters(spark, folder, share=1e-9)

@@ -1,7 +1,9 @@
+from collections import defaultdict
 from functools import partial
 
 import pytest
 
+from cardhouse.sources.warehouse import Draft
 from cardhouse.streaming.runner import Sink
 from tests.support.rows import read_tables
 from tests.support.streams import stream_steps
@@ -12,6 +14,19 @@ def sink(warehouse):
     return Sink(warehouse)
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """The partitions that micro-batches have read so far, by table."""
+    scan, partitions = Draft.scan, defaultdict(set)
+
+    def recorded(draft, table, folders):
+        partitions[table] |= {folder.partition for folder in folders}
+        return scan(draft, table, folders)
+
+    monkeypatch.setattr(Draft, "scan", recorded)
+    return partitions
+
+
 @pytest.fixture
 def inputs(awkward):
     return read_tables(awkward)

@@ -42,3 +42,17 @@ def test_reject_bursts(inputs, replay, sink):
     hours = {key: totals(rows, "REJECT") for key, rows in grouped(placed, "terminal", "start").items() if key[0]}
     bursts = (key for key, (count, rejects, _) in hours.items() if rejects >= max(3, count / 2))
     assert rows_of(sink.warehouse.read(REJECT_BURSTS)) == in_order((*key, *hours[key]) for key in bursts)
+
+
+def test_a_row_that_joins_two_sessions_writes_only_those(spark, steps, sink):
+    def use(card, time):
+        return f"{card} {time}", f"2024-01-01 {time}", card
+
+    batches = [[use("a", "10:00"), use("a", "10:30"), use("a", "18:00"), use("b", "10:15")], [use("a", "10:15")]]
+    before, after = (
+        set(sink.warehouse.read(CARD_SESSIONS).inputFiles())
+        for _ in steps({FACT_TRANSACTIONS: batches}, partial(keep_sessions, sink=sink))
+    )
+
+    assert before < after and spark.read.parquet(*after - before).count() == 3
+    assert rows_of(sink.warehouse.read(CARD_SESSIONS), "card_num", "trans_count") == [("a", 1), ("a", 3), ("b", 1)]

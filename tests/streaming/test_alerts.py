@@ -6,12 +6,17 @@ from functools import partial
 import pytest
 
 from cardhouse import tables as T
+from cardhouse.functions.times import HOUR
 from cardhouse.plans.fraud.rules import Labels
+from cardhouse.plans.loading.startup import adopt
 from cardhouse.sources.dataset import Dataset
+from cardhouse.sources.warehouse import Warehouse
 from cardhouse.streaming import alerts
-from cardhouse.streaming.blacklist import BLACKLIST_ALERTS, match_blacklist
+from cardhouse.streaming.blacklist import BLACKLIST_ALERTS, PASSPORT_USES, match_blacklist
+from cardhouse.streaming.revision import Touched
 from tests.support import rules_by_hand as by_hand
-from tests.support.rows import assert_rows, rows_of, values_of, write_tables
+from tests.support.plans import executed_plan
+from tests.support.rows import assert_rows, frame, rows_of, values_of, write_tables
 from tests.support.streams import in_thirds
 
 FACTS = T.FACT_TRANSACTIONS
@@ -77,10 +82,48 @@ def test_days_far_from_the_new_rows_are_neither_rewritten_nor_lost(one_client, s
         for _ in steps({FACTS: batches}, partial(alerts.watch_cities, tables=one_client, sink=sink))
     )
 
-    assert {folder.partition for folder in before ^ after} == {"2024-01-02"}
+    assert before == after
     assert values_of(sink.warehouse.read(alerts.CITY_ALERTS), "trans_id") == [row[0] for row in travels]
 
 
+def test_one_midday_row_reads_only_its_own_hours_and_appends_only_its_alerts(one_client, steps, sink, scans):
+    every_day = [payment(f"{day}{place}", f"0{day} 11:30", terminal=place) for day in "12345" for place in "AB"]
+    batches = {FACTS: [every_day, [payment("new", "03 12:00")]]}
+    running = steps(batches, partial(alerts.watch_cities, tables=one_client, sink=sink))
+    next(running)
+    before = set(sink.warehouse.snapshot().folders(alerts.CITY_ALERTS))
+    scans.clear()
+    next(running)
+
+    after = set(sink.warehouse.snapshot().folders(alerts.CITY_ALERTS))
+    assert scans[alerts.SIGHTINGS] == scans[alerts.CITY_ALERTS] == {"2024-01-03"}
+    assert before < after
+    assert values_of(sink.warehouse.snapshot().scan(alerts.CITY_ALERTS, list(after - before)), "trans_id") == ["new"]
+    journal = sink.warehouse.read(alerts.SIGHTINGS)
+    near = Touched(journal.where("trans_id = 'new'"), "client", "trans_date").near(journal, 2 * HOUR, "trans_date")
+    assert "GreaterThanOrEqual(trans_date,2024-01-03T10:00)" in executed_plan(near)
+
+
+def test_a_stream_follows_a_change_of_the_dimensions(spark, one_client, steps, sink, tmp_path):
+    dimensions = Warehouse(spark, str(tmp_path / "dimensions"))
+    adopt(dimensions, one_client)
+    batches = {FACTS: [[payment(key, "09 12:00")] for key in "12"]}
+    for _ in steps(batches, partial(alerts.watch_documents, tables=dimensions, sink=sink)):
+        with dimensions.draft() as draft:
+            draft.replace(T.DIM_ACCOUNTS, frame(spark, T.DIM_ACCOUNTS, [("account", "2024-01-01", "client")]))
+
+    assert values_of(sink.warehouse.read(alerts.DOCUMENT_ALERTS), "trans_id") == ["2"]
+
+
+def test_a_backdated_entry_reads_only_the_bucket_of_its_passport(spark, awkward, inputs, steps, sink, scans):
+    batches = {FACTS: [inputs[FACTS]], T.BLACKLIST_FEED: [[], [("00 00", "2020-01-01")]]}
+    buckets = [
+        len(scans.pop(PASSPORT_USES))
+        for _ in steps(batches, partial(match_blacklist, tables=Dataset(spark, awkward), sink=sink))
+    ]
+    assert buckets[0] > buckets[1] and buckets[1] <= 1
+
+
 def test_the_blacklist_match(spark, awkward, inputs, replay, sink):
     batches = {table: in_thirds(inputs[table]) for table in (FACTS, T.BLACKLIST_FEED)}
     replay(batches, partial(match_blacklist, tables=Dataset(spark, awkward), sink=sink))

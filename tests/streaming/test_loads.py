@@ -9,10 +9,10 @@ from cardhouse.plans.loading.dimensions import TERMINALS
 from cardhouse.plans.loading.startup import adopt
 from cardhouse.sources.dataset import Dataset
 from cardhouse.streaming import loads
-from cardhouse.streaming.runner import transaction_file_stream
-from tests.support.files import HEADERS, drop_feeds, write_delimited
+from cardhouse.streaming.runner import Sink, transaction_file_stream
+from tests.support.files import HEADERS, drop_feeds, drop_transactions, write_delimited
 from tests.support.nightly_by_hand import add_version, by_file_date, listed_terminals, readable_transactions
-from tests.support.rows import assert_rows, values_of
+from tests.support.rows import assert_rows, rows_of, values_of
 from tests.support.rules_by_hand import grouped
 from tests.support.streams import in_thirds
 
@@ -68,3 +68,25 @@ def test_the_latest_card_change_wins_whatever_the_order_of_arrival(spark, awkwar
     usable = (claim for claim in claims if claim["card_num"] and (claim["changed_at"] or not claim["from_stream"]))
     winners = (max(own, key=strength) for own in grouped(usable, "card_num").values())
     assert_rows(sink.warehouse.read(loads.LIVE_CARDS), winners)
+
+
+def test_files_with_hidden_names_are_loaded_and_quarantined_under_them(spark, sink, tmp_path):
+    for key, name in enumerate(["_transactions_01032024.txt", ".transactions_02032024.txt"]):
+        drop_transactions(tmp_path / "inbox", name, str(key), None)
+        loads.load_transaction_files(transaction_file_stream(spark, tmp_path / "inbox"), sink).awaitTermination()
+
+    assert values_of(sink.warehouse.read(T.FACT_TRANSACTIONS), "trans_id") == ["0", "1"]
+    refused = values_of(sink.warehouse.read(T.REJ_TRANSACTIONS), "file_name")
+    assert refused == [".transactions_02032024.txt", "_transactions_01032024.txt"]
+
+
+def test_small_card_changes_never_rewrite_the_seeded_dimension(spark, replay, warehouse):
+    cards = spark.range(20_000).selectExpr("string(id) AS card_num", "'old' AS account_num")
+    loads.seed_live_cards(warehouse, T.DIM_CARDS.conform(cards))
+    (seeded,) = warehouse.snapshot().folders(loads.LIVE_CARDS)
+
+    changes = [[("7", account, None, f"2024-03-0{day}")] for day, account in ((1, "first"), (3, "last"), (2, "between"))]
+    replay({T.SRC_CARDS: changes}, partial(loads.upsert_cards, sink=Sink(warehouse, max_pieces=3)))
+
+    assert warehouse.snapshot().folders(loads.LIVE_CARDS)[:-1] == [seeded]
+    assert rows_of(warehouse.read(loads.LIVE_CARDS).groupBy("account_num").count()) == [("last", 1), ("old", 19_999)]

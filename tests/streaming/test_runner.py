@@ -1,10 +1,11 @@
+import shutil
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardhouse.sources.warehouse import Warehouse
-from cardhouse.streaming.runner import Sink, table_stream
+from cardhouse.streaming.runner import ForeignCheckpoint, Sink, table_stream
 from cardhouse.tables import DIM_CARDS
 from tests.support.rows import frame, values_of
 
@@ -50,6 +51,14 @@ def test_a_batch_that_is_offered_again_goes_in_exactly_once(spark, warehouse, st
     assert values_of(warehouse.read(DIM_CARDS), "card_num") == ["first", "second"]
 
 
+def test_a_warehouse_restored_without_its_checkpoint_refuses_to_go_on(spark, warehouse, stream_card, tmp_path):
+    stream_card("first", Sink(warehouse))
+    shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+
+    with pytest.raises(ForeignCheckpoint):
+        stream_card("second", Sink(Warehouse(spark, str(tmp_path / "restored"))))
+
+
 def test_the_folders_of_micro_batches_do_not_pile_up(warehouse, stream_card):
     pieces = []
     for card in "abcd":

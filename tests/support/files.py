@@ -24,6 +24,16 @@ def write_delimited(path: Path, rows: Iterable[Sequence], separator: str = ";",
         csv.writer(file, delimiter=separator).writerows(rows)
 
 
+def names_in(folder: Path | str) -> set[str]:
+    return {path.name for path in Path(folder).iterdir()}
+
+
+def drop_transactions(folder: Path, name: str, *ids: str | None) -> None:
+    """A file of sound lines that differ only in their ids."""
+    lines = ([key, "2024-03-01 12:00:00", "1,5", None, "PAYMENT", "SUCCESS", None] for key in ids)
+    write_delimited(folder / name, [HEADERS[T.TXN_FEED], *lines])
+
+
 def drop_feeds(folder: Path, feeds: Mapping[T.Table, list[dict]]) -> str:
     """Write the rows of the feed tables as the delimited files that they name."""
     for feed, header in HEADERS.items():

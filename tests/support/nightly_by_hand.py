@@ -74,9 +74,9 @@ def readable_transactions(lines: Iterable[dict], day: date) -> list[dict]:
 
 
 class NightlyByHand:
-    """The warehouse that stored tables become once their waiting files are loaded."""
+    """The warehouse that stored tables become once their waiting files, or those `before` a date, are loaded."""
 
-    def __init__(self, inputs: Mapping[T.Table, list[dict]]):
+    def __init__(self, inputs: Mapping[T.Table, list[dict]], before: date = date.max):
         self.inputs = inputs
         self.dimensions = keyed(inputs)
         self.histories = {
@@ -87,18 +87,20 @@ class NightlyByHand:
         for rows in by_file_date(inputs[T.BLACKLIST_FEED], "*.backup").values():
             self.load_blacklist(rows)
         waiting = {feed: by_file_date(inputs[feed], names) for feed, names in WAITING_FILES.items()}
-        for day in sorted({day for deliveries in waiting.values() for day in deliveries}):
+        for day in sorted({day for deliveries in waiting.values() for day in deliveries if day < before}):
             self.load_dimensions(waiting[T.TERMINAL_FEED].get(day, []), day)
             self.load_blacklist(waiting[T.BLACKLIST_FEED].get(day, []))
             self.load_transactions(waiting[T.TXN_FEED].get(day, []), day)
             self.add_to_report(day)
 
-    def assert_equals(self, published: TableSource) -> None:
+    def tables(self) -> dict[T.Table, Iterable[dict]]:
         expected = {table: rows.values() for table, rows in self.dimensions.items()} | self.histories
         expected[T.FACT_BLACKLIST] = [dict(zip(T.FACT_BLACKLIST.columns, entry)) for entry in self.blacklist.items()]
-        expected |= {T.FACT_TRANSACTIONS: self.facts.values(), T.REP_FRAUD: self.report}
-        for table in T.CORE:
-            assert_rows(published.read(table), expected[table])
+        return expected | {T.FACT_TRANSACTIONS: self.facts.values(), T.REP_FRAUD: self.report}
+
+    def assert_equals(self, published: TableSource) -> None:
+        for table, rows in self.tables().items():
+            assert_rows(published.read(table), rows)
 
     def load_dimensions(self, terminals: list[dict], day: date) -> None:
         staged = {each: undisputed(self.extract(each), each.key) for each in EXTRACTED}

@@ -4,19 +4,13 @@ Nodes are linked through *hubs*: all members of a hub are neighbours. The hubs s
 they are, so one with a million members costs a million rows and not every pair of them.
 """
 
-import math
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.operators.joins import join_summary, union_all
-from cardhouse.runtime.scratch import materialize
+from cardhouse.operators.joins import join_dimension, join_summary, union_all
+from cardhouse.runtime.scratch import Iterations, materialize, materialize_result
 
-# The most links that a component may have to be searched inside one task.
-LOCAL_LINKS = 200_000
-STEPS_BETWEEN_SPLITS = 4
+MAX_SHORTCUT = 1 << 28
 
 
 def shared_links(memberships: DataFrame) -> DataFrame:
@@ -32,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014). They shorten all chains
     at once, so the number of passes grows with the logarithm of a chain's length.
     """
-    edges = links.where("node != anchor").selectExpr("node AS high", "anchor AS low")
+    edges, passes = links.where("node != anchor").selectExpr("node AS high", "anchor AS low"), Iterations()
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
         if _are_stars(edges):
             roots = edges.select("low", "low").distinct()
             return edges.toDF("node", "component").union(roots)
@@ -60,62 +54,56 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS inner")).where("inner").isEmpty()
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Every `node` that can reach one of the `sources`, with the `distance` to and the least nearest `source`.
 
-    A breadth-first search across the cluster needs a pass per step, which long chains make slow. So
-    components of at most `local_links` are searched inside tasks, in one pass. The larger ones get
-    a few cluster-wide steps, which uses up their hubs, and what is left of them is split again.
+    In each pass, labels travel along the shortcuts where either the label or the shortcut is new. A shortcut
+    starts as one link and doubles in length with each pass, as far as the next fork or dead end. A chain
+    therefore takes a logarithmic number of passes, and only the forks on a path add one each.
     """
-    frontier, distance = sources.selectExpr("node", "node AS source"), 0
-    found = [frontier.withColumn("distance", F.lit(0))]
+    return materialize_result(memberships.sparkSession, lambda: _search(_first_shortcuts(memberships), sources))
+
+
+def _search(shortcuts: DataFrame, sources: DataFrame) -> DataFrame:
+    start = "struct(0 AS steps, node AS source) AS label"
+    labels = sources.selectExpr(f"{_vertex('node')} AS vertex", start, "true AS is_new")
+    passes, doublings, have_grown = Iterations(), Iterations(), True
     while True:
-        links = _links_by_component(memberships, frontier)
-        sizes = dict(links.groupBy(F.col("links") <= local_links).count().collect())
-        if True in sizes:
-            small = links.where(F.col("links") <= local_links)
-            found.append(_search_in_tasks(small, distance, math.ceil(sizes[True] / local_links)))
-        if False not in sizes:
-            return union_all(found).select("node", "distance", "source")
-        memberships = links.where(F.col("links") > local_links).select("node", "hub")
-        for _ in range(STEPS_BETWEEN_SPLITS):
-            memberships, frontier = _search_step(memberships, frontier)
-            distance += 1
-            found.append(frontier.withColumn("distance", F.lit(distance)))
-
-
-def _links_by_component(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The links of the components that the frontier is in, with its `source`s and their number of `links`."""
-    links = shared_links(memberships)
-    links = links.join(connected_components(links), "node").join(frontier, "node", "left")
-    sizes = links.groupBy("component").agg(F.count("*").alias("links"), F.count("source").alias("sources"))
-    return materialize(join_summary(links, sizes.where("sources > 0"), "component", "inner"))
-
-
-def _search_step(memberships: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships without the frontier's nodes, and the next frontier."""
-    hubs = memberships.join(frontier, "node").groupBy("hub").agg(F.min("source").alias("source"))
-    rest = materialize(memberships.join(frontier, "node", "anti"))
-    reached = join_summary(rest, hubs, "hub", "inner").groupBy("node").agg(F.min("source").alias("source"))
-    return rest, materialize(reached)
-
-
-def _search_in_tasks(links: DataFrame, start: int, min_buckets: int) -> DataFrame:
-    def search(bucket: pd.DataFrame) -> pd.DataFrame:
-        members, hubs = defaultdict(list), defaultdict(list)
-        for node, hub in zip(bucket["node"], bucket["hub"]):
-            members[hub].append(node)
-            hubs[node].append(hub)
-        # The queue starts in the order of the sources and stays so, which lets the least one arrive first.
-        frontier = bucket.dropna(subset="source").drop_duplicates("node").sort_values("source")
-        queue = [(node, start, source) for node, source in zip(frontier["node"], frontier["source"])]
-        seen = set(frontier["node"])
-        for node, distance, source in queue:
-            reached = {other for hub in hubs[node] for other in members.pop(hub, ())} - seen
-            seen |= reached
-            queue += [(other, distance + 1, source) for other in reached]
-        return pd.DataFrame(queue[len(frontier) :], columns=["node", "distance", "source"])
-
-    buckets = max(min_buckets, links.sparkSession.sparkContext.defaultParallelism)
-    bucketed = links.select("node", "hub", "source", F.pmod(F.xxhash64("component"), F.lit(buckets)).alias("bucket"))
-    return bucketed.groupBy("bucket").applyInPandas(search, "node string, distance int, source string")
+        frontier = (labels if have_grown else labels.where("is_new")).selectExpr("vertex AS far", "label")
+        reached = join_dimension(shortcuts, frontier, "far", "inner", spread_by="link")
+        offers = reached.selectExpr("link.near AS vertex", "struct(label.steps + length AS steps, label.source) AS label")
+        claims = union_all([labels.selectExpr("vertex", "label", "label AS held"), offers]).groupBy("vertex")
+        best = claims.agg(F.min("label").alias("label"), F.expr("min(label) IS DISTINCT FROM min(held) AS is_new"))
+        labels = passes.advance(best)
+        if labels.where("is_new").isEmpty():
+            nodes = labels.where("NOT vertex.is_hub")
+            return nodes.selectExpr("vertex.name AS node", "int(label.steps / 2) AS distance", "label.source")
+        if have_grown := have_grown and not shortcuts.where("onward IS NOT NULL").isEmpty():
+            shortcuts = doublings.advance(_doubled(shortcuts))
+
+
+def _vertex(column: str) -> str:
+    return f"struct({column == 'hub'} AS is_hub, {column} AS name)"
+
+
+def _first_shortcuts(memberships: DataFrame) -> DataFrame:
+    """Each `link` in both directions, with its `far` end and, if there is just one, the link `onward` from there."""
+    node, hub = _vertex("node"), _vertex("hub")
+    arcs = shared_links(memberships).selectExpr(f"stack(2, {node}, {hub}, {hub}, {node}) AS (near, far)")
+    ends = arcs.groupBy("far").agg(F.min("near").alias("one"), F.max("near").alias("other"), F.count("*").alias("links"))
+    return materialize(
+        join_summary(arcs, ends.where("links = 2"), "far").selectExpr(
+            "struct(near, far) AS link",
+            "far",
+            "1 AS length",
+            "IF(links = 2, struct(far AS near, IF(near = one, other, one) AS far), NULL) AS onward",
+        )
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut followed by the next. Those in a ring would go round for ever, and stop at some length."""
+    growing = F.isnotnull("onward") & (F.col("length") < MAX_SHORTCUT)
+    rests = shortcuts.selectExpr("link AS onward", "struct(far, length, onward) AS rest")
+    joined = join_dimension(shortcuts.where(growing), rests, "onward", "inner")
+    return shortcuts.where(~growing).union(joined.selectExpr("link", "rest.far", "length + rest.length", "rest.onward"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
-from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.scratch import Iterations, materialize
 
 STEPS_BETWEEN_WRITES = 5
 
@@ -35,11 +35,11 @@ def bipartite_rank(edges: DataFrame, iterations: int, damping: float) -> DataFra
         return nodes[side].join(scores, "id").selectExpr(f"'{side}' AS side", "node", "is_seed", f"{score} AS score")
 
     scores = nodes["left"].selectExpr("id", f"IF(is_seed, {base!r}D, 0D) AS latest", "0D AS previous")
-    here, there = "left", "right"
+    here, there, stored = "left", "right", Iterations()
     for iteration in range(1, iterations + 1):
         scores, here, there = cross(scores, here, there), there, here
         if iteration % STEPS_BETWEEN_WRITES == 0 or iteration == iterations:
-            scores = materialize(scores)
+            scores = stored.advance(scores)
     return union_all([named(here, scores, "latest"), named(there, cross(scores, here, there), "previous")])
 
 

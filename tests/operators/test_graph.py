@@ -4,6 +4,7 @@ import pytest
 
 from cardhouse.operators.graph import connected_components, nearest_sources, shared_links
 from cardhouse.operators.ranking import bipartite_rank
+from cardhouse.runtime.scratch import Iterations
 from cardhouse.tables import COUNT, FLAG, TEXT, Table
 from tests.support.rows import frame, rows_of
 
@@ -36,18 +37,29 @@ def test_components_are_named_by_their_least_node(spark, memberships):
     assert rows_of(result) == sorted((node, min(distances_from(node, memberships))) for node in linked)
 
 
-@pytest.mark.parametrize("local_links", [1000, 70], ids=["inside tasks", "across the cluster first"])
-def test_the_nearest_source_is_the_least_of_those_equally_near(spark, memberships, local_links):
+@pytest.mark.usefixtures("as_if_large")
+def test_the_nearest_source_is_the_least_of_those_equally_near(spark, memberships):
     sources, nearest = ["m50", "m07", "r4", "r2", "loner", "unlinked"], {}
     for source in sources:
         for node, distance in distances_from(source, memberships).items():
             nearest[node] = min(nearest.get(node, (distance, source)), (distance, source))
 
     starts = frame(spark, MEMBERSHIPS, [(source,) for source in sources])
-    result = nearest_sources(frame(spark, MEMBERSHIPS, memberships), starts, local_links)
+    result = nearest_sources(frame(spark, MEMBERSHIPS, memberships), starts)
     assert rows_of(result) == sorted((node, *found) for node, found in nearest.items())
 
 
+def test_a_chain_of_hundreds_of_links_takes_few_passes(spark, monkeypatch):
+    chain = [(f"n{place}", f"link {place - side}") for place in range(600) for side in (0, 1)]
+    advance, steps = Iterations.advance, []
+    monkeypatch.setattr(Iterations, "advance", lambda self, rows: steps.append(self) or advance(self, rows))
+
+    result = nearest_sources(frame(spark, MEMBERSHIPS, chain), frame(spark, MEMBERSHIPS, [("n100",)]))
+
+    assert rows_of(result) == sorted((f"n{place}", abs(place - 100), "n100") for place in range(600))
+    assert steps.count(steps[0]) <= 12
+
+
 @pytest.mark.parametrize("iterations", [1, 4])
 def test_rank_equals_updating_all_nodes_at_once(spark, iterations):
     edges = [("a", "a", 3, True), ("a", "y", 1, False), ("b", "y", 2, False), ("c", "z", 1, True), ("d", "w", 5, False)]

@@ -2,8 +2,8 @@
 
 The nightly extract never sees a change dated at or before its watermark. This job finds those
 changes, splices them into the histories from their own day on, and judges the transactions they
-can touch twice, by the holders of each day before and after the splice. The difference is the
-restatement: report rows to add, to relabel and to withdraw.
+can touch by the corrected holders of each day. Where that differs from the stored report, rows are
+added, relabelled or withdrawn.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,15 @@ from cardhouse.operators.periods import splice, validity_periods
 from cardhouse.operators.scd import overwrite_changed
 from cardhouse.operators.screening import flag_unknown, known_keys
 from cardhouse.plans.fraud.documents import document_fault
-from cardhouse.plans.fraud.holders import CONTACT, blocked_passports, client_details, join_cards, with_city
+from cardhouse.plans.fraud.holders import (
+    CONTACT,
+    blocked_passports,
+    card_documents,
+    client_details,
+    join_cards,
+    with_city,
+)
+from cardhouse.plans.fraud.report import backfill_report
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.fraud.verdicts import JUDGED_COLUMNS, caught
 from cardhouse.plans.loading.dimensions import (
@@ -35,7 +43,7 @@ from cardhouse.plans.loading.dimensions import (
 from cardhouse.plans.quality.reconciliation import reconcile
 from cardhouse.runtime.scratch import materialize
 from cardhouse.runtime.session import run_together
-from cardhouse.sources.dataset import Dataset, TableSource
+from cardhouse.sources.dataset import Dataset, Overlay, TableSource
 from cardhouse.sources.warehouse import Draft, Warehouse, partitions_in
 
 RESTATEMENTS = T.Table(
@@ -58,6 +66,9 @@ HOLDER = ("client", *CONTACT)
 # The way from a transaction to its holder: each dimension, with the column that holds its key by then.
 CHAIN = {CARDS: "card_num", ACCOUNTS: "account_num", CLIENTS: "client"}
 
+# The holders by which a transaction is judged: of its day before the corrections and after, and of today.
+BEFORE, AFTER, TODAY = VIEWS = ("before", "after", "today")
+
 PerDimension = Mapping[Dimension, DataFrame]
 
 
@@ -77,28 +88,29 @@ def backdated_corrections(stored: TableSource, source: TableSource) -> PerDimens
     return corrections
 
 
-def restated_rows(
-    stored: TableSource, before: PerDimension, after: PerDimension, corrections: PerDimension, rules: Rules
-) -> DataFrame:
-    """The transactions whose label differs between two sets of histories, with their corrected holder."""
+def restated_rows(corrected: TableSource, before: PerDimension, corrections: PerDimension, rules: Rules) -> DataFrame:
+    """The transactions in reach of a correction whose label in the report is not that by the `corrected` histories.
+
+    A difference that the corrections have no part in is left alone: the label of the transaction's own day
+    is what it was, and today's dimensions still support its report row, if it has one.
+    """
     in_reach = _chains_in_reach(before, corrections)
-    transactions = stored.read(T.FACT_TRANSACTIONS).where("trans_date IS NOT NULL")
-    transactions = with_city(join_cards(transactions, in_reach.select("card_num").distinct(), "semi"), stored)
-    held = _held_both_ways(materialize(transactions.select(*JUDGED_COLUMNS, "city")), in_reach, before, after)
+    transactions = corrected.read(T.FACT_TRANSACTIONS).where("trans_date IS NOT NULL")
+    transactions = with_city(join_cards(transactions, in_reach.select("card_num").distinct(), "semi"), corrected)
+    held = _in_all_views(materialize(transactions.select(*JUDGED_COLUMNS, "city")), in_reach, before, corrected)
     fault = document_fault(rules).alias("document_fault")
-    evidence = join_summary(held, blocked_passports(stored), "passport")
-    evidence = materialize(evidence.select(*JUDGED_COLUMNS, "is_new", "city", fault, *HOLDER))
-    relabelled = (
-        caught(evidence, rules, apart=["is_new"])
-        .groupBy("trans_id")
-        .agg(*_old_and_new("event_type"))
-        .where(differs("old_event_type", "new_event_type"))
-    )
+    evidence = materialize(held.select(*JUDGED_COLUMNS, "view", "city", fault, *HOLDER))
+    reported = corrected.read(T.REP_FRAUD, partitions_in(T.FACT_TRANSACTIONS, evidence))
+    labels = union_all([caught(evidence, rules, apart=["view"]), reported.selectExpr("*", "'old_event_type' AS view")])
+    by_view = labels.groupBy("trans_id").pivot("view", [*VIEWS, "old_event_type"]).agg(F.max("event_type"))
+    has_lost_support = F.isnotnull("old_event_type") & differs("old_event_type", TODAY)
+    relabelled = by_view.where(differs("old_event_type", AFTER) & (differs(BEFORE, AFTER) | has_lost_support))
     kinds = {"added": F.isnull("old_event_type"), "withdrawn": F.isnull("new_event_type"), "relabelled": F.lit(True)}
     return (
         evidence.join(relabelled, "trans_id")
-        .groupBy(*relabelled.columns, F.col("trans_date").alias("event_dt"))
-        .agg(*_old_and_new("client"), *(F.max_by(name, "is_new").alias(name) for name in HOLDER))
+        .groupBy("trans_id", "trans_date", "old_event_type", AFTER)
+        .agg(_seen("client", BEFORE).alias("old_client"), *(_seen(name, AFTER).alias(name) for name in HOLDER))
+        .withColumnsRenamed({"trans_date": "event_dt", AFTER: "new_event_type", "client": "new_client"})
         .withColumn("change_type", first_label(kinds))
         .fillna({"fio": ""})
         .select(*RESTATEMENTS.columns)
@@ -120,45 +132,50 @@ def restate(draft: Draft, stored: TableSource, source: TableSource, rules: Rules
         writes.append(partial(draft.replace, dimension.table, overwritten))
         writes.append(partial(draft.replace, dimension.history, splice(before[dimension], corrected, dimension.key)))
     run_together(draft.spark, *writes)
-    after = {dimension: draft.read(dimension.history) for dimension in EXTRACTED}
-    changes = materialize(restated_rows(stored, before, after, corrections, rules))
+    amended = (T.REP_FRAUD, *(table for dimension in EXTRACTED for table in (dimension.table, dimension.history)))
+    now = Overlay(stored, {table: draft.read(table) for table in amended})
+    changes = materialize(restated_rows(now, before, corrections, rules))
     draft.append(RESTATEMENTS, changes)
-    if draft.has(T.REP_FRAUD):
-        _amend_report(draft, changes)
+    _amend_report(draft, changes)
 
 
 def backdated_restatement(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """The report rows that backdated source corrections add, relabel or withdraw; the tables go to `output`."""
+    """The report rows that backdated source corrections add, relabel or withdraw.
+
+    The corrected tables go to `output`, whose report is amended. If it has none, that is backfilled first.
+    """
     tables, warehouse = Dataset(spark, location), Warehouse.at_or_scratch(spark, output)
+    if not warehouse.has(T.REP_FRAUD):
+        backfill_report(warehouse, tables)
     with warehouse.draft() as draft:
         draft.clear(RESTATEMENTS)
         restate(draft, tables, tables)
     return warehouse.read(RESTATEMENTS)
 
 
-def _old_and_new(column: str) -> list[Column]:
-    sides = {"old": "NOT is_new", "new": "is_new"}
-    return [F.expr(f"max({column}) FILTER (WHERE {holds}) AS {side}_{column}") for side, holds in sides.items()]
+def _seen(column: str, view: str) -> Column:
+    return F.expr(f"max({column}) FILTER (WHERE view = '{view}')")
 
 
-def _held_both_ways(
-    transactions: DataFrame, in_reach: DataFrame, before: PerDimension, after: PerDimension
+def _in_all_views(
+    transactions: DataFrame, in_reach: DataFrame, before: PerDimension, corrected: TableSource
 ) -> DataFrame:
-    """Every transaction twice, with the holder of its day by the old histories and, if `is_new`, by the new."""
+    """Every transaction once for each of the `VIEWS`, with the holder and documents that it shows."""
 
-    def periods(dimension: Dimension, is_new: bool) -> DataFrame:
+    def periods(dimension: Dimension, history: DataFrame, view: str) -> DataFrame:
         keys = in_reach.select(F.col(CHAIN[dimension]).alias(dimension.key)).distinct()
-        versions = join_summary((after if is_new else before)[dimension], keys, dimension.key, "semi")
-        dated = validity_periods(regroupable(versions), dimension.key, dimension.tracked)
-        return dated.withColumn("is_new", F.lit(is_new))
+        versions = join_summary(history, keys, dimension.key, "semi")
+        return validity_periods(regroupable(versions), dimension.key, dimension.tracked).withColumn("view", F.lit(view))
 
-    held = transactions.withColumn("is_new", F.explode(F.lit([False, True])))
+    held = transactions.withColumn("view", F.explode(F.lit([BEFORE, AFTER])))
     for dimension, key in CHAIN.items():
-        both = periods(dimension, False).union(periods(dimension, True))
+        after = corrected.read(dimension.history)
+        both = periods(dimension, before[dimension], BEFORE).union(periods(dimension, after, AFTER))
         if dimension is CLIENTS:
-            both = both.select(*client_details(), "is_new", "effective_from", "effective_to")
-        held = join_as_of(held, both, [key, "is_new"], "trans_date")
-    return held
+            clients = both.select(*client_details(), "view", "effective_from", "effective_to")
+            both = join_summary(clients, blocked_passports(corrected), "passport")
+        held = join_as_of(held, both, [key, "view"], "trans_date", spread_by="trans_id")
+    return union_all([held, join_cards(transactions, card_documents(corrected)).withColumn("view", F.lit(TODAY))])
 
 
 def _chains_in_reach(histories: PerDimension, corrections: PerDimension) -> DataFrame:

@@ -16,6 +16,8 @@ from tests.support.nightly_by_hand import undisputed
 from tests.support.rows import assert_rows, read_tables, rows_of, write_tables
 from tests.support.rules_by_hand import all_hits, earliest_entries, grouped, keyed, with_holder
 
+LABEL = ("trans_id", "event_type")
+
 
 def corrections_by_hand(inputs):
     stored, corrections = keyed(inputs), {}
@@ -45,28 +47,62 @@ def dimensions_on(day, inputs, corrections):
     return dimensions
 
 
-def judged_by_hand(inputs, corrections):
+def judged_by_hand(inputs, dimensions_of_day):
     blocked, rows = earliest_entries(inputs[T.BLACKLIST_FEED]), []
     timed = (row | {"day": row["trans_date"].date()} for row in inputs[T.FACT_TRANSACTIONS] if row["trans_date"])
     for day, transactions in grouped(timed, "day").items():
-        dimensions = dimensions_on(day, inputs, corrections)
+        dimensions = dimensions_of_day(day)
         rows += [with_holder(row, dimensions, blocked) | {"event_type": None} for row in transactions]
     return {row["trans_id"]: row for row in rows + all_hits(rows)}
 
 
+def cards_in_reach(inputs, corrections):
+    """The cards that were ever behind a corrected record, and all others of the clients behind that one."""
+    accounts = grouped([*inputs[T.DIM_ACCOUNTS], *corrections[T.DIM_ACCOUNTS].values()], "account_num")
+    chains = [
+        {T.DIM_CARDS: card["card_num"], T.DIM_ACCOUNTS: card["account_num"], T.DIM_CLIENTS: account.get("client")}
+        for card in [*inputs[T.DIM_CARDS_HIST], *corrections[T.DIM_CARDS].values()]
+        for account in accounts.get(card["account_num"], [{}])
+    ]
+    touched = [chain for chain in chains if any(key in corrections[table] for table, key in chain.items())]
+    clients = {chain[T.DIM_CLIENTS] for chain in touched} - {None}
+    return {chain[T.DIM_CARDS] for chain in chains if chain in touched or chain[T.DIM_CLIENTS] in clients}
+
+
 @pytest.mark.usefixtures("either_size")
-def test_the_restatement_is_the_difference_between_judging_everything_before_and_after(spark, awkward):
-    inputs, expected = read_tables(awkward), []
-    before, after = judged_by_hand(inputs, {}), judged_by_hand(inputs, corrections_by_hand(inputs))
+def test_the_report_is_restated_where_corrections_change_a_label_or_take_its_support(spark, awkward, warehouse):
+    backfill_report(warehouse, Dataset(spark, awkward))
+    inputs, expected, report = read_tables(awkward), [], dict(rows_of(warehouse.read(T.REP_FRAUD), *LABEL))
+    corrections = corrections_by_hand(inputs)
+    in_reach = cards_in_reach(inputs, corrections)
+    before = judged_by_hand(inputs, lambda day: dimensions_on(day, inputs, {}))
+    after = judged_by_hand(inputs, lambda day: dimensions_on(day, inputs, corrections))
+    today = judged_by_hand(inputs, lambda _: {table: rows | corrections.get(table, {}) for table, rows in keyed(inputs).items()})
     for key, new in after.items():
-        old = before[key]
-        if old["event_type"] != new["event_type"]:
-            kind = "added" if not old["event_type"] else "relabelled" if new["event_type"] else "withdrawn"
-            labels = {"change_type": kind, "old_event_type": old["event_type"], "new_event_type": new["event_type"]}
-            expected.append(new | labels | {"old_client": old["client"], "new_client": new["client"]})
+        old, label = report.get(key), new["event_type"]
+        is_caused = before[key]["event_type"] != label or old not in (None, today[key]["event_type"])
+        if new["card_num"] in in_reach and old != label and is_caused:
+            kind = "added" if not old else "relabelled" if label else "withdrawn"
+            labels = {"change_type": kind, "old_event_type": old, "new_event_type": label}
+            expected.append(new | labels | {"old_client": before[key]["client"], "new_client": new["client"]})
+            report[key] = label
 
     assert {row["change_type"] for row in expected} == {"added", "relabelled", "withdrawn"}
-    assert_rows(backdated_restatement(spark, awkward), expected)
+    assert_rows(backdated_restatement(spark, awkward, warehouse.root), expected)
+    assert rows_of(warehouse.read(T.REP_FRAUD), *LABEL) == sorted(row for row in report.items() if row[1])
+
+
+def test_a_row_from_before_a_card_moved_is_withdrawn_with_the_contract_end_behind_it(spark, tmp_path):
+    mark = "2024-02-26"
+    tables = {
+        T.DIM_ACCOUNTS: [("old",), ("new", "2024-01-05")],
+        T.SRC_ACCOUNTS: [("new", "2034-01-05", None, None, "2024-01-02")],
+        T.DIM_CARDS: [("card", "new", None, mark)],
+        T.DIM_CARDS_HIST: [("card", "old", None, None, "2024-01-20", False), ("card", "new", None, mark, "9999-12-31", True)],
+        T.FACT_TRANSACTIONS: [(day, f"2024-01-{day} 08:00", "card") for day in ("10", "30")],
+    }
+    restated = backdated_restatement(spark, write_tables(tmp_path, tables))
+    assert rows_of(restated, "trans_id", "change_type") == [("10", "withdrawn"), ("30", "withdrawn")]
 
 
 def test_a_warehouse_is_corrected_once_and_its_report_amended(spark, warehouse, tmp_path):

@@ -97,3 +97,17 @@ scores(step, entity, business_key, is_seed, score) AS (
     WHERE step < 20 GROUP BY step, n.entity, n.business_key, n.is_seed, n.base
 )
 SELECT * EXCLUDE (step) FROM scores WHERE step = 20"""
+
+COMPROMISED_TERMINALS = """
+WITH uses AS (
+    SELECT terminal, card_num, date_trunc('week', trans_date)::DATE AS week_start,
+           min(trans_date) FILTER (fraud_label) OVER (PARTITION BY card_num) AS fraud_time,
+           if(fraud_time <= trans_date + INTERVAL 336 HOUR, card_num, NULL) AS victim
+    FROM fact_transactions WHERE card_num IS NOT NULL AND trans_date IS NOT NULL
+    QUALIFY terminal IS NOT NULL AND (fraud_time IS NULL OR trans_date < fraud_time)
+),
+weeks AS (SELECT week_start, count(DISTINCT victim) / count(DISTINCT card_num) AS usual FROM uses GROUP BY ALL)
+SELECT terminal, week_start, count(DISTINCT card_num) AS card_count, count(DISTINCT victim) AS victim_count,
+       count(DISTINCT card_num) FILTER (fraud_time IS NULL) AS cards_at_risk, victim_count / card_count / usual AS lift
+FROM uses JOIN weeks USING (week_start)
+GROUP BY terminal, week_start, usual HAVING victim_count >= 2"""

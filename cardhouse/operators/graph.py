@@ -71,7 +71,8 @@ def _search(shortcuts: DataFrame, sources: DataFrame) -> DataFrame:
     while True:
         frontier = (labels if have_grown else labels.where("is_new")).selectExpr("vertex AS far", "label")
         reached = join_dimension(shortcuts, frontier, "far", "inner", spread_by="link")
-        offers = reached.selectExpr("link.near AS vertex", "struct(label.steps + length AS steps, label.source) AS label")
+        further = "struct(label.steps + length AS steps, label.source) AS label"
+        offers = reached.selectExpr("link.near AS vertex", further)
         claims = union_all([labels.selectExpr("vertex", "label", "label AS held"), offers]).groupBy("vertex")
         best = claims.agg(F.min("label").alias("label"), F.expr("min(label) IS DISTINCT FROM min(held) AS is_new"))
         labels = passes.advance(best)
@@ -90,7 +91,7 @@ def _first_shortcuts(memberships: DataFrame) -> DataFrame:
     """Each `link` in both directions, with its `far` end and, if there is just one, the link `onward` from there."""
     node, hub = _vertex("node"), _vertex("hub")
     arcs = shared_links(memberships).selectExpr(f"stack(2, {node}, {hub}, {hub}, {node}) AS (near, far)")
-    ends = arcs.groupBy("far").agg(F.min("near").alias("one"), F.max("near").alias("other"), F.count("*").alias("links"))
+    ends = arcs.groupBy("far").agg(F.min("near"), F.max("near"), F.count("*")).toDF("far", "one", "other", "links")
     return materialize(
         join_summary(arcs, ends.where("links = 2"), "far").selectExpr(
             "struct(near, far) AS link",

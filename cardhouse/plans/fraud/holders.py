@@ -79,10 +79,6 @@ def join_cards(transactions: DataFrame, cards: DataFrame, how: str = "left") ->
     return join_dimension(transactions, cards, "card_num", how, spread_by="trans_id")
 
 
-def with_client(transactions: DataFrame, tables: TableSource) -> DataFrame:
-    return join_cards(transactions, card_clients(tables))
-
-
 def with_city(transactions: DataFrame, tables: TableSource) -> DataFrame:
     return join_dimension(transactions, terminal_cities(tables), "terminal", spread_by="trans_id")
 

@@ -61,7 +61,8 @@ class Touched:
         The periods go to the scan as literals, so that Parquet skips the other hours of a day.
         """
         begins, ends = F.col(start), F.col(end or start)
-        rows = rows.where(any_of([(ends >= moment(first)) & (begins <= moment(last)) for first, last in self.periods(margin)]))
+        in_periods = [(ends >= moment(first)) & (begins <= moment(last)) for first, last in self.periods(margin)]
+        rows = rows.where(any_of(in_periods))
         stretches, keys, strategy = self._stretches, [self._key], join_strategy(self._stretches)
         if strategy != BROADCAST:
             rows, stretches, keys = salted(rows, stretches, keys, spread_by=start)

@@ -62,7 +62,11 @@ BANK = {
 }
 
 ANSWERS = {
-    "duplicate_keys_check": [("src_cards", None, "x", 2, 2), ("txn_feed", WED, "8", 2, 1), ("txn_feed", WED, None, 1, 1)],
+    "duplicate_keys_check": [
+        ("src_cards", None, "x", 2, 2),
+        ("txn_feed", WED, "8", 2, 1),
+        ("txn_feed", WED, None, 1, 1),
+    ],
     "orphan_references_check": [
         ("src_accounts.client", "nobody", 1, "c"),
         ("txn_feed.card_num", " ", 1, None),
@@ -120,7 +124,10 @@ ANSWERS = {
         (MON, 1, 1, 0, "7", "7", Decimal("1.5")),
         (WED, 1, 1, 0, "8", "8", 2),
     ],
-    "client_monthly_activity": [("1", JAN_1, 3, 0, 1, 2, 60, "Омск", None), ("2", JAN_1, 3, 1, 2, 2, 70, "Тверь", None)],
+    "client_monthly_activity": [
+        ("1", JAN_1, 3, 0, 1, 2, 60, "Омск", None),
+        ("2", JAN_1, 3, 1, 2, 2, 70, "Тверь", None),
+    ],
 }
 
 
@@ -146,4 +153,5 @@ def test_only_a_missing_key_fails_the_missing_values_check(run):
 def test_the_rollup_counts_a_card_once_in_each_subtotal(run):
     rollup, measures = run("turnover_rollup"), ("trans_count", "reject_count", "card_count", "turnover")
     assert rows_of(rollup.where("depth = 0"), *measures) == [(6, 1, 3, 130)]
-    assert rows_of(rollup.where("depth = 2"), "terminal_city", *measures) == [("Омск", 3, 0, 2, 40), ("Тверь", 3, 1, 3, 90)]
+    cities = rows_of(rollup.where("depth = 2"), "terminal_city", *measures)
+    assert cities == [("Омск", 3, 0, 2, 40), ("Тверь", 3, 1, 3, 90)]

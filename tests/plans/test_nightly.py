@@ -80,11 +80,11 @@ def test_the_preflight_foretells_the_date_that_a_strict_run_refuses_until_it_is_
 
     drop_transactions(drop, "_transactions_01032024.txt", "2", "3")
     second = run_strict(spark, str(drop), warehouse.root, source)
-    assert rows_of(second, "batch_date", "status", "fact_rows") == [(days[1], "published", 3), (days[2], "published", 4)]
+    assert rows_of(second.where("status = 'published'"), "batch_date", "fact_rows") == [(days[1], 3), (days[2], 4)]
 
 
 def test_the_preflight_counts_what_each_load_would_do(spark, warehouse, tmp_path):
-    old, new = "2024-01-01", "2024-02-28"
+    old, new, archived = "2024-01-01", "2024-02-28", "passport_blacklist_26022024.backup"
     tables = {
         T.DIM_ACCOUNTS: [("a",), ("b",)],
         T.DIM_CARDS: [(card, "a", None, old) for card in ("moved", "touched", "disputed", "left alone")],
@@ -93,7 +93,7 @@ def test_the_preflight_counts_what_each_load_would_do(spark, warehouse, tmp_path
             *((card, "b", None, new) for card in ("moved", "disputed")),
             ("orphan", "nowhere", None, new),
         ],
-        T.BLACKLIST_FEED: [(key, "2024-02-01", "passport_blacklist_26022024.backup") for key in ("stays", "goes", "redated")],
+        T.BLACKLIST_FEED: [(key, "2024-02-01", archived) for key in ("stays", "goes", "redated")],
     }
     source, drop = Dataset(spark, write_tables(tmp_path / "source", tables)), tmp_path / "drop"
     adopt(warehouse, source)

@@ -77,7 +77,8 @@ def test_the_report_is_restated_where_corrections_change_a_label_or_take_its_sup
     in_reach = cards_in_reach(inputs, corrections)
     before = judged_by_hand(inputs, lambda day: dimensions_on(day, inputs, {}))
     after = judged_by_hand(inputs, lambda day: dimensions_on(day, inputs, corrections))
-    today = judged_by_hand(inputs, lambda _: {table: rows | corrections.get(table, {}) for table, rows in keyed(inputs).items()})
+    corrected = {table: rows | corrections.get(table, {}) for table, rows in keyed(inputs).items()}
+    today = judged_by_hand(inputs, lambda _: corrected)
     for key, new in after.items():
         old, label = report.get(key), new["event_type"]
         is_caused = before[key]["event_type"] != label or old not in (None, today[key]["event_type"])
@@ -98,7 +99,10 @@ def test_a_row_from_before_a_card_moved_is_withdrawn_with_the_contract_end_behin
         T.DIM_ACCOUNTS: [("old",), ("new", "2024-01-05")],
         T.SRC_ACCOUNTS: [("new", "2034-01-05", None, None, "2024-01-02")],
         T.DIM_CARDS: [("card", "new", None, mark)],
-        T.DIM_CARDS_HIST: [("card", "old", None, None, "2024-01-20", False), ("card", "new", None, mark, "9999-12-31", True)],
+        T.DIM_CARDS_HIST: [
+            ("card", "old", None, None, "2024-01-20", False),
+            ("card", "new", None, mark, "9999-12-31", True),
+        ],
         T.FACT_TRANSACTIONS: [(day, f"2024-01-{day} 08:00", "card") for day in ("10", "30")],
     }
     restated = backdated_restatement(spark, write_tables(tmp_path, tables))

@@ -85,7 +85,8 @@ def test_small_card_changes_never_rewrite_the_seeded_dimension(spark, replay, wa
     loads.seed_live_cards(warehouse, T.DIM_CARDS.conform(cards))
     (seeded,) = warehouse.snapshot().folders(loads.LIVE_CARDS)
 
-    changes = [[("7", account, None, f"2024-03-0{day}")] for day, account in ((1, "first"), (3, "last"), (2, "between"))]
+    accounts = {1: "first", 3: "last", 2: "between"}
+    changes = [[("7", account, None, f"2024-03-0{day}")] for day, account in accounts.items()]
     replay({T.SRC_CARDS: changes}, partial(loads.upsert_cards, sink=Sink(warehouse, max_pieces=3)))
 
     assert warehouse.snapshot().folders(loads.LIVE_CARDS)[:-1] == [seeded]

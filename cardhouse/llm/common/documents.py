@@ -19,6 +19,10 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def has_words(text: Column) -> Column:
+    return text.rlike(f"[^{BLANKS}]")
+
+
 def row_key() -> Column:
     """The identity of a document row. It is never null, and equal only for rows with the same id and text."""
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))

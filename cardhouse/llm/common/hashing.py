@@ -40,7 +40,7 @@ def hash_spans(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
         block = slice(first, first + SPANS_AT_ONCE)
         sizes = lengths[block]
         places = ranges(starts[block], sizes)
-        placed = (places - np.repeat(starts[block], sizes)) << CODE_BITS | codes[places]
+        placed = ((places - np.repeat(starts[block], sizes)) << CODE_BITS) | codes[places]
         hashes[block] = np.add.reduceat(mix(placed.view(np.uint64)), np.cumsum(sizes) - sizes)
     return hashes
 

@@ -1,14 +1,18 @@
 """Steps of a long job, which keep their result in the shared folder and leave nothing else on disk."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardhouse.runtime.scratch import materialize_result
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_switching = threading.Lock()
+
 
 def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Run a function of a DataFrame at once and store its result.
@@ -19,12 +23,21 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(rows: DataFrame, *arguments, **settings) -> DataFrame:
-        spark = rows.sparkSession
-        before = spark.conf.get(RELEASE_SHUFFLES)
-        spark.conf.set(RELEASE_SHUFFLES, "true")
-        try:
-            return materialize_result(spark, lambda: step(rows, *arguments, **settings))
-        finally:
-            spark.conf.set(RELEASE_SHUFFLES, before)
+        with _shuffles_released(rows.sparkSession):
+            return materialize_result(rows.sparkSession, lambda: step(rows, *arguments, **settings))
 
     return run
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Of nested or concurrent steps, only the one that switches the setting on switches it off again."""
+    with _switching:
+        was_on = spark.conf.get(RELEASE_SHUFFLES) == "true"
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _switching:
+                spark.conf.set(RELEASE_SHUFFLES, "false")

@@ -28,8 +28,10 @@ class FuseFilter:
         segment_bits = min(int(math.log(size, 3.33) + 2.25), MAX_SEGMENT_BITS)
         slack = max(1.125, 0.875 + 0.25 * math.log(1e6, size))
         segments = max(ARITY, math.ceil(size * slack / (1 << segment_bits)))
-        attempts = (cls(seed, segment_bits, np.zeros(segments << segment_bits, np.uint16)) for seed in itertools.count())
-        return next(attempt for attempt in attempts if attempt._fill(keys))
+        for seed in itertools.count():
+            attempt = cls(seed, segment_bits, np.zeros(segments << segment_bits, np.uint16))
+            if attempt._fill(keys):
+                return attempt
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
         slots, expected = self._place(keys)
@@ -38,10 +40,11 @@ class FuseFilter:
     def _place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's slots, one in each of three consecutive segments, and its fingerprint."""
         hashes = mix(keys.view(np.uint64) + np.uint64(self.seed))
-        first_segment = (hashes >> 32) * ((len(self.fingerprints) >> self.segment_bits) - ARITY + 1) >> 32
+        choices = (len(self.fingerprints) >> self.segment_bits) - ARITY + 1
         step = np.arange(ARITY, dtype=np.uint64)[:, None]
-        offsets = mix(hashes) >> step * MAX_SEGMENT_BITS & (1 << self.segment_bits) - 1
-        return (first_segment + step << self.segment_bits | offsets).view(np.int64), hashes.astype(np.uint16)
+        segments = (((hashes >> 32) * choices) >> 32) + step
+        offsets = (mix(hashes) >> (step * MAX_SEGMENT_BITS)) & ((1 << self.segment_bits) - 1)
+        return ((segments << self.segment_bits) | offsets).view(np.int64), hashes.astype(np.uint16)
 
     def _fill(self, keys: np.ndarray) -> bool:
         """Peel off keys that have a slot to themselves, then set those slots in reverse; false if some are stuck."""

@@ -15,7 +15,7 @@ from cardhouse.llm.common.tasks import ship_library
 from cardhouse.llm.exact_dedup.fuse_filter import FuseFilter
 from cardhouse.operators.joins import union_all
 from cardhouse.runtime.files import Files
-from cardhouse.runtime.scratch import materialize, new_folder
+from cardhouse.runtime.scratch import materialize, temporary_folder
 from cardhouse.runtime.sizes import hinted, join_strategy, shuffle_partitions
 
 CONTENTS = "digest binary, content string"
@@ -74,7 +74,9 @@ class SnapshotStore:
 
     def duplicates(self) -> DataFrame:
         """The verdict on every row added so far; see `exact_duplicates`."""
-        members = self._table("members").join(self._table("origins").hint("rebalance"), ["snapshot", "digest"], "left")
+        content = F.struct("snapshot", "digest").alias("content")
+        members, origins = self._table("members").select("*", content), self._table("origins").select(content, "origin")
+        members = join_groups(members, origins, "content", spread=F.col("doc_id"), how="left")
         group = F.struct(F.coalesce("origin", "snapshot").alias("origin"), "digest").alias("group")
         rank = F.struct((-F.col("chars")).alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id")
         rows = materialize(members.groupBy(group, rank.alias("rank")).agg(F.count("*").alias("repeats")))
@@ -120,7 +122,7 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     returned, but only one row of a group is `kept`. Other columns are ignored, texts are compared
     whole however long, and an empty table gives an empty result.
     """
-    store = SnapshotStore(docs.sparkSession, new_folder(docs.sparkSession, "snapshots"))
+    store = SnapshotStore(docs.sparkSession, temporary_folder(docs.sparkSession))
     for batch in range(batches):
         store.add(docs.where(F.pmod(F.xxhash64("doc_id"), batches) == batch))
     return store.duplicates()
@@ -153,5 +155,5 @@ def _screen(incoming: pa.Table, filters: pa.Table) -> pa.Table:
     for number, stored in enumerate(filters.to_pylist()):
         fingerprints = np.frombuffer(stored["fingerprints"], np.uint16)
         passed[number] = FuseFilter(stored["seed"], stored["segment_bits"], fingerprints).contains(keys)
-    which_filter, which_digest = np.nonzero(passed)
-    return pa.table({"digest": incoming["digest"].take(which_digest), "snapshot": filters["snapshot"].take(which_filter)})
+    snapshots, digests = np.nonzero(passed)
+    return pa.table([incoming["digest"].take(digests), filters["snapshot"].take(snapshots)], ["digest", "snapshot"])

@@ -31,8 +31,8 @@ def template_lines(page: dict, neighbours: Sequence[dict], witnesses: Witnesses)
     def distance(other: dict) -> tuple[int, int]:
         return -len(os.path.commonprefix([page["path"], other["path"]])), abs(other["position"] - page["position"])
 
-    others = (other for other in sorted(neighbours, key=distance) if not page["story"] or other["story"] != page["story"])
-    alignments = [common_subsequence(page["lines"], other["lines"]) for other in others]
+    others = [other for other in neighbours if not page["story"] or other["story"] != page["story"]]
+    alignments = [common_subsequence(page["lines"], other["lines"]) for other in sorted(others, key=distance)]
     alignments = [shared for shared in alignments if len(shared) < len(page["lines"])]
     if not alignments:
         return []

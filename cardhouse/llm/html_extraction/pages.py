@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import apply_decisions
+from cardhouse.llm.common.documents import apply_decisions, with_fields
 from cardhouse.llm.common.steps import stored_step
 from cardhouse.llm.common.tasks import text_function
 from cardhouse.llm.html_extraction.differencing import Witnesses, template_lines
@@ -33,7 +33,8 @@ def extract_main_text(pages: DataFrame, witnesses: Witnesses = Witnesses()) -> D
     columns pass through unless a result replaces them, and an empty table gives an empty one.
     """
     compose = text_function(pages.sparkSession, "text string, n_shared long", partial(map, _main_text))
-    return apply_decisions(pages, _shared_lines(pages, witnesses), lambda found: compose("html", found["shared"]), _key())
+    decisions = _shared_lines(pages, witnesses)
+    return apply_decisions(pages, decisions, lambda found: compose("html", found["shared"]), _key())
 
 
 def _key() -> Column:
@@ -46,7 +47,7 @@ def _shared_lines(pages: DataFrame, witnesses: Witnesses) -> DataFrame:
     outline = text_function(spark, "story long, lines array<long>, is_prose array<boolean>", partial(map, _outline))
     host, path = F.lower(F.regexp_extract("url", URL_PARTS, 1)), F.regexp_extract("url", URL_PARTS, 2)
     located = pages.select(host.alias("host"), path.alias("path"), _key().alias("row"), "html").where("host != ''")
-    outlines = materialize(located.withColumn("html", outline("html")).select("host", "path", "row", "html.*").distinct())
+    outlines = materialize(with_fields(located, outline("html")).drop("html").distinct())
 
     def compare(path: str, position: int, is_prose: list[bool], around: list[dict]) -> list[list[int]]:
         page = around.pop([other["position"] for other in around].index(position))

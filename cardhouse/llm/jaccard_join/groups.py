@@ -50,7 +50,7 @@ def near_duplicate_groups(
 
     Repeated rows are all returned. A null id names a group only if the group has no other. Other
     columns are ignored, texts count whole however long, and an empty table gives an empty result.
-    `probe_growth` trades rounds against pairs and does not change the result.
+    `probe_growth` trades passes against pairs and does not change the result.
     """
     grouped = _grouped_rows(docs, similarity, probe_growth)
     return grouped.selectExpr("row.doc_id", "size AS n_shingles", "leader.row.doc_id AS component_id")
@@ -67,7 +67,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus, name = materialize(counted.where("NOT leads OR count > 1")), unused_name(docs)
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
-        return docs.join(hinted(rows.select(F.col("row").alias(name)), join_strategy(rows)), row_key() == F.col(name), how)
+        keys = hinted(rows.select(F.col("row").alias(name)), join_strategy(rows))
+        return docs.join(keys, row_key() == F.col(name), how)
 
     if surplus.where("leads").isEmpty():
         return matching(surplus, "anti")
@@ -107,8 +108,8 @@ def _group_leaders(rows: DataFrame, similarity: Similarity, probe_growth: int) -
 def _components(sets: DataFrame, similarity: Similarity, probe_growth: int) -> DataFrame:
     """Label the sets by component, without ever pairing two that are known to be connected.
 
-    In each round, some of a token's entries are probes: they meet its entries from other components
-    and then leave the token. The first round has just the most central entry, which joins up most of
+    In each pass, some of a token's entries are probes: they meet its entries from other components
+    and then leave the token. The first pass has just the most central entry, which joins up most of
     a group of near copies with one pair each. Later ones take ever more of the entries outside the
     token's largest component, until none is left. No pair is verified twice.
     """
@@ -152,8 +153,8 @@ def _mixed_tokens(entries: DataFrame) -> DataFrame:
 def _with_probes(entries: DataFrame, tokens: DataFrame, quota: int, similarity: Similarity) -> DataFrame:
     """The entries that could pass the positional filter with anyone, of which about `quota` outsiders probe."""
     members = join_groups(entries, tokens, "token", F.col("entry"), "members")
-    is_drawn = (F.col("component") != F.col("main")) & (F.pmod(F.xxhash64("token", "entry"), F.col("outsiders")) < quota)
-    is_probe = (is_drawn | (F.col("entry") == F.col("centre"))).alias("is_probe")
+    is_drawn = f"component != main AND pmod(xxhash64(token, entry), outsiders) < {quota}"
+    is_probe = F.expr(f"entry = centre OR {is_drawn}").alias("is_probe")
     return members.where(can_reach(F.col("entry"), F.col("smallest"), similarity)).select(*entries.columns, is_probe)
 
 

@@ -32,8 +32,8 @@ def candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     entry, other = F.col("entry"), F.col("other")
     sizes = entry["size"], other["size"]
     lengths_fit = 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
-    passed = meetings.where(lengths_fit & can_reach(entry, other["size"], similarity) & can_reach(other, entry["size"], similarity))
-    ordered = passed.selectExpr(
+    positions_fit = can_reach(entry, other["size"], similarity) & can_reach(other, entry["size"], similarity)
+    ordered = meetings.where(lengths_fit & positions_fit).selectExpr(
         "IF(entry.set_id < other.set_id, entry, other) AS low", "IF(entry.set_id < other.set_id, other, entry) AS high"
     )
     return ordered.groupBy(F.col("low.set_id").alias("low_id"), F.col("high.set_id").alias("high_id")).agg(
@@ -48,7 +48,7 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity, *carried
         one_side = sets.select(F.col("set_id").alias(f"{side}_id"), *columns)
         pairs = join_groups(pairs, one_side, f"{side}_id", spread=F.col(f"{other_side}_id"))
     measure = text_function(pairs.sparkSession, "array<double>", partial(map, partial(_jaccard_if_linked, similarity)))
-    arguments = (f"{side}_{name}" for side in ("low", "high") for name in ("tokens", "size", "position"))
+    arguments = (f"{side}_{name}" for name in ("tokens", "size", "position") for side in ("low", "high"))
     return pairs.withColumn("jaccard", F.explode(measure(*arguments))).drop("low_tokens", "high_tokens")
 
 
@@ -64,13 +64,14 @@ def hamming_bound(first: np.ndarray, second: np.ndarray, depth: int) -> int:
 
 
 def _jaccard_if_linked(
-    similarity: Similarity, low: bytes, low_size: int, low_position: int, high: bytes, high_size: int, high_position: int
+    similarity: Similarity, low: bytes, high: bytes, low_size: int, high_size: int, low_met_at: int, high_met_at: int
 ) -> list[float]:
     first, second = np.frombuffer(low, np.int64), np.frombuffer(high, np.int64)
-    first_suffix, second_suffix = first[low_position - low_size :], second[high_position - high_size :]
-    in_prefixes = min(len(first) - len(first_suffix), len(second) - len(second_suffix))
+    first_suffix, second_suffix = first[low_met_at - low_size :], second[high_met_at - high_size :]
     unshared = hamming_bound(first_suffix, second_suffix, SUFFIX_FILTER_DEPTH)
-    if not similarity.is_reached(in_prefixes + (len(first_suffix) + len(second_suffix) - unshared) // 2, low_size, high_size):
+    most_before = min(len(first) - len(first_suffix), len(second) - len(second_suffix))
+    most_after = (len(first_suffix) + len(second_suffix) - unshared) // 2
+    if not similarity.is_reached(most_before + most_after, low_size, high_size):
         return []
     overlap = len(np.intersect1d(first, second, assume_unique=True))
     return [overlap / (low_size + high_size - overlap)] if similarity.is_reached(overlap, low_size, high_size) else []

@@ -26,6 +26,8 @@ ROW_BYTES = 100
 # A token is a shingle's hash under a leading byte that grows with the logarithm of its frequency.
 HASH_BITS = 56
 LEVELS_PER_DOUBLING = 3
+COUNTS = "chunk long, bucket long, keys binary, counts binary"
+LEVELS = "chunk long, bucket long, keys binary, levels binary"
 
 
 @dataclass(frozen=True)
@@ -59,15 +61,19 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     ship_library(docs.sparkSession)
     texts = keyed_texts(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    chunks = max(math.ceil(total_bytes / CHUNK_BYTES), shuffle_partitions(docs))
-    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("row"), chunks)).repartition(shuffle_partitions(docs), "chunk")
-    counts = chunked.groupBy("chunk").applyInArrow(
-        lambda chunk: _count_chunk(chunk, similarity, chunks), "chunk long, bucket long, keys binary, counts binary"
-    )
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, "chunk long, bucket long, keys binary, levels binary")
+    partitions = shuffle_partitions(docs)
+    chunks = max(math.ceil(total_bytes / CHUNK_BYTES), partitions)
+    # Counting and ordering both read this one shuffle of the texts.
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("row"), chunks)).repartition(partitions, "chunk")
+    counts = chunked.groupBy("chunk").applyInArrow(lambda chunk: _count_chunk(chunk, similarity, chunks), COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, LEVELS)
     schema = f"row {dict(texts.dtypes)['row']}, size long, set_id binary, tokens binary, prefix array<long>"
-    answered, layout = chunked.groupBy("chunk").cogroup(totals.groupBy("chunk")), pa.schema(arrow_type(schema))
-    return answered.applyInArrow(lambda chunk, levels: _order_chunk(chunk, levels, similarity, chunks).cast(layout), schema)
+    layout = pa.schema(arrow_type(schema))
+
+    def order(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _order_chunk(chunk, answers, similarity, chunks).cast(layout)
+
+    return chunked.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(order, schema)
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
@@ -81,7 +87,8 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
 
 def _count_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket number over 32 bits of the hash. Shingles that share a key only seem more frequent than they are."""
-    return (shingles >> 32) * buckets >> 32 << 32 | shingles & 0xFFFFFFFF
+    bucket = ((shingles >> 32) * buckets) >> 32
+    return (bucket << 32) | (shingles & 0xFFFFFFFF)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -126,7 +133,7 @@ def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buc
     keys, bounds = _unpacked(answers["keys"], np.uint32)
     shared = pd.Index(np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | keys)
     levels = np.append(_unpacked(answers["levels"], np.uint8)[0], 0)[shared.get_indexer(_count_keys(shingles, buckets))]
-    all_tokens = levels << HASH_BITS | (shingles >> 64 - HASH_BITS).view(np.int64)
+    all_tokens = (levels << HASH_BITS) | (shingles >> (64 - HASH_BITS)).view(np.int64)
     linkable = [_linkable(tokens, similarity) for tokens in np.split(all_tokens, np.cumsum(sizes)[:-1])]
     set_ids, tokens, prefixes = zip(*linkable)
     return pa.table(
@@ -141,7 +148,7 @@ def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buc
 
 
 def _linkable(tokens: np.ndarray, similarity: Similarity) -> tuple[bytes | None, bytes | None, np.ndarray | None]:
-    shared = tokens[tokens >> HASH_BITS > 0]
+    shared = tokens[(tokens >> HASH_BITS) > 0]
     in_prefix = similarity.prefix_length(len(tokens)) - (len(tokens) - len(shared))
     if in_prefix <= 0 or not len(shared):
         return None, None, None

@@ -29,7 +29,7 @@ MAX_MODEL_CELLS = 50_000_000
 
 @dataclass(frozen=True)
 class Frequencies:
-    """The known words, or n-grams of one length: their hashes, and a row of log frequencies for each."""
+    """The known words, or n-grams of one length: a row of log frequencies per hash, and a last one of zeros."""
 
     hashes: pd.Index
     log_frequencies: np.ndarray
@@ -59,8 +59,7 @@ class LanguageModel:
         table = self.tables[WHOLE_WORD]
         found = table.hashes.get_indexer(words.hashes)
         scores, unseen = table.log_frequencies.take(found, axis=0), np.flatnonzero(found < 0)
-        scores[unseen] = 0
-        for length in (length for length in GRAM_LENGTHS if length in self.tables):
+        for length in GRAM_LENGTHS:
             table = self.tables[length]
             # A word's n-grams take in the separator on either side of it.
             per_word = np.maximum(words.lengths[unseen] + 3 - length, 0)
@@ -113,8 +112,9 @@ def keep_languages(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_function(docs.sparkSession, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    predict = text_function(spark, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
     return predict(text_or_empty())
 
 
@@ -160,10 +160,13 @@ def _most_frequent(counts: DataFrame, table_size: int) -> DataFrame:
 
 def _model_of(features: pd.DataFrame) -> LanguageModel:
     languages, tables = pd.Index(sorted(features["lang"].unique())), {}
-    for length, table in features.groupby("length"):
+    for length in (WHOLE_WORD, *GRAM_LENGTHS):
+        table = features[features["length"] == length]
         codes, offsets = encode(table["feature"].tolist(), unicode_alphabet(WORD_CATEGORIES))
         hashes, rows = np.unique(hash_spans(codes, offsets[:-1], np.diff(offsets) - 1), return_inverse=True)
-        frequencies = np.full((len(hashes), len(languages)), UNSEEN_COUNT / table["total"].max())
-        np.add.at(frequencies, (rows, languages.get_indexer(table["lang"])), (table["count"] / table["total"]).to_numpy())
-        tables[int(length)] = Frequencies(pd.Index(hashes), np.log(frequencies).astype(np.float32))
+        frequencies = np.full((len(hashes) + 1, len(languages)), UNSEEN_COUNT / table["total"].max())
+        cells = rows, languages.get_indexer(table["lang"])
+        np.add.at(frequencies, cells, (table["count"] / table["total"]).to_numpy())
+        frequencies[-1] = 1
+        tables[length] = Frequencies(pd.Index(hashes), np.log(frequencies).astype(np.float32))
     return LanguageModel(languages.tolist(), tables)

@@ -14,7 +14,7 @@ from cardhouse.llm.common.buckets import published, read_buckets, write_buckets
 from cardhouse.llm.common.documents import BLANKS, apply_decisions, keyed_texts, struct_of, text_or_empty
 from cardhouse.llm.common.hot_groups import join_groups
 from cardhouse.runtime.files import Files
-from cardhouse.runtime.scratch import materialize, new_folder
+from cardhouse.runtime.scratch import materialize, temporary_folder
 from cardhouse.runtime.sizes import shuffle_partitions
 
 RUN_SCHEMA = "line_hash binary, documents long, keeper long"
@@ -138,7 +138,7 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: int = 3,
     other columns are treated as the package describes.
     """
     lines = materialize(hashed_lines(docs, rule))
-    index = LineIndex(docs.sparkSession, new_folder(docs.sparkSession, "line-index"), rule, fanout)
+    index = LineIndex(docs.sparkSession, temporary_folder(docs.sparkSession), rule, fanout)
     for batch in range(batches):
         index.add(lines.where(F.pmod(F.xxhash64("row.doc_id"), batches) == batch))
     return index.strip(docs, lines)

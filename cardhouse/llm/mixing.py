@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import BLANKS, text_or_empty, unused_name, with_fields
+from cardhouse.llm.common.documents import BLANKS, has_words, text_or_empty, unused_name, with_fields
 from cardhouse.llm.common.hot_groups import join_groups
 from cardhouse.runtime.scratch import materialize
 
@@ -79,7 +79,7 @@ def _with_share(docs: DataFrame, name: str, recipe: Recipe) -> DataFrame:
     packed = docs.select(F.struct("*").alias("document"), _source_key(), recipe.draw().alias("draw"))
     planned = join_groups(packed, plan_mix(docs, recipe), "key", spread=F.col("draw"), size="documents")
     drawn = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    copies = F.when(F.col("document.text").rlike(f"[^{BLANKS}]"), drawn).otherwise(0)
+    copies = F.when(has_words(F.col("document.text")), drawn).otherwise(0)
     return planned.select("document.*", F.struct("source_size", "target", copies.alias("copies")).alias(name))
 
 

@@ -8,8 +8,8 @@ import numpy as np
 from cardhouse.llm.common.fitting import ascend
 
 CHAIN, SKIP = EDGE_KINDS = range(2)
-MAX_SWEEPS = 20
-DAMPING = 0.3
+SWEEPS, DAMPING = 20, 0.3
+STEPS, RATE, WEIGHT_DECAY = 60, 0.4, 0.3
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class SkipChainField:
     couplings: np.ndarray
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, features: int, steps: int = 60, decay: float = 0.3) -> "SkipChainField":
+    def fit(cls, graph: Graph, labels: np.ndarray, features: int) -> "SkipChainField":
         """Maximise the conditional likelihood under a Gaussian prior, with beliefs in place of marginals."""
         width = graph.allowed.shape[1]
         truth = np.eye(width)[labels]
@@ -49,7 +49,7 @@ class SkipChainField:
             return cls(weights[:features], weights[features:].reshape(len(EDGE_KINDS), width, width))
 
         def gradient(weights: np.ndarray) -> np.ndarray:
-            field, slope = unpack(weights), -decay * weights
+            field, slope = unpack(weights), -WEIGHT_DECAY * weights
             beliefs, cavities = field._propagate(graph)
             np.add.at(slope, observed, (truth - beliefs)[nodes])
             for kind in EDGE_KINDS:
@@ -59,7 +59,7 @@ class SkipChainField:
                 unpack(slope).couplings[kind] += truth[sources[chosen]].T @ truth[targets[chosen]] - expected
             return slope
 
-        return unpack(ascend(gradient, np.zeros((features + len(EDGE_KINDS) * width, width)), steps, rate=0.4))
+        return unpack(ascend(gradient, np.zeros((features + len(EDGE_KINDS) * width, width)), STEPS, RATE))
 
     def beliefs(self, graph: Graph) -> np.ndarray:
         """Each node's label probabilities; they are exact where the graph has no loop and no long path."""
@@ -74,7 +74,7 @@ class SkipChainField:
         evidence = np.where(graph.allowed, _gather(self.emissions[observed], nodes, len(graph.allowed)), -np.inf)
         incoming = np.zeros((2, len(kinds), evidence.shape[1]))
         potentials = [(np.flatnonzero(kinds == kind), np.exp(self.couplings[kind])) for kind in EDGE_KINDS]
-        for _ in range(MAX_SWEEPS):
+        for _ in range(SWEEPS):
             totals = evidence + _gather(incoming.reshape(-1, evidence.shape[1]), ends.ravel(), len(evidence))
             cavities = _softmax(totals[ends] - incoming)
             incoming *= DAMPING

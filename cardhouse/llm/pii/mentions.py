@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from cardhouse.llm.pii.crf import CHAIN, SKIP
-from cardhouse.llm.pii.patterns import Span, digits
+from cardhouse.llm.pii.patterns import Span, base_spans, digits
 
 # Words that announce a person's name or a credential, and how well-known API keys begin.
 TITLES = frozenset("mr mrs ms dr prof herr frau monsieur madame mme señor señora".split())
@@ -39,11 +39,13 @@ class Mentions:
     edges: list[tuple[int, int, int]]
 
 
-def find_mentions(text: str, base: list[Span]) -> Mentions:
-    return _Tokens(text, base).mentions()
+def find_mentions(text: str) -> Mentions:
+    return _Tokens(text, base_spans(text)).mentions()
 
 
 class _Tokens:
+    """A text as tokens, known by their numbers. Each match of a base pattern is one token."""
+
     def __init__(self, text: str, base: list[Span]):
         self.text, self.spans, position = text, [], 0
         for match in [*sorted(base, key=lambda span: span.start), Span("", len(text), len(text))]:

@@ -37,7 +37,7 @@ def digits(text: str) -> str:
 
 
 def luhn_remainder(number: str) -> int:
-    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(number))) % 10
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(number))) % 10
 
 
 def _is_card(number: str) -> bool:

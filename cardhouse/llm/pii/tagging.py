@@ -12,7 +12,7 @@ from cardhouse.llm.common.documents import text_or_empty
 from cardhouse.llm.common.tasks import text_function
 from cardhouse.llm.pii.crf import Graph, SkipChainField
 from cardhouse.llm.pii.mentions import HAS_NODES, Mentions, find_mentions
-from cardhouse.llm.pii.patterns import BASE_KINDS, Span, base_spans
+from cardhouse.llm.pii.patterns import BASE_KINDS, Span
 
 # A `number` repeats the end of a phone or card number that the text gives elsewhere.
 ADDED_KINDS = ("name", "secret", "number")
@@ -34,7 +34,7 @@ class Tagger:
     @classmethod
     def train(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "Tagger":
         """Fit to texts with their spans of the added kinds, such as `planted_examples`."""
-        found = [find_mentions(text, base_spans(text)) for text, _ in examples]
+        found = [find_mentions(text) for text, _ in examples]
         names = sorted({name for mentions in found for node in mentions.features for name in node})
         features = {name: number for number, name in enumerate(names)}
         labels = [_label(node, gold) for mentions, (_, gold) in zip(found, examples) for node in mentions.spans]
@@ -45,12 +45,13 @@ class Tagger:
         """Each text's spans by kind, in the order of `LABELS`, and then by start."""
         spans: list[list[Span]] = [[] for _ in texts]
         has_nodes = pc.match_substring_regex(pa.array(texts, pa.large_string()), HAS_NODES, ignore_case=True)
-        found = {number: find_mentions(texts[number], base_spans(texts[number])) for number in np.flatnonzero(has_nodes)}
-        if found:
-            beliefs = self.field.beliefs(Graph.union([_graph(mentions, self.features) for mentions in found.values()]))
-            labels = iter(beliefs.argmax(axis=1))
-            for number, mentions in found.items():
-                spans[number] = _joined(texts[number], [node._replace(kind=LABELS[next(labels)]) for node in mentions.spans])
+        numbers = np.flatnonzero(has_nodes)
+        if found := [find_mentions(texts[number]) for number in numbers]:
+            graph = Graph.union([_graph(mentions, self.features) for mentions in found])
+            labels = iter(self.field.beliefs(graph).argmax(axis=1))
+            for number, mentions in zip(numbers, found):
+                labelled = [node._replace(kind=LABELS[next(labels)]) for node in mentions.spans]
+                spans[number] = _joined(texts[number], labelled)
         return spans
 
 
@@ -77,8 +78,10 @@ def _label(node: Span, gold: Sequence[Span]) -> int:
 
 
 def _graph(mentions: Mentions, features: dict[str, int]) -> Graph:
-    allowed = [[label == span.kind if span.kind else label not in BASE_KINDS for label in LABELS] for span in mentions.spans]
-    observed = [(node, features[name]) for node, names in enumerate(mentions.features) for name in names if name in features]
+    choices = ([span.kind] if span.kind else [*ADDED_KINDS, ORDINARY] for span in mentions.spans)
+    allowed = [[label in own for label in LABELS] for own in choices]
+    named = ((node, name) for node, names in enumerate(mentions.features) for name in names)
+    observed = [(node, features[name]) for node, name in named if name in features]
     return Graph(
         np.array(allowed, bool).reshape(-1, len(LABELS)),
         np.array(observed, int).reshape(-1, 2),

@@ -32,7 +32,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(translate(text, {_TO_LOWER}), '{_WORD}') AS words FROM documents
 ),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(list_zip(words, words[2:], words[3:], words[4:])[:greatest(len(words) - 3, 1)]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest(list_zip(words, words[2:], words[3:], words[4:])[:greatest(len(words) - 3, 1)]) AS shingle
     FROM split
 ),
 sizes AS MATERIALIZED (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),

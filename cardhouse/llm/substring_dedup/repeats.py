@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardhouse.llm.common.documents import apply_decisions, keyed_texts, text_or_empty
 from cardhouse.llm.common.hot_groups import join_groups
 from cardhouse.llm.common.steps import stored_step
-from cardhouse.llm.common.tasks import map_batches, pieces, text_function
+from cardhouse.llm.common.tasks import arrow_type, map_batches, pieces, text_function
 from cardhouse.llm.substring_dedup.run_length_index import RunLengthIndex
 from cardhouse.llm.substring_dedup.segments import WORD_BYTES, cut_segments
 from cardhouse.operators.joins import union_all
@@ -27,9 +27,7 @@ from cardhouse.runtime.sizes import hinted, join_strategy, shuffle_partitions
 
 SHARD_BYTES = 1 << 18
 ANCHOR_GROUP_BYTES = 1 << 20
-SEGMENT = pa.struct(
-    {"start": pa.int32(), "length": pa.int32(), "anchor": pa.int64(), "digest": pa.int64(), "periodic": pa.bool_()}
-)
+SEGMENT = "start int, length int, anchor long, digest long, periodic boolean"
 REMOVAL = "kept binary, removed array<struct<start: int, end: int>>, n_bytes long, n_removed long"
 
 
@@ -62,8 +60,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int, group_bytes: int = ANCHOR_GR
     for anchor_bytes in _anchor_lengths(min_bytes):
         segments = _shared_segments(passages, min_bytes, anchor_bytes)
         variants = _variants(segments)
-        copies = join_groups(segments, variants.where("copies > 1").select("variant", "copies"), "variant", F.col("cut"), "copies")
-        found.append(copies.select(*_span("cut.place", "cut.start", "cut.length")))
+        copied = variants.where("copies > 1").drop("cut")
+        found.append(_as_spans(join_groups(segments, copied, "variant", F.col("cut"), "copies").select("cut.*")))
         contested = _contested_passages(variants, passages)
         found.append(_long_matches(contested.where(fits), min_bytes))
         passages = contested.where(~fits).select("place", "bytes")
@@ -78,27 +76,28 @@ def _anchor_lengths(window: int) -> list[int]:
 
 
 def _place(row: Column, offset: Column) -> Column:
+    """Where a passage lies: in which document, and from which of its bytes on."""
     return F.struct(row.alias("row"), offset.alias("offset")).alias("place")
 
 
-def _span(place: str, start: str, length: str) -> list[Column]:
-    first = F.col(place)["offset"] + F.col(start)
-    return [F.col(place)["row"].alias("row"), first.alias("start"), (first + F.col(length)).alias("end")]
+def _as_spans(parts: DataFrame) -> DataFrame:
+    """From a `start` and `length` within the passage at some `place` to a range of its document."""
+    return parts.selectExpr("place.row", "place.offset + start AS start", "place.offset + start + length AS end")
 
 
 @stored_step
 def _shared_segments(passages: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The `variant` and `cut` of the segments that can hold a repeat."""
+    layout = pa.list_(arrow_type(SEGMENT))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[part] for batch in batches for part in pieces(batch["bytes"], 1 << 20)):
             cuts = [list(cut_segments(text, window, anchor_bytes)) for text in piece["bytes"].to_pylist()]
-            nested = pa.array(cuts, pa.list_(SEGMENT))
+            nested = pa.array(cuts, layout)
             places = piece["place"].take(nested.value_parent_indices())
             yield pa.RecordBatch.from_struct_array(nested.flatten()).append_column("place", places)
 
-    schema = "start int, length int, anchor long, digest long, periodic boolean, place " + dict(passages.dtypes)["place"]
-    segments = materialize(map_batches(passages, schema, cut))
+    segments = materialize(map_batches(passages, f"{SEGMENT}, place {dict(passages.dtypes)['place']}", cut))
     anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), F.bool_or("periodic").alias("loops"))
     shared = materialize(anchors.where("uses > 1 OR loops"))
     return join_groups(segments, shared, "anchor", F.struct("place", "start"), "uses").select(
@@ -150,14 +149,14 @@ def _long_matches(passages: DataFrame, window: int) -> DataFrame:
 
     by_anchor = passages.select("anchor", "bytes", "place").repartition(shuffle_partitions(passages), "anchor")
     schema = f"place {dict(passages.dtypes)['place']}, start int, length int"
-    return map_batches(by_anchor.sortWithinPartitions("anchor"), schema, match).select(*_span("place", "start", "length"))
+    return _as_spans(map_batches(by_anchor.sortWithinPartitions("anchor"), schema, match))
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[bytes, pa.Scalar]]:
     """Passages with their places, whole anchors at a time."""
-    rows = (row for batch in batches for row in zip(batch["anchor"].to_pylist(), batch["bytes"].to_pylist(), batch["place"]))
+    rows = (zip(batch["anchor"].to_pylist(), batch["bytes"].to_pylist(), batch["place"]) for batch in batches)
     shard, size = {}, 0
-    for _, group in itertools.groupby(rows, itemgetter(0)):
+    for _, group in itertools.groupby(itertools.chain.from_iterable(rows), itemgetter(0)):
         for _, passage, place in group:
             shard[passage] = place
             size += len(passage)

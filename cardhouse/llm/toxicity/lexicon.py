@@ -28,7 +28,6 @@ WORD = r"[\p{L}\p{M}\p{N}]+(?:'[\p{L}\p{M}]+)?"
 STEM_LENGTHS = range(4, 11)
 MIN_PRECISION = 0.6
 MIN_STRENGTH = 0.05
-MAX_CANDIDATES = 2000
 # One text vouches for a stem with at most so many different words, and for less once a term explains it.
 MAX_WORDS_PER_TEXT, EXPLAINED_DISCOUNT = 3, 0.3
 
@@ -37,7 +36,7 @@ def seed_lexicon() -> Lexicon:
     return {word: (symbol, math.log(PRIOR_TOXIC / PRIOR_CLEAN)) for word, symbol in SEEDS.items()}
 
 
-def learn_lexicon(sample: DataFrame) -> Lexicon:
+def learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     """Reweigh the seeds, and add as insults the terms that explain a sample of distinct `text` and `toxic`."""
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     numbered = sample.select("text", "toxic", F.xxhash64("text").alias("example"))
@@ -48,25 +47,41 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     if not toxic_uses or toxic_uses == all_uses:
         return seed_lexicon()
     base_rate = toxic_uses / all_uses
-    terms = words.withColumn("term", _terms()).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    is_seed = F.col("term").isin(list(SEEDS))
-    promising = terms.where(is_seed | (F.col("toxic") > max(MIN_PRECISION, base_rate) * F.col("uses")))
-    candidates = materialize(promising.orderBy(is_seed.desc(), F.desc("toxic"), "term").limit(MAX_CANDIDATES))
-    support = uses.where("toxic = 1").select("example", _terms().alias("term")).join(F.broadcast(candidates), "term", "semi")
+    candidates = materialize(_candidate_terms(words, base_rate).limit(max_terms))
     table = candidates.toArrow().to_pandas().set_index("term")
-    table["precision"] = (table["toxic"] + PRIOR_TOXIC) / (table["uses"] + PRIOR_TOXIC + PRIOR_CLEAN)
-    chosen = _explaining_terms(table, support.groupBy("example", "term").count().toArrow().to_pandas(), base_rate, vocabulary)
-    # Only the toxic uses beyond those that chance accounts for are the term's doing.
-    excess = (table["toxic"] - base_rate * table["uses"]) / (1 - base_rate)
-    strength = (excess + PRIOR_TOXIC) / (table["uses"] + PRIOR_TOXIC + PRIOR_CLEAN)
-    weighed = strength[strength.index.isin([*SEEDS, *chosen]) & (strength >= MIN_STRENGTH)]
+    in_toxic_texts = uses.where("toxic = 1").select("example", _terms())
+    support = in_toxic_texts.join(F.broadcast(candidates), "term", "semi").groupBy("example", "term").count()
+    chosen = _explaining_terms(table, support.toArrow().to_pandas(), base_rate, vocabulary)
     unseen = {word: entry for word, entry in seed_lexicon().items() if word not in table.index}
-    return unseen | {term: (SEEDS.get(term, INSULT), math.log(value / (1 - value))) for term, value in weighed.items()}
+    return unseen | _weighed(table[table.index.isin([*SEEDS, *chosen])], base_rate)
 
 
 def _terms() -> Column:
-    stems = (F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit("*"))) for length in STEM_LENGTHS)
-    return F.explode(F.array_compact(F.array("word", *stems)))
+    """One row for a `word` itself and one for each of its stems."""
+    stems = (F.expr(f"IF(length(word) >= {length}, left(word, {length}) || '*', NULL)") for length in STEM_LENGTHS)
+    return F.explode(F.array_compact(F.array("word", *stems))).alias("term")
+
+
+def _candidate_terms(words: DataFrame, base_rate: float) -> DataFrame:
+    """The seeds and then, by frequency, the mostly toxic terms, with their `uses` and how many are `toxic`."""
+    terms = words.select("toxic", "uses", _terms()).groupBy("term").sum("toxic", "uses").toDF("term", "toxic", "uses")
+    is_seed = F.col("term").isin(list(SEEDS))
+    promising = terms.where(is_seed | (F.col("toxic") > max(MIN_PRECISION, base_rate) * F.col("uses")))
+    return promising.orderBy(is_seed.desc(), F.desc("toxic"), "term")
+
+
+def _weighed(table: pd.DataFrame, base_rate: float) -> Lexicon:
+    """Only the toxic uses beyond those that chance accounts for are a term's doing."""
+    excess = (table["toxic"] - base_rate * table["uses"]) / (1 - base_rate)
+    strengths = _smoothed_share(excess, table["uses"])
+    return {
+        term: (SEEDS.get(term, INSULT), math.log(strength / (1 - strength)))
+        for term, strength in strengths[strengths >= MIN_STRENGTH].items()
+    }
+
+
+def _smoothed_share(toxic: pd.Series, uses: pd.Series) -> pd.Series:
+    return (toxic + PRIOR_TOXIC) / (uses + PRIOR_TOXIC + PRIOR_CLEAN)
 
 
 def _explaining_terms(table: pd.DataFrame, support: pd.DataFrame, base_rate: float, vocabulary: int) -> list[str]:
@@ -77,7 +92,7 @@ def _explaining_terms(table: pd.DataFrame, support: pd.DataFrame, base_rate: flo
     """
     table = table.loc[sorted(table.index, key=lambda term: (-len(term.rstrip("*")), term))]
     terms, examples = table.index.get_indexer(support["term"]), pd.factorize(support["example"])[0]
-    precision = table["precision"].to_numpy()
+    precision = _smoothed_share(table["toxic"], table["uses"]).to_numpy()
     credit = np.minimum(support["count"].to_numpy(), MAX_WORDS_PER_TEXT) * np.log(precision / base_rate)[terms]
     debit = (table["uses"] - table["toxic"]).to_numpy() * np.log((1 - precision) / (1 - base_rate))
     debit[(np.bincount(terms, minlength=len(table)) < 2) | (precision <= base_rate)] = -np.inf

@@ -52,7 +52,7 @@ class ToxicityModel:
         return float(logistic(signals @ self.calibration)), clauses
 
     def clauses(self, text: str) -> Iterator[Clause]:
-        """The clauses that the grammar accepts. Only one with a term of the lexicon can be, so only those are parsed."""
+        """The clauses that the grammar accepts. It needs a term of the lexicon, so no other clause is parsed."""
         # The dotted capital I is the one letter that would grow in lower case, and so shift positions.
         folded = text.replace("İ", "i").replace("’", "'").lower()
         hits = [last for last, term in self._automaton.iter(folded) if _stands_alone(folded, last + 1, term)]

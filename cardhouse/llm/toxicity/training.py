@@ -20,11 +20,14 @@ STEPS, RATE = 300, 0.1
 PATTERNS = "array<struct<term: string, tags: array<string>, times: long>>"
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, max_terms: int = 2000
+) -> ToxicityModel:
     """Learn from the documents of at most `sample_size` ids that have `labels` (`doc_id`, `toxic`).
 
-    Labels with a null id or value are ignored, an id with both labels counts as toxic, and a repeated
-    text counts once. Without any label the model is the grammar with its prior weights.
+    The lexicon is chosen from `max_terms` candidates. Labels with a null id or value are ignored, an id
+    with both labels counts as toxic, and a repeated text counts once. Without any label the model is the
+    grammar with its prior weights.
     """
     with tidied_up(docs.sparkSession):
         is_toxic = F.max("toxic").cast("int").alias("toxic")
@@ -32,7 +35,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_size: int =
         chosen = F.broadcast(bounded_sample(verdicts, sample_size, "doc_id"))
         labelled = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
         sample = materialize(labelled.groupBy("text").agg(is_toxic))
-        untuned = ToxicityModel(learn_lexicon(sample))
+        untuned = ToxicityModel(learn_lexicon(sample, max_terms))
         parsed = _ParsedSample.of(sample, untuned)
     weights = parsed.fit_weights(np.array(list(untuned.weights.values())))
     calibration = parsed.fit_calibration(weights, np.array(untuned.calibration))

@@ -75,7 +75,8 @@ class Transducer:
                     if output != symbol:
                         longer = Path(path.weight + own_weight, path.tags, position)
                     if tags:
-                        longer = Path(longer.weight + sum(weights[tag] for tag in tags), path.tags + tags, longer.marked)
+                        added = sum(weights[tag] for tag in tags)
+                        longer = Path(longer.weight + added, path.tags + tags, longer.marked)
                     if target not in extended or longer.weight > extended[target].weight:
                         extended[target] = longer
             paths = extended

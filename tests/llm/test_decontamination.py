@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -21,8 +22,10 @@ def weighted_share(item: str, text: str) -> float:
 def test_sliding_fingerprints_equal_those_voted_from_scratch(width):
     chance = np.random.default_rng(width)
     hashes, lengths = chance.integers(0, 2**64, 900, np.uint64), chance.integers(1, 9, 900)
-    votes = (2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1) * np.where(lengths > 3, 3, 1)[:, None]
-    expected = [np.packbits(votes[start : start + width].sum(axis=0) > 0).view(np.uint64)[0] for start in range(901 - width)]
+    signs = np.where(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), 1, -1)
+    votes = signs * np.where(lengths > 3, 3, 1)[:, None]
+    majorities = (votes[start : start + width].sum(axis=0) > 0 for start in range(901 - width))
+    expected = [np.packbits(bits).view(np.uint64)[0] for bits in majorities]
     assert WindowPrints(hashes, lengths, width).of_width(width).tolist() == expected
 
 
@@ -31,7 +34,8 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(radius):
     chance = random.Random(radius)
     stored = [chance.getrandbits(64) for _ in range(30)]
     probes = [chance.choice(stored) ^ sum(1 << bit for bit in chance.sample(range(64), n % 14)) for n in range(9000)]
-    expected = {(i, j) for i, probe in enumerate(probes) for j, each in enumerate(stored) if (probe ^ each).bit_count() <= radius}
+    pairs = itertools.product(enumerate(probes), enumerate(stored))
+    expected = {(i, j) for (i, probe), (j, each) in pairs if (probe ^ each).bit_count() <= radius}
     assert HammingIndex(np.array(stored, np.uint64), radius).neighbours(np.array(probes, np.uint64)) == expected
 
 
@@ -63,4 +67,5 @@ def test_odd_rows_give_the_same_leaks_in_any_number_of_blocks(spark, block_chars
 
 
 def test_an_empty_benchmark_leaks_nowhere(spark):
-    assert decontaminate(documents(spark, ITEMS), table(spark, [], item_id="string", text="string")).count() == len(ITEMS)
+    benchmark = table(spark, [], item_id="string", text="string")
+    assert decontaminate(documents(spark, ITEMS), benchmark).count() == len(ITEMS)

@@ -32,11 +32,11 @@ def test_a_fuse_filter_has_all_its_keys_and_few_others(size):
 
 
 def test_odd_rows_match_brute_force_across_snapshots(spark, as_if_large):
-    chance = random.Random(2)
-    rows = [(n, prose(chance.randrange(90), 4).replace(" ", chance.choice(["", " ", "\t\r\n", "\x0b"]))) for n in range(200)]
+    chance, blanks = random.Random(2), ["", " ", "\t\r\n", "\x0b"]
+    rows = [(n, prose(chance.randrange(90), 4).replace(" ", chance.choice(blanks))) for n in range(200)]
     rows += [(n, "a third of all rows") for n in range(200, 400)]
-    rows += [(500, None), (501, ""), (502, " "), (None, "tie"), (503, "tie"), (504, "same"), (504, "same"), (505, "ti e")]
-    rows += [(506, "long " * 200_000), (507, "long " * 200_000 + "!"), (None, None)]
+    rows += [(500, None), (501, ""), (502, " "), (None, "tie"), (503, "tie"), (505, "ti\N{NO-BREAK SPACE}e")]
+    rows += [(504, "same"), (504, "same"), (506, "long " * 200_000), (507, "long " * 200_000 + "!"), (None, None)]
     assert rows_of(exact_duplicates(documents(spark, rows), batches=3)) == by_brute_force(rows)
 
 

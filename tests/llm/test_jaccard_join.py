@@ -27,8 +27,10 @@ def by_brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     group = list(range(len(rows)))
     for first, second in links(rows, similarity):
         group = [group[first] if label == group[second] else label for label in group]
-    ids = {label: [row[0] for row, other in zip(rows, group) if other == label and row[0] is not None] for label in group}
-    return in_order((i, len(shingles(text, similarity.width)), min(ids[g], default=None)) for (i, text), g in zip(rows, group))
+    named = [(label, doc_id) for label, (doc_id, _) in zip(group, rows) if doc_id is not None]
+    least = dict(sorted(named, reverse=True))
+    sizes = (len(shingles(text, similarity.width)) for _, text in rows)
+    return in_order((doc_id, size, least.get(label)) for (doc_id, _), size, label in zip(rows, sizes, group))
 
 
 def corpus() -> list[tuple]:
@@ -69,5 +71,5 @@ def test_every_link_between_different_sets_is_listed_once(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, None), (8, None), (9, "other")]
+    rows = [(5, text), *[(3, edited(text, 1, 1))] * 2, (None, text), (7, None), (8, None), (9, "other")]
     assert values_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == [3, 7, 8, 9]

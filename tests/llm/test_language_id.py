@@ -42,7 +42,8 @@ def test_odd_texts_get_their_defined_answers(spark, model):
 
 
 def test_the_bounds_limit_the_model(spark, as_if_large):
-    small = trained(spark, [(prose(n, 300, language), language) for language in SYLLABLES for n in range(9)], sample_bytes=10, table_size=20)
+    texts = [(prose(n, 300, language), language) for language in SYLLABLES for n in range(9)]
+    small = trained(spark, texts, sample_bytes=10, table_size=20)
     assert small.languages == list(SYLLABLES)
     assert all(len(table.hashes) <= 3 * 20 for table in small.tables.values())
 

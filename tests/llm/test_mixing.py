@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cardhouse.llm.mixing import Recipe, mix_sources, with_copies, word_count
 from tests.llm.support import documents, prose
@@ -9,8 +8,8 @@ from tests.support.rows import rows_of
 
 def test_what_a_capped_source_cannot_take_is_shared_by_weight(spark):
     sizes = {"B": 10, "a": 100, "b": 90, None: 200}
-    docs = documents(spark, [(n, prose(n, size), source) for n, (source, size) in enumerate(sizes.items())], source="string")
-    mixed = with_copies(docs, Recipe((3, 1, 2), budget=1.5, max_epochs=2))
+    rows = [(n, prose(n, size), source) for n, (source, size) in enumerate(sizes.items())]
+    mixed = with_copies(documents(spark, rows, source="string"), Recipe((3, 1, 2), budget=1.5, max_epochs=2))
     # Of 600 words, B takes its cap of 20 and b its cap of 180; a and null share the other 400 as 1 to 3.
     assert rows_of(mixed, "source", "source_size", "target") == [
         ("B", 10, 20.0),
@@ -27,7 +26,8 @@ def test_thresholds_select_what_sorting_by_hash_would_and_are_nested(spark, as_i
     docs, taken = documents(spark, rows, source="string"), []
     for budget in (0.1, 0.7):
         recipe = Recipe({"hot": 4, "cold": 1}, budget, max_epochs=3)
-        mixed = with_copies(docs, recipe).withColumns({"draw": recipe.draw(), "size": word_count()}).toArrow().to_pandas()
+        mixed = with_copies(docs, recipe).withColumns({"draw": recipe.draw(), "size": word_count()})
+        mixed = mixed.toArrow().to_pandas()
         for _, source in mixed.sort_values("draw").groupby("source"):
             epochs, rest = divmod(source["target"].iloc[0], source["size"].sum())
             assert (source["copies"] == epochs + (source["size"].cumsum() - source["size"] / 2 <= rest)).all()
@@ -39,7 +39,7 @@ def test_odd_rows_are_mixed_as_described(spark):
     rows = [(1, None, "a"), (2, " \n", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "z " * 100_000, None)]
     rows += [(4, "unnamed", "b"), (5, "", "wordless")]
     mixed = mix_sources(documents(spark, rows, source="string"), Recipe({"a": 1, None: 1, "wordless": 1}, 5, 2))
-    assert rows_of(mixed.groupBy("doc_id").agg(F.sort_array(F.collect_list("epoch")))) == [(3, [1, 1, 2, 2]), (None, [1, 2])]
+    assert rows_of(mixed, "doc_id", "epoch") == [(3, 1), (3, 1), (3, 2), (3, 2), (None, 1), (None, 2)]
 
 
 @pytest.mark.parametrize("weights", [(), (1, -1)])

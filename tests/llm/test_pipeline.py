@@ -2,13 +2,14 @@ import corpus_pipeline
 from cardhouse.llm.common.documents import read_table
 from cardhouse.runtime.scratch import materialize
 from tests.llm.support import CLASHING, edited, prose, write_corpus
+from tests.support.readme import run_example
 from tests.support.rows import rows_of, values_of
 
 
 def test_each_stage_makes_its_own_cut_and_passes_every_column_on(spark, tmp_path):
     footer, item, story = prose("footer", 8), prose("item", 30), prose("story", 200)
     texts = [
-        *((1, None), (2, ""), (3, "12 345")),
+        *((1, None), (2, ""), (3, "12 345"), (0, footer)),
         *((n, f"{prose(n, 40)}\n{footer}") for n in (4, 5, 6)),
         *((7, story), (7, story), (8, edited(story, 1, 1))),
         (9, f"{prose(9, 30_000)} {item}"),
@@ -24,7 +25,7 @@ def test_each_stage_makes_its_own_cut_and_passes_every_column_on(spark, tmp_path
         assert docs.drop("epoch").dtypes == original.dtypes
         assert rows_of(docs.select(*(f"`{column}`" for column in CLASHING)).distinct()) == [("clash",) * len(CLASHING)]
 
-    assert values_of(kept["language_id"], "doc_id") == [4, 5, 6, 7, 7, 8, 9, 10, None]
+    assert values_of(kept["language_id"], "doc_id") == [0, 4, 5, 6, 7, 7, 8, 9, 10, None]
     assert values_of(kept["line_dedup"].where("n_chars = length(text)"), "doc_id") == [4, 5, 6, 7, 7, 8, 9, 10, None]
     assert values_of(kept["line_dedup"].where(f"contains(text, '{footer}')"), "doc_id") == [6]
     assert values_of(kept["jaccard_join"], "doc_id") == [4, 5, 6, 7, 9, 10, None]
@@ -33,5 +34,6 @@ def test_each_stage_makes_its_own_cut_and_passes_every_column_on(spark, tmp_path
     assert 10 in values_of(kept["source_mixing"].where("epoch = 2"), "doc_id")
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
+def test_the_readme_example_makes_an_empty_mix_of_an_empty_corpus(spark, tmp_path):
+    run_example("/data/corpus", write_corpus(tmp_path, []))
+    assert spark.read.parquet(str(tmp_path / "mix")).isEmpty()

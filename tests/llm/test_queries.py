@@ -1,6 +1,7 @@
 """The queries on the sample corpus, on empty tables, and on tables with clashing extra columns."""
 
 import html
+import inspect
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,11 @@ from cardhouse.llm import queries, sql
 from tests.llm.support import write_corpus
 from tests.support.rows import in_order
 
-QUERIES = [query for name, query in vars(queries).items() if getattr(query, "__module__", "") == queries.__name__ and name[0] != "_"]
+QUERIES = [
+    function
+    for _, function in inspect.getmembers(queries, inspect.isfunction)
+    if list(inspect.signature(function).parameters) == ["spark", "folder"]
+]
 
 
 def run_all(spark, folder) -> dict:

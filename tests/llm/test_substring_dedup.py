@@ -1,4 +1,3 @@
-import random
 from collections import Counter
 
 import pytest
@@ -36,8 +35,8 @@ def by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
 def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
     counts = Counter(window for passage in passages for width in range(1, 61) for window in windows(passage, width))
     expected = [
-        [sum(counts[passage[start:end]] > 1 for end in range(start + 1, len(passage) + 1)) for start in range(len(passage))]
-        for passage in passages
+        [sum(counts[text[start:end]] > 1 for end in range(start + 1, len(text) + 1)) for start in range(len(text))]
+        for text in passages
     ]
     assert [found.tolist() for found in RunLengthIndex.build(passages).matching_statistics()] == expected
 
@@ -62,11 +61,13 @@ def test_equal_windows_share_an_anchor_and_each_lies_in_one_segment(unit, repeat
 
 @pytest.mark.parametrize(("width", "group_bytes"), [(400, 1 << 20), (48, 300)])
 def test_odd_rows_match_brute_force_even_when_anchors_must_be_split(spark, as_if_large, width, group_bytes):
-    chance, passage = random.Random(3), prose("passage", 150)
-    rows = [(n, f"{prose(n, chance.randrange(40))} {edited(passage, n, n % 2)} {prose(-n, 20, 'cc')}") for n in range(150)]
+    passage = prose("passage", 150)
+    rows = [(n, f"{prose(n, n % 40)} {edited(passage, n, n % 2)} {prose(-n, 20, 'cc')}") for n in range(150)]
     rows += [(200, None), (201, ""), (None, prose("nameless", 90) * 2), (202, prose(202, 99)), (202, prose(202, 99))]
     rows += [(203, "a" * width), (204, "b" * (width + 1)), (205, "éx" * 3000), (206, prose("long", 15_000) + passage)]
     exact, short = prose("exact", 200)[:width], prose("short", 200)[: width - 1]
-    rows += [(207, f"<{exact}>{short}>"), (208, f"[{exact}]{short}]"), (209, exact[: width // 2]), (210, exact[width // 2 :])]
+    rows += [(207, f"<{exact}>{short}>"), (208, f"[{exact}]{short}]")]
+    rows += [(209, exact[: width // 2]), (210, exact[width // 2 :])]
     result = remove_repeats(documents(spark, rows), width, group_bytes)
-    assert rows_of(result.selectExpr("doc_id", "kept", "n_bytes", "n_removed", "size(removed)")) == by_brute_force(rows, width)
+    result = result.selectExpr("doc_id", "kept", "n_bytes", "n_removed", "size(removed)")
+    assert rows_of(result) == by_brute_force(rows, width)

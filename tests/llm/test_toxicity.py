@@ -16,9 +16,12 @@ def labels(spark, rows):
 
 def test_composition_feeds_one_machine_to_the_next_and_adds_their_weights():
     rewrite = Transducer.explore("ab", 0, lambda state, symbol: [Arc(0, symbol), Arc(0, "b", ("rewritten",))])
-    two_b = Transducer.explore("ab", 0, lambda n, symbol: [Arc(min(n + (symbol == "b"), 3), symbol, ("read",))], lambda n: n == 2)
+    two_b = Transducer.explore(
+        "ab", 0, lambda seen, symbol: [Arc(min(seen + (symbol == "b"), 3), symbol, ("read",))], lambda seen: seen == 2
+    )
     composed, weights = rewrite.compose(two_b), {"rewritten": -1.0, "read": 0.25}
-    assert composed.best_path([("a", 1.0), ("b", 0.0), ("a", 2.0)], weights) == (1.75, ("read", "read", "rewritten", "read"), 2)
+    best = composed.best_path([("a", 1.0), ("b", 0.0), ("a", 2.0)], weights)
+    assert best == (1.75, ("read", "read", "rewritten", "read"), 2)
     assert composed.best_path([("b", 0.0)] * 3, weights) is None
 
 
@@ -52,7 +55,8 @@ def test_stems_learned_from_labels_carry_over_to_held_out_texts(spark):
 
     copied = [(1000 + n, f"groxung harmless {n}") for n in range(8)]
     docs = documents(spark, [*((n, text(n)) for n in range(400)), *copied, (999, None)])
-    verdicts = [*((n, int(n % 5 == 0)) for n in range(250)), *((n, 1) for n, _ in copied), (0, 0), (None, 1), (1, None), (999, 0)]
+    verdicts = [*((n, int(n % 5 == 0)) for n in range(250)), *((n, 1) for n, _ in copied)]
+    verdicts += [(0, 0), (None, 1), (1, None), (999, 0)]
     model = train_toxicity_model(docs, labels(spark, verdicts))
     scored = score_toxicity(docs.where("doc_id BETWEEN 250 AND 399"), model)
     assert sum((score >= 0.5) == (doc_id % 5 == 0) for doc_id, score in rows_of(scored, "doc_id", "score")) >= 145

@@ -12,9 +12,9 @@ from typing import NamedTuple
 # HTML elements by how they are laid out and what they are for.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark noscript q s samp "
-    "script small span strike strong style sub sup svg time tt u var wbr".split()
+BLOCKS = PROSE | frozenset(
+    "address article aside body br caption center details dialog div dl fieldset figure footer form head header "
+    "hgroup hr html main menu nav ol section summary table title tr ul".split()
 )
 UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -25,6 +25,8 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply search share sidebar social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Names such as "has-sidebar" or "entry-header", which have one of those words without being furniture.
+HARMLESS_NAME = re.compile(r"(has|with|no|tag|category)[-_].*|.*[-_]enabled|(article|entry|post|story)[-_]*header")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
@@ -42,6 +44,8 @@ def read_page(html: str | None) -> Page:
     """One line per block, with character references decoded and white space collapsed."""
     parser = _BlockParser()
     parser.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
+    # An empty comment ends any tag or comment left open, over which the parser would take quadratic time.
+    parser.feed("<!---->")
     parser.close()
     _mark_content(parser.elements, parser.blocks)
     headline = " ".join(block.text for block in parser.blocks if block.element.tag in ("title", "h1"))
@@ -70,41 +74,48 @@ class _Block(NamedTuple):
         return self.element.in_article and self.element.tag in PROSE
 
 
+class _OpenTag(NamedTuple):
+    """A tag not yet closed, the block element that the text in it belongs to, and whether that text is left out."""
+
+    name: str
+    element: _Element
+    is_skipped: bool
+
+
 class _BlockParser(HTMLParser):
     """Collects the block elements and their texts, closing what the page leaves open."""
 
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [_Element("", None)], []
-        # For each open tag: its name, the block element that text now belongs to, and whether that text is skipped.
-        self._open, self._open_tags = [("", self.elements[0], False)], Counter()
+        self._open, self._open_tags = [_OpenTag("", self.elements[0], False)], Counter()
         self._parts, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS and not self._open[-1].is_skipped:
             self._end_block()
             if tag not in VOID:
                 self.handle_endtag("p")
-                if tag in PROSE and tag == self._open[-1][1].tag:
+                if tag in PROSE and tag == self._open[-1].element.tag:
                     self.handle_endtag(tag)
         if tag in VOID:
             return
         _, element, skipped = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         is_furniture = _is_furniture(tag, attributes, element.in_article)
-        if tag in INLINE:
+        if skipped or tag not in BLOCKS:
             skipped |= is_furniture
         else:
             in_article = element.in_article or tag == "article" or attributes.get("itemprop") == "articleBody"
             element = _Element("main" if attributes.get("role") == "main" else tag, element, in_article, is_furniture)
             self.elements.append(element)
-        self._open.append((tag, element, skipped))
+        self._open.append(_OpenTag(tag, element, skipped))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_tags[tag]:
-            closed = self._open[-1][0]
-            if closed not in INLINE:
+            closed, _, skipped = self._open[-1]
+            if closed in BLOCKS and not skipped:
                 self._end_block()
             self._open.pop()
             self._open_tags[closed] -= 1
@@ -112,7 +123,7 @@ class _BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].is_skipped:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
@@ -127,7 +138,7 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(_Block(text, self._open[-1][1], 2 * self._link_chars > len(text)))
+                self.blocks.append(_Block(text, self._open[-1].element, 2 * self._link_chars > len(text)))
             self._parts, self._link_chars = [], 0
 
 
@@ -138,17 +149,19 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
             return True
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join(name for name in names.split() if not HARMLESS_NAME.fullmatch(name.lower()))
         marks |= FURNITURE_WORDS.intersection(map(str.lower, NAME_PART.findall(names)))
     return tag in UNSEEN or bool(marks - {"header"} if in_article else marks)
 
 
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Add up, for each element, the text of these blocks within it."""
+    """Add up, for each element, the text of these blocks within it. The headlines are their topmost headings."""
+    top_heading = min({block.element.tag for block in blocks} & {"h1", "h2"}, default="h1")
     for element in elements:
         element.chars, element.has_headline = 0, False
     for block in blocks:
         block.element.chars += 0 if block.is_link else len(block.text)
-        block.element.has_headline = block.element.tag == "h1"
+        block.element.has_headline = block.element.tag == top_heading
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.has_headline |= element.has_headline
@@ -159,7 +172,7 @@ def _mark_content(elements: list[_Element], blocks: list[_Block]) -> None:
     root = elements[0]
 
     def wraps_story(element: _Element) -> bool:
-        return element.has_headline and element.tag != "h1" and 2 * element.chars > root.chars
+        return element.has_headline and element.tag not in PROSE and 2 * element.chars > root.chars
 
     _measure(elements, blocks)
     for element in elements[1:]:
@@ -171,6 +184,9 @@ def _mark_content(elements: list[_Element], blocks: list[_Block]) -> None:
         or [article for article in articles if 4 * article.chars > root.chars]
         or [element for element in elements if wraps_story(element) or (element.tag == "main" and element.chars)][-1:]
     )
+    if regions and not any(region.has_headline for region in regions):
+        earlier = elements[: elements.index(regions[0])]
+        regions += [element for element in earlier if element.tag == "h1" and element.has_headline][-1:]
     for region in regions or [root]:
         region.is_content = True
     for element in elements[1:]:

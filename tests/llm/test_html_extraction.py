@@ -11,7 +11,7 @@ from tests.llm.support import prose, table
 from tests.support.rows import in_order, rows_of
 
 SEQUENCES = st.lists(st.integers(0, 4), max_size=25)
-FRAGMENTS = ["<p>", "</p>", "<div class=ad>", "</div>", "<article>", "<h1>", "<![", "<!--", "<a", ">", "&#", "9" * 5000, "x"]
+FRAGMENTS = [*"<p> </p> </div> <article> <h1> <![ <!-- <a > &# x".split(), "<div class=ad>", "9" * 5000]
 
 
 def pages(spark, rows):
@@ -38,10 +38,13 @@ def test_the_alignment_is_a_longest_common_subsequence(first, second):
         ("<p>a &amp;amp; <b>b</b>c\n\t d&#33;<br>e<p>f", ["a &amp; bc d!", "e", "f"]),
         ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c --><p hidden>h<p>shown", ["shown"]),
         ("<header>site</header><article><header><h1>Head</h1></header><p>body<footer>tags</footer>", ["Head", "body"]),
-        ("<nav>n</nav><p>one<div class='topAd'>buy</div><p class=read>two<aside>s</aside><form>f</form>", ["one", "two"]),
+        ("<nav>n</nav><p>one<div class='topAd'>buy</div><p class=read>two<aside>s</aside><form>f", ["one", "two"]),
         ("<article><p>story</article><div id=comments><article><p>a much longer comment</article></div>", ["story"]),
-        ("<form><div class='has-sidebar'><h1>Head</h1><p>story</p><div class=sidebar>s</div></div></form>", ["Head", "story"]),
-        ("<div><a href=/>Home</a></div><div><h1>Head</h1><p>the story <a>itself</a></div><div>x</div>", ["Head", "the story itself"]),
+        ("<form><div class='has-sidebar'><h1>Head</h1><p>story</p><div class=sidebar>s</form>", ["Head", "story"]),
+        ("<div><h1>Head</h1><p><a>Home</a><p>the story <a>itself</a></div><div>x</div>", ["Head", "the story itself"]),
+        ("<div class=entry-header><h1>Head</h1></div><article class='tag-ads'><p>story</article>", ["Head", "story"]),
+        ("<p>a<svg><title>icon</title></svg> <select><option>o</select> <custom-tag>b</custom-tag>", ["a b"]),
+        pytest.param("<p>cut off" + "<a " * 50_000, ["cut off"], id="endless tag"),
         ("<ul><li>one<li>two <span class=share>tweet</span></ul>", ["one", "two"]),
     ],
 )
@@ -70,8 +73,8 @@ def test_an_article_loses_a_paragraph_only_if_many_neighbours_all_have_it(spark)
     def site(host: str, size: int) -> list[tuple]:
         return [(n, f"http://{host}/{n}", f"<article><p>story {n}<p>Please subscribe</article>") for n in range(size)]
 
-    extracted = extract_main_text(pages(spark, site("large.example", 8) + site("small.example", 3))).where("page_id = 0")
-    assert rows_of(extracted, "url", "text") == [
+    extracted = extract_main_text(pages(spark, site("large.example", 8) + site("small.example", 3)))
+    assert rows_of(extracted.where("page_id = 0"), "url", "text") == [
         ("http://large.example/0", "story 0"),
         ("http://small.example/0", "story 0\nPlease subscribe"),
     ]

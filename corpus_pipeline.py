@@ -7,7 +7,7 @@ however long, and further columns pass through unchanged whatever their names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import read_table
+from cardhouse.llm.common.documents import has_words, read_table
 from cardhouse.llm.decontamination import decontaminate
 from cardhouse.llm.jaccard_join import drop_near_duplicates
 from cardhouse.llm.language_id import keep_languages, train_language_model
@@ -28,11 +28,12 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that three documents share from all but the last of them, and recount `n_chars`.
 
-    Every row stays, even if nothing is left of its text; a null text becomes empty.
+    A document goes only if that leaves it without a word. A null text stays, as an empty one.
     """
     stripped = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
-    restored = stripped.select("others.*", "text").withColumn("n_chars", F.length("text").cast("long"))
-    return restored.to(docs.schema)
+    remaining = stripped.where((F.col("n_dropped") == 0) | has_words(F.col("text")))
+    restored = remaining.select("others.*", "text").withColumn("n_chars", F.length("text").cast("long"))
+    return restored.select(*(f"`{name}`" for name in docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Searching texts for a block of benchmark items: fingerprints propose places, weighted shingles decide."""
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from cardhouse.llm.common.hashing import Words, hash_shingles, unicode_alphabet
 from cardhouse.llm.decontamination.simhash import HammingIndex, WindowPrints
 
 WORD_CATEGORIES = "LMN"
-WORDS_AT_ONCE = 1 << 13
+WORDS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class LeakRule:
     radius: int = 11
     line_words: int = 13
 
+    def __post_init__(self):
+        if not (0 < self.shingle_words <= self.line_words and 0 < self.min_similarity <= 1):
+            raise ValueError("a line must hold a shingle of at least one word, and a similarity lie in (0, 1]")
+
 
 class Leak(NamedTuple):
     item_id: object
@@ -53,8 +58,11 @@ class ItemSearch:
         passages = list(self._passages(items))
         self._item_ids = [item_id for item_id, _ in passages]
         self._words = _words([passage for _, passage in passages])
-        starts_by_width = defaultdict(list)
-        for first, last in zip(self._words.bounds, self._words.bounds[1:]):
+        self._weights, starts_by_width = [], defaultdict(list)
+        for first, last in itertools.pairwise(self._words.bounds.tolist()):
+            shingles = hash_shingles(self._words.hashes[first:last], rule.shingle_words)
+            chars = np.convolve(self._words.lengths[first:last], np.ones(rule.shingle_words, int), "valid")
+            self._weights.append(dict(zip(shingles.tolist(), chars.tolist())))
             width = window_width(last - first)
             starts_by_width[width] += range(first, last - width + 1)
         self._widest = max(starts_by_width, default=1)
@@ -66,9 +74,11 @@ class ItemSearch:
 
     def leaks(self, texts: Sequence[str]) -> list[list[Leak]]:
         """For each text its leaks by position: per item the most similar, then the longest, then the first."""
-        words, best = _words(texts), [{} for _ in texts]
+        words, best, verbatim = _words(texts), [{} for _ in texts], set()
         for text, start, passage in sorted(set(self._candidates(words))):
-            if leak := self._verify(words, text, start, passage):
+            if (text, passage) not in verbatim and (leak := self._verify(words, text, start, passage)):
+                if leak.similarity == 1:
+                    verbatim.add((text, passage))
                 rivals = best[text].get(leak.item_id, leak), leak
                 best[text][leak.item_id] = max(rivals, key=lambda rival: (rival.similarity, rival.end - rival.start))
         return [sorted(found.values(), key=lambda leak: leak.start) for found in best]
@@ -79,7 +89,9 @@ class ItemSearch:
             whole, *sizes = np.diff(_words([text, *lines]).bounds)
             if whole >= self._rule.shingle_words:
                 yield item_id, text
-                yield from ((item_id, line) for line, size in zip(lines, sizes) if self._rule.line_words <= size < whole)
+            for line, size in zip(lines, sizes):
+                if self._rule.line_words <= size < whole:
+                    yield item_id, line
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """A text, the word at which a passage would start in it, and that passage."""
@@ -95,19 +107,18 @@ class ItemSearch:
 
     def _verify(self, words: Words, text: int, start: int, passage: int) -> Leak | None:
         """The leak at a candidate, from its first shingle of the passage to its last, if it is similar enough."""
-        first, last = self._words.bounds[passage : passage + 2]
+        size, weights = self._words.bounds[passage + 1] - self._words.bounds[passage], self._weights[passage]
         # Words that were added or left out shift the rest, so the window gets some room on both sides.
-        room, width = (last - first) // 10 + 1, min(self._rule.shingle_words, last - first)
-        low, high = np.clip([start - room, start + last - first + room], *words.bounds[text : text + 2])
-        present = hash_shingles(words.hashes[low:high], width)
-        wanted, places = np.unique(hash_shingles(self._words.hashes[first:last], width), return_index=True)
-        weights = np.convolve(self._words.lengths[first:last], np.ones(width), "valid")[places]
-        similarity = weights[np.isin(wanted, present)].sum() / weights.sum()
-        if not similarity or similarity < self._rule.min_similarity:
+        room = size // 10 + 1
+        low, high = max(start - room, words.bounds[text]), min(start + size + room, words.bounds[text + 1])
+        present = hash_shingles(words.hashes[low:high], self._rule.shingle_words).tolist()
+        similarity = sum(weights[shingle] for shingle in weights.keys() & present) / sum(weights.values())
+        if similarity < self._rule.min_similarity:
             return None
-        opening, closing = low + np.flatnonzero(np.isin(present, wanted))[[0, -1]] + (0, width - 1)
+        matched = [word for word, shingle in enumerate(present, low) if shingle in weights]
+        opening, closing = matched[0], matched[-1] + self._rule.shingle_words - 1
         span = np.array([words.starts[opening], words.starts[closing] + words.lengths[closing]]) - words.offsets[text]
-        return Leak(self._item_ids[passage], *span.tolist(), float(similarity))
+        return Leak(self._item_ids[passage], *span.tolist(), similarity)
 
 
 def _words(texts: Sequence[str]) -> Words:

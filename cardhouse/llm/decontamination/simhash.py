@@ -1,14 +1,15 @@
 """SimHash fingerprints of sliding windows (Charikar, 2002) and multi-index Hamming search (Norouzi et al., 2012)."""
 
-import numpy as np
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from cardhouse.llm.common.hashing import ranges
+import numpy as np
 
 BLOCKS, BLOCK_VALUES = 4, 1 << 16
 SHORT_WORD = 3
 # A word gives each bit 0 or 3 votes. A short one, which any text is full of, gives 1 or 2.
 MOST_VOTES = 3
-PROBES_AT_ONCE = 1 << 13
+WINDOWS_AT_ONCE = 1 << 11
 
 
 class WindowPrints:
@@ -26,8 +27,12 @@ class WindowPrints:
         np.cumsum(lanes, axis=0, out=self._running[1:])
 
     def of_width(self, width: int) -> np.ndarray:
-        votes = (self._running[width:] - self._running[:-width]).view(self._counter)
-        return np.packbits(votes > MOST_VOTES * width // 2).view(np.uint64)
+        ends, starts = self._running[width:], self._running[:-width]
+        prints = np.empty(len(ends), np.uint64)
+        for block in (slice(first, first + WINDOWS_AT_ONCE) for first in range(0, len(ends), WINDOWS_AT_ONCE)):
+            votes = (ends[block] - starts[block]).view(self._counter)
+            prints[block] = np.packbits(votes > MOST_VOTES * width // 2).view(np.uint64)
+        return prints
 
 
 class HammingIndex:
@@ -40,25 +45,44 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
-        cells = (_cells(fingerprints)[:, None] ^ flips).ravel()
-        self._entries = (np.argsort(cells, kind="stable") // (BLOCKS * len(flips))).astype(np.int32)
-        sizes = np.bincount(cells, minlength=BLOCKS * BLOCK_VALUES)
-        self._is_used, self._bounds = sizes > 0, np.append(0, np.cumsum(sizes)).astype(np.int32)
+        self._tables = [_BlockTable.of(values, flips) for values in _blocks(fingerprints)]
 
     def neighbours(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The numbers of every probe and stored fingerprint that lie within the radius of each other."""
         found = set()
-        for first in range(0, len(probes), PROBES_AT_ONCE):
-            cells = _cells(probes[first : first + PROBES_AT_ONCE])
-            hits = np.flatnonzero(self._is_used.take(cells))
-            cells = cells.take(hits)
-            starts = self._bounds.take(cells)
-            sizes = self._bounds.take(cells + 1) - starts
-            asking, stored = np.repeat(hits // BLOCKS + first, sizes), self._entries.take(ranges(starts, sizes))
-            is_near = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(stored)) <= self._radius
-            found.update(zip(asking[is_near].tolist(), stored[is_near].tolist()))
+        for table, values in zip(self._tables, _blocks(probes)):
+            for asking, stored in table.listed_under(values):
+                is_near = np.bitwise_count(probes.take(asking) ^ self._fingerprints.take(stored)) <= self._radius
+                if is_near.any():
+                    found.update(zip(asking[is_near].tolist(), stored[is_near].tolist()))
         return found
 
 
-def _cells(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16) + np.tile(np.arange(BLOCKS) * BLOCK_VALUES, len(fingerprints))
+class _BlockTable(NamedTuple):
+    """The lists of all block values, end to end: where each one starts (0: it is empty), and where they go on."""
+
+    starts: np.ndarray
+    entries: np.ndarray
+    goes_on: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, flips: np.ndarray) -> "_BlockTable":
+        cells = (values[:, None] ^ flips).ravel()
+        order, sizes = np.argsort(cells), np.bincount(cells, minlength=BLOCK_VALUES)
+        starts = np.where(sizes, np.cumsum(sizes) - sizes + 1, 0).astype(np.min_scalar_type(len(cells)))
+        entries = np.append(0, order // len(flips)).astype(np.min_scalar_type(len(values)))
+        return cls(starts, entries, np.pad(np.diff(cells[order]) == 0, 1))
+
+    def listed_under(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk all these values' lists in step, giving the numbers of the unfinished ones and an entry of each."""
+        places = self.starts.take(values)
+        asking = np.flatnonzero(places > 0)
+        places = places.take(asking).astype(np.intp)
+        while len(asking):
+            yield asking, self.entries.take(places)
+            unfinished = np.flatnonzero(self.goes_on.take(places))
+            asking, places = asking.take(unfinished), places.take(unfinished) + 1
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T

@@ -91,7 +91,7 @@ class LineIndex:
         """Documents without their boilerplate, given their `hashed_lines`; see `dedup_lines` for the columns."""
         shared = join_groups(lines, materialize(self.boilerplate()), "line_hash", spread=F.col("row"))
         dropped = shared.where(~F.col("row.doc_id").eqNullSafe(F.col("keeper")))
-        decisions = materialize(dropped.groupBy("row").agg(F.collect_list("line_no").alias("dropped")))
+        decisions = materialize(dropped.groupBy("row").agg(F.collect_set("line_no").alias("dropped")))
         return apply_decisions(docs, decisions, lambda decision: _without_lines(decision["dropped"]))
 
     def _compact(self) -> None:

@@ -67,7 +67,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int, group_bytes: int = ANCHOR_GR
         passages = contested.where(~fits).select("place", "bytes")
         if passages.isEmpty():
             break
-    return union_all(found).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return union_all(found).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def _anchor_lengths(window: int) -> list[int]:

@@ -48,7 +48,7 @@ def test_odd_rows_match_brute_force_in_any_number_of_batches(spark, as_if_large,
     rows = [(n, "\n".join([FOOTER, *chance.choices(lines, k=chance.randint(0, 4))])) for n in range(300)]
     twice_only = prose("twice", 9)
     rows += [(400, None), (401, ""), (None, FOOTER), (402, twice_only), (402, twice_only), (403, twice_only)]
-    rows.append((-1, f"{FOOTER}\nshort\n" * 30_000))
+    rows += [rows[0], (-1, f"{FOOTER}\nshort\n" * 30_000)]
     assert rows_of(dedup_lines(documents(spark, rows), batches=batches)) == by_brute_force(rows)
 
 

@@ -26,8 +26,8 @@ ROW_BYTES = 100
 # A token is a shingle's hash under a leading byte that grows with the logarithm of its frequency.
 HASH_BITS = 56
 LEVELS_PER_DOUBLING = 3
-COUNTS = "chunk long, bucket long, keys binary, counts binary"
-LEVELS = "chunk long, bucket long, keys binary, levels binary"
+COUNTS = "chunk int, bucket int, keys binary, counts binary"
+LEVELS = "chunk int, bucket int, keys binary, levels binary"
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,13 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     total_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     partitions = shuffle_partitions(docs)
     chunks = max(math.ceil(total_bytes / CHUNK_BYTES), partitions)
-    # Counting and ordering both read this one shuffle of the texts.
-    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("row"), chunks)).repartition(partitions, "chunk")
+    # Chunks and buckets are dealt out by number, as hashing so few would be uneven. Counting and
+    # ordering both read the one shuffle of the texts.
+    number = F.pmod(F.xxhash64("row"), chunks).cast("int")
+    chunked = texts.withColumn("chunk", number).repartitionById(partitions, "chunk")
     counts = chunked.groupBy("chunk").applyInArrow(lambda chunk: _count_chunk(chunk, similarity, chunks), COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_total_bucket, LEVELS)
+    buckets = counts.repartitionById(partitions, "bucket").groupBy("bucket")
+    totals = buckets.applyInArrow(_total_bucket, LEVELS).repartitionById(partitions, "chunk")
     schema = f"row {dict(texts.dtypes)['row']}, size long, set_id binary, tokens binary, prefix array<long>"
     layout = pa.schema(arrow_type(schema))
 
@@ -109,8 +112,8 @@ def _count_chunk(chunk: pa.Table, similarity: Similarity, buckets: int) -> pa.Ta
     bounds = np.append(0, np.cumsum(sizes))
     return pa.table(
         {
-            "chunk": np.full(len(used), chunk["chunk"][0].as_py()),
-            "bucket": used.view(np.int64),
+            "chunk": np.full(len(used), chunk["chunk"][0].as_py(), np.int32),
+            "bucket": used.astype(np.int32),
             "keys": _packed(keys.astype(np.uint32), bounds),
             "counts": _packed(counts.astype(np.uint32), bounds),
         }

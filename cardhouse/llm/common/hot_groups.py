@@ -11,18 +11,25 @@ HOT_GROUPS_PER_PARTITION = 4
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread: Column, size: str | None = None, how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    spread: Column,
+    size: str | DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows to a stored table, salting by `spread` the keys that have the most rows.
 
-    If `groups` has one row per key, `size` may name its count of the rows; otherwise they are counted here.
+    The rows are counted here unless their `size` by key is given, as a column of `groups` or as a table.
     Only the list of hot keys is broadcast unchecked. It has at most four per shuffle partition, so a
     group that is not on it fills less than a quarter of one.
     """
     if is_small(groups):
         return rows.join(F.broadcast(groups), key, how)
     partitions = shuffle_partitions(rows)
-    sizes = groups.select(key, F.col(size).alias("count")) if size else rows.groupBy(key).count()
+    if isinstance(size, str):
+        size = groups.select(key, size)
+    sizes = rows.groupBy(key).count() if size is None else size.toDF(key, "count")
     largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
     needed = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(8 * partitions)).alias("_salts")
     hot = F.broadcast(materialize(largest.limit(HOT_GROUPS_PER_PARTITION * partitions).select(key, needed)))

@@ -31,12 +31,12 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     rows = ordered_sets(docs, similarity)
     sets = _distinct_sets(rows)
-    entries = materialize(postings(sets))
+    entries = materialize(postings(sets, "leader"))
     meetings = join_groups(entries, entries.toDF("token", "other"), "token", spread=F.col("entry"))
     pairs = materialize(candidates(meetings.where("entry.set_id < other.set_id"), similarity))
-    links = verified(pairs, sets, similarity, "leader").selectExpr(
-        "least(low_leader, high_leader).row.doc_id AS first_id",
-        "greatest(low_leader, high_leader).row.doc_id AS second_id",
+    links = verified(pairs, sets, similarity).selectExpr(
+        "least(low.label, high.label).row.doc_id AS first_id",
+        "greatest(low.label, high.label).row.doc_id AS second_id",
         "jaccard",
     )
     members = _with_leaders(rows, sets).selectExpr("row.doc_id", "leader.row.doc_id AS representative_id")
@@ -86,7 +86,7 @@ def _precedence() -> Column:
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     """Each set that can link, once, with its number of `copies` and the `leader` among them."""
-    same = (F.first(name).alias(name) for name in ("size", "tokens", "prefix"))
+    same = (F.first(name).alias(name) for name in ("size", "tokens", "prefix", "parity"))
     linkable = rows.where("set_id IS NOT NULL").groupBy("set_id")
     return materialize(linkable.agg(*same, F.count("*").alias("copies"), F.min(_precedence()).alias("leader")))
 
@@ -114,30 +114,29 @@ def _components(sets: DataFrame, similarity: Similarity, probe_growth: int) -> D
     token's largest component, until none is left. No pair is verified twice.
     """
     labels = sets.select("set_id", "copies", "leader", F.col("set_id").alias("component"))
-    entries, tried = postings(sets).withColumn("component", F.col("entry.set_id")), []
+    entries, tried = postings(sets, label="set_id"), []
     for quota in (probe_growth**power - 1 for power in itertools.count()):
         tokens = materialize(_mixed_tokens(entries))
         most_outsiders = tokens.agg(F.max("outsiders")).first()[0]
         if not most_outsiders:
             return labels
         entries = materialize(_with_probes(entries, tokens, quota, similarity))
-        probes = entries.where("is_probe").selectExpr("token", "entry AS other", "component AS other_component")
-        meetings = join_groups(entries, probes, "token", spread=F.col("entry")).where("component != other_component")
-        pairs = candidates(meetings, similarity)
+        probes = entries.where("is_probe").selectExpr("token", "entry AS other")
+        meetings = join_groups(entries, probes, "token", F.col("entry"), tokens.select("token", "members"))
+        pairs = candidates(meetings.where("entry.label != other.label"), similarity)
         for earlier in tried:
             pairs = pairs.join(earlier, ["low_id", "high_id"], "anti")
         tried.append(materialize(pairs))
-        labelled = sets.join(labels.select("set_id", "component"), "set_id")
-        labels = _merged(labels, verified(tried[-1], labelled, similarity, "component"))
+        labels = _merged(labels, verified(tried[-1], sets, similarity))
         if most_outsiders <= quota:
             return labels
-        left = entries.where("NOT is_probe").select("token", "entry", "entry.set_id")
-        entries = materialize(left.join(labels, "set_id").select("token", "entry", "component"))
+        left = entries.where("NOT is_probe").select("token", "entry", "entry.set_id").join(labels, "set_id")
+        entries = materialize(left.select("token", F.col("entry").withField("label", labels.component).alias("entry")))
 
 
 def _mixed_tokens(entries: DataFrame) -> DataFrame:
     """The tokens whose entries lie in several components, with the `main` one and how many are `outsiders`."""
-    parts = entries.groupBy("token", "component").agg(
+    parts = entries.groupBy("token", F.col("entry.label").alias("component")).agg(
         F.count("*").alias("members"), F.min("entry").alias("centre"), F.min("entry.size").alias("smallest")
     )
     tokens = parts.groupBy("token").agg(
@@ -153,13 +152,13 @@ def _mixed_tokens(entries: DataFrame) -> DataFrame:
 def _with_probes(entries: DataFrame, tokens: DataFrame, quota: int, similarity: Similarity) -> DataFrame:
     """The entries that could pass the positional filter with anyone, of which about `quota` outsiders probe."""
     members = join_groups(entries, tokens, "token", F.col("entry"), "members")
-    is_drawn = f"component != main AND pmod(xxhash64(token, entry), outsiders) < {quota}"
+    is_drawn = f"entry.label != main AND pmod(xxhash64(token, entry), outsiders) < {quota}"
     is_probe = F.expr(f"entry = centre OR {is_drawn}").alias("is_probe")
     return members.where(can_reach(F.col("entry"), F.col("smallest"), similarity)).select(*entries.columns, is_probe)
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    ends = "low_component", "high_component"
+    ends = "low.label", "high.label"
     edges = materialize(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("anchor")))
     if edges.isEmpty():
         return labels

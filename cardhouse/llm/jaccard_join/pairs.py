@@ -1,4 +1,4 @@
-"""From prefix tokens to verified links: the length, positional and suffix filters, then the exact overlap."""
+"""From prefix tokens to verified links: the length, positional, bitmap and suffix filters, then the exact overlap."""
 
 from functools import partial
 
@@ -14,12 +14,12 @@ SUFFIX_FILTER_DEPTH = 2
 TOKEN_BYTES = 8
 
 
-def postings(sets: DataFrame) -> DataFrame:
-    """Each prefix `token` with an `entry`: its `position` in the order of a set, and that set's id and size."""
+def postings(sets: DataFrame, label: str) -> DataFrame:
+    """Each prefix `token` with an `entry`: its `position` in a set, what the filters need of that, and a `label`."""
     unshared = (F.col("size") - F.length("tokens") / TOKEN_BYTES).cast("long").alias("unshared")
-    prefixes = sets.select("set_id", "size", "prefix", unshared)
-    placed = prefixes.select("set_id", "size", "unshared", F.posexplode("prefix").alias("index", "token"))
-    return placed.selectExpr("token", "struct(unshared + index AS position, set_id, size) AS entry")
+    described = F.struct("set_id", "size", unshared, "parity", F.col(label).alias("label")).alias("owner")
+    placed = sets.select(described, "prefix").select("owner", F.posexplode("prefix").alias("index", "token"))
+    return placed.selectExpr("token", "struct(owner.unshared + index AS position, owner.*) AS entry")
 
 
 def can_reach(entry: Column, other_size: Column, similarity: Similarity) -> Column:
@@ -28,28 +28,31 @@ def can_reach(entry: Column, other_size: Column, similarity: Similarity) -> Colu
 
 
 def candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each pair of sets whose `entry` and `other` met on a token and pass the filters."""
+    """For each pair of sets whose `entry` and `other` meet and pass the filters, the earliest such meeting."""
     entry, other = F.col("entry"), F.col("other")
     sizes = entry["size"], other["size"]
     lengths_fit = 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
     positions_fit = can_reach(entry, other["size"], similarity) & can_reach(other, entry["size"], similarity)
-    ordered = meetings.where(lengths_fit & positions_fit).selectExpr(
+    # Each parity that differs proves one more token that only one set has (Sandes et al., 2020).
+    differing = F.expr("entry.unshared + other.unshared + bit_count(entry.parity ^ other.parity)")
+    parities_fit = similarity.is_reached((sum(sizes) - differing) / 2, *sizes)
+    ordered = meetings.where(lengths_fit & positions_fit & parities_fit).selectExpr(
         "IF(entry.set_id < other.set_id, entry, other) AS low", "IF(entry.set_id < other.set_id, other, entry) AS high"
     )
-    return ordered.groupBy(F.col("low.set_id").alias("low_id"), F.col("high.set_id").alias("high_id")).agg(
-        F.min("low.position").alias("low_position"), F.min("high.position").alias("high_position")
-    )
+    by_pair = ordered.groupBy(F.col("low.set_id").alias("low_id"), F.col("high.set_id").alias("high_id"))
+    return by_pair.agg(F.min("low").alias("low"), F.min("high").alias("high"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
-    """The candidates that link, with their `jaccard` index and each side's `carried` columns of the sets."""
+def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of stored `candidates`, the `low` and `high` entries of those that link, and their `jaccard` index."""
+    loaded = pairs
     for side, other_side in (("low", "high"), ("high", "low")):
-        columns = (F.col(name).alias(f"{side}_{name}") for name in ("size", "tokens", *carried))
-        one_side = sets.select(F.col("set_id").alias(f"{side}_id"), *columns)
-        pairs = join_groups(pairs, one_side, f"{side}_id", spread=F.col(f"{other_side}_id"))
+        key = f"{side}_id"
+        tokens = sets.select("set_id", "tokens").toDF(key, f"{side}_tokens")
+        loaded = join_groups(loaded, tokens, key, F.col(f"{other_side}_id"), pairs.groupBy(key).count())
     measure = text_function(pairs.sparkSession, "array<double>", partial(map, partial(_jaccard_if_linked, similarity)))
-    arguments = (f"{side}_{name}" for name in ("tokens", "size", "position") for side in ("low", "high"))
-    return pairs.withColumn("jaccard", F.explode(measure(*arguments))).drop("low_tokens", "high_tokens")
+    jaccard = measure("low_tokens", "high_tokens", "low.size", "high.size", "low.position", "high.position")
+    return loaded.select("low", "high", F.explode(jaccard).alias("jaccard"))
 
 
 def hamming_bound(first: np.ndarray, second: np.ndarray, depth: int) -> int:

@@ -28,6 +28,7 @@ HASH_BITS = 56
 LEVELS_PER_DOUBLING = 3
 COUNTS = "chunk int, bucket int, keys binary, counts binary"
 LEVELS = "chunk int, bucket int, keys binary, levels binary"
+SETS = "size long, set_id binary, tokens binary, prefix array<long>, parity long"
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,11 @@ class Similarity:
 
 @stored_step
 def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's `row` and the `size` of its set, and three more columns if it can link with another.
+    """Each document's `row` and the `size` of its set, and four more columns if it can link with another.
 
-    These are `set_id`, a digest of the set; `tokens`, packed in ascending order; and the `prefix` of
-    the tokens. Shingles that occur just once come first in the order and match nothing, so they are
-    left out of both. Most documents have no others in their prefix, and go no further.
+    These are `set_id`, a digest of the set; `tokens`, packed in ascending order; their `prefix`; and the
+    `parity` of their number in each of 64 hash classes. Shingles that occur just once come first in the
+    order and match nothing, so they get no token. Most documents have only those in their prefix.
     """
     ship_library(docs.sparkSession)
     texts = keyed_texts(docs)
@@ -70,11 +71,12 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     counts = chunked.groupBy("chunk").applyInArrow(lambda chunk: _count_chunk(chunk, similarity, chunks), COUNTS)
     buckets = counts.repartitionById(partitions, "bucket").groupBy("bucket")
     totals = buckets.applyInArrow(_total_bucket, LEVELS).repartitionById(partitions, "chunk")
-    schema = f"row {dict(texts.dtypes)['row']}, size long, set_id binary, tokens binary, prefix array<long>"
+    schema = f"row {dict(texts.dtypes)['row']}, {SETS}"
     layout = pa.schema(arrow_type(schema))
 
     def order(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return _order_chunk(chunk, answers, similarity, chunks).cast(layout)
+        sets = pa.Table.from_pylist(_order_chunk(chunk, answers, similarity, chunks), layout)
+        return sets.set_column(0, "row", chunk["row"]).cast(layout)
 
     return chunked.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(order, schema)
 
@@ -130,30 +132,26 @@ def _total_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"chunk": bucket["chunk"], "bucket": bucket["bucket"], **answers}).filter(np.diff(bounds) > 0)
 
 
-def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
+def _order_chunk(chunk: pa.Table, answers: pa.Table, similarity: Similarity, buckets: int) -> list[dict]:
     sets = _shingle_sets(chunk["text"], similarity.width)
     shingles, sizes = np.concatenate(sets), [len(shingles) for shingles in sets]
     keys, bounds = _unpacked(answers["keys"], np.uint32)
     shared = pd.Index(np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | keys)
     levels = np.append(_unpacked(answers["levels"], np.uint8)[0], 0)[shared.get_indexer(_count_keys(shingles, buckets))]
     all_tokens = (levels << HASH_BITS) | (shingles >> (64 - HASH_BITS)).view(np.int64)
-    linkable = [_linkable(tokens, similarity) for tokens in np.split(all_tokens, np.cumsum(sizes)[:-1])]
-    set_ids, tokens, prefixes = zip(*linkable)
-    return pa.table(
-        {
-            "row": chunk["row"],
-            "size": sizes,
-            "set_id": pa.array(set_ids, pa.binary()),
-            "tokens": pa.array(tokens, pa.binary()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-        }
-    )
+    return [_describe(tokens, similarity) for tokens in np.split(all_tokens, np.cumsum(sizes)[:-1])]
 
 
-def _linkable(tokens: np.ndarray, similarity: Similarity) -> tuple[bytes | None, bytes | None, np.ndarray | None]:
+def _describe(tokens: np.ndarray, similarity: Similarity) -> dict:
     shared = tokens[(tokens >> HASH_BITS) > 0]
     in_prefix = similarity.prefix_length(len(tokens)) - (len(tokens) - len(shared))
     if in_prefix <= 0 or not len(shared):
-        return None, None, None
+        return {"size": len(tokens)}
     shared.sort()
-    return xxhash.xxh3_128_digest(tokens.tobytes()), shared.tobytes(), shared[:in_prefix]
+    return {
+        "size": len(tokens),
+        "set_id": xxhash.xxh3_128_digest(tokens.tobytes()),
+        "tokens": shared.tobytes(),
+        "prefix": shared[:in_prefix],
+        "parity": np.bitwise_xor.reduce(1 << (shared % 64)),
+    }

@@ -35,16 +35,14 @@ def join_dimension(
     return joined.drop(SALT) if SALT in keys else joined
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left", sized_like: DataFrame | None = None
-) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Like `join_dimension`, for a right side that was just aggregated by the join key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
     aggregate would reuse its own partitioning instead, so it is rebalanced first. It counts as
-    large as its input, unless it is `sized_like` a stored table with a row for each of its keys.
+    large as its input.
     """
-    strategy = join_strategy(summary if sized_like is None else sized_like)
+    strategy = join_strategy(summary)
     return rows.join(hinted(summary if strategy == BROADCAST else summary.hint("rebalance"), strategy), on, how)
 
 

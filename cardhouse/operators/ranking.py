@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.operators.joins import join_dimension, join_summary, union_all
+from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.runtime.scratch import Iterations, materialize
+from cardhouse.runtime.session import cached
+from cardhouse.runtime.sizes import shuffle_partitions
 
 STEPS_BETWEEN_WRITES = 5
+ARCS_PER_SHARD = 50_000
 
 
-def bipartite_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def bipartite_rank(
+    edges: DataFrame, iterations: int, damping: float, arcs_per_shard: int = ARCS_PER_SHARD
+) -> DataFrame:
     """Each node's `side`, `node`, `is_seed` and `score`, from distinct edges (`left`, `right`, `weight`, `is_seed`).
 
     The left nodes with a seed edge share a base of 1. In each iteration every node hands its score
@@ -17,44 +22,63 @@ def bipartite_rank(edges: DataFrame, iterations: int, damping: float) -> DataFra
 
     A side depends only on the other side's previous scores. Carrying two consecutive scores per
     node therefore lets every pass cross the edges in one direction only, which halves the work.
+    The arcs of either direction are partitioned once, and after that only scores move. Those of a
+    busy node are split into shards of about `arcs_per_shard`, each of which gets a copy of its score.
     """
     edges = materialize(edges)
-    nodes = {"left": _nodes(edges, "left", F.bool_or("is_seed")), "right": _nodes(edges, "right", F.lit(False))}
+    seeds = {"left": F.bool_or("is_seed"), "right": F.lit(False)}
+    nodes = {side: _nodes(edges, side, is_seed, arcs_per_shard) for side, is_seed in seeds.items()}
     arcs = _arcs(edges, nodes)
     base = 1 / max(nodes["left"].where("is_seed").count(), 1)
 
-    def cross(scores: DataFrame, origin: str, target: str) -> DataFrame:
-        kept = F.when(F.bool_or(f"{target}_seed"), (1 - damping) * base).otherwise(0.0)
-        received = (
-            (kept + damping * F.expr(f"sum({score} * {origin}_share)")).alias(score) for score in ("latest", "previous")
-        )
-        sent = join_summary(arcs, scores.withColumnRenamed("id", origin), origin, "inner", sized_like=nodes[origin])
-        return sent.groupBy(F.col(target).alias("id")).agg(*received)
+    def cross(scores: DataFrame, leaving: DataFrame) -> DataFrame:
+        kept = F.when(F.bool_or("is_seed"), (1 - damping) * base).otherwise(0.0)
+        received = ((kept + damping * F.expr(f"sum({score} * share)")).alias(score) for score in ("latest", "previous"))
+        copies = scores.selectExpr("id", "explode(sequence(0, shards - 1)) AS shard", "latest", "previous")
+        sent = leaving.join(copies, ["id", "shard"])
+        return sent.groupBy(F.col("target").alias("id"), "shards").agg(*received)
 
     def named(side: str, scores: DataFrame, score: str) -> DataFrame:
         return nodes[side].join(scores, "id").selectExpr(f"'{side}' AS side", "node", "is_seed", f"{score} AS score")
 
-    scores = nodes["left"].selectExpr("id", f"IF(is_seed, {base!r}D, 0D) AS latest", "0D AS previous")
+    scores = nodes["left"].selectExpr("id", "shards", f"IF(is_seed, {base!r}D, 0D) AS latest", "0D AS previous")
     here, there, stored = "left", "right", Iterations()
-    for iteration in range(1, iterations + 1):
-        scores, here, there = cross(scores, here, there), there, here
-        if iteration % STEPS_BETWEEN_WRITES == 0 or iteration == iterations:
-            scores = stored.advance(scores)
-    return union_all([named(here, scores, "latest"), named(there, cross(scores, here, there), "previous")])
+    with cached(_leaving(arcs, here, there)) as onward, cached(_leaving(arcs, there, here)) as back:
+        for iteration in range(1, iterations + 1):
+            scores = cross(scores, onward)
+            here, there, onward, back = there, here, back, onward
+            if iteration % STEPS_BETWEEN_WRITES == 0 or iteration == iterations:
+                scores = stored.advance(scores)
+        both_sides = [named(here, scores, "latest"), named(there, cross(scores, onward), "previous")]
+        return stored.advance(union_all(both_sides))
 
 
-def _nodes(edges: DataFrame, side: str, is_seed: Column) -> DataFrame:
+def _nodes(edges: DataFrame, side: str, is_seed: Column, arcs_per_shard: int) -> DataFrame:
     """A side's nodes with a numeric `id`, which is cheaper to join on. Being stored, the ids cannot shift."""
-    totals = edges.groupBy(F.col(side).alias("node")).agg(F.sum("weight").alias("total"), is_seed.alias("is_seed"))
+    totals = edges.groupBy(F.col(side).alias("node")).agg(
+        F.sum("weight").alias("total"), is_seed.alias("is_seed"), F.ceil(F.count("*") / arcs_per_shard).alias("shards")
+    )
     return materialize(totals.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _arcs(edges: DataFrame, nodes: dict[str, DataFrame]) -> DataFrame:
-    """The edges between ids, each with the share of either end's score that it carries."""
+    """The edges with a description of either end, including the `share` of its score that they carry."""
     arcs = edges.drop("is_seed")
     for side, known in nodes.items():
-        end = {side: F.col("id"), f"{side}_share": F.expr("weight / total"), f"{side}_seed": F.col("is_seed")}
+        end = F.expr("struct(id, is_seed, shards, weight / total AS share)")
         arcs = join_dimension(arcs, known.withColumnRenamed("node", side), side, "inner")
-        arcs = arcs.withColumns(end).drop("id", "total", "is_seed")
-    # With a node's arcs side by side, most of its sum is done before the shuffle.
-    return materialize(arcs.drop("weight").hint("rebalance", "left"))
+        arcs = arcs.withColumn(side, end).drop("id", "total", "is_seed", "shards")
+    return materialize(arcs.drop("weight"))
+
+
+def _leaving(arcs: DataFrame, origin: str, target: str) -> DataFrame:
+    """The arcs of one direction, laid out as a join on their origin's `id` and `shard` needs them."""
+    directed = arcs.selectExpr(
+        f"{origin}.id",
+        f"pmod(xxhash64({target}.id), {origin}.shards) AS shard",
+        f"{origin}.share",
+        f"{target}.id AS target",
+        f"{target}.is_seed",
+        f"{target}.shards",
+    )
+    return directed.repartition(shuffle_partitions(arcs), "id", "shard").sortWithinPartitions("id", "shard")

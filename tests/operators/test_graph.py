@@ -60,8 +60,9 @@ def test_a_chain_of_hundreds_of_links_takes_few_passes(spark, monkeypatch):
     assert steps.count(steps[0]) <= 12
 
 
-@pytest.mark.parametrize("iterations", [1, 4])
-def test_rank_equals_updating_all_nodes_at_once(spark, iterations):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("iterations", "arcs_per_shard"), [(1, 100), (4, 100), (6, 1)])
+def test_rank_equals_updating_all_nodes_at_once(spark, iterations, arcs_per_shard):
     edges = [("a", "a", 3, True), ("a", "y", 1, False), ("b", "y", 2, False), ("c", "z", 1, True), ("d", "w", 5, False)]
     arcs = [(("left", left), ("right", right), weight) for left, right, weight, _ in edges]
     arcs += [(target, origin, weight) for origin, target, weight in arcs]
@@ -71,5 +72,5 @@ def test_rank_equals_updating_all_nodes_at_once(spark, iterations):
         sent = [(target, scores[origin] * weight / totals[origin]) for origin, target, weight in arcs]
         scores = {node: 0.2 * base[node] + 0.8 * sum(part for to, part in sent if to == node) for node in base}
 
-    result = rows_of(bipartite_rank(frame(spark, EDGES, edges), iterations, damping=0.8))
+    result = rows_of(bipartite_rank(frame(spark, EDGES, edges), iterations, damping=0.8, arcs_per_shard=arcs_per_shard))
     assert {(side, node): score for side, node, _, score in result} == pytest.approx(scores)

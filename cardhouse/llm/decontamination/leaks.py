@@ -1,4 +1,4 @@
-"""Passing every document by the benchmark, one bounded block of items at a time, without a shuffle."""
+"""Passing every document by the benchmark, one bounded block of items at a time."""
 
 import itertools
 from collections.abc import Iterator
@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import text_or_empty, unused_name
+from cardhouse.llm.common.documents import apply_decisions, row_key, struct_of, text_or_empty, unused_name
 from cardhouse.llm.common.tasks import text_function
 from cardhouse.llm.decontamination.search import ItemSearch, LeakRule
-from cardhouse.runtime.scratch import Iterations
+from cardhouse.operators.joins import union_all
+from cardhouse.runtime.scratch import materialize
 
 BLOCK_CHARS = 500_000
 
@@ -38,11 +39,18 @@ def decontaminate(
 
 
 def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, rule: LeakRule, block_chars: int) -> DataFrame:
+    """The first block is searched for as the documents go by. Of any further ones, only the hits are stored."""
+
+    def with_further(found: Column) -> Column:
+        return struct_of({name: F.concat(name, F.coalesce(found["leaks"], F.array()))})
+
     searches = (_search(benchmark, block, rule) for block in _blocks(benchmark, block_chars))
-    docs, passes = docs.withColumn(name, next(searches)), Iterations()
-    for search in searches:
-        docs = passes.advance(docs).withColumn(name, F.concat(name, search))
-    return docs.withColumn(name, F.sort_array(name))
+    searched = docs.withColumn(name, next(searches))
+    hits = [materialize(docs.select(row_key().alias("row"), F.explode(search).alias("leak"))) for search in searches]
+    if hits:
+        further = materialize(union_all(hits).groupBy("row").agg(F.collect_set("leak").alias("leaks")))
+        searched = apply_decisions(searched, further, with_further)
+    return searched.withColumn(name, F.sort_array(name))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[object, str]]]:

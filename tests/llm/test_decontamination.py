@@ -1,12 +1,15 @@
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cardhouse.llm.decontamination import LeakRule, decontaminate, find_leaks
 from cardhouse.llm.decontamination.search import ItemSearch
 from cardhouse.llm.decontamination.simhash import HammingIndex, WindowPrints
+from cardhouse.runtime.scratch import shared_folder
 from tests.llm.support import documents, edited, prose, table
 from tests.support.rows import rows_of, values_of
 
@@ -66,6 +69,16 @@ def test_odd_rows_give_the_same_leaks_in_any_number_of_blocks(spark, block_chars
     assert values_of(decontaminate(docs, benchmark, block_chars=block_chars), "doc_id") == [1, 2, 3]
 
 
+def test_a_benchmark_of_many_blocks_stores_no_copy_of_the_texts(spark):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("rows-*"))
+    benchmark = table(spark, ITEMS, item_id="int64", text="string")
+    clean = decontaminate(documents(spark, [*ITEMS, (99, prose("clean", 50))]), benchmark, block_chars=5000)
+    assert values_of(clean, "doc_id") == [99]
+    stored = [part for folder in set(shared.glob("rows-*")) - earlier for part in folder.glob("*.parquet")]
+    assert stored and not any("text" in pq.read_schema(part).names for part in stored)
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     benchmark = table(spark, [], item_id="string", text="string")
     assert decontaminate(documents(spark, ITEMS), benchmark).count() == len(ITEMS)

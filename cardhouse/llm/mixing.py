@@ -3,7 +3,8 @@
 Every document draws a fixed 60-bit hash. A source is taken whole as often as its target allows, and
 once more for the documents whose draw lies below the source's threshold. The threshold comes from
 a histogram of words by source and hash bucket, in which only the bucket that straddles the budget
-is refined. As the draws are fixed, the mixes are nested: a larger budget only adds to a smaller one.
+is refined. As the draws are fixed, the mixes are nested: a larger budget only adds to a smaller one,
+and one histogram serves any number of budgets.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,11 +49,20 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(f"[^{BLANKS}]+")).cast("long")
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source `key` with its `documents`, `source_size`, `target`, whole `epochs` and `threshold`."""
+def plan_mix(docs: DataFrame, recipe: Recipe, smaller_budgets: Sequence[float] = ()) -> DataFrame:
+    """One row per source `key` with its `documents`, `source_size` and `shares`.
+
+    There is a share for each `budget`, in ascending order up to the recipe's own. It holds the
+    source's `target` in words, its whole `epochs`, and the `threshold` of the draws for one more.
+    """
+    if not all(0 <= budget <= recipe.budget for budget in smaller_budgets):
+        raise ValueError(f"nested budgets must lie between 0 and the recipe's {recipe.budget}")
+    budgets = sorted({float(budget) for budget in (*smaller_budgets, recipe.budget)})
     draws = materialize(docs.select(_source_key(), recipe.draw().alias("draw"), word_count().alias("size")))
-    targets = materialize(_targets(draws, recipe))
-    return materialize(targets.drop("wanted").join(_thresholds(draws.where("size > 0"), targets), "key", "left"))
+    targets = materialize(_targets(draws, recipe, budgets))
+    planned = targets.join(_thresholds(draws.where("size > 0"), targets), ["key", "budget"], "left")
+    shares = F.sort_array(F.collect_list(F.struct("budget", "target", "epochs", "threshold")))
+    return materialize(planned.groupBy("key", "documents", "source_size").agg(shares.alias("shares")))
 
 
 def with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -64,23 +74,42 @@ def with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     columns are treated as the package describes.
     """
     name = unused_name(docs)
-    return with_fields(_with_share(docs, name, recipe), F.col(name)).drop(name)
+    return with_fields(_with_shares(docs, name, recipe), F.col(name)[0].dropFields("budget")).drop(name)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each document once for every `epoch`, counted from 1, in which `with_copies` takes it."""
     name = unused_name(docs)
-    copies = F.col(name)["copies"]
-    taken = _with_share(docs, name, recipe).where(copies > 0)
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), copies))).drop(name)
+    return _by_epoch(_with_shares(docs, name, recipe), name).drop(name)
+
+
+def nested_mixes(docs: DataFrame, recipe: Recipe, smaller_budgets: Sequence[float]) -> DataFrame:
+    """The rows of `mix_sources`, each with the least `budget`, of these and the recipe's, whose mix holds it.
+
+    The rows up to a budget are exactly its own mix, so one table partitioned by `budget` serves
+    training runs of every size. The texts are read twice, however many budgets there are.
+    """
+    name = unused_name(docs)
+    taken = _by_epoch(_with_shares(docs, name, recipe, smaller_budgets), name)
+    holding = F.filter(name, lambda share: share["copies"] >= F.col("epoch"))
+    return taken.withColumn("budget", holding[0]["budget"]).drop(name)
+
 
+def _with_shares(docs: DataFrame, name: str, recipe: Recipe, smaller_budgets: Sequence[float] = ()) -> DataFrame:
+    def of_document(share: Column) -> Column:
+        drawn = share["epochs"] + (F.col("draw") < share["threshold"]).cast("long")
+        copies = F.when(has_words(F.col("document.text")), drawn).otherwise(0).alias("copies")
+        return F.struct(share["budget"].alias("budget"), "source_size", share["target"].alias("target"), copies)
 
-def _with_share(docs: DataFrame, name: str, recipe: Recipe) -> DataFrame:
     packed = docs.select(F.struct("*").alias("document"), _source_key(), recipe.draw().alias("draw"))
-    planned = join_groups(packed, plan_mix(docs, recipe), "key", spread=F.col("draw"), size="documents")
-    drawn = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    copies = F.when(has_words(F.col("document.text")), drawn).otherwise(0)
-    return planned.select("document.*", F.struct("source_size", "target", copies.alias("copies")).alias(name))
+    plan = plan_mix(docs, recipe, smaller_budgets)
+    planned = join_groups(packed, plan, "key", spread=F.col("draw"), size="documents")
+    return planned.select("document.*", F.transform("shares", of_document).alias(name))
+
+
+def _by_epoch(docs: DataFrame, shares: str) -> DataFrame:
+    copies = F.element_at(shares, -1)["copies"]
+    return docs.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
 
 
 def _source_key() -> Column:
@@ -97,44 +126,48 @@ def _weight(recipe: Recipe) -> Column:
     return F.get(F.lit([float(weight) for weight in recipe.weights]), rank % len(recipe.weights))
 
 
-def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
-    """Water-filling in closed form. Its windows run over one row per source.
+def _targets(draws: DataFrame, recipe: Recipe, budgets: list[float]) -> DataFrame:
+    """Water-filling in closed form, for each `budget`. Its windows run over one row per source.
 
     Sources fill up in the order of their cap per weight. Supposing that all before a given one are
     full leaves a level of words per weight for the rest, and the true level is the highest of these.
     """
     sources = draws.groupBy("key").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
     sources = sources.withColumns({"weight": _weight(recipe), "cap": F.col("source_size") * recipe.max_epochs})
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "key")
+    sources = sources.withColumn("budget", F.explode(F.lit(budgets)))
+    filling = Window.partitionBy("budget").orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "key")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = recipe.budget * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(earlier))
+    words_left = F.col("budget") * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(earlier))
     weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
     levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
     target = F.least("cap", F.zeroifnull(F.max("level").over(everything)) * F.col("weight"))
-    targets = levels.select("key", "documents", "source_size", target.alias("target"))
+    targets = levels.select("key", "budget", "documents", "source_size", target.alias("target"))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     wanted = F.greatest(F.col("target") - epochs * F.col("source_size"), F.lit(0))
     return targets.withColumns({"epochs": epochs, "wanted": wanted})
 
 
 def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the `threshold` below which the draws hold nearest to its `wanted` words."""
-    boundary = targets
+    """For each source and budget, the `threshold` below which the draws hold nearest to its `wanted` words."""
+    boundary, scope = targets, ["key"]
     for shift in range(DRAW_BITS - BITS_PER_LEVEL, -1, -BITS_PER_LEVEL):
-        boundary = materialize(_boundary_buckets(draws, boundary.select("key", "wanted"), shift))
+        boundary = materialize(_boundary_buckets(draws, boundary.select("key", "budget", "wanted"), scope, shift))
         if boundary.where("low != high").isEmpty():
             break
-        inside = join_groups(draws, boundary, "key", spread=F.col("draw")).where("draw BETWEEN low AND high")
-        draws = materialize(inside.select(*draws.columns))
-    return boundary.selectExpr("key", "low + IF(2 * wanted >= words, 1, 0) AS threshold")
+        same = F.struct(*scope).alias("scope")
+        met = join_groups(draws.select(same, "draw", "size"), boundary.select(same, "*"), "scope", spread=F.col("draw"))
+        # The budgets share the first histogram, and then each refines a bucket of its own.
+        scope = ["key", "budget"]
+        draws = materialize(met.where("draw BETWEEN low AND high").select(*scope, "draw", "size"))
+    return boundary.selectExpr("key", "budget", "low + IF(2 * wanted >= words, 1, 0) AS threshold")
 
 
-def _boundary_buckets(draws: DataFrame, budgets: DataFrame, shift: int) -> DataFrame:
+def _boundary_buckets(draws: DataFrame, budgets: DataFrame, scope: list[str], shift: int) -> DataFrame:
     """The bucket in which each source's budget runs out, and how many words are still `wanted` of it."""
-    histogram = draws.groupBy("key", F.shiftright("draw", shift).alias("bucket")).agg(
+    histogram = draws.groupBy(*scope, F.shiftright("draw", shift).alias("bucket")).agg(
         F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
     )
-    before = F.sum("words").over(Window.partitionBy("key").orderBy("bucket")) - F.col("words")
-    remaining = histogram.join(budgets, "key").withColumn("wanted", F.col("wanted") - before)
+    before = F.sum("words").over(Window.partitionBy("key", "budget").orderBy("bucket")) - F.col("words")
+    remaining = histogram.join(budgets, scope).withColumn("wanted", F.col("wanted") - before)
     return remaining.where("wanted >= 0 AND wanted < words")

@@ -1,6 +1,8 @@
+from dataclasses import replace
+
 import pytest
 
-from cardhouse.llm.mixing import Recipe, mix_sources, with_copies, word_count
+from cardhouse.llm.mixing import Recipe, mix_sources, nested_mixes, with_copies, word_count
 from tests.llm.support import documents, prose
 from tests.support.plans import executed_plan
 from tests.support.rows import rows_of
@@ -35,6 +37,26 @@ def test_thresholds_select_what_sorting_by_hash_would_and_are_nested(spark, as_i
     assert (taken[0] <= taken[1]).all()
 
 
+def test_the_rows_up_to_a_nested_budget_are_that_budget_s_own_mix(spark, monkeypatch):
+    # Coarse buckets take several levels of refinement, as a large corpus does.
+    monkeypatch.setattr("cardhouse.llm.mixing.BITS_PER_LEVEL", 5)
+    rows = [(n, "w " * (n % 9), "hot" if n % 10 else None, "clash") for n in range(6000)]
+    docs = documents(spark, [*rows, rows[1], (None, None, None, None)], source="string", budget="string")
+    recipe = Recipe((1, 3), budget=1.5, max_epochs=2)
+    nested = nested_mixes(docs, recipe, [0.7, 0, 0.699, 0.7])
+    assert sorted(rows_of(nested.select("budget").distinct())) == [(0.699,), (0.7,), (1.5,)]
+    for budget in (0.699, 0.7, 1.5):
+        alone = mix_sources(docs, replace(recipe, budget=budget))
+        assert rows_of(nested.where(nested.budget <= budget), "doc_id", "epoch") == rows_of(alone, "doc_id", "epoch")
+
+
+def test_nested_budgets_lie_within_the_recipe_s(spark):
+    empty = documents(spark, [], source="string")
+    assert nested_mixes(empty, Recipe((1,)), [0.5]).isEmpty()
+    with pytest.raises(ValueError):
+        nested_mixes(empty, Recipe((1,)), [1.5])
+
+
 def test_odd_rows_are_mixed_as_described(spark):
     rows = [(1, None, "a"), (2, " \n", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "z " * 100_000, None)]
     rows += [(4, "unnamed", "b"), (5, "", "wordless")]

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardhouse.llm.common.hashing import Words, hash_shingles, unicode_alphabet
+from cardhouse.llm.common.hashing import Words, hash_shingles, ranges, unicode_alphabet
 from cardhouse.llm.decontamination.simhash import HammingIndex, WindowPrints
 
 WORD_CATEGORIES = "LMN"
@@ -75,7 +75,7 @@ class ItemSearch:
     def leaks(self, texts: Sequence[str]) -> list[list[Leak]]:
         """For each text its leaks by position: per item the most similar, then the longest, then the first."""
         words, best, verbatim = _words(texts), [{} for _ in texts], set()
-        for text, start, passage in sorted(set(self._candidates(words))):
+        for text, start, passage in sorted({*self._candidates(words), *self._short_candidates(words)}):
             if (text, passage) not in verbatim and (leak := self._verify(words, text, start, passage)):
                 if leak.similarity == 1:
                     verbatim.add((text, passage))
@@ -105,6 +105,18 @@ class ItemSearch:
                     if base + probe + width <= words.bounds[text + 1]:
                         yield text, base + probe - starts[entry] + self._words.bounds[passage], passage
 
+    def _short_candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Likewise for texts too short for a window, which may still hold most of a passage and so count as one."""
+        sizes = np.diff(words.bounds)
+        short = np.flatnonzero((self._rule.shingle_words <= sizes) & (sizes < self._widest))
+        places = ranges(words.bounds[short], sizes[short])
+        prints = WindowPrints(words.hashes[places], words.lengths[places], self._widest).of_parts(sizes[short])
+        for width, (starts, index) in self._indexes.items():
+            narrower = np.flatnonzero(sizes[short] < width)
+            for probe, entry in index.neighbours(prints[narrower]):
+                text = short[narrower[probe]]
+                yield text, words.bounds[text], self._words.bounds.searchsorted(starts[entry], "right") - 1
+
     def _verify(self, words: Words, text: int, start: int, passage: int) -> Leak | None:
         """The leak at a candidate, from its first shingle of the passage to its last, if it is similar enough."""
         size, weights = self._words.bounds[passage + 1] - self._words.bounds[passage], self._weights[passage]

@@ -34,6 +34,12 @@ class WindowPrints:
             prints[block] = np.packbits(votes > MOST_VOTES * width // 2).view(np.uint64)
         return prints
 
+    def of_parts(self, sizes: np.ndarray) -> np.ndarray:
+        """The fingerprints of consecutive windows of these sizes."""
+        ends = np.cumsum(sizes)
+        votes = (self._running[ends] - self._running[ends - sizes]).view(self._counter)
+        return np.packbits(votes > MOST_VOTES * sizes[:, None] // 2).view(np.uint64)
+
 
 class HammingIndex:
     """Finds all stored fingerprints within a radius.

@@ -50,6 +50,15 @@ def test_recall_of_edited_items_against_brute_force():
     assert len(found) >= 0.95 * len(expected) > 300
 
 
+def test_recall_in_texts_that_are_shorter_than_their_item():
+    cuts = [(n, " ".join(item.split()[:-cut])) for n, item in ITEMS for cut in range(1, 12)]
+    expected = {(place, n) for place, (n, text) in enumerate(cuts) if weighted_share(ITEMS[n][1], text) >= 0.8}
+    searched = ItemSearch(ITEMS, LeakRule()).leaks([text for _, text in cuts])
+    found = {(place, leak.item_id) for place, leaks in enumerate(searched) for leak in leaks}
+    assert found <= expected
+    assert len(found) >= 0.95 * len(expected) > 300
+
+
 @pytest.mark.parametrize("block_chars", [8000, 10**6])
 def test_odd_rows_give_the_same_leaks_in_any_number_of_blocks(spark, block_chars):
     first, last, question, long = ITEMS[0][1], ITEMS[39][1], prose("question", 20), prose("long", 40_000)

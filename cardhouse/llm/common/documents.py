@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardhouse.runtime.scratch import materialize
 from cardhouse.runtime.sizes import hinted, join_strategy
 
 # The ASCII white space that separates words.
@@ -61,6 +62,27 @@ def apply_decisions(
     return with_fields(joined, result(F.col(name))).drop(name)
 
 
+def keep_leaders(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
+    """The documents that lead a group or are in none, given for each grouped one its `row` key and whether it `leads`.
+
+    Of documents that share a leader's key, one with the longest text stays. Only the keys that lose a
+    document are joined back, so the texts stay where they are if those are few.
+    """
+    counted = verdicts.groupBy("row").agg(F.bool_or("leads").alias("leads"), F.count("*").alias("count"))
+    surplus, name = materialize(counted.where("NOT leads OR count > 1")), unused_name(docs)
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        keys = hinted(rows.select(F.col("row").alias(name)), join_strategy(rows))
+        return docs.join(keys, key == F.col(name), how)
+
+    if surplus.where("leads").isEmpty():
+        return matching(surplus, "anti")
+    rank = F.struct(F.length("text"), "text").alias("rank")
+    tied = matching(surplus.where("leads"), "semi").select(key.alias("row"), rank, F.struct("*").alias("document"))
+    longest = tied.groupBy("row").agg(F.max_by("document", "rank").alias("document"))
+    return matching(surplus, "anti").union(longest.select("document.*"))
+
+
 def struct_of(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

@@ -1,5 +1,5 @@
 """Exact deduplication against immutable snapshots, screened by binary fuse filters."""
 
-from cardhouse.llm.exact_dedup.snapshots import SnapshotStore, exact_duplicates
+from cardhouse.llm.exact_dedup.snapshots import SnapshotStore, drop_exact_duplicates, exact_duplicates
 
-__all__ = ["SnapshotStore", "exact_duplicates"]
+__all__ = ["SnapshotStore", "drop_exact_duplicates", "exact_duplicates"]

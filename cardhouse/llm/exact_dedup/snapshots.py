@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse.llm.common.buckets import published, read_buckets, write_buckets
-from cardhouse.llm.common.documents import BLANKS, text_or_empty
+from cardhouse.llm.common.documents import BLANKS, keep_leaders, text_or_empty
 from cardhouse.llm.common.hot_groups import join_groups
 from cardhouse.llm.common.tasks import ship_library
 from cardhouse.llm.exact_dedup.fuse_filter import FuseFilter
@@ -128,6 +128,13 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     return store.duplicates()
 
 
+def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
+    """The rows that `exact_duplicates` keeps, with all their columns; so one of all null and blank texts stays."""
+    copies = exact_duplicates(docs, batches).where("group_size > 1")
+    key = F.struct("doc_id", F.sha2(_normalised(), 256).alias("text_sha256"))
+    return keep_leaders(docs, copies.selectExpr("struct(doc_id, text_sha256) AS row", "kept AS leads"), key)
+
+
 def _normalised() -> Column:
     content = text_or_empty()
     for blank in BLANKS:

@@ -10,14 +10,13 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.llm.common.documents import row_key, unused_name
+from cardhouse.llm.common.documents import keep_leaders, row_key
 from cardhouse.llm.common.hot_groups import join_groups
 from cardhouse.llm.common.steps import stored_step
 from cardhouse.llm.jaccard_join.pairs import can_reach, candidates, postings, verified
 from cardhouse.llm.jaccard_join.shingle_sets import Similarity, ordered_sets
 from cardhouse.operators.graph import connected_components
 from cardhouse.runtime.scratch import materialize
-from cardhouse.runtime.sizes import hinted, join_strategy
 
 PROBE_GROWTH = 1024
 
@@ -63,16 +62,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     words are in no group and all stay.
     """
     linked = _grouped_rows(docs, similarity, PROBE_GROWTH).where("set_id IS NOT NULL")
-    counted = linked.groupBy("row", F.expr("row = leader.row AS leads")).count()
-    surplus, name = materialize(counted.where("NOT leads OR count > 1")), unused_name(docs)
-
-    def matching(rows: DataFrame, how: str) -> DataFrame:
-        keys = hinted(rows.select(F.col("row").alias(name)), join_strategy(rows))
-        return docs.join(keys, row_key() == F.col(name), how)
-
-    if surplus.where("leads").isEmpty():
-        return matching(surplus, "anti")
-    return matching(surplus, "anti").union(matching(surplus.where("leads"), "semi").dropDuplicates(["doc_id", "text"]))
+    return keep_leaders(docs, linked.selectExpr("row", "row = leader.row AS leads"), row_key())
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, probe_growth: int) -> DataFrame:

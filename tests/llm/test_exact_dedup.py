@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cardhouse.llm.exact_dedup import SnapshotStore, exact_duplicates
+from cardhouse.llm.exact_dedup import SnapshotStore, drop_exact_duplicates, exact_duplicates
 from cardhouse.llm.exact_dedup.fuse_filter import FuseFilter
 from tests.llm.support import documents, prose
 from tests.support.rows import in_order, rows_of
@@ -40,6 +40,13 @@ def test_odd_rows_match_brute_force_across_snapshots(spark, as_if_large):
     assert rows_of(exact_duplicates(documents(spark, rows), batches=3)) == by_brute_force(rows)
 
 
+def test_the_kept_rows_come_back_whole(spark):
+    staying = [(2, "a  b"), (3, "same"), (4, "o n e id"), (6, " "), (None, "nameless  and longest"), (8, "alone")]
+    going = [(1, "a b"), (3, "same"), (4, "one id"), (5, None), (None, "ab"), (7, "nameless and longest")]
+    docs = documents(spark, [(*row, "clash", "clash") for row in going + staying], row="string", rank="string")
+    assert rows_of(drop_exact_duplicates(docs)) == in_order((*row, "clash", "clash") for row in staying)
+
+
 def test_a_reopened_store_traces_a_text_to_its_first_snapshot(spark, tmp_path):
     SnapshotStore(spark, str(tmp_path)).add(documents(spark, [(1, "a b"), (2, "other")]))
     store = SnapshotStore(spark, str(tmp_path))

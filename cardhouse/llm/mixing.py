@@ -104,7 +104,9 @@ def _with_shares(docs: DataFrame, name: str, recipe: Recipe, smaller_budgets: Se
     packed = docs.select(F.struct("*").alias("document"), _source_key(), recipe.draw().alias("draw"))
     plan = plan_mix(docs, recipe, smaller_budgets)
     planned = join_groups(packed, plan, "key", spread=F.col("draw"), size="documents")
-    return planned.select("document.*", F.transform("shares", of_document).alias(name))
+    # Beside the document's own columns, the names in a lambda could resolve to those.
+    shared = planned.select("document", F.transform("shares", of_document).alias(name))
+    return shared.select("document.*", name)
 
 
 def _by_epoch(docs: DataFrame, shares: str) -> DataFrame:

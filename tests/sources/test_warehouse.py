@@ -88,6 +88,16 @@ def test_compaction_moves_attached_rows_in_and_retires_the_pieces(warehouse, app
     assert warehouse.retired_folders(keep=2) == []
 
 
+def test_attached_rows_are_scanned_only_for_their_own_days(warehouse, append, tmp_path):
+    folder = write_tables(tmp_path / "elsewhere", {FACTS: [("1", "2024-01-01"), ("2", None)]})
+    with warehouse.draft() as draft:
+        draft.attach(FACTS, f"{folder}/fact_transactions.parquet")
+    append(("3", "2024-01-01"), ("4", "2024-01-02"))
+
+    assert not any("elsewhere" in path for path in warehouse.read(FACTS, ["2024-01-02"]).inputFiles())
+    assert [ids(warehouse, [day]) for day in ("2024-01-01", "2024-01-02", T.NO_VALUE)] == [["1", "3"], ["4"], ["2"]]
+
+
 def test_a_location_is_a_warehouse_or_a_folder_of_tables(spark, warehouse, append, awkward):
     append(("1", "2024-01-01"))
     assert ids(open_tables(spark, warehouse.root)) == ["1"]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.comparisons import any_of
 from cardhouse.functions.times import HOUR, days_between, epoch_micros, moment, period_number
-from cardhouse.operators.skew import SALT, salted
 from cardhouse.runtime.scratch import materialize
-from cardhouse.runtime.sizes import BROADCAST, hinted, join_strategy
+from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import COUNT, Table, time_of
 
@@ -35,14 +34,20 @@ def revise(draft: Draft, table: Table, new: DataFrame, old: DataFrame | None = N
 
 
 class Touched:
-    """For each key of a micro-batch and each hour, the stretch of time from its first new event to its last."""
+    """For each key of a micro-batch and each hour, the stretch of time from its first new event to its last.
+
+    A batch with too many stretches to broadcast counts as touching every key in its hours. Picking out
+    its own keys would shuffle all stored rows of those hours, only to spare some of them the next shuffle.
+    """
 
     def __init__(self, events: DataFrame, key: str, time: str):
-        self._key = key
-        by_hour = events.groupBy(key, period_number(epoch_micros(time), HOUR).alias("_hour"))
-        self._stretches = materialize(by_hour.agg(F.min(time).alias("_first"), F.max(time).alias("_last")))
-        one_row_per_hour = self._stretches.groupBy("_hour").agg(F.min("_first"), F.max("_last"))
-        self._hours = sorted((first, last) for _, first, last in one_row_per_hour.collect())
+        self._key, self._stretches = key, None
+        hour = period_number(epoch_micros("_first"), HOUR).alias("_hour")
+        bounds = F.min("_first").alias("_first"), F.max("_last").alias("_last")
+        stretches = events.selectExpr(f"{key} AS _touched", f"{time} AS _first", f"{time} AS _last")
+        if is_small(stretches):
+            stretches = self._stretches = materialize(stretches.groupBy("_touched", hour).agg(*bounds).drop("_hour"))
+        self._hours = sorted((first, last) for _, first, last in stretches.groupBy(hour).agg(*bounds).collect())
 
     def periods(self, margin: timedelta) -> list[tuple[datetime, datetime]]:
         """The separate periods, in order, that lie within `margin` of any key's stretch."""
@@ -63,13 +68,10 @@ class Touched:
         begins, ends = F.col(start), F.col(end or start)
         in_periods = [(ends >= moment(first)) & (begins <= moment(last)) for first, last in self.periods(margin)]
         rows = rows.where(any_of(in_periods))
-        stretches, keys, strategy = self._stretches, [self._key], join_strategy(self._stretches)
-        if strategy != BROADCAST:
-            rows, stretches, keys = salted(rows, stretches, keys, spread_by=start)
-        stretches = stretches.withColumnsRenamed({key: f"_touched_{key}" for key in keys})
-        matches = [F.col(key) == F.col(f"_touched_{key}") for key in keys]
+        if self._stretches is None:
+            return rows
         overlaps = (ends >= F.col("_first") - margin) & (begins <= F.col("_last") + margin)
-        return rows.join(hinted(stretches, strategy), [*matches, overlaps], "semi").drop(SALT)
+        return rows.join(F.broadcast(self._stretches), [F.col(self._key) == F.col("_touched"), overlaps], "semi")
 
 
 @dataclass(frozen=True)

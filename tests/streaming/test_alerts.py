@@ -8,6 +8,7 @@ import pytest
 from cardhouse import tables as T
 from cardhouse.functions.times import HOUR
 from cardhouse.plans.fraud.rules import Labels
+from cardhouse.plans.fraud.verdicts import caught, evidence_of, worth_judging
 from cardhouse.plans.loading.startup import adopt
 from cardhouse.sources.dataset import Dataset
 from cardhouse.sources.warehouse import Warehouse
@@ -58,6 +59,27 @@ def test_the_live_report(spark, awkward, inputs, replay, sink):
     assert_rows(sink.warehouse.read(alerts.LIVE_REPORT).drop("party"), by_hand.all_hits(by_hand.held_facts(inputs)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_finds_its_context_without_a_shuffle(spark):
+    stored = frame(spark, FACTS, [payment("near", "03 10:00"), payment("far", "03 09:59")])
+    touched = Touched(frame(spark, FACTS, [payment("new", "03 12:00")]), "card_num", "trans_date")
+    near = touched.near(stored, 2 * HOUR, "trans_date")
+    assert values_of(near, "trans_id") == ["near"] and "Exchange" not in executed_plan(near)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sifting_clears_quiet_rows_but_keeps_what_completes_or_breaks_a_case_across_midnight(spark, one_client):
+    rows = [payment("quiet", "01 12:00"), payment("here", "02 23:00"), payment("there", "03 00:00", terminal="B")]
+    for day in ("05", "08"):
+        rows += [payment(f"{day} {step}", f"{day} 23:5{step}", str(9 - step), "REJECT") for step in range(3)]
+    rows += [payment("probe", "06 00:10"), payment("break", "09 00:01", "50"), payment("broken", "09 00:10")]
+
+    kept = worth_judging(evidence_of(frame(spark, FACTS, rows), one_client))
+
+    assert values_of(kept, "trans_id") == sorted(row[0] for row in rows[1:])
+    assert values_of(caught(kept), "trans_id") == ["here", "probe", "there"]
+
+
 def test_late_rows_complete_break_and_relabel_a_case(one_client, steps, sink):
     batches = [
         [payment("1", "01 23:50", "4", "REJECT"), payment("3", "01 23:58", "2", "REJECT"), payment("4", "02 00:05")],

@@ -27,12 +27,7 @@ def session_cells(
     cells = spans.groupBy(*keys, cell_of("start_dt", gap).alias(CELL), *per).agg(
         F.min("start_dt").alias("start_dt"), F.max("end_dt").alias("end_dt"), *measures
     )
-    in_order = Window.partitionBy(*keys).orderBy("start_dt")
-    ended = F.max("end_dt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(ended.isNull() | (F.col("start_dt") - ended > F.lit(gap)), F.col("start_dt"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = cells.withColumn(SESSION_START, opening)
-    return cells.withColumn(SESSION_START, F.max(SESSION_START).over(so_far))
+    return _in_sessions(cells, keys, gap).drop("_is_alone")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str] = ()) -> DataFrame:
@@ -42,5 +37,38 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Seq
     return sessions.agg(F.max("end_dt").alias("end_dt"), *totals).withColumnRenamed(SESSION_START, "start_dt")
 
 
+def session_changes(
+    sessions: DataFrame, spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str], is_busy: Column
+) -> DataFrame:
+    """What merging `spans` into `sessions` changes: the sessions it makes (`_count` 1) and those they absorb (-1).
+
+    Both go through one shuffle by key. Spans whose key `is_busy` are merged among themselves before it.
+    """
+    spans = spans.select(*keys, "start_dt", "end_dt", *sums)
+    spans = spans.where(~is_busy).unionByName(merge_spans(spans.where(is_busy), keys, gap, sums))
+    both = sessions.withColumn("_is_stored", F.lit(True)).unionByName(spans.withColumn("_is_stored", F.lit(False)))
+    return (
+        _in_sessions(both, keys, gap)
+        .where("NOT (_is_stored AND _is_alone)")
+        .withColumn("_count", F.expr("explode(IF(_is_stored, array(1, -1), array(1)))"))
+        .withColumn("start_dt", F.expr(f"IF(_count = 1, {SESSION_START}, start_dt)"))
+        .groupBy(*keys, "start_dt", "_count")
+        .agg(F.max("end_dt").alias("end_dt"), *(F.sum(name).alias(name) for name in sums))
+    )
+
+
 def as_spans(events: DataFrame, time: str) -> DataFrame:
     return events.withColumns({"start_dt": F.col(time), "end_dt": F.col(time)})
+
+
+def _in_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Add each span's `SESSION_START`, and whether it `_is_alone` in its session."""
+    in_order = Window.partitionBy(*keys).orderBy("start_dt")
+    ended = F.max("end_dt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens, so_far = F.col("_opens"), in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    session = {
+        SESSION_START: F.max(F.when(opens, F.col("start_dt"))).over(so_far),
+        "_is_alone": opens & F.lead(opens, default=True).over(in_order),
+    }
+    spans = spans.withColumn("_opens", ended.isNull() | (F.col("start_dt") - ended > F.lit(gap)))
+    return spans.withColumns(session).drop("_opens")

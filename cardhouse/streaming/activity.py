@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cardhouse.functions.operations import amount_if, is_reject, is_success, money_total
 from cardhouse.functions.times import HOUR, MINUTE
 from cardhouse.operators.joins import join_dimension
-from cardhouse.operators.spans import as_spans, merge_spans
+from cardhouse.operators.skew import Spread, is_among, key_hash
+from cardhouse.operators.spans import as_spans, session_changes
 from cardhouse.runtime.scratch import materialize
 from cardhouse.sources.warehouse import Draft
-from cardhouse.streaming.revision import LocalRevision, Touched, revisable, revise
+from cardhouse.streaming.revision import LocalRevision, Touched, revisable
 from cardhouse.streaming.runner import Sink
 from cardhouse.tables import COUNT, TEXT, TIME, TOTAL, Table, time_of
 
@@ -35,7 +36,7 @@ def keep_sessions(transactions: DataFrame, sink: Sink, gap: timedelta = 20 * MIN
         "amount_sum": F.coalesce(amount_if(is_success()), F.lit(0)),
     }
     spans = as_spans(transactions.where("card_num IS NOT NULL AND trans_date IS NOT NULL"), "trans_date")
-    spans = spans.withColumns(measures).select("card_num", "start_dt", "end_dt", *measures)
+    spans = spans.withColumns(measures).select("trans_id", "card_num", "start_dt", "end_dt", *measures)
     return sink.start(CARD_SESSIONS, spans, partial(_merge_into_sessions, gap=gap))
 
 
@@ -67,9 +68,11 @@ def _merge_into_sessions(draft: Draft, spans: DataFrame, gap: timedelta) -> None
         return
     # A session can be of any length, so one that reaches the new spans may end on any later day.
     later_days = [day for day in draft.partitions(CARD_SESSIONS) if day >= str(min(days))]
-    reached = materialize(touched.near(draft.read(CARD_SESSIONS, later_days), gap, "start_dt", "end_dt"))
-    merged = merge_spans(reached.unionByName(spans), ["card_num"], gap, list(_SESSION_SUMS))
-    revise(draft, CARD_SESSIONS, merged, reached)
+    reached = touched.near(draft.read(CARD_SESSIONS, later_days), gap, "start_dt", "end_dt")
+    card = ["card_num"]
+    hot = Spread(spans, "trans_id", card).hot_keys(card)
+    is_busy = is_among(key_hash(card), hot) if hot else F.lit(False)
+    draft.append(CARD_SESSIONS, session_changes(reached, spans, card, gap, list(_SESSION_SUMS), is_busy))
 
 
 def _bursts(quarters: DataFrame, min_rejects: int, min_share: float) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from functools import partial
 
+import pytest
+
 from cardhouse.functions.times import MINUTE
+from cardhouse.runtime import scratch
 from cardhouse.streaming.activity import CARD_SESSIONS, REJECT_BURSTS, keep_sessions, watch_reject_bursts
 from cardhouse.tables import FACT_TRANSACTIONS
 from tests.support.rows import in_order, rows_of
@@ -56,3 +59,20 @@ def test_a_row_that_joins_two_sessions_writes_only_those(spark, steps, sink):
 
     assert before < after and spark.read.parquet(*after - before).count() == 3
     assert rows_of(sink.warehouse.read(CARD_SESSIONS), "card_num", "trans_count") == [("a", 1), ("a", 3), ("b", 1)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_stores_nothing_but_the_sessions_it_changes(spark, steps, sink, monkeypatch):
+    def use(card, time):
+        return f"{card} {time}", f"2024-01-01 {time}", card
+
+    store, stored = scratch._store, []
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: stored.append(folder) or store(rows, folder))
+    batches = [[use("a", "10:00"), use("a", "10:40"), use("b", "10:15")], [use("a", "10:20"), use("b", "10:36")]]
+    before, after = (
+        set(sink.warehouse.read(CARD_SESSIONS).inputFiles())
+        for _ in steps({FACT_TRANSACTIONS: batches}, partial(keep_sessions, sink=sink))
+    )
+
+    written = rows_of(spark.read.parquet(*after - before), "card_num", "trans_count", "_count")
+    assert (written, stored) == ([("a", 1, -1), ("a", 1, -1), ("a", 3, 1), ("b", 1, 1)], [])

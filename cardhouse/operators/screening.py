@@ -5,7 +5,7 @@ In large input the offending keys are found first. They tend to be few enough to
 rows themselves need not be shuffled again for each check.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,13 +57,18 @@ def known_keys(*parents: DataFrame) -> DataFrame:
 
 def flag_unknown(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: `column` is set, but not among the `known_keys` on the row's batch date."""
+    return unknown_flagger(rows, column, known, flag)(rows)
+
+
+def unknown_flagger(rows: DataFrame, column: str, known: DataFrame, flag: str) -> Callable[[DataFrame], DataFrame]:
+    """Find the rows' unknown references, and return what adds `flag` to the rows as other checks have left them."""
     known = known.withColumnRenamed("known_key", column)
     is_unknown = F.expr(f"{column} IS NOT NULL AND (known_from IS NULL OR known_from > batch_date)")
     if is_small(known) or is_small(rows):
-        return join_summary(rows, known, column).withColumn(flag, is_unknown).drop("known_from")
+        return lambda checked: join_summary(checked, known, column).withColumn(flag, is_unknown).drop("known_from")
     use = [column, "batch_date"]
     unknown = materialize(rows.select(use).distinct().join(known, column, "left").where(is_unknown).select(use))
-    return join_dimension(rows, unknown.withColumn(flag, F.lit(True)), use).fillna({flag: False})
+    return lambda checked: join_dimension(checked, unknown.withColumn(flag, F.lit(True)), use).fillna({flag: False})
 
 
 def refuse_unknown(screened: DataFrame, column: str, known: DataFrame, reason: str) -> DataFrame:

@@ -4,6 +4,7 @@ The chain card → account → client → blacklist is joined among the dimensio
 larger transactions meet it in a single join.
 """
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,10 @@ from cardhouse import tables as T
 from cardhouse.operators.joins import join_dimension, join_summary
 from cardhouse.operators.skew import Spread
 from cardhouse.operators.timeline import Timeline
-from cardhouse.sources.dataset import TableSource, open_tables
+from cardhouse.runtime.sizes import joins_large_tables
+from cardhouse.sources.dataset import Overlay, TableSource, open_tables
 from cardhouse.sources.feed_tables import listed_passports
+from cardhouse.sources.warehouse import Draft
 
 # What an alert says about the holder.
 CONTACT = ("passport", "fio", "phone")
@@ -24,6 +27,11 @@ CARD_DOCUMENTS = T.Table(
     dict.fromkeys(("card_num", "account_num", "client", *CONTACT), T.TEXT)
     | dict.fromkeys(("valid_to", "passport_valid_to", "blocked_from"), T.DATE),
 )
+# The chain up to the holder, and a warehouse's copy of it, which only `with_stored_holders` knows to be current.
+CARD_HOLDERS = T.Table(
+    "card_holders", {name: kind for name, kind in CARD_DOCUMENTS.columns.items() if name != "blocked_from"}
+)
+STORED_HOLDERS = T.Table("stored_holders", CARD_HOLDERS.columns)
 
 
 def card_owners(tables: TableSource) -> DataFrame:
@@ -49,9 +57,24 @@ def client_details() -> list[Column | str]:
 
 
 def card_holders(tables: TableSource) -> DataFrame:
+    if tables.has(CARD_HOLDERS):
+        return tables.read(CARD_HOLDERS)
     return join_dimension(card_owners(tables), tables.read(T.DIM_CLIENTS).select(*client_details()), "client")
 
 
+def with_stored_holders(draft: Draft) -> TableSource:
+    """The draft's tables, with large cards, accounts and clients joined only when one of them has changed."""
+    holders = card_holders(draft)
+    if not joins_large_tables(holders):
+        return draft
+    folders = [draft.folders(table) for table in (T.DIM_CARDS, T.DIM_ACCOUNTS, T.DIM_CLIENTS)]
+    version = hashlib.sha256(repr(folders).encode()).hexdigest()
+    if draft.progress.get(STORED_HOLDERS.name) != version:
+        draft.replace(STORED_HOLDERS, holders)
+        draft.progress[STORED_HOLDERS.name] = version
+    return Overlay(draft, {CARD_HOLDERS: draft.read(STORED_HOLDERS)})
+
+
 def blocked_passports(tables: TableSource) -> DataFrame:
     """Each `passport` and the day it is `blocked_from`: by the stored blacklist, else by every delivery."""
     entries = tables.read(T.FACT_BLACKLIST) if tables.has(T.FACT_BLACKLIST) else listed_passports(tables)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardhouse import tables as T
 from cardhouse.operators.joins import join_dimension, union_all
 from cardhouse.operators.screening import known_keys
+from cardhouse.plans.fraud.holders import with_stored_holders
 from cardhouse.plans.fraud.report import append_report
 from cardhouse.plans.fraud.rules import Rules
 from cardhouse.plans.loading.intake import stage_files
@@ -33,7 +34,7 @@ def load_late_files(draft: Draft, published: Snapshot, files: Sequence[DroppedFi
     run_together(draft.spark, loading, partial(stage_transactions, draft))
     runs = _runs_that_see(draft.apart_from(published, T.FACT_TRANSACTIONS), rules)
     if days := [day for day in runs if day <= last_published(published)]:
-        append_report(draft, draft, days, rules)
+        append_report(draft, with_stored_holders(draft), days, rules)
 
 
 def delivery_effects(before: Snapshot, after: Snapshot) -> DataFrame:

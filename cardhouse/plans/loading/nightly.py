@@ -6,6 +6,7 @@ before and the files in the drop folder. Running the job again is all the recove
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardhouse import tables as T
 from cardhouse.operators.joins import union_all
+from cardhouse.plans.fraud.holders import with_stored_holders
 from cardhouse.plans.fraud.report import append_report
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
 from cardhouse.plans.loading.blacklist import load_blacklist
@@ -25,7 +27,7 @@ from cardhouse.plans.loading.late_files import load_late_files
 from cardhouse.plans.loading.load_log import last_published, log_files, logged_files
 from cardhouse.plans.loading.transactions import load_transactions, stage_transactions
 from cardhouse.runtime.scratch import tidied_up
-from cardhouse.runtime.session import run_together
+from cardhouse.runtime.session import meanwhile, run_together
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.drop_folder import DropFolder, DroppedFile, batch_dates
 from cardhouse.sources.feed_files import checksums
@@ -80,24 +82,26 @@ def run_nightly(
     with tidied_up(spark):
         sums = checksums(spark, waiting)
     dates = batch_dates(waiting)
-    for batch_date in dates:
-        files, published = [file for file in waiting if file.file_date == batch_date], warehouse.snapshot()
-        if batch_date > last_published(published):
-            with warehouse.draft() as draft:
-                draft.create(*T.WAREHOUSE)
-                loading = partial(load_date, draft, source, files, batch_date, extracted)
-                run_together(spark, loading, partial(log_files, draft, files, sums))
-                append_report(draft, draft, [batch_date], rules)
-                if audit:
-                    audit(draft, batch_date)
-            log.info("published %s from %d files", batch_date, len(files))
-            outcome.published.append(batch_date)
-        elif late := _sort_out_late(published, files, sums, accept_late, outcome):
-            with warehouse.draft() as draft:
-                load_late_files(draft, published, late, rules)
-                log_files(draft, late, sums)
-            outcome.loaded_late += [file.name for file in late]
-        drop.archive(file for file in files if file.name not in outcome.left_behind)
+    deliveries = {day: [file for file in waiting if file.file_date == day] for day in dates}
+    with meanwhile(spark, at_once=3) as start:
+        backlog = _Backlog(deliveries, sums, source, extracted, start)
+        for batch_date, files in deliveries.items():
+            published = warehouse.snapshot()
+            if batch_date > last_published(published):
+                with warehouse.draft() as draft:
+                    draft.create(*T.WAREHOUSE)
+                    backlog.load(draft, batch_date)
+                    append_report(draft, with_stored_holders(draft), [batch_date], rules)
+                    if audit:
+                        audit(draft, batch_date)
+                log.info("published %s from %d files", batch_date, len(files))
+                outcome.published.append(batch_date)
+            elif late := _sort_out_late(published, files, sums, accept_late, outcome):
+                with warehouse.draft() as draft:
+                    load_late_files(draft, published, late, rules)
+                    log_files(draft, late, sums)
+                outcome.loaded_late += [file.name for file in late]
+            drop.archive(file for file in files if file.name not in outcome.left_behind)
     drop.archive(file for file in waiting if file.file_date not in dates)
     return outcome
 
@@ -108,14 +112,18 @@ def load_date(
     files: Sequence[DroppedFile],
     day: date,
     extracted: Sequence[Dimension] = EXTRACTED,
+    staged: Draft | None = None,
 ) -> None:
-    """A date's six loads. All is staged first, so that every watermark is taken before any dimension moves."""
+    """A date's six loads. All is staged first, so that every watermark is taken before any dimension moves.
+
+    Files that were `staged` in a fork are not read again.
+    """
     for table in (T.LANDED_LINES, *T.STAGING):
         draft.clear(table)
     run_together(
         draft.spark,
         *(partial(stage_extract, draft, source, dimension, day) for dimension in extracted),
-        *(partial(stage_files, draft, feed, files) for feed in STAGING_OF),
+        partial(draft.take, staged) if staged else partial(_stage_feeds, draft, files),
     )
     loads = screen_dimensions(draft, extracted)
     run_together(
@@ -142,6 +150,53 @@ def table_counts(published: TableSource) -> DataFrame:
     return union_all(map(counts, T.CORE))
 
 
+@dataclass
+class _Backlog:
+    """The waiting dates. While one is reported on and published, the next is loaded and the one after is staged.
+
+    No load reads the report, so the tables are those of one date at a time. Early work is done in forks,
+    which readers never see, and its failure is raised only in the turn of its own date.
+    """
+
+    files: Mapping[date, Sequence[DroppedFile]]
+    sums: Mapping[str, str]
+    source: TableSource
+    extracted: Sequence[Dimension]
+    start: Callable[[Callable[[], Draft]], Future]
+    staging: dict[date, Future] = field(default_factory=dict)
+    loading: dict[tuple[date, int], Future] = field(default_factory=dict)
+
+    def load(self, draft: Draft, day: date) -> None:
+        """Bring a date's loads into its draft. An early load counts only if no other writer has published since."""
+        later = sorted(other for other in self.files if other > day)
+        self._stage_early(draft, later[:1])
+        if early := self.loading.pop((day, draft.version), None):
+            draft.take(early.result())
+        else:
+            self._load(draft, day)
+        if later:
+            fork = draft.fork()
+            self.loading[later[0], fork.version] = self.start(partial(self._load, fork, later[0]))
+            self._stage_early(draft, later[:2])
+
+    def _stage_early(self, draft: Draft, days: Sequence[date]) -> None:
+        for day in (day for day in days if day not in self.staging):
+            self.staging[day] = self.start(partial(_stage_feeds, draft.fork(empty=True), self.files[day]))
+
+    def _load(self, draft: Draft, day: date) -> Draft:
+        staged = self.staging[day].result() if day in self.staging else None
+        loading = partial(load_date, draft, self.source, self.files[day], day, self.extracted, staged)
+        with tidied_up(draft.spark):
+            run_together(draft.spark, loading, partial(log_files, draft, self.files[day], self.sums))
+        return draft
+
+
+def _stage_feeds(draft: Draft, files: Sequence[DroppedFile]) -> Draft:
+    with tidied_up(draft.spark):
+        run_together(draft.spark, *(partial(stage_files, draft, feed, files) for feed in STAGING_OF))
+    return draft
+
+
 def _sort_out_late(
     published: Snapshot, files: Sequence[DroppedFile], sums: Mapping[str, str], accept_late: bool, outcome: Outcome
 ) -> list[DroppedFile]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardhouse.functions.comparisons import first_label
 from cardhouse.functions.feed_text import is_bad_amount, is_bad_time, parse_amount, parse_time
 from cardhouse.operators.joins import join_dimension
-from cardhouse.operators.screening import accepted, refuse, refuse_unknown, refused, screen_keys
+from cardhouse.operators.screening import accepted, refuse, refused, screen_keys, unknown_flagger
 from cardhouse.plans.loading.stored_ids import already_stored, append_facts
 from cardhouse.runtime.scratch import materialize
 from cardhouse.runtime.session import run_together
@@ -62,19 +62,29 @@ def screen_transactions(draft: Draft, cards: DataFrame | None = None, terminals:
 
     The reasons, in order: null_id, conflict, damaged, bad_time, bad_amount, unknown_card,
     unknown_terminal and already_loaded, which covers the facts and earlier staged dates.
+    No search for offending keys depends on another, so all run at once.
     """
     staged = draft.read(LANDED_LINES)
-    lines = refuse(screen_keys(staged, "transaction_id", list(TRANSACTIONS_FILE.columns)), unreadable())
-    if cards is not None:
-        lines = refuse_unknown(lines, "card_num", cards, "unknown_card")
-    if terminals is not None:
-        lines = refuse_unknown(lines, "terminal", terminals, "unknown_terminal")
+    references = {
+        reason: partial(unknown_flagger, staged, column, known, "_unknown")
+        for reason, column, known in (("unknown_card", "card_num", cards), ("unknown_terminal", "terminal", terminals))
+        if known is not None
+    }
+    lines, stored, *flaggers = run_together(
+        draft.spark,
+        partial(screen_keys, staged, "transaction_id", list(TRANSACTIONS_FILE.columns)),
+        partial(already_stored, draft, staged),
+        *references.values(),
+    )
+    lines = refuse(lines, unreadable())
+    for reason, flagged in zip(references, flaggers):
+        lines = refuse(flagged(lines), {reason: F.col("_unknown")}).drop("_unknown")
     if len(draft.partitions(LANDED_LINES)) > 1:
         # An id has one acceptable line per date at most. Its refused lines may be countless and are kept apart.
         apart = F.when(F.isnotnull("reason"), F.xxhash64(*TRANSACTIONS_FILE.columns))
         first_date = F.min("batch_date").over(Window.partitionBy("transaction_id", apart))
         lines = refuse(lines, {"already_loaded": F.col("batch_date") > first_date})
-    stored = already_stored(draft, staged).withColumn("_stored", F.lit(True))
+    stored = stored.withColumn("_stored", F.lit(True))
     return refuse(join_dimension(lines, stored, "transaction_id"), {"already_loaded": F.col("_stored")}).drop("_stored")
 
 

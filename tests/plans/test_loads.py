@@ -1,11 +1,14 @@
 """What the loads do besides filling their target: staging, quarantine, and being safe to repeat."""
 
 from datetime import date, datetime
+from functools import partial
+from threading import Barrier
 
 import pytest
 
 from cardhouse import tables as T
-from cardhouse.plans.loading import single_loads
+from cardhouse.operators.screening import known_keys
+from cardhouse.plans.loading import single_loads, transactions
 from cardhouse.plans.loading.blacklist import load_blacklist
 from cardhouse.plans.loading.dimension_loads import DimensionLoad
 from cardhouse.plans.loading.dimensions import ALL, CARDS, extract, stage_extract, watermark
@@ -104,3 +107,27 @@ class TestBlacklist:
 
     def test_an_empty_file_changes_nothing(self, spark, warehouse):
         assert self.load(spark, warehouse, []) == (self.STORED, [])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_checks_of_transactions_run_at_once_and_keep_their_precedence(spark, warehouse, monkeypatch):
+    all_begun = Barrier(4, timeout=60)
+
+    def together(check, *arguments):
+        all_begun.wait()
+        return check(*arguments)
+
+    for name in ("screen_keys", "already_stored", "unknown_flagger"):
+        monkeypatch.setattr(transactions, name, partial(together, getattr(transactions, name)))
+    lines = [
+        {"transaction_id": key, "card_num": card, "terminal": terminal, "batch_date": "2024-03-01"}
+        | {"transaction_date": "2024-03-01 12:00:00", "amount": "1"}
+        for key, card, terminal in ["1??", "2k?", "3kk", "4kk", (None, "?", "?")]
+    ]
+    known = known_keys(frame(spark, T.DIM_CARDS, [("k",)]))
+    with warehouse.draft() as draft:
+        draft.append(T.FACT_TRANSACTIONS, frame(spark, T.FACT_TRANSACTIONS, [("2",), ("3",)]))
+        draft.replace(T.LANDED_LINES, frame(spark, T.LANDED_LINES, lines))
+        reasons = dict(rows_of(transactions.screen_transactions(draft, known, known), "transaction_id", "reason"))
+
+    assert reasons == {"1": "unknown_card", "2": "unknown_terminal", "3": "already_loaded", "4": None, None: "null_id"}

@@ -1,10 +1,12 @@
 from dataclasses import replace
 from datetime import date
+from threading import Event
 
 import pytest
 
 from cardhouse import tables as T
 from cardhouse.plans.fraud.rules import Labels
+from cardhouse.plans.loading import nightly
 from cardhouse.plans.loading.audit import FAULTY_ROWS
 from cardhouse.plans.loading.dimensions import ACCOUNTS, CARDS, CLIENTS
 from cardhouse.plans.loading.late_files import delivery_effects
@@ -54,6 +56,30 @@ def test_a_stop_a_restart_and_a_second_delivery_end_like_one_clean_run(spark, wa
     assert all(name in outcome.undated or name.endswith((".tmp", ".backup")) for name in names_in(drop))
 
 
+def test_the_next_date_is_loaded_early_but_fails_only_in_its_own_turn(spark, warehouse, tmp_path, monkeypatch):
+    source, drop = Dataset(spark, write_tables(tmp_path / "source", {})), tmp_path / "drop"
+    drop_transactions(drop, "transactions_01032024.txt", "1")
+    drop_transactions(drop, "transactions_02032024.txt", "2")
+    load_date, begun = nightly.load_date, Event()
+
+    def fail_on_second_date(draft, source, files, day, *rest):
+        if day == date(2024, 3, 2):
+            begun.set()
+            raise ConnectionError
+        load_date(draft, source, files, day, *rest)
+
+    def audit(*_):
+        assert begun.wait(60)
+
+    monkeypatch.setattr(nightly, "load_date", fail_on_second_date)
+    with pytest.raises(ConnectionError):
+        run_nightly(spark, str(drop), warehouse.root, source, audit=audit)
+
+    assert published_dates(warehouse.snapshot()) == [date(2024, 3, 1)]
+    assert values_of(warehouse.read(T.LANDED_LINES), "transaction_id") == ["1"]
+    assert names_in(drop) == {"transactions_02032024.txt"}
+
+
 def test_the_preflight_foretells_the_date_that_a_strict_run_refuses_until_it_is_replaced(spark, warehouse, tmp_path):
     source, drop = Dataset(spark, write_tables(tmp_path / "source", {})), tmp_path / "drop"
     drop_transactions(drop, "transactions_29022024.txt", "1")

@@ -6,10 +6,11 @@ import pytest
 
 from cardhouse import tables as T
 from cardhouse.functions.times import DAY, HOUR, MINUTE
+from cardhouse.plans.fraud.holders import card_holders, with_stored_holders
 from cardhouse.plans.fraud.report import backfill_report, fraud_report_day, report_rows
 from cardhouse.plans.fraud.rules import Labels, Rules
 from cardhouse.sources.dataset import Dataset
-from tests.support.rows import assert_rows, read_tables, rows_of, write_tables
+from tests.support.rows import assert_rows, frame, read_tables, rows_of, write_tables
 from tests.support.rules_by_hand import first_hits, held_facts, hits_of_day
 
 TODAY, MIDNIGHT, TICK = date(2021, 3, 2), datetime(2021, 3, 2), timedelta(microseconds=1)
@@ -139,3 +140,19 @@ def test_a_stepwise_backfill_with_other_settings_equals_daily_runs(spark, awkwar
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Rules(**settings)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_holders_are_joined_again_only_after_a_change(spark, warehouse):
+    def holders_after(changes):
+        with warehouse.draft() as draft:
+            for table, records in changes.items():
+                draft.replace(table, frame(spark, table, records))
+            return card_holders(with_stored_holders(draft))
+
+    first = holders_after({T.DIM_CARDS: [("card", "account")], T.DIM_ACCOUNTS: [("account", None, "old")]})
+    same, changed = holders_after({}), holders_after({T.DIM_ACCOUNTS: [("account", None, "new")]})
+
+    assert set(first.inputFiles()) == set(same.inputFiles())
+    assert not any("dim_" in path for path in same.inputFiles())
+    assert [rows_of(each, "card_num", "client") for each in (same, changed)] == [[("card", "old")], [("card", "new")]]

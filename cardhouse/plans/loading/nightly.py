@@ -27,7 +27,7 @@ from cardhouse.plans.loading.late_files import load_late_files
 from cardhouse.plans.loading.load_log import last_published, log_files, logged_files
 from cardhouse.plans.loading.transactions import load_transactions, stage_transactions
 from cardhouse.runtime.scratch import tidied_up
-from cardhouse.runtime.session import meanwhile, run_together
+from cardhouse.runtime.session import in_advance, run_together
 from cardhouse.sources.dataset import TableSource
 from cardhouse.sources.drop_folder import DropFolder, DroppedFile, batch_dates
 from cardhouse.sources.feed_files import checksums
@@ -83,7 +83,7 @@ def run_nightly(
         sums = checksums(spark, waiting)
     dates = batch_dates(waiting)
     deliveries = {day: [file for file in waiting if file.file_date == day] for day in dates}
-    with meanwhile(spark, at_once=3) as start:
+    with in_advance(spark, at_once=3) as start:
         backlog = _Backlog(deliveries, sums, source, extracted, start)
         for batch_date, files in deliveries.items():
             published = warehouse.snapshot()
@@ -155,7 +155,8 @@ class _Backlog:
     """The waiting dates. While one is reported on and published, the next is loaded and the one after is staged.
 
     No load reads the report, so the tables are those of one date at a time. Early work is done in forks,
-    which readers never see, and its failure is raised only in the turn of its own date.
+    which readers never see, and its failure is raised only in the turn of its own date. A run that
+    stops gives it up.
     """
 
     files: Mapping[date, Sequence[DroppedFile]]

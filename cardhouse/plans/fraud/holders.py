@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardhouse import tables as T
-from cardhouse.operators.joins import join_dimension, join_summary
+from cardhouse.operators.joins import join_dimension, join_sieve, join_summary, sieve_of
 from cardhouse.operators.skew import Spread
 from cardhouse.operators.timeline import Timeline
-from cardhouse.runtime.sizes import joins_large_tables
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import is_small, joins_large_tables
 from cardhouse.sources.dataset import Overlay, TableSource, open_tables
 from cardhouse.sources.feed_tables import listed_passports
 from cardhouse.sources.warehouse import Draft
@@ -88,6 +89,15 @@ def card_documents(tables: TableSource) -> DataFrame:
     return join_summary(card_holders(tables), blocked_passports(tables), "passport")
 
 
+def with_cards_of(transactions: DataFrame, tables: TableSource) -> TableSource:
+    """The tables for judging these transactions alone: most cards that they do not use are dropped unshuffled."""
+    cards, card = card_documents(tables), F.xxhash64("card_num")
+    if is_small(cards):
+        return tables
+    sifted = join_sieve(cards, materialize(sieve_of(transactions, card)), card, "_used")
+    return Overlay(tables, {CARD_DOCUMENTS: sifted.where("_used").drop("_used")})
+
+
 def terminal_cities(tables: TableSource) -> DataFrame:
     return tables.read(T.DIM_TERMINALS).selectExpr("terminal_id AS terminal", "terminal_city AS city")
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cardhouse.functions.times import DAY, days_around, epoch_micros, in_micros, midnight, moment, period_number
 from cardhouse.plans.defaults import REPORT_DATE
-from cardhouse.plans.fraud.holders import CONTACT, spread_of, with_holder
+from cardhouse.plans.fraud.holders import CONTACT, spread_of, with_cards_of, with_holder
 from cardhouse.plans.fraud.rules import STANDARD_RULES, Rules
-from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled
+from cardhouse.plans.fraud.verdicts import caught, evidence_of, labelled, worth_judging
 from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.dataset import TableSource, open_tables
 from cardhouse.sources.warehouse import Draft, Snapshot, Warehouse, partitions_in
 from cardhouse.tables import FACT_TRANSACTIONS, NO_VALUE, REP_FRAUD
@@ -28,12 +29,15 @@ def report_rows(tables: TableSource, days: Sequence[date], rules: Rules = STANDA
     transactions = tables.read(FACT_TRANSACTIONS, days_around(days, 1)).where(F.col("trans_date").between(first, last))
     if len(days) == 1:
         # A day has fewer transactions than the bank has cards, so carrying the holders along saves the larger join.
-        evidence = materialize(evidence_of(transactions, tables, rules, kept=CONTACT))
-        hits = _hits_of_runs(evidence, days, rules).fillna({"fio": ""})
+        evidence = materialize(evidence_of(transactions, with_cards_of(transactions, tables), rules, kept=CONTACT))
+        hits = _hits_of_runs(worth_judging(evidence, rules), days, rules).fillna({"fio": ""})
     else:
         run_number = F.row_number().over(Window.partitionBy("trans_id").orderBy("report_dt"))
         spread = spread_of(transactions)
-        hits = _hits_of_runs(evidence_of(transactions, tables, rules, spread=spread), days, rules)
+        evidence = evidence_of(transactions, tables, rules, spread=spread)
+        if not is_small(transactions):
+            evidence = worth_judging(materialize(evidence), rules)
+        hits = _hits_of_runs(evidence, days, rules)
         hits = with_holder(hits.withColumn("run_number", run_number).where("run_number = 1"), tables, spread)
     return hits.withColumnRenamed("trans_date", "event_dt").select(*REP_FRAUD.columns)
 

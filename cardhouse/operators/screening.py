@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardhouse.functions.comparisons import first_label
 from cardhouse.operators.joins import join_dimension, join_summary, union_all
 from cardhouse.runtime.scratch import materialize
-from cardhouse.runtime.sizes import is_small
+from cardhouse.runtime.sizes import UNPACKED, is_small
 
 
 def fold_copies(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -23,18 +23,32 @@ def fold_copies(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def screen_keys(staged: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Fold copies, then refuse null keys and every row of a key that has differing rows on one date."""
+    """Fold copies, then refuse null keys and every row of a key that has differing rows on one date.
+
+    Of large input only the keys' hashes are shuffled, and then the rows whose hash occurs more than once.
+    """
+    if is_small(staged, UNPACKED):
+        lines = _distinct_lines(staged, key, fields)
+    else:
+        hashed = staged.withColumn("_hash", F.xxhash64(key, "batch_date"))
+        repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+        alone, shared = (join_dimension(hashed, repeated, "_hash", how) for how in ("anti", "semi"))
+        lines, once = _distinct_lines(materialize(shared), key, fields), F.lit(1).cast("long")
+        lines = lines.union(alone.withColumns({"copies": once, "_lines": once}).select(lines.columns))
+    reason = first_label({"null_id": F.isnull(key), "conflict": F.col("_lines") > 1})
+    return lines.withColumn("reason", reason).drop("_lines")
+
+
+def _distinct_lines(staged: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """The folded rows. Where a key has several on one date, `_lines` is their number."""
     same_key = [key, "batch_date"]
     # A window gathers each key's rows in one task, which is safe only if one task could take all of them.
     if is_small(staged):
         lines = fold_copies(staged.repartition(key), fields)
-        lines = lines.withColumn("_lines", F.count("*").over(Window.partitionBy(same_key)))
-    else:
-        lines = materialize(fold_copies(staged, fields))
-        disputed = lines.groupBy(same_key).agg(F.count("*").alias("_lines")).where("_lines > 1")
-        lines = join_dimension(lines, materialize(disputed), same_key)
-    reason = first_label({"null_id": F.isnull(key), "conflict": F.col("_lines") > 1})
-    return lines.withColumn("reason", reason).drop("_lines")
+        return lines.withColumn("_lines", F.count("*").over(Window.partitionBy(same_key)))
+    lines = materialize(fold_copies(staged, fields))
+    disputed = lines.groupBy(same_key).agg(F.count("*").alias("_lines")).where("_lines > 1")
+    return join_dimension(lines, materialize(disputed), same_key)
 
 
 def refuse(screened: DataFrame, checks: Mapping[str, Column]) -> DataFrame:

@@ -53,7 +53,7 @@ def _nightly(args: Namespace) -> int:
     """Load every waiting date and add its fraud cases to the report."""
     spark = build_session()
     audit = RequireClean(Warehouse.at_or_scratch(spark, args.reports)) if args.strict else None
-    options = {"archive_folder": args.archive, "audit": audit, "accept_late": not args.strict}
+    options = {"archive_folder": args.archive, "load_audit": audit, "accept_late": not args.strict}
     try:
         outcome = run_nightly(spark, args.drop_folder, args.warehouse, _source(spark, args), **options)
     except BatchRefused as refusal:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cardhouse import tables as T
 from cardhouse.operators.joins import join_summary, union_all
 from cardhouse.plans.loading import dimensions
+from cardhouse.runtime.scratch import materialize
+from cardhouse.runtime.sizes import is_small
 from cardhouse.sources.warehouse import Snapshot
 
 FAULTY_ROWS = T.Table(
@@ -45,6 +47,8 @@ def faulty_rows(loaded: Snapshot, day: date) -> DataFrame:
     def of(load: Load) -> DataFrame:
         key = F.struct("business_key").alias("key")
         faults = staged_keys(loaded, load, day).where("rows > 1 OR reason IS NOT NULL").select(key, "reason")
+        # Faults are few. Once Spark knows how few, the staged rows need not be shuffled to meet them.
+        faults = faults if is_small(faults) else materialize(faults)
         staged = loaded.read(load.staging, [day])
         rows = staged.selectExpr(f"{load.staging.key} AS business_key", "to_json(struct(*)) AS record", "batch_date")
         return join_summary(rows.select("*", key), faults, "key", "inner").withColumn("load_name", F.lit(load.name))

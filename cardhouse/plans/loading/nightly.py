@@ -65,15 +65,18 @@ def run_nightly(
     *,
     archive_folder: str | None = None,
     audit: Audit | None = None,
+    load_audit: Audit | None = None,
     accept_late: bool = True,
     rules: Rules = STANDARD_RULES,
     extracted: Sequence[Dimension] = EXTRACTED,
 ) -> Outcome:
     """Load the files in `drop_folder` and the changes in `source` into the warehouse at `location`.
 
-    `audit` sees each new date's tables before anyone else and stops the run by raising. A file dated at
-    or before the last published date is only archived if it was loaded before, and is reported as
-    `changed` if its content was different then. A new transaction file is loaded under its own date, if
+    `audit` sees each new date's tables before anyone else and stops the run by raising. So does
+    `load_audit`, but ahead of the date's report and the next date's loads, which a refusal then spares.
+
+    A file dated at or before the last published date is only archived if it was loaded before, and is reported
+    as `changed` if its content was different then. A new transaction file is loaded under its own date, if
     the run may `accept_late` ones. Any other is `too_late`, as it would turn a history back.
     """
     warehouse, drop = Warehouse(spark, location), DropFolder(spark, drop_folder, archive_folder)
@@ -91,6 +94,9 @@ def run_nightly(
                 with warehouse.draft() as draft:
                     draft.create(*T.WAREHOUSE)
                     backlog.load(draft, batch_date)
+                    if load_audit:
+                        load_audit(draft, batch_date)
+                    backlog.begin_next(draft, batch_date)
                     append_report(draft, with_stored_holders(draft), [batch_date], rules)
                     if audit:
                         audit(draft, batch_date)
@@ -169,17 +175,22 @@ class _Backlog:
 
     def load(self, draft: Draft, day: date) -> None:
         """Bring a date's loads into its draft. An early load counts only if no other writer has published since."""
-        later = sorted(other for other in self.files if other > day)
-        self._stage_early(draft, later[:1])
+        self._stage_early(draft, self._after(day)[:1])
         if early := self.loading.pop((day, draft.version), None):
             draft.take(early.result())
         else:
             self._load(draft, day)
-        if later:
+
+    def begin_next(self, draft: Draft, day: date) -> None:
+        """Start on the dates that follow the one that the draft has loaded."""
+        if later := self._after(day):
             fork = draft.fork()
             self.loading[later[0], fork.version] = self.start(partial(self._load, fork, later[0]))
             self._stage_early(draft, later[:2])
 
+    def _after(self, day: date) -> list[date]:
+        return sorted(other for other in self.files if other > day)
+
     def _stage_early(self, draft: Draft, days: Sequence[date]) -> None:
         for day in (day for day in days if day not in self.staging):
             self.staging[day] = self.start(partial(_stage_feeds, draft.fork(empty=True), self.files[day]))

@@ -66,7 +66,7 @@ def run_strict(
     start, refusals = warehouse.snapshot(), {}
     dates = [day for day in batch_dates(DropFolder(spark, drop_folder).files()) if day > last_published(start)]
     try:
-        run_nightly(spark, drop_folder, location, source, audit=audit, accept_late=False)
+        run_nightly(spark, drop_folder, location, source, load_audit=audit, accept_late=False)
     except FaultyDate as fault:
         log.error("refused %s; the rows are in %s", fault, audit.reports.root)
         refusals[fault.day] = {"status": "refused", "failed_load": fault.load, "faulty_rows": fault.rows}

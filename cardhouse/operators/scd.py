@@ -19,6 +19,13 @@ from cardhouse.runtime.sizes import is_small
 OPEN_END = date(9999, 12, 31)
 
 
+def differing(deliveries: DataFrame, stored: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Of a single date's deliveries, those that differ from any stored row of their key, or that have none."""
+    state = _state(tracked)
+    compared = join_dimension(deliveries, stored.selectExpr(key, f"{state} AS _stored"), key)
+    return compared.where(f"{state} IS DISTINCT FROM _stored").drop("_stored").distinct()
+
+
 def overwrite_changed(dimension: DataFrame, deliveries: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The dimension after the deliveries.
 

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardhouse.operators.scd import overwrite_changed, revise_versions, version_changes
+from cardhouse.operators.scd import differing, overwrite_changed, revise_versions, version_changes
 from cardhouse.operators.screening import accepted, known_keys, refuse, refuse_unknown, refused, screen_keys
 from cardhouse.plans.loading.dimensions import TERMINALS, Dimension
 from cardhouse.runtime.scratch import materialize
 from cardhouse.runtime.session import run_together
+from cardhouse.runtime.sizes import UNPACKED, is_small
 from cardhouse.sources.warehouse import Draft
 from cardhouse.tables import CLOSED, CURRENT, TIME, Table
 
@@ -51,16 +52,24 @@ class DimensionLoad:
 
     def _write_dimension(self) -> None:
         dimension = self._dimension
-        overwritten = overwrite_changed(self._stored, self._deliveries(), dimension.key, dimension.tracked)
+        overwritten = overwrite_changed(self._stored, self._news_to(self._stored), dimension.key, dimension.tracked)
         self._draft.replace(dimension.table, overwritten)
 
     def _write_history(self) -> None:
         dimension = self._dimension
         current, closed = (self._draft.read(dimension.history, [state]) for state in (CURRENT, CLOSED))
+        deliveries = self._news_to(current)
         # Few deliveries change anything. Once Spark knows how few, it need not shuffle the current versions again.
-        changes = materialize(version_changes(current, closed, self._deliveries(), dimension.key, dimension.tracked))
+        changes = materialize(version_changes(current, closed, deliveries, dimension.key, dimension.tracked))
         self._draft.replace_partitions(dimension.history, revise_versions(current, changes, dimension.key), [CURRENT])
 
+    def _news_to(self, stored: DataFrame) -> DataFrame:
+        """The deliveries to apply. Unlike an extract, a full list mostly repeats what is stored, which is left out."""
+        dimension, rows = self._dimension, self._deliveries()
+        if dimension.source or len(self._dates) > 1 or is_small(rows, UNPACKED):
+            return rows
+        return materialize(differing(rows, stored, dimension.key, dimension.tracked))
+
     def _deliveries(self) -> DataFrame:
         """The accepted rows. Those from files have no times of their own and count as created on their batch date."""
         rows = accepted(self._screened)

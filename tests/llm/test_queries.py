@@ -1,9 +1,11 @@
 """The queries on the sample corpus, on empty tables, and on tables with clashing extra columns."""
 
+import hashlib
 import html
 import inspect
 import re
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -97,6 +99,21 @@ def test_documents_are_contaminated_if_they_hold_an_item(beside_input, sample):
         assert row["contaminated"] == any(item in text for item in items)
 
 
+def test_just_the_bytes_of_repeated_strings_are_removed(beside_input):
+    rows = beside_input(queries.substring_dedup)
+    texts = [(row["text"] or "").encode() for row in rows]
+    uses = Counter(hash(text[start : start + 400]) for text in texts for start in range(len(text) - 399))
+    assert any(row["n_removed"] for row in rows)
+    for row, text in zip(rows, texts):
+        removed = bytearray(len(text))
+        for start in (start for start in range(len(text) - 399) if uses[hash(text[start : start + 400])] > 1):
+            removed[start : start + 400] = b"x" * 400
+        kept = bytes(byte for byte, goes in zip(text, removed) if not goes)
+        assert (row["n_bytes"], row["n_removed"]) == (len(text), len(text) - len(kept))
+        assert row["n_spans"] == len(re.findall(b"x+", removed))
+        assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+
+
 def test_held_out_languages_are_right(beside_input):
     rows = beside_input(queries.language_id)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
